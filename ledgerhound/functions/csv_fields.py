@@ -10,52 +10,75 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.values import as_column
-
 # The spellings of a missing value.
 MISSING_MARKERS = ("", "NA", "NaN")
 
+MISSING, WHOLE, DECIMAL, TEXT = range(4)
+
 # The quantifiers are possessive so that matching stays linear in the length of a field.
 _FIELD = r'( *+"(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
+_PLAIN_NUMBER = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+"
+_PLAIN_LINE = rf'\A(?:{_PLAIN_NUMBER},|"{_PLAIN_NUMBER}",)++\z'
+
 
+def _terminated(line: Column) -> Column:
+    return F.concat(line, F.lit(","))
 
-def raw_fields(line: Column | str) -> Column:
+
+def _raw_fields(line: Column) -> Column:
     """The fields of a line, still with their quotes. A comma inside quotes separates nothing."""
-    line = as_column(line)
-    respecting_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), respecting_quotes).otherwise(F.split(line, ","))
+    return F.regexp_extract_all(_terminated(line), F.lit(_FIELD))
 
 
-def unquoted(field: Column) -> Column:
-    """A field without the quotes it is wrapped in, if any."""
+def _unquoted(field: Column) -> Column:
     wrapped = field.startswith('"') & field.endswith('"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(wrapped, inner).otherwise(field)
 
 
-def header_names(line: Column | str) -> Column:
-    """The column names in a header line, unquoted and otherwise unchanged."""
-    return F.transform(raw_fields(line), unquoted)
+def _texts(line: Column) -> Column:
+    return F.transform(_raw_fields(line), lambda field: F.trim(_unquoted(F.trim(field))))
+
 
+def _is_plain(line: Column) -> Column:
+    """Whether all fields are simple numbers. Nearly every line is, and needs no closer look."""
+    return _terminated(line).rlike(_PLAIN_LINE)
 
-def field_text(field: Column) -> Column:
-    """A data field without its quotes and surrounding spaces."""
-    return F.trim(unquoted(F.trim(field)))
 
+def _kind(text: Column) -> Column:
+    return (
+        F.when(text.isin(*MISSING_MARKERS), MISSING)
+        .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), WHOLE)
+        .when(text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < float("inf")), DECIMAL)
+        .otherwise(TEXT)
+    )
+
+
+def _number(text: Column) -> Column:
+    value = F.when(_kind(text) == TEXT, float("nan")).otherwise(text.try_cast("double"))
+    return F.when(~text.isin(*MISSING_MARKERS), value)
+
+
+def header_names(line: Column) -> Column:
+    """The column names in a header line, unquoted and otherwise unchanged."""
+    return F.transform(_raw_fields(line), _unquoted)
 
-def is_missing(text: Column) -> Column:
-    """Whether a field's text stands for a missing value."""
-    return text.isin(*MISSING_MARKERS)
 
+def field_kinds(line: Column) -> Column:
+    """What each field of a data line is, without its quotes and surrounding spaces.
 
-def finite_number(text: Column) -> Column:
-    """A field's value if it is a finite decimal number, exponents allowed; otherwise null."""
-    value = F.when(text.rlike(_DECIMAL), text.cast("double"))
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+    `WHOLE` is optionally signed digits that fit 64 bits, and `DECIMAL` any other finite decimal
+    number, exponents allowed.
+    """
+    plain = F.transform(
+        F.split(line, ","), lambda field: F.when(field.contains("."), DECIMAL).otherwise(WHOLE)
+    )
+    return F.when(_is_plain(line), plain).otherwise(F.transform(_texts(line), _kind))
 
 
-def is_whole_number(text: Column) -> Column:
-    """Whether a field is optionally signed digits that fit 64 bits."""
-    return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
+def field_numbers(line: Column) -> Column:
+    """Each field of a data line as a number: null if it is `MISSING`, and NaN if it is `TEXT`."""
+    plain = F.split(F.replace(line, F.lit('"'), F.lit("")), ",").try_cast("array<double>")
+    return F.when(_is_plain(line), plain).otherwise(F.transform(_texts(line), _number))

@@ -16,7 +16,7 @@ from ledgerhound.jobs.model_evaluation import write_evaluation
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.logistic import fit_logistic
 from ledgerhound.models.network import NetworkSettings, fit_network
-from ledgerhound.operators.cards import complete_rows, feature_columns
+from ledgerhound.operators.cards import feature_columns, training_rows
 from ledgerhound.operators.splits import DEFAULT_SEED, in_split, stratified_split
 from ledgerhound.session import run_concurrently
 from ledgerhound.sources.csv_files import read_cards
@@ -60,7 +60,7 @@ def run_baseline_training(
         raise ValueError(f"threshold_on must be 'val' or 'test', not {threshold_on!r}")
     cards = read_cards(spark, cards_path)
     features = feature_columns(cards)
-    rows = stratified_split(complete_rows(cards), test_share, val_share, seed=seed)
+    rows = stratified_split(training_rows(cards), test_share, val_share, seed=seed)
     train = in_split(rows, "train")
     candidates = run_concurrently(
         spark,

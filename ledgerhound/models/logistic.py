@@ -33,18 +33,18 @@ def fit_logistic(
     counts = class_counts(train).require_both()
     scaler = Scaler.fit(train, features)
     inputs = ", ".join(f"coalesce({value}, 0D)" for value in scaler.expressions())
-    examples = train.repartition(shard_count(train.sparkSession, counts.total)).select(
-        array_to_vector(F.expr(f"array({inputs})")).alias("features"),
-        F.col(LABEL).alias("label"),
-        counts.balanced_weight().alias("weight"),
-    )
-    # MLlib averages the loss over the total weight, which the balanced weights keep at the row count.
-    model = LogisticRegression(
+    examples = train.select(
+        F.expr(f"array({inputs}) AS inputs"), LABEL, counts.balanced_weight().alias("weight")
+    ).repartition(shard_count(train.sparkSession, counts.total))
+    # MLlib averages the loss over the total weight, which here equals the number of rows.
+    regression = LogisticRegression(
         regParam=1 / (inverse_penalty * counts.total),
         standardization=False,
         maxIter=max_iterations,
+        labelCol=LABEL,
         weightCol="weight",
-    ).fit(examples)
+    )
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("inputs"))))
     layer = (model.coefficients.toArray()[None, :], np.array([model.intercept]))
     return Bundle("lr", scaler, [layer])
 

@@ -27,6 +27,7 @@ from ledgerhound.models.scaling import Scaler
 from ledgerhound.models.sharding import shard_count
 from ledgerhound.operators.balance import class_counts
 from ledgerhound.operators.splits import DEFAULT_SEED, stratified_split
+from ledgerhound.sources.scratch import cached
 from ledgerhound.sources.tables import LABEL
 
 ship_with_tasks(__name__)
@@ -180,9 +181,6 @@ def fit_network(
     plan = _Pass(_initial_state(sizes, seed), 0, sizes, batch_size, settings, seed)
 
     divided = stratified_split(train, settings.held_back_share, 0, key, seed)
-    blocks = _blocks(divided, scaler, shards, key, seed).persist()
-    try:
+    with cached(_blocks(divided, scaler, shards, key, seed)) as blocks:
         parameters, losses = _train(blocks, plan, math.ceil(shard_rows / batch_size))
-    finally:
-        blocks.unpersist()
     return FittedNetwork(Bundle("mlp", scaler, as_layers(parameters, sizes)), losses)

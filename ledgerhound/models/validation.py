@@ -15,7 +15,7 @@ from ledgerhound.functions.values import all_present, constant_table, quoted
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.logistic import fit_logistic
 from ledgerhound.operators.balance import ClassCounts, count_frauds, count_honest
-from ledgerhound.operators.cards import complete_rows, feature_columns
+from ledgerhound.operators.cards import feature_columns, training_rows
 from ledgerhound.operators.history import with_time_features
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.splits import DEFAULT_SEED, stratified_folds
@@ -50,7 +50,7 @@ def _score_by(rows: DataFrame, models: DataFrame, key: str, features: Sequence[s
 def cross_validated_scores(cards: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score each complete card payment with a logistic regression fitted on the other folds."""
     features = feature_columns(cards)
-    rows = stratified_folds(complete_rows(cards), folds, seed=seed)
+    rows = stratified_folds(training_rows(cards), folds, seed=seed)
     fitted = _fit_each({k: rows.where(F.col("fold") != k) for k in range(folds)}, features, rows)
     models = constant_table(
         cards.sparkSession,

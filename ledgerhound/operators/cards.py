@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.scores import class_name
 from ledgerhound.functions.times import seconds_after
 from ledgerhound.functions.values import all_present, double_array, round_to_cents
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import LABEL
 
 NON_FEATURES = ("row_id", "elapsed_s", LABEL)
@@ -29,6 +30,11 @@ def complete_rows(cards: DataFrame) -> DataFrame:
     return cards.where(all_present([LABEL, *feature_columns(cards)]))
 
 
+def training_rows(cards: DataFrame) -> DataFrame:
+    """`complete_rows`, stored so that splitting and counting need not read the features again."""
+    return materialize(complete_rows(cards).select("row_id", LABEL, *feature_columns(cards)))
+
+
 def fraud_rows(rows: DataFrame) -> DataFrame:
     """The rows labelled as fraud."""
     return rows.where(F.col(LABEL) == 1)

@@ -30,7 +30,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     first = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
     distinct = first.select("file_id", "line_text").distinct()
-    return distinct.select("file_id", csv_fields.header_names("line_text").alias("names"))
+    return distinct.select("file_id", csv_fields.header_names(F.col("line_text")).alias("names"))
 
 
 def _absent(required: Column) -> Column:
@@ -74,20 +74,15 @@ def read_numbers(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             .alias("places"),
         )
     )
-    split = lookup_join(_data_lines(lines), materialize(layouts), ["file_id"], "left").withColumn(
-        "fields", csv_fields.raw_fields("line_text")
-    )
-    picked = F.transform("places", lambda place: F.get("fields", place))
-    parsed = split.withColumn("texts", F.transform(picked, csv_fields.field_text)).withColumn(
-        "numbers", F.transform("texts", csv_fields.finite_number)
-    )
-    unreadable = F.zip_with(
-        "texts", "numbers", lambda text, number: number.isNull() & ~csv_fields.is_missing(text)
+    parsed = (
+        lookup_join(_data_lines(lines), materialize(layouts), ["file_id"], "left")
+        .withColumn("fields", csv_fields.field_numbers(F.col("line_text")))
+        .withColumn("numbers", F.transform("places", lambda place: F.get("fields", place)))
     )
     problem = (
         F.when(F.col("width").isNull(), MISSING_COLUMNS)
         .when(F.size("fields") != F.col("width"), FIELD_COUNT)
-        .when(F.array_contains(unreadable, True), BAD_NUMBER)
+        .when(F.array_contains("numbers", float("nan")), BAD_NUMBER)
     )
     return parsed.select(
         "file_id",
@@ -106,29 +101,23 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     and column before the headers are joined, so no line is shuffled by its file.
     """
     keys = ["file_id", "width", "pos"]
-    text = F.col("text")
     tallied = (
         _data_lines(lines)
-        .select("file_id", csv_fields.raw_fields("line_text").alias("fields"))
-        .select("file_id", F.size("fields").alias("width"), "fields")
-        .select("file_id", "width", F.posexplode_outer("fields"))
-        .select(*keys, csv_fields.field_text(F.col("col")).alias("text"))
+        .select("file_id", csv_fields.field_kinds(F.col("line_text")).alias("kinds"))
+        .withColumn("width", F.size("kinds"))
+        .select("file_id", "width", F.posexplode_outer("kinds").alias("pos", "kind"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_lines"),
-            F.count_if(csv_fields.is_missing(text)).alias("n_missing"),
-            F.count_if(csv_fields.is_whole_number(text)).alias("n_whole"),
-            F.count(csv_fields.finite_number(text)).alias("n_numbers"),
+            F.count_if(F.col("kind") == csv_fields.MISSING).alias("n_missing"),
+            F.bool_and(F.col("kind") == csv_fields.WHOLE).alias("all_whole"),
+            F.bool_and(F.col("kind") != csv_fields.TEXT).alias("no_text"),
         )
     )
     columns = _headers(lines).select(
         "file_id", F.size("names").alias("width"), F.posexplode("names").alias("pos", "col_name")
     )
-    inferred = (
-        F.when(F.col("n_whole") == F.col("n_lines"), "bigint")
-        .when(F.col("n_numbers") + F.col("n_missing") == F.col("n_lines"), "double")
-        .otherwise("string")
-    )
+    inferred = F.when(F.col("all_whole"), "bigint").when(F.col("no_text"), "double").otherwise("string")
     return columns.join(tallied, keys, "left").select(
         "file_id",
         (F.col("pos") + 1).alias("col_no"),

@@ -17,6 +17,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 # A value this close to a fence counts as inside, so that rounding cannot make it an outlier.
 FENCE_TOLERANCE = 1e-9
+# Up to this many distinct values, a group's value counts may be gathered in one task.
+MAX_VALUES_PER_TASK = 250_000
 
 
 def _value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -39,13 +41,13 @@ def _quantile(share: float) -> Column:
 def _quantiles_of_counts(
     counts: DataFrame, shares: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
-    ranked = with_running(
-        counts, {"below": sum_before("count"), "total": group_total("count")}, by=by, order=["value"]
-    )
-    return ranked.groupBy(*by).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("n"),
-        *(_quantile(share).alias(name) for name, share in shares.items()),
-    )
+    n = F.coalesce(F.sum("count"), F.lit(0)).alias("n")
+    if counts.groupBy(*by).count().where(F.col("count") > MAX_VALUES_PER_TASK).isEmpty():
+        found = F.percentile("value", list(shares.values()), F.col("count"))
+        return counts.groupBy(*by).agg(n, *(found[i].alias(name) for i, name in enumerate(shares)))
+    ranks = {"below": sum_before("count"), "total": group_total("count")}
+    ranked = with_running(counts, ranks, by=by, order=["value"])
+    return ranked.groupBy(*by).agg(n, *(_quantile(q).alias(name) for name, q in shares.items()))
 
 
 def exact_quantiles(
@@ -53,8 +55,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """The number of values ``n`` and one column per named share, for each group.
 
-    A quantile interpolates linearly at position ``share * (n - 1)``. Spark's own exact percentile
-    gathers a group's values in one task; this ranks the distinct values across the cluster.
+    A quantile interpolates linearly at position ``share * (n - 1)``. Equal values are counted
+    before anything is shuffled. Spark's own exact percentile finishes the work where that leaves
+    few of them; otherwise they are ranked across the cluster.
     """
     return _quantiles_of_counts(_value_counts(rows, value, by), shares, by)
 

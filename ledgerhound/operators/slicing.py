@@ -25,7 +25,7 @@ from ledgerhound.sources.scratch import materialize
 SLICE = "_slice"
 TIE = "_tie"
 
-MIN_ROWS_PER_SLICE = 250
+MIN_ROWS_PER_SLICE = 2_000
 TARGET_ROWS_PER_SLICE = 2_000_000
 # Bounds the key sample and the constants in the plan. Beyond it, slices grow and their sorts spill.
 MAX_SLICES = 16_384

@@ -17,7 +17,7 @@ from ledgerhound.models.logistic import fit_logistic, parameter_table
 from ledgerhound.models.network import fit_network
 from ledgerhound.models.trees import EARLY_STOPPED_TREES, fit_boosted_trees
 from ledgerhound.models.vectors import split_examples
-from ledgerhound.operators.cards import complete_rows
+from ledgerhound.operators.cards import complete_rows, training_rows
 from ledgerhound.operators.splits import in_split, stratified_split
 from ledgerhound.plans.fragments import (
     BUNDLE_ROWS,
@@ -38,7 +38,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete card payments, scored by a small network fitted on their training split."""
-    rows = stratified_split(complete_rows(CARD_PAYMENTS.load(spark, data_dir)))
+    rows = stratified_split(training_rows(CARD_PAYMENTS.load(spark, data_dir)))
     network = fit_network(in_split(rows, "train"), CARD_FEATURES)
     passes = F.lit(len(network.losses)).alias("passes")
     return network.bundle.score(rows).select("row_id", LABEL, "split", "score", passes)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' cache while several steps use them. Their lineage stays."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerhound.evaluation.comparison import COPIES
+from ledgerhound.functions.times import timestamp_literal
 
 # No row is ever too late here, so state never expires and belongs on disk rather than the heap.
 _STATE_DEFAULTS = {
@@ -67,14 +69,16 @@ class StreamJob(ABC):
         return self._launch(writer.foreachBatch(lambda rows, batch_id: store(batch_id, rows)))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows in the executors' cache while several steps use them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def received_with(batch: DataFrame) -> Column:
+    """True for the stored payments that a payment in the batch can be a copy of.
+
+    Copies share their time of receipt and files are written in that order, so with this filter a
+    search for copies skips nearly all stored files.
+    """
+    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None:
+        return F.lit(False)
+    return F.col("received_at").between(timestamp_literal(first), timestamp_literal(last))
 
 
 def collapse_copies(stream: DataFrame) -> DataFrame:

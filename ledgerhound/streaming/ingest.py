@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerhound.functions.times import day_of, timestamp_literal
+from ledgerhound.functions.times import day_of
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import PAYMENTS
-from ledgerhound.streaming.base import StreamJob
+from ledgerhound.streaming.base import StreamJob, received_with
 
 
 class PaymentIngest(StreamJob):
     """Stores each payment once: in ``payments`` by its day or, without a time, in ``quarantine``.
 
-    The stored ids are the only state. Copies of a payment agree in day and time of receipt, so a
-    batch is compared with just the stored ids in its own ranges of these, however old they are.
+    The stored ids are the only state. A copy is therefore caught however late it comes, and a
+    batch that is retried adds only what its first attempt did not.
     """
 
     def start(self, payments: DataFrame) -> StreamingQuery:
@@ -31,17 +31,9 @@ class PaymentIngest(StreamJob):
         )
 
     def _merge(self, batch: DataFrame) -> None:
-        dated = batch.withColumn("day", day_of("ts"))
-        first_day, last_day, *receipts = dated.agg(
-            F.min("day"), F.max("day"), F.min("received_at"), F.max("received_at")
-        ).first()
-        if None in receipts:
-            return
-        received_then = F.col("received_at").between(*map(timestamp_literal, receipts))
-        on_those_days = F.col("day").between(first_day, last_day)
-
         output = OutputFolder(self.spark, self.folder)
-        timed = dated.where(F.col("day").isNotNull()).distinct()
-        output.add_new("payments", timed, ["tx_id"], ["day"], among=received_then & on_those_days)
-        untimed = batch.where(F.col("ts").isNull()).distinct()
-        output.add_new("quarantine", untimed, ["tx_id"], among=received_then)
+        dated = batch.where(F.col("ts").isNotNull()).withColumn("day", day_of("ts"))
+        possible_copies = received_with(batch)
+        output.add_new("payments", dated.distinct(), ["tx_id"], ["day"], among=possible_copies)
+        untimed = batch.where(F.col("ts").isNull())
+        output.add_new("quarantine", untimed.distinct(), ["tx_id"], among=possible_copies)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhound.operators.history import PRIOR_AVERAGE, PRIOR_COUNT
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.running import sum_before, with_running
-from ledgerhound.streaming.base import StreamJob, cached, collapse_copies
+from ledgerhound.sources.scratch import cached
+from ledgerhound.streaming.base import StreamJob, received_with
 from ledgerhound.streaming.results import BatchLog, UpsertTable
 
 _COLUMNS = ("tx_id", "user_id", "received_at", "amount")
@@ -19,7 +20,7 @@ class LivePriorAverage(StreamJob):
     """Emits every payment once, with the mean amount of the user's payments that came before it.
 
     Within a batch, payments count as arriving in order of ``received_at`` and ``tx_id``. An emitted
-    row is never revised. The state is the set of ids seen, and a count and a total per user.
+    row is never revised. The state is the output itself and a count and a total per user.
     """
 
     @property
@@ -36,31 +37,31 @@ class LivePriorAverage(StreamJob):
         return UpsertTable(self.spark, f"{self.folder}/users", schema, ["user_id"])
 
     def start(self, payments: DataFrame) -> StreamingQuery:
-        first_copies = collapse_copies(payments.select(*_COLUMNS)).dropDuplicates(["tx_id"])
-        return self._for_each_batch(first_copies.select(*_COLUMNS), self._emit)
+        return self._for_each_batch(payments.select(*_COLUMNS), self._emit)
 
     def result(self) -> DataFrame:
         return self._emitted.read()
 
     def _emit(self, batch_id: int, batch: DataFrame) -> None:
-        counted = F.when(F.col("user_id").isNotNull(), F.col("amount"))
-        entries = batch.withColumns({"n": counted.isNotNull().cast("long"), "total": counted})
-        with cached(entries), cached(self._with_openings(entries, batch_id)) as ledger:
-            running = with_running(
-                ledger,
-                {PRIOR_COUNT: sum_before("n"), "prior_total": sum_before("total")},
-                by=["user_id"],
-                order=["received_at", "tx_id"],
-            )
+        with cached(self._ledger(batch_id, batch)) as ledger:
+            priors = {PRIOR_COUNT: sum_before("n"), "prior_total": sum_before("total")}
+            running = with_running(ledger, priors, by=["user_id"], order=["received_at", "tx_id"])
             average = F.try_divide("prior_total", PRIOR_COUNT).alias(PRIOR_AVERAGE)
             payments = running.where(F.col("tx_id").isNotNull())
             self._emitted.append(batch_id, payments.select(*_COLUMNS, PRIOR_COUNT, average))
 
-            totals = ledger.where(F.col("n") > 0).groupBy("user_id")
-            self._users.upsert(batch_id, totals.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+            sums = [F.sum(name).alias(name) for name in ("n", "total")]
+            self._users.upsert(batch_id, ledger.where("n > 0").groupBy("user_id").agg(*sums))
 
-    def _with_openings(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Add each user's stored totals as an entry without time or id, which sorts first."""
-        users = entries.select("user_id").distinct()
-        stored = lookup_join(self._users.versions(batch_id), users, ["user_id"], "left_semi")
-        return self._users.current(stored).unionByName(entries, allowMissingColumns=True)
+    def _ledger(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        """The batch's new payments, led by one entry without time or id for each user's past."""
+        emitted = self._emitted.read(lambda written: written < batch_id).where(received_with(batch))
+        counted = F.when(F.col("user_id").isNotNull(), F.col("amount"))
+        entries = (
+            batch.distinct()
+            .join(emitted, "tx_id", "left_anti")
+            .withColumns({"n": counted.isNotNull().cast("long"), "total": counted})
+        )
+        users = batch.select("user_id").distinct()
+        pasts = lookup_join(self._users.versions(batch_id), users, ["user_id"], "left_semi")
+        return self._users.current(pasts).unionByName(entries, allowMissingColumns=True)

@@ -14,7 +14,8 @@ from ledgerhound.operators.sessions import (
     payment_spans,
     session_totals,
 )
-from ledgerhound.streaming.base import StreamJob, cached
+from ledgerhound.sources.scratch import cached
+from ledgerhound.streaming.base import StreamJob
 from ledgerhound.streaming.results import REMOVED, UpsertTable
 
 
