@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.times import weekday
 from ledgerhound.operators.quantiles import exact_median
-from ledgerhound.operators.running import position, sum_before, with_running
+from ledgerhound.operators.running import Measure, sum_before, with_running
 from ledgerhound.operators.sessions import with_session_ids
 from ledgerhound.operators.slicing import Keys, nulls_last
 
@@ -20,23 +20,28 @@ def history_order() -> Keys:
     return [*nulls_last("ts"), "tx_id"]
 
 
+def _prior_sums() -> dict[str, Measure]:
+    has_amount = F.col("amount").isNotNull().cast("int")
+    return {PRIOR_COUNT: sum_before(has_amount), "_prior_total": sum_before("amount")}
+
+
+def _averaged(summed: DataFrame) -> DataFrame:
+    average = F.try_divide("_prior_total", PRIOR_COUNT)
+    return summed.withColumn(PRIOR_AVERAGE, average).drop("_prior_total")
+
+
+def _filled(averaged: DataFrame, fill: float | None) -> DataFrame:
+    known = F.when(F.col("user_id").isNotNull(), F.col(PRIOR_AVERAGE))
+    return averaged.withColumn(PRIOR_AVERAGE, F.coalesce(known, F.lit(fill)))
+
+
 def with_prior_average(payments: DataFrame) -> DataFrame:
     """Add the count and the mean of the user's earlier amounts; the mean is null without any.
 
     The payment itself and all later ones are left out, so a model may use the result. Payments
     without a user form one history together.
     """
-    summed = with_running(
-        payments,
-        {
-            PRIOR_COUNT: sum_before(F.col("amount").isNotNull().cast("int")),
-            "_prior_total": sum_before("amount"),
-        },
-        by=["user_id"],
-        order=history_order(),
-    )
-    average = F.try_divide("_prior_total", PRIOR_COUNT)
-    return summed.withColumn(PRIOR_AVERAGE, average).drop("_prior_total")
+    return _averaged(with_running(payments, _prior_sums(), by=["user_id"], order=history_order()))
 
 
 def with_filled_prior_average(payments: DataFrame, fill: float | None = None) -> DataFrame:
@@ -47,8 +52,7 @@ def with_filled_prior_average(payments: DataFrame, fill: float | None = None) ->
     """
     if fill is None:
         fill = exact_median(payments, "amount")
-    known = F.when(F.col("user_id").isNotNull(), F.col(PRIOR_AVERAGE))
-    return with_prior_average(payments).withColumn(PRIOR_AVERAGE, F.coalesce(known, F.lit(fill)))
+    return _filled(with_prior_average(payments), fill)
 
 
 def with_time_features(payments: DataFrame) -> DataFrame:
@@ -63,12 +67,13 @@ def with_model_features(payments: DataFrame, fill: float | None = None) -> DataF
 
 def user_histories(payments: DataFrame) -> DataFrame:
     """Payments sorted by user and time, with ``sort_pos``, prior average and session number."""
-    featured = with_filled_prior_average(with_session_ids(payments).drop("gap_us"))
-    numbered = with_running(
-        featured,
-        {"sort_pos": position()},
-        order=[*nulls_last("user_id"), *history_order()],
-        ties=[PRIOR_COUNT],
+    summed = with_running(
+        with_session_ids(payments).withColumn("_no_user", F.col("user_id").isNull()),
+        _prior_sums(),
+        by=["_no_user", "user_id"],
+        order=history_order(),
         sort=True,
+        number="sort_pos",
     )
-    return numbered.select("sort_pos", *payments.columns, PRIOR_AVERAGE, "session_id")
+    featured = _filled(_averaged(summed), exact_median(payments, "amount"))
+    return featured.select("sort_pos", *payments.columns, PRIOR_AVERAGE, "session_id")

@@ -125,6 +125,7 @@ def with_running(
     by: Sequence[str] = (),
     ties: Keys = (),
     sort: bool = False,
+    number: str | None = None,
 ) -> DataFrame:
     """Add one column per measure, computed per group ``by`` in rising ``order``.
 
@@ -132,25 +133,32 @@ def with_running(
     stages share one shuffle. ``ties`` orders rows that are equal in ``order``. It is not read
     while the slices are learned, so it may be costly, such as the result of another window. With
     ``sort`` the result's partitions are in order, ready to be written without another shuffle.
+    ``number`` names a further column that counts the rows from 1 across all groups.
 
     The key and value columns of ``rows`` are read several times, so store a costly or
     non-deterministic input first.
     """
     per_core = 1 if sort else SLICES_PER_CORE
     rows, slicing = slice_evenly(rows, [*by, *order], ties, per_core)
-    rows = slicing.assign(rows).withColumn(_PIECE, _piece(slicing, len(by)))
+    starts = slicing.starts(rows) if number else []
+    rows = placed = slicing.assign(rows).withColumn(_PIECE, _piece(slicing, len(by)))
     if sort:
         rows = rows.repartitionById(slicing.size, SLICE)
     window = Window.partitionBy(*by, SLICE).orderBy(*order, *ties)
-    for measures in stages:
-        carried = _carried(rows, measures, slicing, len(by))
+    for index, measures in enumerate(stages):
+        carried = _carried(rows if index else placed, measures, slicing, len(by))
         rows = rows.withColumns(
             {
                 name: measure.combine(measure.within(window), carried[name])
                 for name, measure in measures.items()
             }
         )
-    return rows.drop(SLICE, TIE, _PIECE)
+    if number:
+        in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*by, "_in_piece"))
+        rows = rows.withColumn("_in_piece", F.row_number().over(window)).withColumn(
+            number, F.get(json_literal(starts, "array<bigint>"), SLICE) + in_slice
+        )
+    return rows.drop(SLICE, TIE, _PIECE, "_in_piece")
 
 
 def _piece(slicing: Slicing, group_width: int) -> Column:
@@ -196,8 +204,10 @@ def _carried(
 
 def with_place(rows: DataFrame, metric: str, key: str, name: str = "place") -> DataFrame:
     """Rank rows with a unique ``key`` by falling metric: ties share a place and null is lowest."""
-    within_tie = with_running(materialize(rows), {"_in_tie": position()}, by=[metric], order=[key])
-    overall = with_running(
-        within_tie, {name: position()}, order=[*nulls_last(-F.col(metric)), key], sort=True
+    merit = dict(zip(("_unranked", "_negated"), nulls_last(-F.col(metric))))
+    keyed = materialize(rows).withColumns(merit)
+    ranked = with_running(
+        keyed, {"_in_tie": position()}, by=list(merit), order=[key], sort=True, number="_overall"
     )
-    return overall.withColumn(name, (F.col(name) - F.col("_in_tie") + 1).cast("int")).drop("_in_tie")
+    place = (F.col("_overall") - F.col("_in_tie") + 1).cast("int")
+    return ranked.select(*rows.columns, place.alias(name))

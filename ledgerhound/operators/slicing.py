@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,6 +117,11 @@ class Slicing:
         ]
         return rows.join(F.broadcast(prefixes), equal, "left_semi")
 
+    def starts(self, rows: DataFrame) -> list[int]:
+        """For each slice, the number of rows before it."""
+        sizes = dict(self.assign(rows).groupBy(SLICE).count().collect()) if self.cuts else {}
+        return list(accumulate((sizes.get(index, 0) for index in range(len(self.cuts))), initial=0))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, found by a binary search of one projection per step.
 

@@ -24,7 +24,7 @@ from ledgerhound.functions.times import timestamp_literal
 from ledgerhound.functions.values import category_at, exact_json
 from ledgerhound.operators.balance import class_counts
 from ledgerhound.operators.running import position, with_running
-from ledgerhound.operators.slicing import SLICE, Keys, Slicing
+from ledgerhound.operators.slicing import Keys, Slicing
 from ledgerhound.sources.tables import LABEL
 
 SPLITS = ("train", "val", "test")
@@ -65,8 +65,7 @@ def _locate_cuts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int]) -> lis
     """Find the rows at the given ranks (from 1), sorting only the slices that hold them."""
     if not ranks:
         return []
-    sizes = dict(slicing.assign(rows).groupBy(SLICE).count().collect())
-    starts = list(accumulate((sizes.get(i, 0) for i in range(slicing.size)), initial=0))
+    starts = slicing.starts(rows)
     holders = sorted({bisect_left(starts, rank) - 1 for rank in ranks})
     start = _case([(slicing.holds(index), starts[index]) for index in holders])
     ranked = (

@@ -10,9 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerhound.evaluation.comparison import COPIES
 from ledgerhound.functions.times import timestamp_literal
 
 # No row is ever too late here, so state never expires and belongs on disk rather than the heap.
@@ -81,18 +79,17 @@ def received_with(batch: DataFrame) -> Column:
     return F.col("received_at").between(timestamp_literal(first), timestamp_literal(last))
 
 
-def collapse_copies(stream: DataFrame) -> DataFrame:
-    """Merge equal rows that a task reads together into one row with its number of `COPIES`.
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, when it first arrives.
 
-    Streaming joins and deduplication shuffle every row by its key. This is the map-side step
-    they lack, and keeps a flood of one key from landing on one state partition.
+    Streaming deduplication shuffles every row by its key. Dropping the repeats that a task reads
+    together first keeps a flood of one key from landing on one state partition.
     """
     columns = stream.columns
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locally_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.Table.from_batches([batch]).group_by(columns, use_threads=False)
-            counted = groups.aggregate([([], "count_all")]).rename_columns({"count_all": COPIES})
-            yield from counted.to_batches()
+            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(collapse, StructType([*stream.schema, StructField(COPIES, LongType())]))
+    return stream.mapInArrow(locally_distinct, stream.schema).dropDuplicates()

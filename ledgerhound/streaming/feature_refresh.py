@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.times import week_start
+from ledgerhound.functions.times import time_slot, week_start
 from ledgerhound.functions.values import all_present
 from ledgerhound.operators.history import PRIOR_AVERAGE, PRIOR_COUNT
 from ledgerhound.operators.joins import lookup_join
-from ledgerhound.operators.running import previous_key, sum_before, sum_through, with_running
-from ledgerhound.operators.sessions import SESSION_GAP, SESSION_KEYS
+from ledgerhound.operators.running import sum_before, sum_through, with_running
+from ledgerhound.operators.sessions import SESSION_GAP, SESSION_KEYS, number_spans, payment_spans
 from ledgerhound.operators.splits import TIME_ORDER
 from ledgerhound.sources import folders
 from ledgerhound.sources.scratch import materialize
@@ -73,16 +73,8 @@ class HistoryFeatures:
         self._table.upsert(self._table.next_batch_id(), self._changed_rows(materialize(entries)))
 
     def _changed_rows(self, entries: DataFrame) -> DataFrame:
-        opens_session = (F.col("ts") - F.col("previous_ts") > F.lit(self.gap)).cast("long")
-        with_sessions = with_running(
-            entries,
-            {"previous_ts": previous_key("ts")},
-            {"session_id": sum_through(F.coalesce("sessions", opens_session))},
-            by=SESSION_KEYS,
-            order=TIME_ORDER,
-        )
         with_history = with_running(
-            with_sessions,
+            entries,
             {
                 "history_no": sum_through("payments"),
                 PRIOR_COUNT: sum_before("n"),
@@ -93,15 +85,26 @@ class HistoryFeatures:
         )
         # Payments are only ever added, so a row changes exactly when its number does.
         changed = F.col("tx_id").isNotNull() & ~F.col("history_no").eqNullSafe(F.col("stored_no"))
-        return with_history.where(changed).select(
+        slotted = with_history.where(changed).withColumn("slot", time_slot("ts", self.gap))
+        return slotted.join(self._slot_sessions(entries), [*SESSION_KEYS, "slot"], "left").select(
             *_PAYMENT,
             F.try_divide("prior_total", PRIOR_COUNT).alias(PRIOR_AVERAGE),
-            F.when(F.col("device").isNotNull(), F.col("session_id")).alias("session_id"),
+            "session_id",
             "history_no",
             (F.col(PRIOR_COUNT) + F.col("n")).alias("amount_count"),
             (F.col("prior_total") + F.col("total")).alias("amount_total"),
         )
 
+    def _slot_sessions(self, entries: DataFrame) -> DataFrame:
+        """The session of each time slot in use, counted on from the last settled session."""
+        spans = payment_spans(entries, [F.max("sessions").alias("sessions")], self.gap)
+        settled = F.coalesce(F.max("sessions").over(Window.partitionBy(*SESSION_KEYS)), F.lit(0))
+        return number_spans(spans, self.gap).select(
+            *SESSION_KEYS,
+            time_slot("start_ts", self.gap).alias("slot"),
+            (settled + F.col("session_id")).alias("session_id"),
+        )
+
 
 def _openings(settled: DataFrame) -> DataFrame:
     """Entries that stand for all settled rows: one per user, and one per user and device.

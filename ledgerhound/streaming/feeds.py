@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
+from functools import partial
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.values import without_nan
+from ledgerhound.session import run_concurrently
 from ledgerhound.sources import folders
 from ledgerhound.sources.scratch import scratch_path
 from ledgerhound.sources.tables import Table
@@ -27,15 +29,19 @@ def read_feed(spark: SparkSession, table: Table, inbox: str, **options: str) ->
     return without_nan(reader.parquet(inbox))
 
 
-def _stage_deliveries(rows: DataFrame, arrival: str, count: int) -> list[str]:
-    """Copy rows, unchanged, into folders that follow each other in order of arrival."""
-    spark = rows.sparkSession
+def _stage_deliveries(spark: SparkSession, table: Table, data_dir: str, count: int) -> list[str]:
+    """Copy a table's rows, unchanged, into folders that follow each other in order of arrival."""
+    rows = spark.read.schema(table.schema).parquet(table.path(data_dir))
+    arrival, arrival_type = F.col(table.arrival), rows.schema[table.arrival].dataType
+    shares = [k / count for k in range(1, count + 1)]
+    found = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    beyond = [arrival > F.lit(end).cast(arrival_type) for end in (found or [])[:-1]]
     staging = scratch_path(spark, "deliveries")
-    ends = rows.agg(F.percentile_approx(arrival, [k / count for k in range(1, count + 1)])).scalar()
-    delivery = sum(((F.col(arrival) > ends[k]).cast("int") for k in range(count - 1)), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging)
-    paths = [f"{staging}/delivery={number}" for number in range(count)]
-    return [path for path in paths if folders.exists(spark, path)]
+    copies = {
+        f"{staging}/{number}": partial(rows.where(begun & ~ended).write.parquet, f"{staging}/{number}")
+        for number, (begun, ended) in enumerate(pairwise([F.lit(True), *beyond, F.lit(False)]))
+    }
+    return list(run_concurrently(spark, copies))
 
 
 def replay(job: StreamJob, data_dir: str, *tables: Table, deliveries: int = 3) -> DataFrame:
@@ -47,10 +53,7 @@ def replay(job: StreamJob, data_dir: str, *tables: Table, deliveries: int = 3) -
     if job.interval:
         raise ValueError("A replay needs a job without an interval, which ends by itself")
     spark = job.spark
-    staged = [
-        _stage_deliveries(spark.read.schema(t.schema).parquet(t.path(data_dir)), t.arrival, deliveries)
-        for t in tables
-    ]
+    staged = [_stage_deliveries(spark, table, data_dir, deliveries) for table in tables]
     inboxes = [scratch_path(spark, "inbox") for _ in tables]
     for inbox in inboxes:
         folders.create(spark, inbox)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhound.functions.times import day_of, timestamp_literal
 from ledgerhound.operators import rates
 from ledgerhound.operators.balance import count_frauds
-from ledgerhound.streaming.base import StreamJob, collapse_copies
+from ledgerhound.streaming.base import StreamJob, first_occurrences
 from ledgerhound.streaming.results import BatchLog, UpsertTable
 
 _TALLIES = "n bigint, labelled bigint, frauds bigint"
@@ -51,12 +51,8 @@ class DeviceTotals(StreamJob):
 
     def start(self, payments: DataFrame) -> StreamingQuery:
         payments = payments.where(F.col("device").isNotNull())
-        pair = ["device", "user_id"]
-        newcomers = (
-            collapse_copies(payments.where(F.col("user_id").isNotNull()).select(*pair))
-            .dropDuplicates(pair)
-            .select("device", F.lit(True).alias("is_new_user"))
-        )
+        pairs = payments.where(F.col("user_id").isNotNull()).select("device", "user_id")
+        newcomers = first_occurrences(pairs).select("device", F.lit(True).alias("is_new_user"))
         totals = (
             payments.select("device", "is_fraud", F.lit(False).alias("is_new_user"))
             .unionByName(newcomers, allowMissingColumns=True)
