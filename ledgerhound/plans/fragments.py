@@ -8,14 +8,14 @@ from ledgerhound.sources.tables import CARD_FEATURES, RISK_SIGNALS
 
 
 def _without_nan(table: str, doubles: Iterable[str]) -> str:
-    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles)
+    replaced = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in doubles)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
 PAYMENT_ROWS = _without_nan("payments", ["amount", *RISK_SIGNALS])
 CARD_ROWS = _without_nan("card_payments", ["elapsed_s", *CARD_FEATURES])
 BUNDLE_ROWS = _without_nan("model_bundles", ["threshold"])
-SCORE_ROWS = "(SELECT * FROM model_scores WHERE is_fraud IS NOT NULL AND NOT isnan(score))"
+SCORE_ROWS = "(SELECT * FROM model_scores WHERE is_fraud IS NOT NULL AND isfinite(score))"
 
 
 def operating_points_sql(scored: str, by: str) -> str:

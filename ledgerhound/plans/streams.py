@@ -86,7 +86,7 @@ WINDOW earlier AS (PARTITION BY user_id ORDER BY received_at, tx_id
 def stream_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card payment's score and decision from the stored 'network', written as it arrived."""
     bundle = load_bundle(spark, MODEL_BUNDLES.path(data_dir), "network")
-    job = CardScoring(spark, scratch_path(spark, "card-scoring"), bundle)
+    job = CardScoring(spark, scratch_path(spark, "card-scoring"), bundle=bundle)
     return replay(job, data_dir, CARD_PAYMENTS)
 
 

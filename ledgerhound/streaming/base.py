@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@dataclass
 class StreamJob(ABC):
     """A streaming job whose checkpoint and results lie in one folder on shared storage.
 
@@ -42,10 +44,9 @@ class StreamJob(ABC):
     '1 minute' it keeps running; without one it processes what has arrived and ends.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        self.spark = spark
-        self.folder = folder
-        self.interval = interval
+    spark: SparkSession
+    folder: str
+    interval: str | None = None
 
     @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:

@@ -5,6 +5,7 @@ None of them uses a watermark: a payment that is weeks late still corrects its d
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -69,6 +70,7 @@ class DeviceTotals(StreamJob):
         return self._devices.read()
 
 
+@dataclass(kw_only=True)
 class CountryFraudRate(StreamJob):
     """The country report over the trailing period, published anew after every batch.
 
@@ -76,8 +78,8 @@ class CountryFraudRate(StreamJob):
     starts needs single timestamps, and these are stored in time order so that others are skipped.
     """
 
-    period = timedelta(days=rates.REPORT_DAYS)
-    min_payments = rates.MIN_COUNTRY_PAYMENTS
+    period: timedelta = timedelta(days=rates.REPORT_DAYS)
+    min_payments: int = rates.MIN_COUNTRY_PAYMENTS
 
     @property
     def _moments(self) -> BatchLog:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,15 +24,14 @@ from ledgerhound.streaming.results import BatchLog, UpsertTable
 _DECISION = ("tx_id", "model_name", LABEL, "pred")
 
 
+@dataclass(kw_only=True)
 class CardScoring(StreamJob):
     """Appends each card payment's score and decision to ``decisions``, exactly once.
 
     It refuses to start if the stream lacks any of the bundle's features.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bundle: Bundle, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self.bundle = bundle
+    bundle: Bundle
 
     def start(self, cards: DataFrame) -> StreamingQuery:
         decisions = self.bundle.score(cards).select("row_id", "score", "pred")
@@ -42,6 +43,7 @@ class CardScoring(StreamJob):
         return OutputFolder(self.spark, self.folder).existing("decisions", schema)
 
 
+@dataclass(kw_only=True)
 class DailyConfusion(StreamJob):
     """Each model's confusion matrix per payment day, from the score and the payment stream.
 
@@ -50,7 +52,7 @@ class DailyConfusion(StreamJob):
     state lies in tables instead: the day of each payment, and only the scores still unmatched.
     """
 
-    threshold = DEFAULT_THRESHOLD
+    threshold: float = DEFAULT_THRESHOLD
 
     @property
     def _days(self) -> BatchLog:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,7 @@ def _change(start: Column, removed: bool) -> Column:
     return F.struct(start.alias("start_ts"), F.lit(removed).alias(REMOVED))
 
 
+@dataclass(kw_only=True)
 class SessionTracker(StreamJob):
     """Keeps one row per session; a late payment may extend a session or join two.
 
@@ -30,7 +34,7 @@ class SessionTracker(StreamJob):
     reduced to spans and merged with only the stored sessions within a gap of them.
     """
 
-    gap = SESSION_GAP
+    gap: timedelta = SESSION_GAP
 
     @property
     def _sessions(self) -> UpsertTable:
