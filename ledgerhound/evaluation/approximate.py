@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.evaluation import curves
 from ledgerhound.evaluation.thresholds import best_f1_point
+from ledgerhound.functions.values import literal
 from ledgerhound.operators.balance import count_frauds, count_honest
 from ledgerhound.operators.cards import fraud_rows
 from ledgerhound.operators.joins import lookup_join
@@ -124,7 +125,8 @@ def chartable_precision_recall_curve(
     """
     scored = curves.judgeable(scored).select(*by, LABEL, "score")
     recalls = [percent / _RECALL_STEPS for percent in range(1, _RECALL_STEPS + 1)]
-    negated = F.percentile_approx(-F.col("score"), recalls, round(1 / rank_error))
+    shares = literal(recalls, "array<double>")
+    negated = F.percentile_approx(-F.col("score"), shares, round(1 / rank_error))
     grids = materialize(
         fraud_rows(scored)
         .groupBy(*by)

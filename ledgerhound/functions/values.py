@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 # Spark's default JSON formats stop at milliseconds.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "ignoreNullFields": "false",
-}
+_EXACT_JSON = (
+    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', "
+    "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'ignoreNullFields', 'false')"
+)
 
 
 def as_column(value: Column | str) -> Column:
@@ -68,20 +67,28 @@ def round_to_cents(amount: Column | str) -> Column:
 
 def category_at(categories: Sequence[str], index: Column) -> Column:
     """The category at a zero-based index; null outside the list."""
-    return F.get(F.lit(list(categories)), index)
+    return F.get(literal(list(categories), "array<string>"), index)
 
 
-def exact_json(value: Column) -> Column:
-    """A struct or array as JSON that `json_literal` turns back into the same value."""
-    return F.to_json(value, _EXACT_JSON)
+def exact_json(sql: str) -> Column:
+    """A struct or array expression as JSON that `literal` turns back into the same value."""
+    return F.expr(f"to_json({sql}, {_EXACT_JSON})")
 
 
-def json_literal(value: list | dict, data_type: DataType | str) -> Column:
-    """A nested constant. However long, it is a single literal in the optimized plan."""
-    return F.from_json(F.lit(json.dumps(value)), data_type, _EXACT_JSON)
+def literal_sql(value: Sequence | dict, data_type: DataType | str) -> str:
+    """A nested constant as SQL. However long, it is a single literal in the optimized plan."""
+    # A quote would end the SQL string, and Spark expands variables that start with a dollar sign.
+    text = json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024")
+    type_name = data_type if isinstance(data_type, str) else data_type.simpleString()
+    return f"from_json(r'{text}', '{type_name}', {_EXACT_JSON})"
+
+
+def literal(value: Sequence | dict, data_type: DataType | str) -> Column:
+    """A nested constant as a column."""
+    return F.expr(literal_sql(value, data_type))
 
 
 def constant_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A small table of values that the application already holds, built without Python workers."""
-    values = json_literal(list(rows), f"array<struct<{schema}>>")
+    values = literal(list(rows), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(values))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.evaluation import curves
 from ledgerhound.functions.scores import decision
-from ledgerhound.functions.values import constant_table, json_literal
+from ledgerhound.functions.values import constant_table, literal
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.operators.cards import complete_rows
 from ledgerhound.sources.tables import LABEL
@@ -38,7 +38,7 @@ def fitting_bundles(bundles: Sequence[Bundle], features: Sequence[str]) -> list[
 def score_with_each(rows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
     """One row per bundle and input row, with ``score`` and ``pred``, from a single scan."""
     scores = F.array(*(bundle.probability(rows.columns) for bundle in bundles)).cast("array<double>")
-    bundle = F.get(json_literal(_cuts(bundles), f"array<struct<{_CUT_SCHEMA}>>"), "pos")
+    bundle = F.get(literal(_cuts(bundles), f"array<struct<{_CUT_SCHEMA}>>"), "pos")
     return rows.select(*keep, F.posexplode(scores).alias("pos", "score")).select(
         bundle["bundle_name"].alias("bundle_name"),
         *keep,

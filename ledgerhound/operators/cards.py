@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.scores import class_name
 from ledgerhound.functions.times import seconds_after
-from ledgerhound.functions.values import all_present, double_array, round_to_cents
+from ledgerhound.functions.values import all_present, category_at, double_array, round_to_cents
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import LABEL
 
@@ -55,7 +55,7 @@ def feature_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The labelled rows in long form: one row per ``feature`` with its ``value``."""
     labelled = rows.where(F.col(LABEL).isNotNull())
     return labelled.select(LABEL, F.posexplode(double_array(features))).select(
-        F.get(F.lit(list(features)), "pos").alias("feature"), LABEL, F.col("col").alias("value")
+        category_at(features, F.col("pos")).alias("feature"), LABEL, F.col("col").alias("value")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions import csv_fields
-from ledgerhound.functions.values import json_literal
+from ledgerhound.functions.values import literal
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def _absent(required: Column) -> Column:
 
 def check_columns(lines: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each file and each named list of columns, whether the file has them and which it lacks."""
-    lists = json_literal(
+    lists = literal(
         [{"name": name, "required": list(columns)} for name, columns in required.items()],
         "array<struct<name string, required array<string>>>",
     )
@@ -62,7 +62,7 @@ def read_numbers(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``problem`` is the first of `MISSING_COLUMNS`, `FIELD_COUNT` and `BAD_NUMBER` that applies to
     the line, or null. Missing values are no problem; they are read as null.
     """
-    wanted = F.lit(list(columns.values()))
+    wanted = literal(list(columns.values()), "array<string>")
     layouts = (
         _headers(lines)
         .where(F.size(_absent(wanted)) == 0)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ledgerhound.functions.values import as_column, exact_json, json_literal
+from ledgerhound.functions.values import as_column, exact_json, literal
 from ledgerhound.operators.slicing import (
     SLICE,
     SLICES_PER_CORE,
@@ -156,7 +156,7 @@ def with_running(
     if number:
         in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*by, "_in_piece"))
         rows = rows.withColumn("_in_piece", F.row_number().over(window)).withColumn(
-            number, F.get(json_literal(starts, "array<bigint>"), SLICE) + in_slice
+            number, F.get(literal(starts, "array<bigint>"), SLICE) + in_slice
         )
     return rows.drop(SLICE, TIE, _PIECE, "_in_piece")
 
@@ -185,7 +185,7 @@ def _carried(
     pieces = rows.groupBy(_PIECE).agg(F.struct(*aggregates).alias("summary"))
     summaries = {
         piece: json.loads(summary)
-        for piece, summary in pieces.select(_PIECE, exact_json(F.col("summary"))).collect()
+        for piece, summary in pieces.select(_PIECE, exact_json("summary")).collect()
         if piece is not None
     }
 
@@ -198,7 +198,7 @@ def _carried(
             for piece, value in zip(members, values, strict=True):
                 received[piece][name] = value
 
-    own = F.get(json_literal(received, ArrayType(pieces.schema["summary"].dataType)), _PIECE)
+    own = F.get(literal(received, ArrayType(pieces.schema["summary"].dataType)), _PIECE)
     return {name: own[name] for name in measures}
 
 

@@ -13,13 +13,14 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ledgerhound.functions.values import as_column, exact_json, json_literal
+from ledgerhound.functions.values import as_column, exact_json, literal, literal_sql
 from ledgerhound.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -30,7 +31,7 @@ TARGET_ROWS_PER_SLICE = 2_000_000
 # Bounds the key sample and the constants in the plan. Beyond it, slices grow and their sorts spill.
 MAX_SLICES = 16_384
 # Slices are hashed to tasks, so a task needs several of them to get an even share.
-SLICES_PER_CORE = 8
+SLICES_PER_CORE = 4
 _SAMPLED_KEYS_PER_SLICE = 32
 _MIN_SAMPLED_KEYS = 4_096
 
@@ -76,22 +77,22 @@ class Slicing:
         """The number of slices."""
         return len(self.cuts) + 1
 
-    @property
+    @cached_property
     def key(self) -> Column:
         """A row's key as one comparable value."""
         return _as_struct(self.keys)
 
-    def literal(self, key: dict) -> Column:
+    def constant(self, key: dict) -> Column:
         """A constant that compares with `key`."""
-        return json_literal(key, self.key_type)
+        return literal(key, self.key_type)
 
     def holds(self, index: int) -> Column:
         """True for the rows of one slice."""
         inside = F.lit(True)
         if index > 0:
-            inside &= self.key >= self.literal(self.cuts[index - 1])
+            inside &= self.key >= self.constant(self.cuts[index - 1])
         if index < len(self.cuts):
-            inside &= self.key < self.literal(self.cuts[index])
+            inside &= self.key < self.constant(self.cuts[index])
         return inside
 
     def prefixes(self, width: int) -> list[dict]:
@@ -100,7 +101,7 @@ class Slicing:
         return [{name: cut[name] for name in names} for cut in self.cuts]
 
     def _prefix_array(self, width: int) -> Column:
-        return json_literal(self.prefixes(width), ArrayType(self.key_type[:width]))
+        return literal(self.prefixes(width), ArrayType(self.key_type[:width]))
 
     def shares_prefix(self, width: int, cut_index: Column) -> Column:
         """True where a row's first ``width`` keys equal those of the cut at an index."""
@@ -128,22 +129,19 @@ class Slicing:
         Select slices with `holds`, not by a filter on the column: pushing that filter down would
         inline the steps into each other, which doubles the expression at every step.
         """
-        index = F.col(SLICE)
         rows = rows.withColumns({"_key": self.key, SLICE: F.lit(0)})
         for depth in reversed(range(len(self.cuts).bit_length())):
             stride = 1 << depth
-            pivots = json_literal(self.cuts[stride - 1 :: 2 * stride], ArrayType(self.key_type))
-            upper_half = F.when(F.col("_key") >= F.get(pivots, index), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, 2 * index + upper_half)
+            pivots = literal_sql(self.cuts[stride - 1 :: 2 * stride], ArrayType(self.key_type))
+            step = f"2 * {SLICE} + if(_key >= get({pivots}, {SLICE}), 1, 0)"
+            rows = rows.withColumn(SLICE, F.expr(step))
         return rows.drop("_key")
 
 
 def _sampled_quantiles(keyed: DataFrame, row_count: int, slices: int) -> list[dict]:
     sample_size = max(_MIN_SAMPLED_KEYS, _SAMPLED_KEYS_PER_SLICE * slices)
     sample = keyed.sample(min(1.0, sample_size / row_count), seed=0)
-    evenly_spaced = F.expr(
-        f"transform(sequence(1L, {slices - 1}L), i -> keys[int(i * size(keys) div {slices})])"
-    )
+    evenly_spaced = f"transform(sequence(1L, {slices - 1}), i -> keys[int(i * size(keys) div {slices})])"
     ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     return json.loads(ordered.select(exact_json(evenly_spaced)).first()[0])
 

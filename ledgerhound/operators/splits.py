@@ -78,7 +78,7 @@ def _locate_cuts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int]) -> lis
         .withColumn("below", F.col("through") - F.col("count"))
     )
     at_a_cut = " OR ".join(f"(below < {rank} AND through >= {rank})" for rank in ranks)
-    found = ranked.where(at_a_cut).select(exact_json(F.col("key")), "below", "through").collect()
+    found = ranked.where(at_a_cut).select(exact_json("key"), "below", "through").collect()
     return [
         _Cut(rank, json.loads(key), below, through)
         for rank in ranks
@@ -90,11 +90,11 @@ def _locate_cuts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int]) -> lis
 def _with_parts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int], ties: Keys = ()) -> DataFrame:
     """Number the parts, from 0, into which cuts after the given ranks divide the sliced order."""
     cuts = _locate_cuts(rows, slicing, [rank for rank in ranks if 0 < rank < slicing.row_count])
-    beyond = _count_true([slicing.key > slicing.literal(cut.key) for cut in cuts])
+    beyond = _count_true([slicing.key > slicing.constant(cut.key) for cut in cuts])
     parted = rows.withColumn(_PART, beyond + list(ranks).count(0))
 
     # A cut inside a run of equal keys cannot be a comparison, so those rows alone are numbered.
-    runs = [(slicing.key == slicing.literal(c.key), c.below) for c in cuts if c.rank < c.through]
+    runs = [(slicing.key == slicing.constant(c.key), c.below) for c in cuts if c.rank < c.through]
     if not runs:
         return parted
     in_a_run = reduce(operator.or_, (member for member, _ in runs))
@@ -144,7 +144,7 @@ def numbered_chronological_split(
 ) -> DataFrame:
     """`chronological_split` plus each row's number ``sort_pos``, at the price of one shuffle."""
     ranks = _chronological_cuts(rows.count(), train_share, val_share)
-    numbered = with_running(rows, {"sort_pos": position()}, order=order, ties=ties)
+    numbered = with_running(rows, {"sort_pos": position()}, order=order, ties=ties, sort=True)
     part = _count_true([F.col("sort_pos") > rank for rank in ranks])
     return numbered.withColumn("split", category_at(SPLITS, part))
 
