@@ -71,7 +71,13 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train both baselines on a card table or CSV and save the better one."""
     run = run_baseline_training(
-        spark, args.input, args.output, args.test_share, args.val_share, args.threshold_on, args.seed
+        spark,
+        args.input,
+        args.output,
+        test_share=args.test_share,
+        val_share=args.val_share,
+        threshold_on=args.threshold_on,
+        seed=args.seed,
     )
     print(f"Saved {run.chosen} with threshold {run.bundle.cut} to {run.bundle_path}")
     print(f"On the test rows: {run.test_metrics.asDict()}")

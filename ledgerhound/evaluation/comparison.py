@@ -33,7 +33,9 @@ def select_model(scored: DataFrame, preferred: str = "lr") -> DataFrame:
     return candidates.withColumn("chosen", name.eqNullSafe(winner))
 
 
-def with_payment_columns(scores: DataFrame, payments: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_payment_columns(
+    scores: DataFrame, payments: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """Give each distinct labelled score its payment's columns, and its number of `COPIES`.
 
     Replays are collapsed on both sides before the join, so they neither multiply rows nor pile
@@ -44,7 +46,8 @@ def with_payment_columns(scores: DataFrame, payments: DataFrame, columns: Sequen
         .groupBy("tx_id", "model_name", LABEL, "score")
         .agg(F.count("*").alias(COPIES))
     )
-    return distinct_scores.join(payments.select("tx_id", *columns).distinct(), "tx_id", "left")
+    distinct_payments = payments.select("tx_id", *columns).dropDuplicates(["tx_id"])
+    return distinct_scores.join(distinct_payments, "tx_id", "left")
 
 
 def quality_by_segment(

@@ -37,9 +37,9 @@ def operating_points(
     """One row per group and distinct score, called ``threshold``.
 
     ``pos`` and ``neg`` count the frauds and honest rows at exactly that score, ``tp`` and ``fp``
-    those at or above it, and ``positives`` and ``negatives`` those of the group. ``next_threshold``,
-    ``next_pos`` and ``next_neg`` describe the next lower score. If given, the column ``copies``
-    says how many rows each input row stands for.
+    those at or above it, and ``positives`` and ``negatives`` those of the group. The next lower
+    score is described by ``next_threshold``, ``next_pos`` and ``next_neg``. If given, the column
+    ``copies`` says how many rows each input row stands for.
     """
     weight = F.col(copies) if copies else F.lit(1)
     counts = (
@@ -98,7 +98,7 @@ def precision_recall_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def roc_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC curve from its origin, without inner points at which the step merely repeats."""
-    repeats = F.col("pos").eqNullSafe(F.col("next_pos")) & F.col("neg").eqNullSafe(F.col("next_neg"))
+    repeats = F.expr("pos <=> next_pos AND neg <=> next_neg")
     return _curve(
         points.where(is_highest() | ~repeats),
         by,

@@ -17,13 +17,17 @@ from ledgerhound.sources.scratch import materialize
 DEFAULT_PRECISION_FLOOR = 0.9
 
 # What the legacy precision-floor picker answers when the lowest score meets the floor.
-_LEGACY_FLOOR_FALLBACK = 1.0
+_FLOOR_FALLBACK = 1.0
 
 
 def _f1() -> Column:
     return guarded_f1(curves.precision(), curves.recall())
 
 
+def _f1_merit() -> Column:
+    return F.struct(_f1(), -F.col("threshold"))
+
+
 def _choice() -> Column:
     return F.struct(
         "threshold",
@@ -40,8 +44,8 @@ def _has_frauds() -> Column:
 
 
 def best_f1_point() -> Column:
-    """Aggregate: the point with the highest F1, the lowest threshold on ties; null without frauds."""
-    return F.max_by(_choice(), F.when(_has_frauds(), F.struct(_f1(), -F.col("threshold"))))
+    """Aggregate: the point with the highest F1, the lowest on ties; null without frauds."""
+    return F.max_by(_choice(), F.when(_has_frauds(), _f1_merit()))
 
 
 def best_f1_or_highest() -> Column:
@@ -123,7 +127,9 @@ def holdout_report(
         chosen.select(*by, each_criterion)
         .join(outcomes, [*by, "criterion"], "left")
         .fillna(0, subset=list(CELLS))
-        .withColumns({"precision": ratio_or_zero(tp, tp + fp), "recall": ratio_or_zero(tp, tp + fn)})
+        .withColumns(
+            {"precision": ratio_or_zero(tp, tp + fp), "recall": ratio_or_zero(tp, tp + fn)}
+        )
     )
 
 
@@ -137,26 +143,21 @@ def _fixed_rule(threshold: float) -> Column:
     return _rule(F.lit(threshold), F.sum(reaches * F.col("pos")), F.sum(reaches * F.col("neg")))
 
 
-def _legacy_candidates() -> Column:
-    """Each point paired with the rule one score lower, and the curve's end with the highest."""
+def _pick(precision: Column, recall: Column, rule: Column) -> Column:
+    """What a legacy picker reports, and the rule that it returns; null where it falls back."""
+    return F.struct(precision.alias("precision"), recall.alias("recall"), rule.alias("rule"))
 
-    def candidate(rank: Column, precision: Column, recall: Column, applied: Column) -> Column:
-        return F.struct(
-            rank.alias("rank"),
-            precision.alias("reported_precision"),
-            recall.alias("reported_recall"),
-            applied.alias("applied"),
-            *(F.when(rank == F.col("threshold"), F.col(name)).alias(name) for name in ("pos", "neg")),
-        )
 
-    threshold, tp, fp = F.col("threshold"), F.col("tp"), F.col("fp")
-    lower = F.when(
-        F.col("next_threshold").isNotNull(),
-        _rule(F.col("next_threshold"), tp + F.col("next_pos"), fp + F.col("next_neg")),
+def _audited(picker: str, pick: Column, fallback: float = DEFAULT_THRESHOLD) -> Column:
+    rule = F.coalesce(pick["rule"], _fixed_rule(fallback))
+    return F.struct(
+        F.lit(picker).alias("picker"),
+        rule["threshold"].alias("threshold"),
+        pick["precision"].alias("reported_precision"),
+        pick["recall"].alias("reported_recall"),
+        F.try_divide(rule["tp"], rule["tp"] + rule["fp"]).alias("actual_precision"),
+        (rule["tp"] / F.sum("pos")).alias("actual_recall"),
     )
-    point = candidate(threshold, curves.precision(), curves.recall(), lower)
-    end = candidate(F.lit(float("inf")), F.lit(1.0), F.lit(0.0), _rule(threshold, tp, fp))
-    return F.when(curves.is_highest(), F.array(point, end)).otherwise(F.array(point))
 
 
 def legacy_thresholds(
@@ -168,39 +169,22 @@ def legacy_thresholds(
     its threshold achieves; the result shows both. 'f1_baseline' also ignores the lowest score,
     and the other two answer a constant when the lowest score wins.
     """
-    reported = ("reported_precision", "reported_recall")
-    pick = F.struct(*reported, "applied")
-    merit = F.struct(guarded_f1(*map(F.col, reported)), -F.col("rank"))
-    precise = F.col("reported_precision") >= floor
-
-    def picker(name: str, picked: Column, fallback: float) -> Column:
-        return F.struct(
-            F.lit(name).alias("picker"),
-            *(picked[field].alias(field) for field in reported),
-            F.coalesce(picked["applied"], _fixed_rule(fallback)).alias("rule"),
-        )
-
-    above_lowest = F.when(F.col("applied").isNotNull(), merit)
+    threshold, tp, fp = F.col("threshold"), F.col("tp"), F.col("fp")
+    has_lower = F.col("next_threshold").isNotNull()
+    lower = _rule(F.col("next_threshold"), tp + F.col("next_pos"), fp + F.col("next_neg"))
+    point = _pick(curves.precision(), curves.recall(), F.when(has_lower, lower))
+    # Above all scores the curve ends at precision 1 and recall 0, which is picked as a last resort.
+    highest = F.max_by(_rule(threshold, tp, fp), threshold)
+    end = _pick(F.lit(1.0), F.lit(0.0), highest)
+    end_if_precise = end.withField("rule", F.when(F.lit(floor <= 1), highest))
+
+    best = F.max_by(point, _f1_merit())
+    best_above_lowest = F.max_by(point, F.when(has_lower, _f1_merit()))
+    lowest_precise = F.min_by(point, F.when(curves.precision() >= floor, threshold))
     pickers = F.array(
-        picker("f1_chrono", F.max_by(pick, merit), DEFAULT_THRESHOLD),
-        picker("f1_baseline", F.max_by(pick, above_lowest), DEFAULT_THRESHOLD),
-        picker(
-            "precision_floor", F.min_by(pick, F.when(precise, F.col("rank"))), _LEGACY_FLOOR_FALLBACK
-        ),
-    )
-    tp, fp = F.col("rule.tp"), F.col("rule.fp")
-    return (
-        points.where(_has_frauds())
-        .select(*by, "positives", "threshold", F.inline(_legacy_candidates()))
-        .groupBy(*by, "positives")
-        .agg(pickers.alias("pickers"))
-        .select(*by, "positives", F.inline("pickers"))
-        .select(
-            *by,
-            "picker",
-            "rule.threshold",
-            *reported,
-            F.try_divide(tp, tp + fp).alias("actual_precision"),
-            (tp / F.col("positives")).alias("actual_recall"),
-        )
+        _audited("f1_chrono", best),
+        _audited("f1_baseline", F.coalesce(best_above_lowest, end)),
+        _audited("precision_floor", F.coalesce(lowest_precise, end_if_precise), _FLOOR_FALLBACK),
     )
+    audited = points.where(_has_frauds()).groupBy(*by).agg(pickers.alias("pickers"))
+    return audited.select(*by, F.inline("pickers"))

@@ -36,6 +36,6 @@ def run_cross_validation(
 
 
 def run_walk_forward(spark: SparkSession, payments_path: str, output_dir: str) -> Backtest:
-    """Refit before every week of payments and score it; write ``scores`` and ``metrics`` per week."""
+    """Refit before every week and score it; write ``scores`` and ``metrics`` per week."""
     scored = walk_forward_scores(PAYMENTS.read(spark, payments_path))
     return _write(OutputFolder(spark, output_dir), scored, "week_start")

@@ -95,4 +95,6 @@ def run_baseline_training(
             "pred": decision(chosen, bundle.cut),
         }
     ).withColumnsRenamed({name: f"{name}_score" for name in candidates})
-    return BaselineRun(chosen, bundle, f"{output_dir}/{BUNDLE_NAME}", selection, test_metrics, scored)
+    return BaselineRun(
+        chosen, bundle, f"{output_dir}/{BUNDLE_NAME}", selection, test_metrics, scored
+    )

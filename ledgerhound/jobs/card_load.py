@@ -34,7 +34,9 @@ def run_card_load(spark: SparkSession, delivery_path: str, output_dir: str) -> C
     reason = F.coalesce("problem", F.when(~F.col(LABEL).isin(0, 1), BAD_LABEL))
     refused = F.col("reason").isNotNull()
     judged = materialize(
-        lines.withColumn("reason", reason).withColumn("line_text", F.when(refused, F.col("line_text")))
+        lines.withColumn("reason", reason).withColumn(
+            "line_text", F.when(refused, F.col("line_text"))
+        )
     )
     outcomes = {
         "loaded": judged.where(~refused)

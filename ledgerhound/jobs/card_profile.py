@@ -15,6 +15,7 @@ from ledgerhound.operators.correlation import correlation_matrix
 from ledgerhound.operators.histograms import histograms
 from ledgerhound.operators.quantiles import box_stats
 from ledgerhound.sources.csv_files import read_cards
+from ledgerhound.sources.scratch import cached
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import LABEL
 
@@ -30,10 +31,11 @@ def run_card_profile(spark: SparkSession, cards_path: str, output_dir: str) -> d
     """
     cards = read_cards(spark, cards_path)
     values = [name for name in cards.columns if name != "row_id"]
+    totals = cumulative.running_totals(cards)
     tables = {
-        "running_amount": lambda: cumulative.running_amount(cards),
-        "running_fraud": lambda: cumulative.running_fraud(cards),
-        "running_overlay": lambda: cumulative.running_overlay(cards),
+        "running_amount": lambda: cumulative.amount_series(totals),
+        "running_fraud": lambda: cumulative.fraud_series(totals),
+        "running_overlay": lambda: cumulative.overlay(totals),
     }
     summaries = {
         "amount_boxes": lambda: box_stats(cards, "amount", [LABEL]),
@@ -42,7 +44,8 @@ def run_card_profile(spark: SparkSession, cards_path: str, output_dir: str) -> d
         "preview": lambda: preview(cards),
         "row_counts": lambda: cards.agg(F.count("*").alias("all"), count_frauds().alias("fraud")),
     }
-    return OutputFolder(spark, output_dir).write_all(tables=tables, csv=summaries)
+    with cached(totals):
+        return OutputFolder(spark, output_dir).write_all(tables=tables, csv=summaries)
 
 
 def _figures(section: str, one_row: DataFrame) -> DataFrame:
@@ -66,7 +69,9 @@ def profile_digest(profile: Mapping[str, DataFrame]) -> DataFrame:
         profile["histograms"].select(histogram, F.col("bin").cast("string"), "n"),
         final("running_amount", amount="cum_amount"),
         final("running_fraud", fraud_amount="cum_fraud_amount", fraud_count="cum_frauds"),
-        profile["correlations"].where(with_label).select(F.lit("label_correlation"), "col_a", "corr"),
+        profile["correlations"].where(with_label).select(
+            F.lit("label_correlation"), "col_a", "corr"
+        ),
         _figures("median_amount", profile["amount_boxes"].agg(*medians)),
     ]
     return reduce(lambda a, b: a.union(b), sections).toDF("section", "item", "figure")

@@ -30,7 +30,7 @@ def run_card_scoring(
         raise ValueError(f"head must not be negative, but is {head}")
     bundle = load_bundle(spark, bundle_path, bundle_name)
     cards = read_cards(spark, cards_path, reread=False)
-    scored = bundle.score(first_rows(cards, ["row_id"], head) if head else cards)
+    scored = bundle.score(first_rows(cards, head) if head else cards)
     decisions = scored.select("row_id", "score", F.lit(bundle.cut).alias("threshold"), "pred")
     return OutputFolder(spark, output_dir).table("scores", decisions)
 
@@ -70,4 +70,5 @@ def run_delivery_scoring(
         return checked.where(~F.col("ok")).select("file_id", "missing")
 
     output = OutputFolder(spark, output_dir)
-    return output.write_all(tables={"scores": scores}, csv={"refused_files": refused_files})["scores"]
+    written = output.write_all(tables={"scores": scores}, csv={"refused_files": refused_files})
+    return written["scores"]

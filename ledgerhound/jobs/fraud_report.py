@@ -12,14 +12,16 @@ from ledgerhound.operators import rates
 from ledgerhound.operators.history import with_filled_prior_average
 from ledgerhound.operators.sessions import sessions, with_session_ids
 from ledgerhound.sources.sinks import OutputFolder
-from ledgerhound.sources.tables import PAYMENTS
+from ledgerhound.sources.tables import PAYMENTS, RISK_SIGNALS
 
 COUNTRY_REPORT = "fraud_rate_by_country"
 DEVICE_REPORT = "top_devices_by_fraud"
 DAILY_REPORT = "daily_fraud_rate"
 
 
-def run_fraud_report(spark: SparkSession, payments_path: str, output_dir: str) -> dict[str, DataFrame]:
+def run_fraud_report(
+    spark: SparkSession, payments_path: str, output_dir: str
+) -> dict[str, DataFrame]:
     """Write the analyses and return them by name, as read back.
 
     The country, device and daily reports are sorted CSV. The two results that grow with the
@@ -28,12 +30,15 @@ def run_fraud_report(spark: SparkSession, payments_path: str, output_dir: str) -
     payments = PAYMENTS.read(spark, payments_path)
     output = OutputFolder(spark, output_dir)
     reports = {
-        COUNTRY_REPORT: lambda: rates.country_rates(payments).orderBy(F.desc("fraud_rate"), "country"),
+        COUNTRY_REPORT: lambda: rates.country_rates(payments).orderBy(
+            F.desc("fraud_rate"), "country"
+        ),
         DEVICE_REPORT: lambda: rates.device_totals(payments).orderBy(F.desc("fraud_cnt"), "device"),
         DAILY_REPORT: lambda: rates.calendar_daily_rates(payments).drop("n").orderBy("day"),
     }
+    facts = payments.drop(*RISK_SIGNALS, "received_at")
     tables = {
-        "payment_history": lambda: with_filled_prior_average(with_session_ids(payments)),
+        "payment_history": lambda: with_filled_prior_average(with_session_ids(facts)),
         "sessions": lambda: sessions(payments),
     }
     return output.write_all(tables=tables, csv=reports)
@@ -42,7 +47,9 @@ def run_fraud_report(spark: SparkSession, payments_path: str, output_dir: str) -
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The country, device and daily reports as one table, keyed by ``report`` and ``item``."""
     parts = [
-        reports[COUNTRY_REPORT].selectExpr("'country' AS report", "country AS item", "fraud_rate", "n"),
+        reports[COUNTRY_REPORT].selectExpr(
+            "'country' AS report", "country AS item", "fraud_rate", "n"
+        ),
         reports[DEVICE_REPORT].selectExpr(
             "'device' AS report", "device AS item", "fraud_cnt", "users", "n"
         ),

@@ -89,7 +89,9 @@ def register_transactions(payments: DataFrame) -> None:
     sliced.createOrReplaceTempView("sliced_transactions")
 
 
-def run_sql_report(spark: SparkSession, payments_path: str, output_dir: str) -> dict[str, DataFrame]:
+def run_sql_report(
+    spark: SparkSession, payments_path: str, output_dir: str
+) -> dict[str, DataFrame]:
     """Write each statement's result as sorted CSV and return the results by name, as read back."""
     register_transactions(PAYMENTS.read(spark, payments_path))
     reports = {name: partial(spark.sql, statement) for name, statement in STATEMENTS.items()}

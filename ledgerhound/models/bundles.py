@@ -57,7 +57,9 @@ class Bundle:
 
     def missing_from(self, columns: Sequence[str]) -> list[str]:
         """The features that are among the columns neither as they are nor in lower case."""
-        return [name for name in self.features if name not in columns and name.lower() not in columns]
+        return [
+            name for name in self.features if name not in columns and name.lower() not in columns
+        ]
 
     def probability(self, columns: Sequence[str]) -> Column:
         """The fraud probability for a table with these columns; null if a feature is null."""
@@ -77,7 +79,8 @@ class Bundle:
         return F.expr(" + ".join([sql_double(biases[0]), *terms]))
 
     def _network_margin(self) -> Column:
-        layers, means, scales = self.layers, np.array(self.scaler.means), np.array(self.scaler.scales)
+        layers = self.layers
+        means, scales = np.array(self.scaler.means), np.array(self.scaler.scales)
 
         @F.arrow_udf("double")
         def network_margin(features: pa.Array) -> pa.Array:

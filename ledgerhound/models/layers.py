@@ -47,7 +47,8 @@ def margins(layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
     """
     values = inputs
     for depth, (weights, biases) in enumerate(layers):
-        values = np.einsum("ri,ui->ru", np.maximum(values, 0) if depth else values, weights) + biases
+        activated = np.maximum(values, 0) if depth else values
+        values = np.einsum("ri,ui->ru", activated, weights) + biases
     return values[:, 0]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.values import constant_table
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.scaling import Scaler
-from ledgerhound.models.sharding import shard_count
+from ledgerhound.models.sharding import spread
 from ledgerhound.operators.balance import class_counts
 from ledgerhound.sources.tables import LABEL
 
@@ -33,9 +33,8 @@ def fit_logistic(
     counts = class_counts(train).require_both()
     scaler = Scaler.fit(train, features)
     inputs = ", ".join(f"coalesce({value}, 0D)" for value in scaler.expressions())
-    examples = train.select(
-        F.expr(f"array({inputs}) AS inputs"), LABEL, counts.balanced_weight().alias("weight")
-    ).repartition(shard_count(train.sparkSession, counts.total))
+    columns = [F.expr(f"array({inputs}) AS inputs"), counts.balanced_weight().alias("weight")]
+    examples = spread(train.select(LABEL, *columns), counts.total)
     # MLlib averages the loss over the total weight, which here equals the number of rows.
     regression = LogisticRegression(
         regParam=1 / (inverse_penalty * counts.total),
@@ -59,4 +58,6 @@ def parameter_table(spark: SparkSession, linear: Bundle) -> DataFrame:
         )
     ]
     terms.append({"term": "intercept", "coefficient": biases[0]})
-    return constant_table(spark, terms, "term string, mean double, scale double, coefficient double")
+    return constant_table(
+        spark, terms, "term string, mean double, scale double, coefficient double"
+    )

@@ -60,7 +60,7 @@ class FittedNetwork(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """All that a task needs for one pass. ``state`` stacks the parameters and Adam's two moments."""
+    """What a task needs for a pass. ``state`` stacks the parameters and Adam's two moments."""
 
     state: np.ndarray
     steps_taken: int
@@ -102,7 +102,9 @@ def _train_shard(plan: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             rate = plan.settings.learning_rate * warm_up
             parameters -= rate * momentum / (np.sqrt(variance) + _EPSILON)
 
-    sums = np.concatenate([[loss, held_rows, fitted_rows], fitted_rows * state.ravel().astype(float)])
+    sums = np.concatenate(
+        [[loss, held_rows, fitted_rows], fitted_rows * state.ravel().astype(float)]
+    )
     yield pa.RecordBatch.from_pydict({"slot": np.arange(len(sums)), "value": sums})
 
 
@@ -121,8 +123,10 @@ def _run_pass(blocks: DataFrame, plan: _Pass) -> tuple[float, np.ndarray]:
 
 def _initial_state(sizes: Sequence[int], seed: int) -> np.ndarray:
     """Uniform parameters scaled to each layer's size (Glorot and Bengio, 2010), and no momentum."""
-    limits = np.concatenate(
-        [np.full((inputs + 1) * units, math.sqrt(6 / (inputs + units))) for inputs, units in pairwise(sizes)]
+    shapes = list(pairwise(sizes))
+    limits = np.repeat(
+        [math.sqrt(6 / (inputs + units)) for inputs, units in shapes],
+        [(inputs + 1) * units for inputs, units in shapes],
     )
     state = np.zeros((3, len(limits)))
     state[0] = np.random.default_rng(seed).uniform(-limits, limits)

@@ -26,14 +26,17 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaler:
         """Learn each feature's mean and population deviation; a constant one gets scale 1."""
+        # Rounding could give a constant column a tiny deviation, so constancy is tested directly.
         varies = F.min("col") < F.max("col")
-        learned = {
-            place: (mean, scale)
-            for place, mean, scale in train.select(F.posexplode(double_array(features)))
+        moments = (
+            train.select(F.posexplode(double_array(features)))
             .groupBy("pos")
-            .agg(F.when(varies, F.avg("col")).otherwise(F.min("col")), F.when(varies, F.stddev_pop("col")))
-            .collect()
-        }
+            .agg(
+                F.when(varies, F.avg("col")).otherwise(F.min("col")),
+                F.when(varies, F.stddev_pop("col")),
+            )
+        )
+        learned = {place: (mean, scale) for place, mean, scale in moments.collect()}
         means, scales = zip(*(learned.get(place, (None, None)) for place in range(len(features))))
         return cls(tuple(features), means, tuple(scale or 1.0 for scale in scales))
 

@@ -37,7 +37,7 @@ def fitting_bundles(bundles: Sequence[Bundle], features: Sequence[str]) -> list[
 
 def score_with_each(rows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
     """One row per bundle and input row, with ``score`` and ``pred``, from a single scan."""
-    scores = F.array(*(bundle.probability(rows.columns) for bundle in bundles)).cast("array<double>")
+    scores = F.array(*(each.probability(rows.columns) for each in bundles)).cast("array<double>")
     bundle = F.get(literal(_cuts(bundles), f"array<struct<{_CUT_SCHEMA}>>"), "pos")
     return rows.select(*keep, F.posexplode(scores).alias("pos", "score")).select(
         bundle["bundle_name"].alias("bundle_name"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MIN_ROWS_PER_SHARD = 20_000
 _MAX_ROWS_PER_SHARD = 2_000_000
@@ -18,3 +18,10 @@ def shard_count(spark: SparkSession, row_count: int) -> int:
     """
     worthwhile = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_SHARD)
     return max(2, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_SHARD))
+
+
+def spread(rows: DataFrame, row_count: int) -> DataFrame:
+    """Deal a small table into even shards. A large one is read by enough tasks as it is."""
+    spark = rows.sparkSession
+    shards = shard_count(spark, row_count)
+    return rows if shards > spark.sparkContext.defaultParallelism else rows.repartition(shards)

@@ -116,7 +116,8 @@ def fit_boosted_trees(
     examples = (
         inputs.transform(train.repartition(shard_count(spark, counts.total), key))
         .sortWithinPartitions(key)
-        .select("features", LABEL, counts.positive_weight().alias("weight"), held_back.alias("held_back"))
+        .withColumns({"weight": counts.positive_weight(), "held_back": held_back})
+        .select("features", LABEL, "weight", "held_back")
         .checkpoint()
     )
     return BoostedTrees(inputs, booster.fit(examples))

@@ -69,19 +69,22 @@ def in_calendar_time(cards: DataFrame, start: datetime = DEFAULT_START) -> DataF
     )
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
-    """The first rows of an order, found without sorting the table."""
-    return rows.orderBy(*order).limit(count)
+def first_rows(rows: DataFrame, count: int = 5, key: str = "row_id") -> DataFrame:
+    """The rows with the lowest keys. Only the key is read in full; it then selects the rows."""
+    lowest = rows.select(key).orderBy(key).limit(count)
+    return rows.where(F.col(key) <= lowest.agg(F.max(key)).scalar()).orderBy(key).limit(count)
 
 
-def last_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
-    """The last rows of an order, still in that order."""
-    return rows.orderBy(*map(F.desc, order)).limit(count).orderBy(*order)
+def last_rows(rows: DataFrame, count: int = 5, key: str = "row_id") -> DataFrame:
+    """The rows with the highest keys, in rising order."""
+    highest = rows.select(key).orderBy(F.desc(key)).limit(count)
+    found = rows.where(F.col(key) >= highest.agg(F.min(key)).scalar())
+    return found.orderBy(F.desc(key)).limit(count).orderBy(key)
 
 
-def preview(rows: DataFrame, order: Sequence[str] = ("row_id",), count: int = 5) -> DataFrame:
+def preview(rows: DataFrame, count: int = 5, key: str = "row_id") -> DataFrame:
     """Both ends of a table: ``side`` is 'head' or 'tail', and ``place`` counts from 1."""
-    head = first_rows(rows, order, count).withColumn("side", F.lit("head"))
-    tail = last_rows(rows, order, count).withColumn("side", F.lit("tail"))
-    place = F.row_number().over(Window.partitionBy("side").orderBy(*order))
+    head = first_rows(rows, count, key).withColumn("side", F.lit("head"))
+    tail = last_rows(rows, count, key).withColumn("side", F.lit("tail"))
+    place = F.row_number().over(Window.partitionBy("side").orderBy(key))
     return head.unionByName(tail).select("side", place.alias("place"), *rows.columns)

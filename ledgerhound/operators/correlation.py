@@ -39,7 +39,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.vstack(pending)
 
 
-def _pair_extreme(pick: np.ufunc, start: float, values: np.ndarray, present: np.ndarray) -> np.ndarray:
+def _pair_extreme(
+    pick: np.ufunc, start: float, values: np.ndarray, present: np.ndarray
+) -> np.ndarray:
     """Entry (a, b): the extreme of column a over the rows that also have column b."""
     is_complete = present.all(axis=1)
     shared = pick.reduce(values[is_complete], axis=0, initial=start)

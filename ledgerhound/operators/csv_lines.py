@@ -40,7 +40,7 @@ def _absent(required: Column) -> Column:
 
 
 def check_columns(lines: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each file and each named list of columns, whether the file has them and which it lacks."""
+    """For each file and each named list of columns, which of them the file lacks."""
     lists = literal(
         [{"name": name, "required": list(columns)} for name, columns in required.items()],
         "array<struct<name string, required array<string>>>",
@@ -117,11 +117,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     columns = _headers(lines).select(
         "file_id", F.size("names").alias("width"), F.posexplode("names").alias("pos", "col_name")
     )
-    inferred = F.when(F.col("all_whole"), "bigint").when(F.col("no_text"), "double").otherwise("string")
+    inferred = F.when(F.col("all_whole"), "bigint").when(F.col("no_text"), "double")
     return columns.join(tallied, keys, "left").select(
         "file_id",
         (F.col("pos") + 1).alias("col_no"),
         "col_name",
-        inferred.alias("inferred_type"),
+        inferred.otherwise("string").alias("inferred_type"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_lines", "n_missing")),
     )

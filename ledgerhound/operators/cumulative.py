@@ -1,4 +1,4 @@
-"""Running totals of card payments over time."""
+"""Running totals of card payments over time, and the chart series drawn from them."""
 
 from __future__ import annotations
 
@@ -6,52 +6,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.cards import fraud_rows
-from ledgerhound.operators.running import Measure, position, sum_through, with_running
+from ledgerhound.operators.running import sum_through, with_running
 from ledgerhound.sources.tables import LABEL
 
 
-def _over_time(cards: DataFrame, **measures: Measure) -> DataFrame:
-    return with_running(
-        cards.where(F.col("elapsed_s").isNotNull()),
-        {"cum_time": sum_through("elapsed_s"), **measures},
-        order=["elapsed_s", "row_id"],
-        sort=True,
-    )
-
+def running_totals(cards: DataFrame) -> DataFrame:
+    """The timed payments in time order, each with the totals up to it of all rows and of frauds.
 
-def running_amount(cards: DataFrame) -> DataFrame:
-    """Each timed payment with the amount and the elapsed seconds summed up to it, in time order."""
-    totals = _over_time(cards, cum_amount=sum_through("amount"))
+    One sort serves every series below. A payment without an amount adds 0.
+    """
+    is_fraud = F.col(LABEL) == 1
+    totals = {
+        "cum_time": sum_through("elapsed_s"),
+        "cum_amount": sum_through("amount"),
+        "cum_frauds": sum_through(is_fraud.cast("int")),
+        "cum_fraud_time": sum_through(F.when(is_fraud, F.col("elapsed_s"))),
+        "cum_fraud_amount": sum_through(F.when(is_fraud, F.col("amount"))),
+    }
+    timed = cards.where("elapsed_s IS NOT NULL").select("row_id", "elapsed_s", "amount", LABEL)
+    return with_running(timed, totals, order=["elapsed_s", "row_id"], sort=True)
+
+
+def amount_series(totals: DataFrame) -> DataFrame:
+    """Each payment with the running amount and the running sum of elapsed seconds."""
     return totals.select("row_id", "elapsed_s", "cum_time", "cum_amount")
 
 
-def running_fraud(cards: DataFrame) -> DataFrame:
-    """Each timed fraud with the number, amount and elapsed seconds of the frauds up to it."""
-    totals = _over_time(
-        fraud_rows(cards), cum_frauds=position(), cum_fraud_amount=sum_through("amount")
+def fraud_series(totals: DataFrame) -> DataFrame:
+    """Each fraud with the running number, amount and elapsed seconds of frauds."""
+    return fraud_rows(totals).selectExpr(
+        "row_id", "elapsed_s", "cum_fraud_time AS cum_time", "cum_frauds", "cum_fraud_amount"
     )
-    return totals.select("row_id", "elapsed_s", "cum_time", "cum_frauds", "cum_fraud_amount")
 
 
-def running_overlay(cards: DataFrame) -> DataFrame:
-    """The running amount and the running fraud count as two ``series``, from a single sort."""
+def _point(series: str, time: str, value: str) -> Column:
+    return F.struct(
+        F.lit(series).alias("series"),
+        "row_id",
+        "elapsed_s",
+        F.col(time).alias("cum_time"),
+        F.col(value).cast("double").alias("cum_value"),
+    )
 
-    def point(series: str, time: str, value: str) -> Column:
-        return F.struct(
-            F.lit(series).alias("series"),
-            "row_id",
-            "elapsed_s",
-            F.col(time).alias("cum_time"),
-            F.col(value).cast("double").alias("cum_value"),
-        )
 
-    is_fraud = F.col(LABEL) == 1
-    totals = _over_time(
-        cards,
-        cum_amount=sum_through("amount"),
-        cum_frauds=sum_through(is_fraud.cast("int")),
-        cum_fraud_time=sum_through(F.when(is_fraud, F.col("elapsed_s"))),
-    )
-    amount = point("amount", "cum_time", "cum_amount")
-    frauds = point("frauds", "cum_fraud_time", "cum_frauds")
-    return totals.select(F.inline(F.when(is_fraud, F.array(amount, frauds)).otherwise(F.array(amount))))
+def overlay(totals: DataFrame) -> DataFrame:
+    """The running amount and the running fraud count as two ``series`` of one table."""
+    amount = _point("amount", "cum_time", "cum_amount")
+    frauds = _point("frauds", "cum_fraud_time", "cum_frauds")
+    points = F.when(F.col(LABEL) == 1, F.array(amount, frauds)).otherwise(F.array(amount))
+    return totals.select(F.inline(points))

@@ -67,7 +67,7 @@ class Slicing:
             per_core * rows.sparkSession.sparkContext.defaultParallelism,
             math.ceil(row_count / TARGET_ROWS_PER_SLICE),
         )
-        slices = min(wanted, row_count // MIN_ROWS_PER_SLICE, MAX_SLICES)
+        slices = min(wanted, max(2, row_count // MIN_ROWS_PER_SLICE), row_count, MAX_SLICES)
         candidates = _sampled_quantiles(keyed, row_count, slices) if slices > 1 else []
         cuts = [cut for cut, _ in groupby(candidates)]
         return cls(keys, key_type, cuts, row_count, has_long_tie=len(cuts) < len(candidates))
@@ -141,9 +141,9 @@ class Slicing:
 def _sampled_quantiles(keyed: DataFrame, row_count: int, slices: int) -> list[dict]:
     sample_size = max(_MIN_SAMPLED_KEYS, _SAMPLED_KEYS_PER_SLICE * slices)
     sample = keyed.sample(min(1.0, sample_size / row_count), seed=0)
-    evenly_spaced = f"transform(sequence(1L, {slices - 1}), i -> keys[int(i * size(keys) div {slices})])"
+    spaced = f"transform(sequence(1L, {slices - 1}), i -> keys[int(i * size(keys) div {slices})])"
     ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    return json.loads(ordered.select(exact_json(evenly_spaced)).first()[0])
+    return json.loads(ordered.select(exact_json(spaced)).first()[0])
 
 
 def slice_evenly(

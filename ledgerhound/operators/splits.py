@@ -73,7 +73,9 @@ def _locate_cuts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int]) -> lis
         .groupBy(start.alias("start"), slicing.key.alias("key"))
         .count()
         .withColumn(
-            "through", F.col("start") + F.sum("count").over(Window.partitionBy("start").orderBy("key"))
+            "through", F.col("start") + F.sum("count").over(
+                Window.partitionBy("start").orderBy("key")
+            )
         )
         .withColumn("below", F.col("through") - F.col("count"))
     )
@@ -87,7 +89,9 @@ def _locate_cuts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int]) -> lis
     ]
 
 
-def _with_parts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int], ties: Keys = ()) -> DataFrame:
+def _with_parts(
+    rows: DataFrame, slicing: Slicing, ranks: Sequence[int], ties: Keys = ()
+) -> DataFrame:
     """Number the parts, from 0, into which cuts after the given ranks divide the sliced order."""
     cuts = _locate_cuts(rows, slicing, [rank for rank in ranks if 0 < rank < slicing.row_count])
     beyond = _count_true([slicing.key > slicing.constant(cut.key) for cut in cuts])

@@ -107,10 +107,12 @@ spans AS (
          min(x) - margin AS low, max(x) + margin AS high
   FROM charted GROUP BY feature),
 edges AS (
-  SELECT feature, bin::INT AS bin, bin = bins - 1 AS is_last, low + bin * ((high - low) / bins) AS lo,
+  SELECT feature, bin::INT AS bin, bin = bins - 1 AS is_last,
+         low + bin * ((high - low) / bins) AS lo,
          if(is_last, high, low + (bin + 1) * ((high - low) / bins)) AS hi
   FROM (SELECT *, unnest(range(bins)) AS bin FROM spans))
-SELECT edges.feature AS col_name, bin, lo, hi, count(*) FILTER (x >= lo AND (x < hi OR is_last)) AS n
+SELECT edges.feature AS col_name, bin, lo, hi,
+       count(*) FILTER (x >= lo AND (x < hi OR is_last)) AS n
 FROM edges JOIN charted USING (feature) GROUP BY ALL
 """
 
@@ -162,7 +164,9 @@ FEATURE_BOX_STATS_SQL = _boxes(CARD_COMPONENTS)
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every card feature by class, from a single pass."""
-    return quantiles.approximate_quartiles(CARD_PAYMENTS.load(spark, data_dir), CARD_FEATURES, [LABEL])
+    return quantiles.approximate_quartiles(
+        CARD_PAYMENTS.load(spark, data_dir), CARD_FEATURES, [LABEL]
+    )
 
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +187,7 @@ FROM unnest({list(CARD_FEATURES)}) listed(feature) LEFT JOIN areas USING (featur
 
 def cumulative_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of all card amounts over time."""
-    return cumulative.running_amount(CARD_PAYMENTS.load(spark, data_dir))
+    return cumulative.amount_series(cumulative.running_totals(CARD_PAYMENTS.load(spark, data_dir)))
 
 
 CUMULATIVE_AMOUNT_SQL = f"""
@@ -195,12 +199,13 @@ FROM {CARD_ROWS} WHERE elapsed_s IS NOT NULL WINDOW so_far AS (ORDER BY elapsed_
 
 def cumulative_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running number and amount of card frauds over time."""
-    return cumulative.running_fraud(CARD_PAYMENTS.load(spark, data_dir))
+    frauds = cards.fraud_rows(CARD_PAYMENTS.load(spark, data_dir))
+    return cumulative.fraud_series(cumulative.running_totals(frauds))
 
 
 CUMULATIVE_FRAUD_SQL = f"""
-SELECT row_id, elapsed_s, sum(elapsed_s) OVER so_far AS cum_time, count(*) OVER so_far AS cum_frauds,
-       sum(coalesce(amount, 0)) OVER so_far AS cum_fraud_amount
+SELECT row_id, elapsed_s, sum(elapsed_s) OVER so_far AS cum_time,
+       count(*) OVER so_far AS cum_frauds, sum(coalesce(amount, 0)) OVER so_far AS cum_fraud_amount
 FROM {CARD_ROWS} WHERE elapsed_s IS NOT NULL AND is_fraud = 1
 WINDOW so_far AS (ORDER BY elapsed_s, row_id)
 """
@@ -208,7 +213,7 @@ WINDOW so_far AS (ORDER BY elapsed_s, row_id)
 
 def cumulative_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running amount and the running fraud count as two series, for a joint chart."""
-    return cumulative.running_overlay(CARD_PAYMENTS.load(spark, data_dir))
+    return cumulative.overlay(cumulative.running_totals(CARD_PAYMENTS.load(spark, data_dir)))
 
 
 CUMULATIVE_OVERLAY_SQL = f"""

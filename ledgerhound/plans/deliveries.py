@@ -39,7 +39,8 @@ CSV_SCHEMA_INFERENCE_SQL = rf"""
 WITH {_PARSED}
 SELECT c.file_id, col_no::INT AS col_no, col_name,
        CASE WHEN count(line_no) = 0 THEN 'string'
-            WHEN count(line_no) = count(TRY_CAST(regexp_extract(texts[col_no], '^[+-]?\d+$') AS BIGINT))
+            WHEN count(line_no)
+                 = count(TRY_CAST(regexp_extract(texts[col_no], '^[+-]?\d+$') AS BIGINT))
               THEN 'bigint'
             WHEN count(texts[col_no]) = count(numbers[col_no]) THEN 'double'
             ELSE 'string' END AS inferred_type,
@@ -61,7 +62,8 @@ REQUIRED_COLUMNS_CHECK_SQL = f"""
 WITH {_PARSED}
 SELECT file_id, bundle_name, len(absent) = 0 AS ok, len(absent)::INT AS n_missing,
        coalesce(array_to_string(absent, ','), '') AS missing
-FROM (SELECT *, list_filter(features, lambda f: NOT list_contains(coalesce(header, []), f)) AS absent
+FROM (SELECT *, list_filter(features, lambda f: NOT list_contains(coalesce(header, []), f))
+                  AS absent
       FROM (SELECT *, unnest((SELECT list(b) FROM model_bundles b), max_depth := 2)
             FROM (SELECT DISTINCT file_id FROM card_csv_lines) LEFT JOIN headers USING (file_id)))
 """
@@ -86,7 +88,7 @@ FROM (
   SELECT file_id, line_no,
          CASE WHEN list_count(places) < len(places) THEN 'missing_columns'
               WHEN len(texts) != len(header) THEN 'field_count'
-              WHEN len(list_filter(places, lambda p: texts[p] IS NOT NULL AND numbers[p] IS NULL)) > 0
+              WHEN list_filter(places, lambda p: texts[p] IS NOT NULL AND numbers[p] IS NULL) != []
                 THEN 'bad_number'
               WHEN numbers[places[-1]] NOT IN (0, 1) THEN 'bad_label'
               ELSE 'loaded' END AS status,

@@ -41,7 +41,7 @@ def ranking_metrics_sql(scored: str, by: str) -> str:
 
 
 def bundle_score_sql(values: str) -> str:
-    """The score of the current ``model_bundles`` row, of up to three layers, for a list of values."""
+    """The score that the current bundle row, of up to three layers, gives a list of values."""
     units = f"[list_transform({values}, lambda x, i: (x - means[i]) / scales[i])]"
     for depth in (1, 2, 3):
         inputs = "u" if depth == 1 else "list_transform(u, lambda x: greatest(x, 0))"

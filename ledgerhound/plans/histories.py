@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhound.jobs import sql_report
 from ledgerhound.models.vectors import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ledgerhound.operators import history, sessions
 from ledgerhound.plans.fragments import PAYMENT_ROWS
@@ -27,7 +28,8 @@ def payment_history_sql(payments: str = PAYMENT_ROWS) -> str:
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_avg,
            epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id, device ORDER BY user_pos)
              AS gap_us
-    FROM (SELECT *, row_number() OVER (ORDER BY user_id, ts, tx_id) AS user_pos FROM {payments})))"""
+    FROM (SELECT *, row_number() OVER (ORDER BY user_id, ts, tx_id) AS user_pos
+          FROM {payments})))"""
 
 
 _IN_SESSIONS = f"{payment_history_sql()} WHERE session_id IS NOT NULL"
@@ -44,10 +46,21 @@ SELECT tx_id, user_id, ts, amount, prior_avg AS user_prior_avg_amount FROM {paym
 """
 
 
+def sql_user_prior_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prior averages as an analyst gets them from Spark SQL, sorted by user and time."""
+    sql_report.register_transactions(PAYMENTS.load(spark, data_dir))
+    return spark.sql(sql_report.PRIOR_AVERAGE_STATEMENT)
+
+
+SQL_USER_PRIOR_AVG_SQL = USER_PRIOR_AVG_SQL
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with everything the payment models learn from, and its label."""
     featured = history.with_model_features(PAYMENTS.load(spark, data_dir))
-    return featured.select("tx_id", "ts", "user_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL)
+    return featured.select(
+        "tx_id", "ts", "user_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL
+    )
 
 
 FEATURE_TABLE_SQL = f"""

@@ -37,13 +37,17 @@ def amount_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_quantiles(PAYMENTS.load(spark, data_dir), "amount", {"median_amount": 0.5})
 
 
-AMOUNT_MEDIAN_SQL = f"SELECT count(amount) AS n, median(amount) AS median_amount FROM {PAYMENT_ROWS}"
+AMOUNT_MEDIAN_SQL = f"""
+SELECT count(amount) AS n, median(amount) AS median_amount FROM {PAYMENT_ROWS}
+"""
 
 
 def trailing_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of the 30 days up to the newest one."""
     recent = rates.trailing_period(PAYMENTS.load(spark, data_dir))
-    return recent.select("tx_id", "ts", "user_id", "amount", "device", "country", "is_fraud", "cutoff")
+    return recent.select(
+        "tx_id", "ts", "user_id", "amount", "device", "country", "is_fraud", "cutoff"
+    )
 
 
 TRAILING_PERIOD_ROWS_SQL = f"""

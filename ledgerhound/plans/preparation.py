@@ -60,7 +60,7 @@ def approx_chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class counts, imbalance and time range of each chronological split, to check before training."""
+    """Class counts, imbalance and time range of each chronological split, a check for training."""
     labelled = PAYMENTS.load(spark, data_dir).where(all_present(["ts", LABEL]))
     divided = splits.chronological_split(labelled.select("tx_id", "ts", LABEL))
     return balance.class_balance(divided, ["split"])

@@ -28,8 +28,9 @@ _BEST_F1_FIRST = "row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, t
 
 def confusion_cells_sql(flagged: str) -> str:
     """The four cells of a confusion matrix as SQL aggregates."""
+    decision = f"coalesce({flagged}, false)::INT"
     return ", ".join(
-        f"count(*) FILTER (is_fraud = {label} AND coalesce({flagged}, false)::INT = {pred}) AS {name}"
+        f"count(*) FILTER (is_fraud = {label} AND {decision} = {pred}) AS {name}"
         for name, (label, pred) in decisions.CELLS.items()
     )
 
@@ -68,7 +69,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 ROC_CURVE_SQL = f"""
 SELECT model_name, threshold, fp / nullif(negatives, 0) AS fpr, r AS tpr FROM {_ALL_POINTS}
 WINDOW rising AS (PARTITION BY model_name ORDER BY threshold)
-QUALIFY lead(threshold) OVER rising IS NULL OR lag([pos, neg]) OVER rising IS DISTINCT FROM [pos, neg]
+QUALIFY lead(threshold) OVER rising IS NULL
+     OR lag([pos, neg]) OVER rising IS DISTINCT FROM [pos, neg]
 UNION ALL SELECT DISTINCT model_name, NULL, 0, 0 FROM {SCORE_ROWS}
 """
 
@@ -129,7 +131,8 @@ WITH points AS (
   SELECT *, lag(threshold) OVER (PARTITION BY model_name ORDER BY threshold) AS previous
   FROM (SELECT model_name, threshold, p, r, f1 FROM {_VAL_POINTS} WHERE positives > 0
         UNION ALL
-        SELECT DISTINCT model_name, 'Infinity'::DOUBLE, 1, 0, 0 FROM {_VAL_ROWS} WHERE is_fraud = 1)),
+        SELECT DISTINCT model_name, 'Infinity'::DOUBLE, 1, 0, 0
+        FROM {_VAL_ROWS} WHERE is_fraud = 1)),
 picks AS (
   SELECT model_name, 'f1_chrono' AS picker, coalesce(previous, 0.5) AS answer, p, r FROM points
   QUALIFY {_BEST_F1_FIRST} = 1
@@ -216,7 +219,8 @@ def model_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SEGMENTED = f"""(
   SELECT *, unnest(['country', 'device']) AS dimension, unnest([country, device]) AS segment
-  FROM {SCORE_ROWS} LEFT JOIN (SELECT DISTINCT tx_id, country, device FROM payments) USING (tx_id))"""
+  FROM {SCORE_ROWS}
+  LEFT JOIN (SELECT DISTINCT tx_id, country, device FROM payments) USING (tx_id))"""
 MODEL_QUALITY_BY_SEGMENT_SQL = f"""
 SELECT * FROM {ranking_metrics_sql(_SEGMENTED, "model_name, dimension, segment")}
 """

@@ -70,7 +70,7 @@ def chrono_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chrono_precision_floor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chronological training at a validation precision of 0.90 and return every decision."""
+    """Run the chronological training with a precision floor of 0.90 and return every decision."""
     output_dir = scratch_path(spark, "chronological-training")
     return run_chronological_training(
         spark, PAYMENTS.path(data_dir), output_dir, min_precision=DEFAULT_PRECISION_FLOOR
@@ -91,7 +91,9 @@ def train_then_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "quick-start")
     write_card_csv(cards, f"{folder}/cards.csv")
     training = run_baseline_training(spark, f"{folder}/cards.csv", f"{folder}/training")
-    decisions = run_card_scoring(spark, training.bundle_path, f"{folder}/cards.csv", f"{folder}/scoring")
+    decisions = run_card_scoring(
+        spark, training.bundle_path, f"{folder}/cards.csv", f"{folder}/scoring"
+    )
     return (
         cards.select("row_id", LABEL)
         .join(training.scored.select("row_id", "split"), "row_id", "left")
@@ -110,7 +112,8 @@ def score_with_all_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FITTING = f"""(
-  SELECT *, list_transform(features, lambda f: list_position({list(CARD_FEATURES)}, lower(f))) AS places
+  SELECT *, list_transform(features, lambda f: list_position({list(CARD_FEATURES)}, lower(f)))
+              AS places
   FROM {BUNDLE_ROWS} WHERE list_count(places) = len(places))"""
 _CARD_VALUES = f"[{', '.join(CARD_FEATURES)}]"
 SCORE_WITH_ALL_BUNDLES_SQL = f"""

@@ -29,7 +29,7 @@ def get_session(
 def run_concurrently(
     spark: SparkSession, steps: Mapping[K, Callable[[], V]], at_once: int = 4
 ) -> dict[K, V]:
-    """Run independent steps side by side, so that one's tasks fill the cores another leaves idle."""
+    """Run independent steps side by side, so that each fills the cores the others leave idle."""
     in_this_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
         started = {name: pool.submit(in_this_session(step)) for name, step in steps.items()}

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their folder, how they start, and relief for replayed rows."""
+"""What the streaming jobs share: their folder, how they start, and how they spot copies."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerhound.functions.times import timestamp_literal
 
 # No row is ever too late here, so state never expires and belongs on disk rather than the heap.
-_STATE_DEFAULTS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,9 +26,11 @@ _STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session has no opinion on. A query copies them as it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**_STATE_STORE, "spark.sql.shuffle.partitions": str(cores)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

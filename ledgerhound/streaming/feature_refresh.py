@@ -58,7 +58,9 @@ class HistoryFeatures:
             if folders.exists(self.spark, finished):
                 continue
             start, received = F.lit(monday).cast("timestamp_ntz"), F.col("received_at")
-            self.apply(payments.where((received >= start) & (received < start + timedelta(weeks=1))))
+            self.apply(
+                payments.where((received >= start) & (received < start + timedelta(weeks=1)))
+            )
             folders.create(self.spark, finished)
 
     def apply(self, load: DataFrame) -> None:

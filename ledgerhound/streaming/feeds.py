@@ -38,7 +38,9 @@ def _stage_deliveries(spark: SparkSession, table: Table, data_dir: str, count: i
     beyond = [arrival > F.lit(end).cast(arrival_type) for end in (found or [])[:-1]]
     staging = scratch_path(spark, "deliveries")
     copies = {
-        f"{staging}/{number}": partial(rows.where(begun & ~ended).write.parquet, f"{staging}/{number}")
+        f"{staging}/{number}": partial(
+            rows.where(begun & ~ended).write.parquet, f"{staging}/{number}"
+        )
         for number, (begun, ended) in enumerate(pairwise([F.lit(True), *beyond, F.lit(False)]))
     }
     return list(run_concurrently(spark, copies))

@@ -89,14 +89,15 @@ class DailyConfusion(StreamJob):
             .groupBy(*_DECISION)
             .agg(F.sum(COPIES).alias(COPIES))
         )
-        with cached(waiting), cached(waiting.join(self._days_of(waiting), "tx_id", "left")) as matched:
+        with cached(waiting), cached(self._with_days(waiting)) as matched:
             self._unmatched.append(batch_id, matched.where("paid IS NULL").select(*waiting.columns))
             dated = matched.where("day IS NOT NULL").groupBy("model_name", "day")
             self._matrices.add(batch_id, dated.agg(*confusion_cells(F.col("pred"), F.col(COPIES))))
 
-    def _days_of(self, waiting: DataFrame) -> DataFrame:
-        """One row for each of these scores' payments that has arrived, be it without a day."""
+    def _with_days(self, waiting: DataFrame) -> DataFrame:
+        """Mark the scores whose payment has arrived as ``paid``, and add its day if it has one."""
         lowest, highest = waiting.agg(F.min("tx_id"), F.max("tx_id")).first()
         in_range = self._days.read().where(F.col("tx_id").between(lowest, highest))
         wanted = lookup_join(in_range, waiting.select("tx_id").distinct(), ["tx_id"], "left_semi")
-        return wanted.distinct().withColumn("paid", F.lit(True))
+        arrived = wanted.dropDuplicates(["tx_id"]).withColumn("paid", F.lit(True))
+        return waiting.join(arrived, "tx_id", "left")

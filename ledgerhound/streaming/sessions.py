@@ -42,7 +42,9 @@ class SessionTracker(StreamJob):
             "user_id bigint, device string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
             "n_events bigint, total_amt double"
         )
-        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, [*SESSION_KEYS, "start_ts"])
+        return UpsertTable(
+            self.spark, f"{self.folder}/sessions", schema, [*SESSION_KEYS, "start_ts"]
+        )
 
     def start(self, payments: DataFrame) -> StreamingQuery:
         return self._for_each_batch(payments.select(*SESSION_KEYS, "ts", "amount"), self._update)
@@ -77,7 +79,9 @@ class SessionTracker(StreamJob):
         return (
             number_spans(spans, self.gap)
             .withColumn("session_start", F.min(start).over(session))
-            .select(*SESSION_KEYS, "end_ts", "n_events", "total_amt", "is_stored", F.inline(effects))
+            .select(
+                *SESSION_KEYS, "end_ts", "n_events", "total_amt", "is_stored", F.inline(effects)
+            )
             .groupBy(*SESSION_KEYS, "start_ts", REMOVED)
             .agg(
                 F.max("end_ts").alias("end_ts"),

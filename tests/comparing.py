@@ -47,7 +47,7 @@ def _close(left, right) -> bool:
 
 
 def _type_name(data_type: pa.DataType) -> str:
-    return f"{_type_name(data_type.value_type)}[]" if pa.types.is_list(data_type) else str(data_type)
+    return f"{data_type.value_type}[]" if pa.types.is_list(data_type) else str(data_type)
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:

@@ -10,6 +10,9 @@ from ledgerhound.operators import slicing
 from ledgerhound.session import get_session
 from tests.odd_tables import write_odd_tables
 
+# Thousands of tiny jobs finish sooner without the optimizing compiler.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

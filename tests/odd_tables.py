@@ -33,7 +33,9 @@ def _payments(draw: random.Random) -> list[dict]:
     while len(times) < 900:
         if draw.random() < 0.1:
             times.append(_LAST_TS - timedelta(days=draw.randint(2, 34), hours=draw.randrange(24)))
-        pause = draw.choice([timedelta(0), _TICK, timedelta(minutes=7), _HALF_HOUR, _HALF_HOUR + _TICK])
+        pause = draw.choice(
+            [timedelta(0), _TICK, timedelta(minutes=7), _HALF_HOUR, _HALF_HOUR + _TICK]
+        )
         times.append(times[-1] + pause)
     rows = [
         {
@@ -42,7 +44,9 @@ def _payments(draw: random.Random) -> list[dict]:
             "user_id": _maybe(draw, draw.choice([7, -3, draw.randrange(40)])),
             "amount": _maybe(draw, draw.choice([0.0, round(draw.expovariate(0.02), 2)]), math.nan),
             "device": _maybe(draw, draw.choice(["ios"] * 20 + ODD_TEXTS)),
-            "country": "DE" if index < 5 else _maybe(draw, draw.choice(["DE", ""] * 20 + ODD_TEXTS)),
+            "country": "DE" if index < 5 else _maybe(
+                draw, draw.choice(["DE", ""] * 20 + ODD_TEXTS)
+            ),
             "is_fraud": _maybe(draw, int(draw.random() < 0.1)),
             **{name: _maybe(draw, draw.gauss(0, 1), math.nan) for name in tables.RISK_SIGNALS},
             "received_at": _LAST_TS + timedelta(days=draw.randrange(16)),
@@ -91,8 +95,12 @@ def _cards(draw: random.Random) -> list[dict]:
         row |= {"v2": 0.1, "v3": -row["v1"], "v4": 1e5 + row["v4"], "is_fraud": _maybe(draw, label)}
         row["v5"] = _maybe(draw, row["v5"], math.nan)
         row["v6"] = 9.0 if row["v5"] is None else 0.7
-        row["amount"] = _maybe(draw, draw.choice([0.0, 2.675, 0.125, round(draw.paretovariate(1), 2)]))
-        row["elapsed_s"] = _maybe(draw, draw.choice([5.0, -0.5, draw.uniform(0, 9e6)]), math.nan, 1e12)
+        row["amount"] = _maybe(
+            draw, draw.choice([0.0, 2.675, 0.125, round(draw.paretovariate(1), 2)])
+        )
+        row["elapsed_s"] = _maybe(
+            draw, draw.choice([5.0, -0.5, draw.uniform(0, 9e6)]), math.nan, 1e12
+        )
         rows.append(row)
     rows += rows[:10]
     return [{**row, "row_id": row_id} for row, row_id in zip(rows, draw.sample(range(10**4), 310))]
@@ -110,18 +118,24 @@ def _lines(draw: random.Random) -> list[dict]:
         [*usual[:-1], " Class"],
         [""],
     ]
-    odd_fields = ["", "NA", "NaN", "nan", " 1 ", '" 2.5"', '"1,5"', "1e3", "1e999", "+.5", "7.", "1d"]
+    odd_fields = [
+        "", "NA", "NaN", "nan", " 1 ", '" 2.5"', '"1,5"', "1e3", "1e999", "+.5", "7.", "1d"
+    ]
     odd_fields += ["0x10", "Infinity", "-", "9223372036854775808", "1\t", '""', "٣"]
     lines = [(len(headers), 2, "1,2"), (len(headers) + 1, 1, ",".join(usual)), (-1, 1, None)]
     for file_id, header in enumerate(headers):
         lines.append((file_id, 1, ",".join(header)))
         for line_no in range(2, 150 if file_id == 0 else 25):
-            fields = [draw.choice(["0", "1", '"1"'] if "Class" in n else ["3", "-0.25"]) for n in header]
+            fields = [
+                draw.choice(["0", "1", '"1"'] if "Class" in n else ["3", "-0.25"]) for n in header
+            ]
             fields[0] = str(line_no)
             if draw.random() < 0.5:
                 fields[draw.choice([-1, draw.randrange(len(fields))])] = draw.choice(odd_fields)
             text = ",".join(fields)
-            lines.append((file_id, line_no, _maybe(draw, text, "", " ", text + ",", ",".join(header))))
+            lines.append(
+                (file_id, line_no, _maybe(draw, text, "", " ", text + ",", ",".join(header)))
+            )
     return lines + draw.sample(lines, 40)
 
 

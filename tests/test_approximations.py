@@ -29,7 +29,9 @@ def test_metrics_are_within_half_a_percent(spark, data):
         if not row.frauds:
             assert row.average_precision is row.roc_auc is row.threshold is None
             continue
-        assert row.average_precision == pytest.approx(brute_force.average_precision(rows), abs=0.005)
+        assert row.average_precision == pytest.approx(
+            brute_force.average_precision(rows), abs=0.005
+        )
         assert brute_force.f1_at(rows, row.threshold) >= brute_force.best_f1(rows) - 0.005
         if row.frauds < row.n:
             assert row.roc_auc == pytest.approx(brute_force.roc_auc(rows), abs=0.005)
@@ -38,7 +40,9 @@ def test_metrics_are_within_half_a_percent(spark, data):
 def test_the_small_curve_has_true_points_near_each_percent(spark, data):
     truth = {name: rows for name, rows in scores_by_model(data).items() if rows.is_fraud.any()}
     points = scores.approx_pr_curve(spark, data).collect()
-    assert sorted(row[:2] for row in points) == [(m, p) for m in sorted(truth) for p in range(1, 101)]
+    assert sorted(row[:2] for row in points) == [
+        (m, p) for m in sorted(truth) for p in range(1, 101)
+    ]
     for row in points:
         rows = truth[row.model_name]
         frauds, flagged = rows.score[rows.is_fraud == 1], rows.is_fraud[rows.score >= row.threshold]

@@ -61,7 +61,8 @@ def test_a_profile_of_a_csv_writes_its_totals_in_time_order(spark, small_data, t
     profile = run_card_profile(spark, str(tmp_path / "cards.csv"), str(tmp_path / "profile"))
     assert profile["correlations"].count() == 31 * 31
     assert column(profile["preview"], "row_id") == [1, 2, 3, 4, 5, 496, 497, 498, 499, 500]
-    assert pd.read_parquet(tmp_path / "profile" / "running_amount").elapsed_s.is_monotonic_increasing
+    totals = pd.read_parquet(tmp_path / "profile" / "running_amount")
+    assert totals.elapsed_s.is_monotonic_increasing
 
 
 @pytest.fixture
@@ -94,7 +95,9 @@ def test_a_refused_file_is_listed_with_all_it_lacks(spark, small_data, tmp_path,
 @pytest.fixture(scope="module")
 def baseline(spark, medium_data, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("baseline"))
-    return run_baseline_training(spark, CARD_PAYMENTS.path(medium_data), output, threshold_on="test")
+    return run_baseline_training(
+        spark, CARD_PAYMENTS.path(medium_data), output, threshold_on="test"
+    )
 
 
 def test_the_baseline_keeps_the_better_model_and_its_best_threshold(baseline):
@@ -110,7 +113,9 @@ def test_the_baseline_keeps_the_better_model_and_its_best_threshold(baseline):
 
 
 def test_the_saved_bundle_scores_as_before_saving(spark, medium_data, tmp_path, baseline):
-    scores = run_card_scoring(spark, baseline.bundle_path, CARD_PAYMENTS.path(medium_data), str(tmp_path))
+    scores = run_card_scoring(
+        spark, baseline.bundle_path, CARD_PAYMENTS.path(medium_data), str(tmp_path)
+    )
     both = scores.join(baseline.scored, "row_id").toPandas()
     assert (both.score == both[f"{baseline.chosen}_score"]).all()
 
@@ -127,7 +132,8 @@ def test_scoring_a_csv_needs_all_features_in_any_order(spark, small_data, tmp_pa
 
 
 def test_the_quick_start_scores_every_row_that_has_all_features(spark, odd_data):
-    rows = training.train_then_score_job(spark, odd_data).toPandas().set_index("row_id").sort_index()
+    scored = training.train_then_score_job(spark, odd_data)
+    rows = scored.toPandas().set_index("row_id").sort_index()
     cards = pd.read_parquet(CARD_PAYMENTS.path(odd_data)).set_index("row_id").sort_index()
     has_features = cards.drop(columns=["elapsed_s", "is_fraud"]).notna().all(axis=1)
     assert rows.score.notna().equals(has_features) and rows.pred.notna().equals(has_features)
@@ -140,7 +146,9 @@ FEW_TREES = replace(SAMPLED_TREES, trees=8)
 
 
 def test_chronological_training_picks_the_best_f1_on_validation(spark, medium_data, tmp_path):
-    run = run_chronological_training(spark, PAYMENTS.path(medium_data), str(tmp_path), trees=FEW_TREES)
+    run = run_chronological_training(
+        spark, PAYMENTS.path(medium_data), str(tmp_path), trees=FEW_TREES
+    )
     rows = run.scored.toPandas()
     val, test = rows[rows.split == "val"], rows[rows.split == "test"]
     assert brute_force.f1_at(val, run.validation.threshold) == brute_force.best_f1(val)

@@ -73,7 +73,9 @@ def test_the_network_gradient_matches_finite_differences():
     def loss(values):
         return layers.total_log_loss(layers.as_layers(values, sizes), inputs, labels) / 20
 
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(29)]
+    slopes = [
+        (loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(29)
+    ]
     gradient = layers.loss_gradient(layers.as_layers(parameters, sizes), inputs, labels)
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
@@ -148,7 +150,8 @@ def bundle():
 
 def test_a_stored_bundle_scores_the_same_and_defaults_to_one_half(spark, tmp_path, bundle):
     bundle.to_table(spark).write.parquet(str(tmp_path / "model"))
-    rows = table(spark, [(0.1, "extra", 1.0), (9.0, "", 1.0), (None, "", 1.0)], "amount double, x string, v1 double")
+    values = [(0.1, "extra", 1.0), (9.0, "", 1.0), (None, "", 1.0)]
+    rows = table(spark, values, "amount double, x string, v1 double")
     scored = load_bundle(spark, str(tmp_path / "model")).score(rows)
     assert tuples(scored) == tuples(bundle.score(rows))
     assert column(scored, "pred", "amount") == [None, 1, 0]

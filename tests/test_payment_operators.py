@@ -42,7 +42,9 @@ def test_a_given_end_replaces_the_newest_payment(payments):
 
 
 def test_small_countries_are_left_out(payments):
-    assert tuples(rates.country_rates(payments, min_payments=3)) == [("DE", 1 / 3, 3), ("FR", 2 / 3, 3)]
+    assert tuples(rates.country_rates(payments, min_payments=3)) == [
+        ("DE", 1 / 3, 3), ("FR", 2 / 3, 3)
+    ]
 
 
 def test_device_totals(payments):
@@ -64,7 +66,9 @@ def test_prior_average_leaves_out_the_payment_itself(payments):
 @pytest.mark.parametrize(("fill", "first"), [(None, 45), (1.5, 1.5)])
 def test_a_first_payment_gets_the_median_or_a_given_fill(payments, fill, first):
     filled = history.with_filled_prior_average(payments, fill)
-    assert column(filled, history.PRIOR_AVERAGE, "tx_id") == [first, first, 10, 20, 30, 20, 30, first]
+    assert column(filled, history.PRIOR_AVERAGE, "tx_id") == [
+        first, first, 10, 20, 30, 20, 30, first
+    ]
 
 
 def test_the_week_starts_on_monday(payments):
@@ -85,7 +89,9 @@ def test_only_a_pause_over_the_gap_starts_a_session(payments):
 
 
 def test_class_weights(payments):
-    weighted = balance.with_class_weights(payments).select("is_fraud", "balanced_weight", "positive_weight")
+    weighted = balance.with_class_weights(payments).select(
+        "is_fraud", "balanced_weight", "positive_weight"
+    )
     assert tuples(weighted.distinct()) == [(0, 0.8, 1), (1, 4 / 3, 5 / 3)]
 
 

@@ -49,4 +49,6 @@ def test_scoring_with_every_bundle_is_one_scan(plan):
 
 def test_filters_and_columns_reach_the_scan(plan):
     assert "EqualTo(is_fraud,1)" in plan(cards.fraud_card_rows)
-    assert "ReadSchema: struct<ts:timestamp_ntz,is_fraud:int>" in plan(payments.daily_fraud_rate_observed)
+    assert "ReadSchema: struct<ts:timestamp_ntz,is_fraud:int>" in plan(
+        payments.daily_fraud_rate_observed
+    )

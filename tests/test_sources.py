@@ -32,7 +32,9 @@ def test_csv_keeps_any_text_number_and_time(spark, tmp_path):
     texts += ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(3_000)]
     numbers = [None, 5e-324, 0.1 + 0.2, -1.7976931348623157e308, 2e23]
     times = [None, datetime.min, datetime.max, datetime(1582, 10, 10), datetime(2024, 3, 31, 2, 30)]
-    rows = [(i, text, draw.choice(numbers), draw.choice(times), text) for i, text in enumerate(texts)]
+    rows = [
+        (i, text, draw.choice(numbers), draw.choice(times), text) for i, text in enumerate(texts)
+    ]
     written = table(spark, rows, "id int, text string, x double, ts timestamp_ntz, last string")
     written = written.select("text", "id", "x", "ts", "last")
     read = sinks.OutputFolder(spark, str(tmp_path)).csv("export", written)
@@ -41,7 +43,9 @@ def test_csv_keeps_any_text_number_and_time(spark, tmp_path):
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,name\n1,2.5,a\n2,,b\n")
-    assert sinks.read_csv(spark, str(tmp_path)).dtypes == [("n", "int"), ("x", "double"), ("name", "string")]
+    assert sinks.read_csv(spark, str(tmp_path)).dtypes == [
+        ("n", "int"), ("x", "double"), ("name", "string")
+    ]
 
 
 def test_a_rerun_replaces_a_result_and_deletes_nothing(spark, tmp_path):

@@ -57,7 +57,9 @@ def test_chronological_cuts_fall_inside_ties_if_they_must(spark, key):
     rows = spark.range(103).selectExpr(f"{key} AS k")
     divided = splits.chronological_split(rows, order=["k"])
     assert Counter(column(divided, "split")) == {"train": 61, "val": 21, "test": 21}
-    assert_same_rows(divided, splits.numbered_chronological_split(rows, order=["k"]).drop("sort_pos"))
+    assert_same_rows(
+        divided, splits.numbered_chronological_split(rows, order=["k"]).drop("sort_pos")
+    )
 
 
 def test_impossible_shares_are_refused(spark):

@@ -88,7 +88,9 @@ def test_a_returning_user_is_not_counted_again(spark, tmp_path):
 
 def test_a_country_leaves_the_report_as_the_period_moves_on(spark, tmp_path):
     run = Harness(CountryFraudRate(spark, str(tmp_path), min_payments=2))
-    run.deliver([payment(1, 0, country="FR"), payment(2, 1, country="FR"), payment(3, 1, is_fraud=1)])
+    run.deliver(
+        [payment(1, 0, country="FR"), payment(2, 1, country="FR"), payment(3, 1, is_fraud=1)]
+    )
     assert tuples(run.job.result()) == [("FR", 0, 2)]
     run.deliver([payment(4, 30 * DAY + 1, country=None), payment(5, 9 * DAY)], crash=True)
     assert tuples(run.job.result()) == [("DE", 0.5, 2)]
@@ -136,7 +138,9 @@ def test_scoring_refuses_a_stream_without_the_features(spark, small_data, tmp_pa
 def test_a_late_load_repairs_later_features_and_a_repeated_one_changes_nothing(spark, tmp_path):
     features = HistoryFeatures(spark, str(tmp_path))
     early = [payment(0, -100), payment(1, 0, amount=20.0), payment(2, 60), payment(3, 200)]
-    late = table(spark, [payment(4, 30, amount=60.0, received_at=START + timedelta(9))], PAYMENTS.schema)
+    late = table(
+        spark, [payment(4, 30, amount=60.0, received_at=START + timedelta(9))], PAYMENTS.schema
+    )
     features.apply(table(spark, early, PAYMENTS.schema))
     assert column(features.result(), "session_id", "ts") == [0, 1, 2, 3]
 
@@ -162,6 +166,9 @@ def test_an_upsert_table_reads_the_same_across_snapshots(spark, tmp_path, monkey
     assert tuples(counts.read()) == [(None, 2), ("a", 2)]
     assert tuples(counts.read(before=3)) == [(None, 1), ("a", 2)]
 
-    counts.upsert(4, table(spark, [("a", 2, True)], f"key string, n bigint, {results.REMOVED} boolean"))
-    write_table(tmp_path / "changes" / "0000000005-unfinished" / "part.parquet", [("b", 1)], "key string, n bigint")
+    counts.upsert(
+        4, table(spark, [("a", 2, True)], f"key string, n bigint, {results.REMOVED} boolean")
+    )
+    unfinished = tmp_path / "changes" / "0000000005-attempt"
+    write_table(unfinished / "part.parquet", [("b", 1)], "key string, n bigint")
     assert tuples(counts.read()) == [(None, 2)]
