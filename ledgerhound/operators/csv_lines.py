@@ -29,7 +29,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     first = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    distinct = first.select("file_id", "line_text").distinct()
+    distinct = first.dropDuplicates(["file_id"])
     return distinct.select("file_id", csv_fields.header_names(F.col("line_text")).alias("names"))
 
 
@@ -101,10 +101,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     and column before the headers are joined, so no line is shuffled by its file.
     """
     keys = ["file_id", "width", "pos"]
+    # A nullable key or an inner explode would make Spark add a filter that parses each line again.
     tallied = (
         _data_lines(lines)
         .select("file_id", csv_fields.field_kinds(F.col("line_text")).alias("kinds"))
-        .withColumn("width", F.size("kinds"))
+        .withColumn("width", F.coalesce(F.size("kinds"), F.lit(0)))
         .select("file_id", "width", F.posexplode_outer("kinds").alias("pos", "kind"))
         .groupBy(*keys)
         .agg(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.values import all_present, quoted
+from ledgerhound.functions.values import all_present
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.running import group_total, sum_before, with_running
 from ledgerhound.sources.scratch import materialize
@@ -20,6 +20,10 @@ FENCE_TOLERANCE = 1e-9
 # Up to this many distinct values, a group's value counts may be gathered in one task.
 MAX_VALUES_PER_TASK = 250_000
 
+# At this size a KLL sketch's rank error has a standard deviation of about 0.014%.
+_SKETCH_SIZE = 8_192
+_SKETCH_MERGERS = 256
+
 
 def _value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     present = rows.where(all_present([*by, value]))
@@ -101,26 +105,27 @@ def outliers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return sided.where(F.col("side").isNotNull())
 
 
-def approximate_quartiles(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str], rank_error: float = 0.0005
+def approximate_quantiles(
+    rows: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
-    """Quartiles of many columns in one pass, each within ``rank_error * n`` ranks of the truth.
+    """Like `exact_quantiles`, but from one pass and to within a thousandth of ``n`` in rank.
 
-    Only fixed-size sketches are shuffled.
+    Only sketches are shuffled. They are merged in two steps, so that no task has to take in one
+    from every task of a large scan.
     """
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-    accuracy = round(1 / rank_error)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.expr(f"count({quoted(name)}) AS n"),
-            F.expr(f"percentile_approx(double({quoted(name)}), array({shares}), {accuracy}) AS q"),
-        )
-        for name in features
-    ]
-    per_group = rows.where(all_present(by)).groupBy(*by).agg(F.array(*summaries).alias("features"))
-    return (
-        per_group.select(*by, F.inline("features"))
-        .where(F.col("n") > 0)
-        .select("feature", *by, "n", *(F.col("q")[i].alias(q) for i, q in enumerate(QUARTILES)))
+    sketches = (
+        rows.where(all_present([*by, value]))
+        .withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(*by, "_merger")
+        .agg(F.kll_sketch_agg_double(F.col(value).cast("double"), _SKETCH_SIZE).alias("sketch"))
+        .groupBy(*by)
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+    )
+    return sketches.select(
+        *by,
+        F.kll_sketch_get_n_double("sketch").alias("n"),
+        *(
+            F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+            for name, share in shares.items()
+        ),
     )

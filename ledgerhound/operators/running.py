@@ -140,25 +140,29 @@ def with_running(
     """
     per_core = 1 if sort else SLICES_PER_CORE
     rows, slicing = slice_evenly(rows, [*by, *order], ties, per_core)
-    starts = slicing.starts(rows) if number else []
-    rows = placed = slicing.assign(rows).withColumn(_PIECE, _piece(slicing, len(by)))
-    if sort:
-        rows = rows.repartitionById(slicing.size, SLICE)
     window = Window.partitionBy(*by, SLICE).orderBy(*order, *ties)
-    for index, measures in enumerate(stages):
-        carried = _carried(rows if index else placed, measures, slicing, len(by))
-        rows = rows.withColumns(
-            {
-                name: measure.combine(measure.within(window), carried[name])
-                for name, measure in measures.items()
-            }
-        )
+    piece = _piece(slicing, len(by))
+    result = crossing = slicing.assign(rows).withColumn(_PIECE, piece)
+    if by:
+        at_a_cut = slicing.rows_sharing_a_prefix(rows, len(by))
+        crossing = slicing.assign(at_a_cut).withColumn(_PIECE, piece)
+    if sort:
+        result = result.repartitionById(slicing.size, SLICE)
+
+    for measures in stages:
+        carried = _carried(crossing, measures, slicing, len(by))
+        columns = {
+            name: measure.combine(measure.within(window), carried[name])
+            for name, measure in measures.items()
+        }
+        result, crossing = result.withColumns(columns), crossing.withColumns(columns)
+
     if number:
+        start = F.get(literal(slicing.starts(rows), "array<bigint>"), SLICE)
         in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*by, "_in_piece"))
-        rows = rows.withColumn("_in_piece", F.row_number().over(window)).withColumn(
-            number, F.get(literal(starts, "array<bigint>"), SLICE) + in_slice
-        )
-    return rows.drop(SLICE, TIE, _PIECE, "_in_piece")
+        result = result.withColumn("_in_piece", F.row_number().over(window))
+        result = result.withColumn(number, start + in_slice).drop("_in_piece")
+    return result.drop(SLICE, TIE, _PIECE)
 
 
 def _piece(slicing: Slicing, group_width: int) -> Column:
@@ -177,8 +181,6 @@ def _carried(
     if not slicing.cuts:
         return {name: F.lit(None) for name in measures}
 
-    if group_width:
-        rows = slicing.rows_sharing_a_prefix(rows, group_width)
     order = [as_column(key) for key in slicing.keys[group_width:]]
     order_key = order[0] if len(order) == 1 else F.struct(*order)
     aggregates = [measure.summary(order_key).alias(name) for name, measure in measures.items()]

@@ -161,7 +161,7 @@ class CutTimes(NamedTuple):
 
 
 def approximate_cut_times(
-    rows: DataFrame, train_share: float = 0.6, val_share: float = 0.2, rank_error: float = 0.0001
+    rows: DataFrame, train_share: float = 0.6, val_share: float = 0.2, rank_error: float = 0.0005
 ) -> CutTimes:
     """Times that cut off the shares to within ``rank_error * n`` rows, found in one pass."""
     shares = [train_share, train_share + val_share]

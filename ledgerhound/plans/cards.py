@@ -164,9 +164,8 @@ FEATURE_BOX_STATS_SQL = _boxes(CARD_COMPONENTS)
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every card feature by class, from a single pass."""
-    return quantiles.approximate_quartiles(
-        CARD_PAYMENTS.load(spark, data_dir), CARD_FEATURES, [LABEL]
-    )
+    values = cards.feature_values(CARD_PAYMENTS.load(spark, data_dir), CARD_FEATURES)
+    return quantiles.approximate_quantiles(values, "value", quantiles.QUARTILES, ["feature", LABEL])
 
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

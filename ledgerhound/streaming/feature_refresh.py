@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.times import time_slot, week_start
@@ -113,15 +113,18 @@ def _openings(settled: DataFrame) -> DataFrame:
 
     A row's number only grows, so the highest number marks the newest version of the last row.
     """
-    amounts = settled.groupBy("user_id").agg(
-        F.max("history_no").alias("payments"),
-        F.max_by("amount_count", "history_no").alias("n"),
-        F.max_by("amount_total", "history_no").alias("total"),
-    )
-    sessions = settled.groupBy(*SESSION_KEYS).agg(
-        F.max("ts").alias("ts"), F.max_by("session_id", "history_no").alias("sessions")
+    per_user = F.grouping("device") == 1
+
+    def last(name: str) -> Column:
+        return F.max_by(name, "history_no")
+
+    return settled.groupingSets([["user_id"], list(SESSION_KEYS)], *SESSION_KEYS).agg(
+        F.when(per_user, last("history_no")).alias("payments"),
+        F.when(per_user, last("amount_count")).alias("n"),
+        F.when(per_user, last("amount_total")).alias("total"),
+        F.when(~per_user, last("ts")).alias("ts"),
+        F.when(~per_user, last("session_id")).alias("sessions"),
     )
-    return amounts.unionByName(sessions, allowMissingColumns=True)
 
 
 def _open_payments(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
