@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MIN_ROWS_PER_SHARD = 20_000
 _MAX_ROWS_PER_SHARD = 2_000_000
+_MAX_FITS_AT_ONCE = 8
 
 
 def shard_count(spark: SparkSession, row_count: int) -> int:
@@ -25,3 +26,9 @@ def spread(rows: DataFrame, row_count: int) -> DataFrame:
     spark = rows.sparkSession
     shards = shard_count(spark, row_count)
     return rows if shards > spark.sparkContext.defaultParallelism else rows.repartition(shards)
+
+
+def fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many fits to run side by side. A large one gets the executors' caches to itself."""
+    room = 2 * spark.sparkContext.defaultParallelism // shard_count(spark, row_count)
+    return min(max(room, 1), _MAX_FITS_AT_ONCE)

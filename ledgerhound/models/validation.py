@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scores import sigmoid
@@ -14,12 +14,13 @@ from ledgerhound.functions.times import week_start
 from ledgerhound.functions.values import all_present, constant_table, quoted
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.logistic import fit_logistic
+from ledgerhound.models.sharding import fits_at_once
 from ledgerhound.operators.balance import ClassCounts, count_frauds, count_honest
 from ledgerhound.operators.cards import feature_columns, training_rows
 from ledgerhound.operators.history import with_time_features
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.splits import DEFAULT_SEED, stratified_folds
-from ledgerhound.session import run_concurrently
+from ledgerhound.session import K, run_concurrently
 from ledgerhound.sources.tables import LABEL, RISK_SIGNALS
 
 BACKTEST_FEATURES = ("amount", "hour", "dow", *RISK_SIGNALS)
@@ -32,9 +33,13 @@ def _parameters(linear: Bundle) -> dict:
     return {**vars(linear.scaler), "weights": weights[0].tolist(), "bias": biases[0]}
 
 
-def _fit_each(training_sets: Mapping, features: Sequence[str], rows: DataFrame) -> dict:
-    fits = {key: partial(fit_logistic, train, features) for key, train in training_sets.items()}
-    return run_concurrently(rows.sparkSession, fits)
+def _fit_each(
+    rows: DataFrame, subsets: Mapping[K, Column], features: Sequence[str]
+) -> dict[K, Bundle]:
+    """Fit one model on each subset of the rows."""
+    spark = rows.sparkSession
+    fits = {key: partial(fit_logistic, rows.where(kept), features) for key, kept in subsets.items()}
+    return run_concurrently(spark, fits, fits_at_once(spark, rows.count()))
 
 
 def _score_by(rows: DataFrame, models: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
@@ -51,7 +56,7 @@ def cross_validated_scores(cards: DataFrame, folds: int = 5, seed: int = DEFAULT
     """Score each complete card payment with a logistic regression fitted on the other folds."""
     features = feature_columns(cards)
     rows = stratified_folds(training_rows(cards), folds, seed=seed)
-    fitted = _fit_each({k: rows.where(F.col("fold") != k) for k in range(folds)}, features, rows)
+    fitted = _fit_each(rows, {fold: F.col("fold") != fold for fold in range(folds)}, features)
     models = constant_table(
         cards.sparkSession,
         [{"fold": fold, **_parameters(model)} for fold, model in fitted.items()],
@@ -76,12 +81,12 @@ def walk_forward_scores(payments: DataFrame) -> DataFrame:
     rows = with_time_features(payments.where(all_present(["ts", LABEL])))
     rows = rows.withColumn("week_start", week_start("ts"))
     weeks = _testable_weeks(rows)
-    pasts = {week: rows.where(F.col("ts") < F.lit(week).cast("timestamp_ntz")) for week in weeks}
+    pasts = {week: F.col("ts") < F.lit(week).cast("timestamp_ntz") for week in weeks}
     models = constant_table(
         payments.sparkSession,
         [
             {"week_start": week.isoformat(), "n_train": weeks[week], **_parameters(model)}
-            for week, model in _fit_each(pasts, BACKTEST_FEATURES, rows).items()
+            for week, model in _fit_each(rows, pasts, BACKTEST_FEATURES).items()
         ],
         f"week_start date, n_train bigint, {_LINEAR_MODEL}",
     )

@@ -62,7 +62,9 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 
 def _earlier_sums(sums: list) -> list:
-    return list(accumulate((value or 0 for value in sums[:-1]), initial=0))
+    # JSON spells a sum that overflowed as text.
+    numbers = [float(value) if isinstance(value, str) else value or 0 for value in sums]
+    return list(accumulate(numbers[:-1], initial=0))
 
 
 def _other_sums(sums: list) -> list:
@@ -191,6 +193,7 @@ def _carried(
         if piece is not None
     }
 
+    # A piece belongs to the group of the cut that it touches.
     groups = slicing.prefixes(group_width)
     received = [{} for _ in range(2 * slicing.size)]
     for _, chain in groupby(sorted(summaries), key=lambda piece: groups[(piece - 1) // 2]):

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,8 @@ class StreamJob(ABC):
     folder: str
     interval: str | None = None
 
+    needs_arrival_order: ClassVar[bool] = False
+
     @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start processing the streaming DataFrames that the job reads."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise, zip_longest
 
@@ -19,7 +21,7 @@ from ledgerhound.streaming.base import StreamJob
 _NO_AGE_LIMIT = "36500d"
 
 
-def read_feed(spark: SparkSession, table: Table, inbox: str, **options: str) -> DataFrame:
+def read_feed(spark: SparkSession, table: Table, inbox: str, **options: str | int) -> DataFrame:
     """Read the files that arrive in a folder as a stream with the table's declared schema.
 
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
@@ -36,26 +38,19 @@ def _stage_deliveries(spark: SparkSession, table: Table, data_dir: str, count: i
     shares = [k / count for k in range(1, count + 1)]
     found = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
     beyond = [arrival > F.lit(end).cast(arrival_type) for end in (found or [])[:-1]]
-    staging = scratch_path(spark, "deliveries")
-    copies = {
-        f"{staging}/{number}": partial(
-            rows.where(begun & ~ended).write.parquet, f"{staging}/{number}"
-        )
-        for number, (begun, ended) in enumerate(pairwise([F.lit(True), *beyond, F.lit(False)]))
-    }
-    return list(run_concurrently(spark, copies))
+    parts = pairwise([F.lit(True), *beyond, F.lit(False)])
+    deliveries = {scratch_path(spark, "delivery"): begun & ~ended for begun, ended in parts}
+    run_concurrently(
+        spark,
+        {path: partial(rows.where(part).write.parquet, path) for path, part in deliveries.items()},
+    )
+    return list(deliveries)
 
 
-def replay(job: StreamJob, data_dir: str, *tables: Table, deliveries: int = 3) -> DataFrame:
-    """Backfill a job from stored tables, in order of arrival, and return its result.
-
-    The job runs once per delivery and resumes from its checkpoint each time, as it would under a
-    scheduler.
-    """
-    if job.interval:
-        raise ValueError("A replay needs a job without an interval, which ends by itself")
+def _run_per_delivery(job: StreamJob, data_dir: str, tables: Sequence[Table], count: int) -> None:
+    """Run the job after each delivery, resuming from its checkpoint as under a scheduler."""
     spark = job.spark
-    staged = [_stage_deliveries(spark, table, data_dir, deliveries) for table in tables]
+    staged = [_stage_deliveries(spark, table, data_dir, count) for table in tables]
     inboxes = [scratch_path(spark, "inbox") for _ in tables]
     for inbox in inboxes:
         folders.create(spark, inbox)
@@ -66,4 +61,24 @@ def replay(job: StreamJob, data_dir: str, *tables: Table, deliveries: int = 3) -
             if delivery:
                 folders.move(spark, delivery, f"{inbox}/{number}")
         job.start(*streams).awaitTermination()
+
+
+def replay(job: StreamJob, data_dir: str, *tables: Table, batches: int = 3) -> DataFrame:
+    """Run a job over stored tables, in several batches, and return its result.
+
+    Tables with enough files are streamed where they lie. They are first copied into deliveries
+    only if they have too few files or the job depends on the order of arrival.
+    """
+    if job.interval:
+        raise ValueError("A replay needs a job without an interval, which ends by itself")
+    spark = job.spark
+    files = [len(table.load(spark, data_dir).inputFiles()) for table in tables]
+    if job.needs_arrival_order or min(files) < batches:
+        _run_per_delivery(job, data_dir, tables, batches)
+    else:
+        streams = [
+            read_feed(spark, table, table.path(data_dir), maxFilesPerTrigger=math.ceil(n / batches))
+            for table, n in zip(tables, files)
+        ]
+        job.start(*streams).awaitTermination()
     return job.result()

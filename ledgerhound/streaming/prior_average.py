@@ -23,6 +23,8 @@ class LivePriorAverage(StreamJob):
     row is never revised. The state is the output itself and a count and a total per user.
     """
 
+    needs_arrival_order = True
+
     @property
     def _emitted(self) -> BatchLog:
         schema = (

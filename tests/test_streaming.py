@@ -9,17 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerhound.models.bundles import MissingFeaturesError, load_bundle
+from ledgerhound.plans.streams import STREAM_SESSIONS_SQL
 from ledgerhound.sources.tables import CARD_PAYMENTS, MODEL_BUNDLES, MODEL_SCORES, PAYMENTS, Table
 from ledgerhound.streaming import results
 from ledgerhound.streaming.base import StreamJob
 from ledgerhound.streaming.feature_refresh import HistoryFeatures
-from ledgerhound.streaming.feeds import read_feed
+from ledgerhound.streaming.feeds import read_feed, replay
 from ledgerhound.streaming.ingest import PaymentIngest
 from ledgerhound.streaming.prior_average import LivePriorAverage
 from ledgerhound.streaming.reports import CountryFraudRate, DailyFraudRate, DeviceTotals
 from ledgerhound.streaming.scoring import CardScoring, DailyConfusion
 from ledgerhound.streaming.sessions import SessionTracker
 from tests.building import START, column, payment, table, tuples, write_table
+from tests.comparing import assert_matches_sql
 
 DAY = 24 * 60
 
@@ -128,6 +130,13 @@ def test_scores_and_payments_wait_for_each_other(spark, tmp_path):
     assert tuples(run.job.result()) == [("lr", date(2024, 1, 1), 1, 0, 0, 2)]
 
 
+def test_a_table_of_many_files_is_streamed_in_place_in_any_order(spark, odd_data, tmp_path):
+    PAYMENTS.load(spark, odd_data).repartition(6).write.parquet(PAYMENTS.path(str(tmp_path)))
+    sessions = replay(SessionTracker(spark, str(tmp_path / "job")), str(tmp_path), PAYMENTS)
+    assert_matches_sql(sessions, STREAM_SESSIONS_SQL, odd_data)
+    assert len(list((tmp_path / "job" / "sessions" / "changes").iterdir())) == 3
+
+
 def test_scoring_refuses_a_stream_without_the_features(spark, small_data, tmp_path):
     bundle = load_bundle(spark, MODEL_BUNDLES.path(small_data), "network")
     cards = read_feed(spark, CARD_PAYMENTS, str(tmp_path)).drop("v3")
