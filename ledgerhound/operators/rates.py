@@ -62,7 +62,7 @@ def trailing_period(
     """The payments of the last ``days`` times 24 hours, with the inclusive ``cutoff``.
 
     The period ends at the newest payment rather than the clock, so a rerun gives the same rows.
-    A known end ``as_of`` saves the pass that finds it and lets the scan skip files.
+    A known end ``as_of`` saves the pass that finds it.
     """
     if as_of is None:
         end = payments.agg(F.max("ts")).scalar()

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import ClassVar
 
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerhound.functions.times import timestamp_literal
+from ledgerhound.functions.times import time_slot
+
+RECEIPT_MINUTE = "receipt_minute"
 
 # No row is ever too late here, so state never expires and belongs on disk rather than the heap.
 _STATE_STORE = {
@@ -73,16 +76,19 @@ class StreamJob(ABC):
         return self._launch(writer.foreachBatch(lambda rows, batch_id: store(batch_id, rows)))
 
 
+def with_receipt_minute(payments: DataFrame) -> DataFrame:
+    """Add `RECEIPT_MINUTE`. Spark skips Parquet data by a number, but not by a zoneless time."""
+    return payments.withColumn(RECEIPT_MINUTE, time_slot("received_at", timedelta(minutes=1)))
+
+
 def received_with(batch: DataFrame) -> Column:
     """True for the stored payments that a payment in the batch can be a copy of.
 
-    Copies share their time of receipt and files are written in that order, so with this filter a
-    search for copies skips nearly all stored files.
+    Copies share their `RECEIPT_MINUTE` and files are written in that order, so with this filter a
+    search for copies skips the files from before the batch's oldest payment.
     """
-    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return F.lit(False)
-    return F.col("received_at").between(timestamp_literal(first), timestamp_literal(last))
+    first, last = batch.agg(F.min(RECEIPT_MINUTE), F.max(RECEIPT_MINUTE)).first()
+    return F.col(RECEIPT_MINUTE).between(first, last)
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:

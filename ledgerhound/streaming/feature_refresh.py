@@ -52,16 +52,16 @@ class HistoryFeatures:
 
         A load is known by its week and size, so a week that has grown since is applied again.
         """
-        weeks = payments.groupBy(week_start("received_at")).count().collect()
-        for monday, size in sorted(weeks):
-            finished = f"{self.folder}/loads/{monday}-{size}"
-            if folders.exists(self.spark, finished):
-                continue
-            start, received = F.lit(monday).cast("timestamp_ntz"), F.col("received_at")
-            self.apply(
-                payments.where((received >= start) & (received < start + timedelta(weeks=1)))
-            )
-            folders.create(self.spark, finished)
+        weekly = payments.select(*_PAYMENT, week_start("received_at").alias("week"))
+        markers = {
+            week: f"{self.folder}/loads/{week}-{size}"
+            for week, size in weekly.groupBy("week").count().collect()
+        }
+        pending = sorted(week for week in markers if not folders.exists(self.spark, markers[week]))
+        loads = materialize(weekly.where(F.col("week").isin(pending)), partition_by=["week"])
+        for week in pending:
+            self.apply(loads.where(F.col("week") == week))
+            folders.create(self.spark, markers[week])
 
     def apply(self, load: DataFrame) -> None:
         """Upsert a load's payments. Known ones change nothing, so a load may be applied again."""

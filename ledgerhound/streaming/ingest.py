@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerhound.functions.times import day_of
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import PAYMENTS
-from ledgerhound.streaming.base import StreamJob, received_with
+from ledgerhound.streaming.base import StreamJob, received_with, with_receipt_minute
 
 
 class PaymentIngest(StreamJob):
@@ -20,7 +20,7 @@ class PaymentIngest(StreamJob):
     """
 
     def start(self, payments: DataFrame) -> StreamingQuery:
-        return self._for_each_batch(payments, lambda _, batch: self._merge(batch))
+        return self._for_each_batch(with_receipt_minute(payments), self._merge)
 
     def result(self) -> DataFrame:
         output = OutputFolder(self.spark, self.folder)
@@ -30,7 +30,7 @@ class PaymentIngest(StreamJob):
             quarantined.withColumn("status", F.lit("quarantined"))
         )
 
-    def _merge(self, batch: DataFrame) -> None:
+    def _merge(self, _batch_id: int, batch: DataFrame) -> None:
         output = OutputFolder(self.spark, self.folder)
         dated = batch.where(F.col("ts").isNotNull()).withColumn("day", day_of("ts"))
         possible_copies = received_with(batch)

@@ -10,10 +10,10 @@ from ledgerhound.operators.history import PRIOR_AVERAGE, PRIOR_COUNT
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.running import sum_before, with_running
 from ledgerhound.sources.scratch import cached
-from ledgerhound.streaming.base import StreamJob, received_with
+from ledgerhound.streaming.base import RECEIPT_MINUTE, StreamJob, received_with, with_receipt_minute
 from ledgerhound.streaming.results import BatchLog, UpsertTable
 
-_COLUMNS = ("tx_id", "user_id", "received_at", "amount")
+_COLUMNS = ("tx_id", "user_id", "received_at", "amount", RECEIPT_MINUTE)
 
 
 class LivePriorAverage(StreamJob):
@@ -29,7 +29,7 @@ class LivePriorAverage(StreamJob):
     def _emitted(self) -> BatchLog:
         schema = (
             "tx_id bigint, user_id bigint, received_at timestamp_ntz, amount double, "
-            f"{PRIOR_COUNT} bigint, {PRIOR_AVERAGE} double"
+            f"{RECEIPT_MINUTE} bigint, {PRIOR_COUNT} bigint, {PRIOR_AVERAGE} double"
         )
         return BatchLog(self.spark, f"{self.folder}/payments", schema)
 
@@ -39,10 +39,10 @@ class LivePriorAverage(StreamJob):
         return UpsertTable(self.spark, f"{self.folder}/users", schema, ["user_id"])
 
     def start(self, payments: DataFrame) -> StreamingQuery:
-        return self._for_each_batch(payments.select(*_COLUMNS), self._emit)
+        return self._for_each_batch(with_receipt_minute(payments).select(*_COLUMNS), self._emit)
 
     def result(self) -> DataFrame:
-        return self._emitted.read()
+        return self._emitted.read().drop(RECEIPT_MINUTE)
 
     def _emit(self, batch_id: int, batch: DataFrame) -> None:
         with cached(self._ledger(batch_id, batch)) as ledger:
