@@ -36,6 +36,8 @@ ship_with_tasks(__name__)
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 # A small shard shrinks its minibatches, down to a limit, to get this many steps out of a pass.
 _STEPS_PER_PASS, _MIN_BATCH_SIZE = 100, 8
+# The parameters of this many shards are added up without a shuffle.
+MAX_SHARDS_SUMMED_DIRECTLY = 16
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,7 @@ class _Pass(NamedTuple):
     state: np.ndarray
     steps_taken: int
     sizes: tuple[int, ...]
+    shards: int
     batch_size: int
     settings: NetworkSettings
     seed: int
@@ -110,13 +113,11 @@ def _train_shard(plan: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _run_pass(blocks: DataFrame, plan: _Pass) -> tuple[float, np.ndarray]:
     """The held-back loss of the incoming network, and the averaged state one pass later."""
-    summed = (
-        blocks.mapInArrow(partial(_train_shard, plan), "slot bigint, value double")
-        .groupBy("slot")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    sums = summed.sort_by("slot")["value"].to_numpy()
+    parts = blocks.mapInArrow(partial(_train_shard, plan), "slot bigint, value double")
+    if plan.shards > MAX_SHARDS_SUMMED_DIRECTLY:
+        parts = parts.groupBy("slot").agg(F.sum("value").alias("value"))
+    slots, values = (column.to_numpy() for column in parts.toArrow().columns)
+    sums = np.bincount(slots, weights=values)
     loss, held_rows, fitted_rows = sums[:3]
     return float(loss / held_rows), sums[3:].reshape(plan.state.shape) / fitted_rows
 
@@ -182,7 +183,7 @@ def fit_network(
     shard_rows = math.ceil(counts.total * (1 - settings.held_back_share) / shards)
     batch_size = min(settings.batch_size, max(_MIN_BATCH_SIZE, shard_rows // _STEPS_PER_PASS))
     sizes = (len(features), *settings.hidden_units, 1)
-    plan = _Pass(_initial_state(sizes, seed), 0, sizes, batch_size, settings, seed)
+    plan = _Pass(_initial_state(sizes, seed), 0, sizes, shards, batch_size, settings, seed)
 
     divided = stratified_split(train, settings.held_back_share, 0, key, seed)
     with cached(_blocks(divided, scaler, shards, key, seed)) as blocks:

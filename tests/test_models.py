@@ -94,7 +94,8 @@ def test_the_network_ranks_held_out_frauds(spark, medium_data):
     assert brute_force.beats_chance_tenfold(rows[rows.split == "test"])
 
 
-def test_the_network_learns_what_no_line_separates_and_stops_without_progress(spark):
+def test_the_network_learns_what_no_line_separates_and_stops_without_progress(spark, monkeypatch):
+    monkeypatch.setattr("ledgerhound.models.network.MAX_SHARDS_SUMMED_DIRECTLY", 1)
     rows = spark.range(2_000).selectExpr(
         "id AS row_id", "sin(id) AS a", "cos(3 * id + 1) AS b", "int(a * b > 0) AS is_fraud"
     )
