@@ -87,7 +87,13 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 def _train_trees(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train boosted trees on past payments and test them on the latest."""
     run = run_chronological_training(
-        spark, args.input, args.output, args.min_precision, args.seed, _TREES[args.trees]
+        spark,
+        args.input,
+        args.output,
+        min_precision=args.min_precision,
+        seed=args.seed,
+        trees=_TREES[args.trees],
+        leak_free=args.leak_free,
     )
     print(f"On the validation rows: {run.validation.asDict()}")
     print(f"On the test rows: {run.test_confusion.first().asDict()}")
@@ -164,6 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
     train_trees = command("train-trees", _train_trees)
     train_trees.add_argument("--min-precision", type=float, help="default: the best F1")
     train_trees.add_argument("--trees", choices=_TREES, default="sampled")
+    train_trees.add_argument(
+        "--leak-free", action="store_true", help="fill first payments from training rows only"
+    )
 
     score = command("score", _score)
     score.add_argument("--head", type=int, default=0, help="score only the first rows")

@@ -11,7 +11,7 @@ from ledgerhound.evaluation import curves, thresholds
 from ledgerhound.evaluation.decisions import classification_report, confusion_matrix
 from ledgerhound.functions.scores import decision
 from ledgerhound.models.trees import SAMPLED_TREES, BoostedTrees, TreeSettings, fit_boosted_trees
-from ledgerhound.models.vectors import split_examples
+from ledgerhound.models.vectors import split_examples, training_median
 from ledgerhound.operators.splits import DEFAULT_SEED, in_split
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import LABEL, PAYMENTS
@@ -55,6 +55,7 @@ def run_chronological_training(
     min_precision: float | None = None,
     seed: int = DEFAULT_SEED,
     trees: TreeSettings = SAMPLED_TREES,
+    leak_free: bool = False,
 ) -> ChronologicalRun:
     """Fit boosted trees on the earliest 60% of payments and choose a threshold on the next 20%.
 
@@ -62,8 +63,12 @@ def run_chronological_training(
     precision; if no score reaches it, the threshold is null and flags nothing. The output folder
     gets ``scores``, ``validation``, ``validation_pr_curve``, ``test_confusion`` and
     ``test_report``.
+
+    A user's first payment gets the median of all amounts as its prior average or, with
+    ``leak_free``, the median of the training rows alone.
     """
-    examples = split_examples(PAYMENTS.read(spark, payments_path))
+    payments = PAYMENTS.read(spark, payments_path)
+    examples = split_examples(payments, training_median(payments) if leak_free else None)
     model = fit_boosted_trees(in_split(examples, "train"), trees, seed=seed)
 
     output = OutputFolder(spark, output_dir)

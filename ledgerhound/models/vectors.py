@@ -9,7 +9,8 @@ from ledgerhound.functions.values import all_present, double_array
 from ledgerhound.models.encoding import CategoryEncoder
 from ledgerhound.operators.cards import FEATURE_NAMES
 from ledgerhound.operators.history import PRIOR_AVERAGE, PRIOR_COUNT, with_model_features
-from ledgerhound.operators.splits import numbered_chronological_split
+from ledgerhound.operators.quantiles import exact_median
+from ledgerhound.operators.splits import chronological_split, in_split, numbered_chronological_split
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import LABEL, RISK_SIGNALS
 
@@ -17,6 +18,12 @@ CATEGORICAL_FEATURES = ("device", "country")
 NUMERIC_FEATURES = ("amount", PRIOR_AVERAGE, "hour", "dow", *RISK_SIGNALS)
 
 
+def training_median(payments: DataFrame) -> float | None:
+    """The median amount of the training rows: a first-payment fill that knows nothing later."""
+    split = chronological_split(payments.where(all_present(["ts", LABEL])))
+    return exact_median(in_split(split, "train"), "amount")
+
+
 def split_examples(payments: DataFrame, fill: float | None = None) -> DataFrame:
     """The timed, labelled payments with their features, ``sort_pos`` and chronological ``split``.
 

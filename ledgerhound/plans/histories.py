@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.jobs import sql_report
-from ledgerhound.models.vectors import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from ledgerhound.models.vectors import CATEGORICAL_FEATURES, NUMERIC_FEATURES, training_median
 from ledgerhound.operators import history, sessions
 from ledgerhound.plans.fragments import PAYMENT_ROWS
 from ledgerhound.sources.scratch import scratch_path
@@ -14,11 +14,11 @@ from ledgerhound.sources.tables import LABEL, PAYMENTS
 from ledgerhound.streaming.feature_refresh import HistoryFeatures
 
 
-def payment_history_sql(payments: str = PAYMENT_ROWS) -> str:
+def payment_history_sql(payments: str = PAYMENT_ROWS, fill_from: str = PAYMENT_ROWS) -> str:
     """A subquery with every payment's position, time features, prior average and session."""
     return f"""(
   SELECT *, hour(ts)::INT AS hour, (isodow(ts) - 1)::INT AS dow,
-         coalesce(if(user_id IS NULL, NULL, prior_avg), (SELECT median(amount) FROM {payments}))
+         coalesce(if(user_id IS NULL, NULL, prior_avg), (SELECT median(amount) FROM {fill_from}))
            AS user_prior_avg_amount,
          if(user_id IS NULL OR device IS NULL OR ts IS NULL, NULL,
             count(*) FILTER (gap_us > 1800000000)
@@ -55,17 +55,29 @@ def sql_user_prior_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_USER_PRIOR_AVG_SQL = USER_PRIOR_AVG_SQL
 
 
+_FEATURE_COLUMNS = ("tx_id", "ts", "user_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL)
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with everything the payment models learn from, and its label."""
-    featured = history.with_model_features(PAYMENTS.load(spark, data_dir))
-    return featured.select(
-        "tx_id", "ts", "user_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL
-    )
+    return history.with_model_features(PAYMENTS.load(spark, data_dir)).select(*_FEATURE_COLUMNS)
 
 
-FEATURE_TABLE_SQL = f"""
-SELECT tx_id, ts, user_id, {", ".join(NUMERIC_FEATURES)}, device, country, is_fraud
-FROM {payment_history_sql()}
+FEATURE_TABLE_SQL = f"SELECT {', '.join(_FEATURE_COLUMNS)} FROM {payment_history_sql()}"
+
+
+def leak_free_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with first payments filled from the training rows, not from the future."""
+    payments = PAYMENTS.load(spark, data_dir)
+    featured = history.with_model_features(payments, fill=training_median(payments))
+    return featured.select(*_FEATURE_COLUMNS)
+
+
+_TRAINING_ROWS = f"""(
+  FROM {PAYMENT_ROWS} WHERE ts IS NOT NULL AND is_fraud IS NOT NULL
+  QUALIFY 10 * row_number() OVER (ORDER BY ts, tx_id) <= 6 * count(*) OVER ())"""
+LEAK_FREE_FEATURE_TABLE_SQL = f"""
+SELECT {", ".join(_FEATURE_COLUMNS)} FROM {payment_history_sql(fill_from=_TRAINING_ROWS)}
 """
 
 

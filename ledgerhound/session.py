@@ -12,6 +12,12 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 V = TypeVar("V")
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -20,10 +26,16 @@ def get_session(
 
     The operators work on any session. They depend on neither its time zone nor its ANSI mode.
     """
-    builder = SparkSession.builder.appName("ledgerhound").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ledgerhound")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def run_concurrently(

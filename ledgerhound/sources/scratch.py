@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhound.session import is_local
 from ledgerhound.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(
             f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write"
         )

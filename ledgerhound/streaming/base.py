@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerhound.functions.times import time_slot
+from ledgerhound.session import is_local
 
 RECEIPT_MINUTE = "receipt_minute"
 
@@ -30,8 +31,10 @@ _STATE_STORE = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session has no opinion on. A query copies them as it starts."""
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {**_STATE_STORE, "spark.sql.shuffle.partitions": str(cores)}
+    defaults = dict(_STATE_STORE)
+    if is_local(spark):
+        # Each partition keeps a state store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -75,6 +75,7 @@ class HistoryFeatures:
         self._table.upsert(self._table.next_batch_id(), self._changed_rows(materialize(entries)))
 
     def _changed_rows(self, entries: DataFrame) -> DataFrame:
+        """Continue each history from its openings, and keep the rows that differ from the table."""
         with_history = with_running(
             entries,
             {
@@ -111,6 +112,8 @@ class HistoryFeatures:
 def _openings(settled: DataFrame) -> DataFrame:
     """Entries that stand for all settled rows: one per user, and one per user and device.
 
+    An entry adds ``payments``, ``n`` amounts and their ``total`` to its user's history, or says
+    at which time and after how many ``sessions`` a device's history stands.
     A row's number only grows, so the highest number marks the newest version of the last row.
     """
     per_user = F.grouping("device") == 1
