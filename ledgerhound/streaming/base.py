@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -27,6 +28,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Held while a query starts, because the defaults pass through the shared session.
+_starting = threading.Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -69,7 +73,7 @@ class StreamJob(ABC):
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _for_each_batch(

@@ -64,7 +64,12 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_tables(actual.toArrow(), expected.toArrow())
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The result equals that of the SQL over the tables of a data folder."""
+def sql_result(sql: str, data_dir: str) -> pa.Table:
+    """What DuckDB returns for the SQL over the tables of a data folder."""
     with database(data_dir) as connection:
-        assert_same_tables(actual.toArrow(), connection.sql(sql).to_arrow_table())
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    """`assert_same_tables` for a Spark result and a specification."""
+    assert_same_tables(actual.toArrow(), sql_result(sql, data_dir))

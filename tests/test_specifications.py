@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from ledgerhound.operators import slicing
 from ledgerhound.plans import (
     cards,
     deliveries,
@@ -14,7 +17,7 @@ from ledgerhound.plans import (
     streams,
     training,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_tables, sql_result
 
 
 def specified(*modules) -> list:
@@ -30,12 +33,35 @@ def specified(*modules) -> list:
 BATCH_QUERIES = specified(payments, histories, cards, deliveries, preparation, scores, training)
 
 
+class Specified:
+    """Compares queries with their SQL on the data folder that a subclass provides."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data):
+        """The selected queries, run side by side because tiny jobs leave most cores idle."""
+        selected = [item for item in request.session.items if item.cls is cls]
+        queries = [item.callspec.params["query"] for item in selected]
+        with ThreadPoolExecutor(6) as pool:
+            yield {q: pool.submit(lambda query: query(spark, data).toArrow(), q) for q in queries}
+
+    def test_matches(self, results, data, query, sql):
+        assert_same_tables(results[query].result(), sql_result(sql, data))
+
+
 @pytest.mark.parametrize(("query", "sql"), BATCH_QUERIES)
-def test_on_sample_data(spark, small_data, query, sql):
-    assert_matches_sql(query(spark, small_data), sql, small_data)
+class TestOnSampleData(Specified):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data(cls, small_data):
+        return small_data
 
 
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize(("query", "sql"), BATCH_QUERIES + specified(streams))
-def test_on_odd_rows_in_many_slices(spark, odd_data, query, sql):
-    assert_matches_sql(query(spark, odd_data), sql, odd_data)
+@pytest.mark.parametrize(("query", "sql"), specified(streams) + BATCH_QUERIES)
+class TestOnOddRowsInManySlices(Specified):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data(cls, odd_data):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(slicing, "MIN_ROWS_PER_SLICE", 2)
+            yield odd_data
