@@ -61,34 +61,26 @@ class Bundle:
             name for name in self.features if name not in columns and name.lower() not in columns
         ]
 
-    def probability(self, columns: Sequence[str]) -> Column:
-        """The fraud probability for a table with these columns; null if a feature is null."""
+    def bound_to(self, columns: Sequence[str]) -> Bundle:
+        """The same model under the names that its features have among these columns."""
         if missing := self.missing_from(columns):
             raise MissingFeaturesError(self.name, missing)
-        bound = self.renamed(name if name in columns else name.lower() for name in self.features)
-        return sigmoid(bound._linear_margin() if len(self.layers) == 1 else bound._network_margin())
+        return self.renamed(name if name in columns else name.lower() for name in self.features)
+
+    def probability(self, columns: Sequence[str]) -> Column:
+        """The fraud probability for a table with these columns; null if a feature is null."""
+        if len(self.layers) > 1:
+            return sigmoid(log_odds_of_each([self], columns)[0])
+        [(weights, biases)] = self.layers
+        inputs = self.bound_to(columns).scaler.expressions()
+        terms = [f"{sql_double(weight)} * {value}" for weight, value in zip(weights[0], inputs)]
+        return sigmoid(F.expr(" + ".join([sql_double(biases[0]), *terms])))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` and the decision ``pred``. Nothing is shuffled, and streams work too."""
         scored = rows.withColumn("score", self.probability(rows.columns))
         return scored.withColumn("pred", decision("score", self.cut))
 
-    def _linear_margin(self) -> Column:
-        [(weights, biases)] = self.layers
-        terms = [f"{sql_double(w)} * {x}" for w, x in zip(weights[0], self.scaler.expressions())]
-        return F.expr(" + ".join([sql_double(biases[0]), *terms]))
-
-    def _network_margin(self) -> Column:
-        layers = self.layers
-        means, scales = np.array(self.scaler.means), np.array(self.scaler.scales)
-
-        @F.arrow_udf("double")
-        def network_margin(features: pa.Array) -> pa.Array:
-            inputs = (as_matrix(features, len(means)) - means) / scales
-            return pa.array(margins(layers, inputs), mask=np.isnan(inputs).any(axis=1))
-
-        return network_margin(double_array(self.features))
-
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The bundle as one row of a bundle table."""
         row = {
@@ -107,6 +99,35 @@ class Bundle:
         return cls(row.bundle_name, scaler, layers, row.threshold)
 
 
+def log_odds_of_each(bundles: Sequence[Bundle], columns: Sequence[str]) -> Column:
+    """An array with each bundle's log odds, null where it misses a value, computed batch by batch.
+
+    As expressions, a network or several linear models would generate a method too long for the JVM
+    to compile. The features cross to NumPy once, however many bundles read them.
+    """
+    if not bundles:
+        return F.array().cast("array<double>")
+    bound = [bundle.bound_to(columns) for bundle in bundles]
+    used = sorted({name for bundle in bound for name in bundle.features})
+    models = [
+        ([used.index(name) for name in b.features], b.scaler.means, b.scaler.scales, b.layers)
+        for b in bound
+    ]
+
+    @F.arrow_udf("array<double>")
+    def log_odds(features: pa.Array) -> pa.Array:
+        values = as_matrix(features, len(used))
+        each = [
+            margins(layers, (values.take(places, axis=1) - means) / scales)
+            for places, means, scales, layers in models
+        ]
+        flat = np.column_stack(each).ravel()
+        offsets = np.arange(0, len(flat) + 1, len(models), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(flat, mask=np.isnan(flat)))
+
+    return log_odds(double_array(used))
+
+
 def load_bundles(table: DataFrame) -> list[Bundle]:
     """All bundles of a bundle table, by name."""
     rows = table.orderBy("bundle_name").take(MAX_BUNDLES + 1)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.evaluation import curves
-from ledgerhound.functions.scores import decision
+from ledgerhound.functions.scores import decision, sigmoid
 from ledgerhound.functions.values import constant_table, literal
-from ledgerhound.models.bundles import Bundle
+from ledgerhound.models.bundles import Bundle, log_odds_of_each
 from ledgerhound.operators.cards import complete_rows
 from ledgerhound.sources.tables import LABEL
 
@@ -37,13 +37,14 @@ def fitting_bundles(bundles: Sequence[Bundle], features: Sequence[str]) -> list[
 
 def score_with_each(rows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
     """One row per bundle and input row, with ``score`` and ``pred``, from a single scan."""
-    scores = F.array(*(each.probability(rows.columns) for each in bundles)).cast("array<double>")
+    each = F.posexplode(log_odds_of_each(bundles, rows.columns)).alias("pos", "log_odds")
     bundle = F.get(literal(_cuts(bundles), f"array<struct<{_CUT_SCHEMA}>>"), "pos")
-    return rows.select(*keep, F.posexplode(scores).alias("pos", "score")).select(
+    score = sigmoid(F.col("log_odds"))
+    return rows.select(*keep, each).select(
         bundle["bundle_name"].alias("bundle_name"),
         *keep,
-        "score",
-        decision("score", bundle["cut"]).alias("pred"),
+        score.alias("score"),
+        decision(score, bundle["cut"]).alias("pred"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.scores import sigmoid
 from ledgerhound.functions.times import week_start
-from ledgerhound.functions.values import all_present, constant_table, quoted
+from ledgerhound.functions.values import all_present, constant_table, double_array
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.logistic import fit_logistic
 from ledgerhound.models.sharding import fits_at_once
@@ -44,11 +44,12 @@ def _fit_each(
 
 def _score_by(rows: DataFrame, models: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """Score each row with the linear model of its ``key``, in one scan for all models."""
-    terms = [
-        f"weights[{i}] * coalesce(({quoted(name)} - means[{i}]) / scales[{i}], 0D)"
-        for i, name in enumerate(features)
-    ]
-    margin = F.expr(" + ".join(["bias", *terms]))
+
+    def term(value: Column, place: Column) -> Column:
+        standardized = (value - F.get("means", place)) / F.get("scales", place)
+        return F.get("weights", place) * F.coalesce(standardized, F.lit(0.0))
+
+    margin = F.aggregate(F.transform(double_array(features), term), "bias", lambda a, b: a + b)
     return lookup_join(rows, models, [key]).withColumn("score", sigmoid(margin))
 
 

@@ -42,9 +42,10 @@ def test_row_level_results_never_pass_through_one_task_or_python(plan, query, ex
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", text)
 
 
-def test_scoring_with_every_bundle_is_one_scan(plan):
+def test_scoring_with_every_bundle_is_one_scan_and_one_trip_to_python(plan):
     text = plan(training.score_with_all_bundles)
     assert shuffles(text) == 0 and text.count("ReadSchema") == 1
+    assert text.count(") ArrowEvalPython") == 1
 
 
 def test_filters_and_columns_reach_the_scan(plan):
