@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.csv_lines import read_numbers
-from ledgerhound.sources.csv_files import read_card_lines
+from ledgerhound.sources.csv_files import read_card_lines, record_file_paths
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import CARD_CSV_NAMES, LABEL
@@ -30,7 +30,11 @@ def run_card_load(spark: SparkSession, delivery_path: str, output_dir: str) -> C
     Lines that an earlier run stored are skipped, so a delivery may be loaded again, also after a
     failure or with further files in it.
     """
-    lines = read_numbers(read_card_lines(spark, delivery_path), CARD_CSV_NAMES)
+    output = OutputFolder(spark, output_dir)
+    delivered = read_card_lines(spark, delivery_path)
+    record_file_paths(delivered, output)
+
+    lines = read_numbers(delivered, CARD_CSV_NAMES)
     reason = F.coalesce("problem", F.when(~F.col(LABEL).isin(0, 1), BAD_LABEL))
     refused = F.col("reason").isNotNull()
     judged = materialize(
@@ -44,7 +48,6 @@ def run_card_load(spark: SparkSession, delivery_path: str, output_dir: str) -> C
         .withColumn(LABEL, F.col(LABEL).cast("int")),
         "quarantine": judged.where(refused).select(*LINE_KEY, "reason", "line_text"),
     }
-    output = OutputFolder(spark, output_dir)
     for name, rows in outcomes.items():
         output.add_new(name, rows, LINE_KEY)
     return CardLoad(**{name: output.existing(name, rows.schema) for name, rows in outcomes.items()})

@@ -9,7 +9,7 @@ from ledgerhound.functions.scores import decision
 from ledgerhound.models.bundles import load_bundle
 from ledgerhound.operators import csv_lines
 from ledgerhound.operators.cards import first_rows
-from ledgerhound.sources.csv_files import read_card_lines, read_cards
+from ledgerhound.sources.csv_files import read_card_lines, read_cards, record_file_paths
 from ledgerhound.sources.sinks import OutputFolder
 
 
@@ -70,5 +70,6 @@ def run_delivery_scoring(
         return checked.where(~F.col("ok")).select("file_id", "missing")
 
     output = OutputFolder(spark, output_dir)
+    record_file_paths(lines, output)
     written = output.write_all(tables={"scores": scores}, csv={"refused_files": refused_files})
     return written["scores"]

@@ -49,7 +49,7 @@ def in_split(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _exact(share: float) -> Fraction:
-    """The share as written, so that 0.2 of 15 rows is 3 and not 3.0000000000000004."""
+    """The share as written, so that 0.07 of 100 rows is 7 and not 7.000000000000001."""
     return Fraction(str(share))
 
 
@@ -68,15 +68,12 @@ def _locate_cuts(rows: DataFrame, slicing: Slicing, ranks: Sequence[int]) -> lis
     starts = slicing.starts(rows)
     holders = sorted({bisect_left(starts, rank) - 1 for rank in ranks})
     start = _case([(slicing.holds(index), starts[index]) for index in holders])
+    in_slice = Window.partitionBy("start").orderBy("key")
     ranked = (
         rows.where(start.isNotNull())
         .groupBy(start.alias("start"), slicing.key.alias("key"))
         .count()
-        .withColumn(
-            "through", F.col("start") + F.sum("count").over(
-                Window.partitionBy("start").orderBy("key")
-            )
-        )
+        .withColumn("through", F.col("start") + F.sum("count").over(in_slice))
         .withColumn("below", F.col("through") - F.col("count"))
     )
     at_a_cut = " OR ".join(f"(below < {rank} AND through >= {rank})" for rank in ranks)

@@ -11,7 +11,7 @@ from ledgerhound.functions.values import quoted, without_nan
 from ledgerhound.operators.running import position, with_running
 from ledgerhound.sources import folders
 from ledgerhound.sources.scratch import materialize
-from ledgerhound.sources.sinks import write_csv
+from ledgerhound.sources.sinks import OutputFolder, write_csv
 from ledgerhound.sources.tables import CARD_CSV_LINES, CARD_CSV_NAMES, CARD_PAYMENTS, LABEL
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
@@ -71,10 +71,17 @@ def read_cards(spark: SparkSession, path: str, reread: bool = True) -> DataFrame
 def read_card_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered files, or a Parquet table of their lines, as one row per line.
 
-    A file's id is a hash of its path, so it is the same in every run.
+    A real file's id is a hash of its ``file_path``, so it is the same in every run.
     """
     if not _holds_csv(spark, path):
         return CARD_CSV_LINES.read(spark, path)
-    return _numbered(spark.read.text(path), "line_no", by=["file_path"]).select(
-        F.xxhash64("file_path").alias("file_id"), "line_no", F.col("value").alias("line_text")
+    lines = _numbered(spark.read.text(path), "line_no", by=["file_path"])
+    return lines.selectExpr(
+        "xxhash64(file_path) AS file_id", "line_no", "value AS line_text", "file_path"
     )
+
+
+def record_file_paths(lines: DataFrame, output: OutputFolder) -> None:
+    """For lines read from real files, note in the table ``files`` which path each id stands for."""
+    if "file_path" in lines.columns:
+        output.add_new("files", lines.select("file_id", "file_path").distinct(), ["file_id"])

@@ -37,6 +37,7 @@ def _payments(draw: random.Random) -> list[dict]:
             [timedelta(0), _TICK, timedelta(minutes=7), _HALF_HOUR, _HALF_HOUR + _TICK]
         )
         times.append(times[-1] + pause)
+    countries = ["DE", ""] * 20 + ODD_TEXTS
     rows = [
         {
             "tx_id": tx_id,
@@ -44,9 +45,7 @@ def _payments(draw: random.Random) -> list[dict]:
             "user_id": _maybe(draw, draw.choice([7, -3, draw.randrange(40)])),
             "amount": _maybe(draw, draw.choice([0.0, round(draw.expovariate(0.02), 2)]), math.nan),
             "device": _maybe(draw, draw.choice(["ios"] * 20 + ODD_TEXTS)),
-            "country": "DE" if index < 5 else _maybe(
-                draw, draw.choice(["DE", ""] * 20 + ODD_TEXTS)
-            ),
+            "country": "DE" if index < 5 else _maybe(draw, draw.choice(countries)),
             "is_fraud": _maybe(draw, int(draw.random() < 0.1)),
             **{name: _maybe(draw, draw.gauss(0, 1), math.nan) for name in tables.RISK_SIGNALS},
             "received_at": _LAST_TS + timedelta(days=draw.randrange(16)),

@@ -89,7 +89,8 @@ def test_a_refused_file_is_listed_with_all_it_lacks(spark, small_data, tmp_path,
         spark, MODEL_BUNDLES.path(small_data), str(delivery), str(tmp_path), "network"
     )
     assert column(scores, "status") == ["bad_line", "missing_columns", "scored"]
-    assert written_csv(tmp_path / "refused_files").missing.tolist() == ["V1,V2"]
+    refused = written_csv(tmp_path / "refused_files").merge(pd.read_parquet(tmp_path / "files"))
+    assert refused.missing.tolist() == ["V1,V2"] and refused.file_path[0].endswith("/b.csv")
 
 
 @pytest.fixture(scope="module")

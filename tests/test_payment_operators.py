@@ -66,9 +66,8 @@ def test_prior_average_leaves_out_the_payment_itself(payments):
 @pytest.mark.parametrize(("fill", "first"), [(None, 45), (1.5, 1.5)])
 def test_a_first_payment_gets_the_median_or_a_given_fill(payments, fill, first):
     filled = history.with_filled_prior_average(payments, fill)
-    assert column(filled, history.PRIOR_AVERAGE, "tx_id") == [
-        first, first, 10, 20, 30, 20, 30, first
-    ]
+    expected = [first, first, 10, 20, 30, 20, 30, first]
+    assert column(filled, history.PRIOR_AVERAGE, "tx_id") == expected
 
 
 def test_the_week_starts_on_monday(payments):

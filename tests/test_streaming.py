@@ -137,6 +137,16 @@ def test_a_table_of_many_files_is_streamed_in_place_in_any_order(spark, odd_data
     assert len(list((tmp_path / "job" / "sessions" / "changes").iterdir())) == 3
 
 
+def test_a_batch_whose_commit_was_lost_is_scored_once(spark, small_data, tmp_path):
+    bundle = load_bundle(spark, MODEL_BUNDLES.path(small_data), "network")
+    run = Harness(CardScoring(spark, str(tmp_path), bundle=bundle), CARD_PAYMENTS)
+    run.deliver([{"row_id": 1}])
+    for record in (tmp_path / "checkpoint" / "commits").iterdir():
+        record.unlink()
+    run.deliver([{"row_id": 2}])
+    assert column(run.job.result(), "row_id") == [1, 2]
+
+
 def test_scoring_refuses_a_stream_without_the_features(spark, small_data, tmp_path):
     bundle = load_bundle(spark, MODEL_BUNDLES.path(small_data), "network")
     cards = read_feed(spark, CARD_PAYMENTS, str(tmp_path)).drop("v3")
