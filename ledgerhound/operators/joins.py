@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.values import literal, quoted
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A key with more than this share of the rows is never shuffled. At most its inverse are that hot.
 HOT_KEY_SHARE = 0.001
+ROWS_PER_SALT = 256
+MAX_SALTS = 16_384
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
@@ -34,3 +39,35 @@ def lookup_join(
     is_hot = key_hash.isin(frequent.first()[0])
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup, on, how))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with few rows per key, by a shuffle that splits hot keys.
+
+    Nothing is broadcast, so the lookup's entries may be of any size. The rows of a hot key are
+    dealt out by their columns ``spread_by``, and its entry is repeated for every share. ``sizes``
+    (the key and a ``count``) saves the pass that counts ``rows``; it only steers the balance.
+    """
+    on = list(on)
+    key_hash = F.xxhash64(*on)
+    if sizes is None:
+        sizes = rows.groupBy(*on).count()
+    crowded = sizes.where(F.col("count") > ROWS_PER_SALT).select(key_hash, "count")
+    hot = dict(crowded.orderBy(F.desc("count")).take(round(1 / HOT_KEY_SHARE)))
+    if not hot:
+        return rows.join(lookup, on, how)
+
+    shares = [min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS) for count in hot.values()]
+    by_key = F.map_from_arrays(literal(list(hot), "array<bigint>"), literal(shares, "array<int>"))
+    is_hot = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({', '.join(map(str, hot))})")
+    salts = F.when(is_hot, by_key[key_hash]).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from ledgerhound.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -60,10 +62,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a cache it needs no release and survives a lost executor, and later passes read only
     the columns and partitions they use.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _stored(rows, scratch_path(rows.sparkSession, "table"), partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like `materialize` whose tables are removed when the block ends."""
+    with folders.temporary(spark, _own_folder(spark)) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

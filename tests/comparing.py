@@ -9,17 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("payments", "model_scores", "card_payments", "card_csv_lines", "model_bundles")
-
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
