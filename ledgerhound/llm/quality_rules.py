@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,6 @@ STOP_WORDS = (
 )
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦]\s"
-ELLIPSIS_LINE = r"(\.\.\.|…)\s*$"
 REPEAT_WINDOW = 3
 
 
@@ -62,7 +62,7 @@ def apply_rules(
     Returns ``doc_id``, the counts below, ``failed_rules`` (names, in table order) and ``kept``.
 
     - ``n_words``, ``word_chars``, ``n_stop_words``: runs of anything but ASCII white space, their
-      code points, and those that are stop words in any case.
+      code points, and those that are stop words, also capitalized or in capitals.
     - ``n_symbols``: characters of `SYMBOL`.
     - ``n_lines``: lines with a word. ``n_dup_lines`` of them equal an earlier one,
       ``n_bullet_lines`` start with a bullet and ``n_ellipsis_lines`` trail off.
@@ -78,16 +78,16 @@ def apply_rules(
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         }
     )
-    stop_list = sorted(set(stop_words))
+    spellings = sorted({s for word in stop_words for s in (word, word.capitalize(), word.upper())})
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(stop_list))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
+        "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
     counted = parts.withColumn("windows", _sorted_windows(words)).select(
@@ -101,6 +101,11 @@ def apply_rules(
     return judged.withColumn("kept", F.size("failed_rules") == 0)
 
 
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(string.whitespace))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
 def _sorted_windows(words: Column) -> Column:
     """Every window of words with its start, ordered so that equal windows are neighbours."""
     count = F.size(words) - (REPEAT_WINDOW - 1)
