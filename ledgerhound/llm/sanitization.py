@@ -45,20 +45,22 @@ class Policy:
     """They must do so in this many different texts; any rare word meets something by chance."""
 
 
-def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def sanitize(
+    docs: DataFrame, policy: Policy = Policy(), spans_column: str | None = "spans"
+) -> DataFrame:
     """Mask the identifiers of each text, and every term in it that discloses one of them.
 
-    Returns all input columns with ``text`` sanitized, and ``spans``, which replaces any column of
-    that name: the ``start``, ``end`` and ``kind`` of all that was changed, in code points of the
-    original text. The detectors' spans come first, by detector and start, and may overlap each
-    other. The `GENERALIZED` and `REMOVED` terms follow by start.
+    Returns all input columns with ``text`` sanitized. ``spans_column``, if any, replaces a column
+    of its name and lists the ``start``, ``end`` and ``kind`` of all that was changed, in code
+    points of the original text. The detectors' spans come first, by detector and start, and may
+    overlap each other. The `GENERALIZED` and `REMOVED` terms follow by start.
 
     A text without identifiers is unchanged, null and empty ones included, and long texts are
     searched whole. Ids play no part. Repeated rows count in the frequencies and are sanitized
     alike, but are one text towards ``min_texts``. An empty table gives an empty result.
     """
     text = F.col("text")
-    rows = docs.select(whole_row(docs.drop("spans")).alias("row"), text_or_empty().alias("text"))
+    rows = docs.select(whole_row(docs).alias("row"), text_or_empty().alias("text"))
     rows = rows.withColumn("text_key", F.md5(text))
     with workspace(docs.sparkSession) as store:
         neighbours, scores = _cooccurrence(rows, policy, store)
@@ -73,11 +75,10 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     # The generator has the spans computed once, however later steps use them.
     marked = marked.select("row", "text", F.explode(F.array(every)).alias("spans"))
     clean = bind(_in_text_order(F.col("spans")), lambda all_: spans.replace(text, all_, _mask))
-    result = marked.select(
-        F.col("row").withField("text", F.when(F.isnotnull("row.text"), clean)).alias("row"),
-        F.transform("spans", lambda span: span.dropFields("value")).alias("spans"),
-    )
-    return result.select("row.*", "spans")
+    row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), clean))
+    if spans_column:
+        row = row.withField(spans_column, F.transform("spans", lambda s: s.dropFields("value")))
+    return marked.select(row.alias("row")).select("row.*")
 
 
 def disclosure_table(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
