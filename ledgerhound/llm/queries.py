@@ -5,11 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.llm import exact_dedup, quality_rules, sanitization, sharding, tables, warc
+from ledgerhound.llm import (
+    exact_dedup,
+    near_dedup,
+    packing,
+    quality_rules,
+    sanitization,
+    segmentation,
+    sharding,
+    tables,
+    warc,
+)
 from ledgerhound.llm.expressions import text_or_empty
 from ledgerhound.llm.identifiers import DETECTORS
+from ledgerhound.llm.quality_classifier import QualityModel
+from ledgerhound.llm.supervised import fold
+from ledgerhound.llm.tokenizing import cut_into_pieces
+from ledgerhound.llm.toxicity import ToxicityModel
 from ledgerhound.sources.scratch import scratch_path
 
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+
 _LOWER_TEXT_SQL = """
 translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 
@@ -56,7 +73,8 @@ SELECT doc_id, len(words) AS n_words,
        NOT base_failed
        AND word_chars / n_words BETWEEN 2.5 AND 12
        AND n_symbols / n_words <= 0.1
-       AND len([w FOR w IN words IF lower(w) IN {quality_rules.STOP_WORDS}]) / n_words >= 0.02
+       AND len([w FOR w IN words IF lower(w) IN {quality_rules.STOP_WORDS}
+                AND (w = upper(w) OR w[2:] = lower(w[2:]))]) / n_words >= 0.02
        AND n_dup_lines / len(lines) <= 0.5
        AND len([l FOR l IN lines IF regexp_matches(l, '^\s*[-*•‣◦]\s')]) / len(lines) <= 0.9
        AND len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)\s*$')]) / len(lines) <= 0.3
@@ -65,6 +83,40 @@ FROM parts LEFT JOIN repeats USING (doc_id)
 """
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a model that has not seen the labels of a fifth."""
+    docs, held_out = tables.documents(spark, data_dir), fold(5) == 0
+    model = ToxicityModel.fit(docs, tables.labels(spark, data_dir).where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group under a two-word Jaccard similarity of 0.8 or more."""
+    similarity = near_dedup.Similarity(shingle_words=2, threshold=0.8)
+    return near_dedup.find_near_duplicates(tables.documents(spark, data_dir), similarity)
+
+
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, if(len(w) < 2, w, list_distinct([w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))]))
+           AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS w
+          FROM documents)
+), entries AS (
+    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS found FROM sets
+    UNION SELECT doc_id, other FROM reached JOIN links ON found = one
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(found) AS component_id,
+       doc_id = min(found) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC, and describe each record as it reads back."""
     path = scratch_path(spark, "archive")
@@ -101,6 +153,27 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct SentencePiece encodings of each document, each checked by decoding it."""
+    return segmentation.sample_segmentations(tables.documents(spark, data_dir))
+
+
+def _held_out_of_quality() -> Column:
+    return fold(3) == 1
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, trained on two thirds of a folder's labels."""
+    known = tables.labels(spark, data_dir).where(~_held_out_of_quality())
+    return QualityModel.fit(tables.documents(spark, data_dir), known)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with `quality_model`, and mark those whose labels it has not seen."""
+    scores = quality_model(spark, data_dir).score(tables.documents(spark, data_dir))
+    return scores.select("doc_id", _held_out_of_quality().alias("held_out"), "score", "predicted")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers and the terms that disclose them, with the sanitized text."""
     kinds = [detector.kind for detector in DETECTORS]
@@ -122,6 +195,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in the packed training sequences."""
+    pieces = cut_into_pieces(tables.documents(spark, data_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the group of texts that differ from it at most in the case of A to Z."""
     copies = exact_dedup.find_copies(tables.documents(spark, data_dir))

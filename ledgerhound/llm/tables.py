@@ -1,7 +1,11 @@
-"""The tables of a corpus folder."""
+"""The inputs of the corpus operators: the tables of a data folder, and tokenizer files."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,3 +22,12 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fetched web page: ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(f"{data_dir}/pages.parquet")
+
+
+def tokenizer_file(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
+    """Broadcast a vocabulary file, so that only the submitting machine needs to have it.
+
+    Without a ``path``, it is the file ``default_name`` in the folder ``$TOKENIZER_DIR``.
+    """
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+    return spark.sparkContext.broadcast(file.read_bytes())
