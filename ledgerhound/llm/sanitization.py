@@ -72,8 +72,7 @@ def sanitize(
 
     marked = lookup_join(rows, risks, ["text_key"], "left")
     every = bind(_identifiers(text, policy), lambda known: _with_terms(text, known, policy))
-    # The generator has the spans computed once, however later steps use them.
-    marked = marked.select("row", "text", F.explode(F.array(every)).alias("spans"))
+    marked = marked.select("row", "text", every.alias("spans"))
     clean = bind(_in_text_order(F.col("spans")), lambda all_: spans.replace(text, all_, _mask))
     row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), clean))
     if spans_column:
