@@ -74,8 +74,10 @@ def fit_on_sample(
         fitted = sample.sortWithinPartitions(*order, "text").mapInArrow(
             partial(_train, train), "parameters binary"
         )
-        shift = _log_odds(labelled) - _log_odds(chosen)
-        return pickle.loads(fitted.collect()[0][0]) | {"prior_shift": np.array(shift)}
+        # Spark runs no Python for a partition without rows.
+        found = fitted.collect()
+        parameters = pickle.loads(found[0][0]) if found else train([], np.array([], int))
+        return parameters | {"prior_shift": np.array(_log_odds(labelled) - _log_odds(chosen))}
 
 
 def with_scores(
