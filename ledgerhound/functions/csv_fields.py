@@ -61,6 +61,11 @@ def _number(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), value)
 
 
+def field_count(line: Column) -> Column:
+    """The number of fields in a line."""
+    return F.size(F.split(F.regexp_replace(line, '"[^"]*+"', ""), ","))
+
+
 def header_names(line: Column) -> Column:
     """The column names in a header line, unquoted and otherwise unchanged."""
     return F.transform(_raw_fields(line), _unquoted)

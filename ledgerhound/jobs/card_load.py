@@ -27,8 +27,9 @@ class CardLoad(NamedTuple):
 def run_card_load(spark: SparkSession, delivery_path: str, output_dir: str) -> CardLoad:
     """Add a delivery's lines to ``loaded`` and ``quarantine``, and return both tables.
 
-    Lines that an earlier run stored are skipped, so a delivery may be loaded again, also after a
-    failure or with further files in it.
+    A delivery may be loaded again, also after a failure or with further files in it. Each line is
+    in exactly one of the tables: a loaded line stays as it is, and a quarantined one is judged anew
+    and leaves the quarantine once it has been corrected or its header has come.
     """
     output = OutputFolder(spark, output_dir)
     delivered = read_card_lines(spark, delivery_path)
@@ -42,12 +43,13 @@ def run_card_load(spark: SparkSession, delivery_path: str, output_dir: str) -> C
             "line_text", F.when(refused, F.col("line_text"))
         )
     )
-    outcomes = {
-        "loaded": judged.where(~refused)
-        .select(*LINE_KEY, *CARD_CSV_NAMES)
-        .withColumn(LABEL, F.col(LABEL).cast("int")),
-        "quarantine": judged.where(refused).select(*LINE_KEY, "reason", "line_text"),
-    }
-    for name, rows in outcomes.items():
-        output.add_new(name, rows, LINE_KEY)
-    return CardLoad(**{name: output.existing(name, rows.schema) for name, rows in outcomes.items()})
+    typed = judged.where(~refused).select(*LINE_KEY, *CARD_CSV_NAMES)
+    typed = typed.withColumn(LABEL, F.col(LABEL).cast("int"))
+    output.add_new("loaded", typed, LINE_KEY)
+    loaded = output.existing("loaded", typed.schema)
+
+    key = list(LINE_KEY)
+    refused_now = judged.where(refused).select(*key, "reason", "line_text")
+    not_delivered = output.existing("quarantine", refused_now.schema).join(judged, key, "left_anti")
+    still_refused = refused_now.union(not_delivered).join(loaded, key, "left_anti")
+    return CardLoad(loaded, output.table("quarantine", still_refused))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.scores import decision
 from ledgerhound.models.bundles import load_bundle
 from ledgerhound.operators import csv_lines
-from ledgerhound.operators.cards import first_rows
 from ledgerhound.sources.csv_files import read_card_lines, read_cards, record_file_paths
 from ledgerhound.sources.sinks import OutputFolder
 
@@ -26,15 +25,28 @@ def run_card_scoring(
     ``head`` scores only that many rows from the start, as a smoke test; 0 scores all. If feature
     columns are missing, the run stops with one error that names them all.
     """
-    if head < 0:
-        raise ValueError(f"head must not be negative, but is {head}")
     bundle = load_bundle(spark, bundle_path, bundle_name)
-    cards = read_cards(spark, cards_path, reread=False)
-    scored = bundle.score(first_rows(cards, head) if head else cards)
+    scored = bundle.score(read_cards(spark, cards_path, head))
     decisions = scored.select("row_id", "score", F.lit(bundle.cut).alias("threshold"), "pred")
     return OutputFolder(spark, output_dir).table("scores", decisions)
 
 
+def score_first_rows(
+    spark: SparkSession,
+    bundle_path: str,
+    csv_path: str,
+    count: int = 10,
+    bundle_name: str | None = None,
+) -> DataFrame:
+    """Score the first lines of a card CSV that has no ids; a ``count`` of 0 scores all.
+
+    ``row_no`` gives each line's place in the files, from 0. No row is shuffled to number it.
+    """
+    bundle = load_bundle(spark, bundle_path, bundle_name)
+    scored = bundle.score(read_cards(spark, csv_path, count))
+    return scored.select((F.col("row_id") - 1).alias("row_no"), "score", "pred")
+
+
 def run_delivery_scoring(
     spark: SparkSession,
     bundle_path: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from ledgerhound.operators.slicing import Keys, nulls_last
 PRIOR_AVERAGE = "user_prior_avg_amount"
 PRIOR_COUNT = "n_prior"
 
+TABLE_MEDIAN = "table median"
+Fill = float | Literal["table median"] | None
+
 
 def history_order() -> Keys:
     """The order of one user's payments: by time, those without one last, then by id."""
@@ -44,13 +49,13 @@ def with_prior_average(payments: DataFrame) -> DataFrame:
     return _averaged(with_running(payments, _prior_sums(), by=["user_id"], order=history_order()))
 
 
-def with_filled_prior_average(payments: DataFrame, fill: float | None = None) -> DataFrame:
+def with_filled_prior_average(payments: DataFrame, fill: Fill = TABLE_MEDIAN) -> DataFrame:
     """`with_prior_average`, with ``fill`` for payments that have no user or no history.
 
     The default is the median amount of the whole table, later payments included. Pass the median
-    of the training rows to keep even that out of a backtest.
+    of the training rows to keep even that out of a backtest. None fills in nothing.
     """
-    if fill is None:
+    if fill == TABLE_MEDIAN:
         fill = exact_median(payments, "amount")
     return _filled(with_prior_average(payments), fill)
 
@@ -60,7 +65,7 @@ def with_time_features(payments: DataFrame) -> DataFrame:
     return payments.withColumns({"hour": F.hour("ts"), "dow": weekday("ts")})
 
 
-def with_model_features(payments: DataFrame, fill: float | None = None) -> DataFrame:
+def with_model_features(payments: DataFrame, fill: Fill = TABLE_MEDIAN) -> DataFrame:
     """Add all derived features of the payment models: prior average, hour and weekday."""
     return with_time_features(with_filled_prior_average(payments, fill))
 

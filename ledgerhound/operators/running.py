@@ -25,6 +25,7 @@ from ledgerhound.operators.slicing import (
     TIE,
     Keys,
     Slicing,
+    fits_one_slice,
     nulls_last,
     slice_evenly,
 )
@@ -208,9 +209,17 @@ def _carried(
 
 
 def with_place(rows: DataFrame, metric: str, key: str, name: str = "place") -> DataFrame:
-    """Rank rows with a unique ``key`` by falling metric: ties share a place and null is lowest."""
+    """Rank rows with a unique ``key`` by falling metric: ties share a place and null is lowest.
+
+    A report that is too short to be worth cutting is ranked in one go.
+    """
+    stored = materialize(rows)
+    if fits_one_slice(stored):
+        place = F.rank().over(Window.orderBy(F.desc(metric)))
+        return stored.coalesce(1).withColumn(name, place).sortWithinPartitions(name, key)
+
     merit = dict(zip(("_unranked", "_negated"), nulls_last(-F.col(metric))))
-    keyed = materialize(rows).withColumns(merit)
+    keyed = stored.withColumns(merit)
     ranked = with_running(
         keyed, {"_in_tie": position()}, by=list(merit), order=[key], sort=True, number="_overall"
     )

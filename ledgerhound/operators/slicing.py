@@ -43,6 +43,11 @@ def nulls_last(key: Column | str) -> list[Column]:
     return [as_column(key).isNull(), as_column(key)]
 
 
+def fits_one_slice(rows: DataFrame) -> bool:
+    """Whether a table has no more rows than the smallest slice. It stops reading at that many."""
+    return len(rows.select().coalesce(1).take(MIN_ROWS_PER_SLICE + 1)) <= MIN_ROWS_PER_SLICE
+
+
 def _as_struct(keys: Keys) -> Column:
     return F.struct(*(as_column(key).alias(f"_k{i}") for i, key in enumerate(keys)))
 
@@ -60,14 +65,20 @@ class Slicing:
     @classmethod
     def learn(cls, rows: DataFrame, keys: Keys, per_core: int = SLICES_PER_CORE) -> Slicing:
         """Choose cuts for ``rows``: enough to busy every core, and more for a large table."""
-        keyed = rows.select(_as_struct(keys).alias("key"))
-        key_type = keyed.schema["key"].dataType
         row_count = rows.count()
         wanted = max(
             per_core * rows.sparkSession.sparkContext.defaultParallelism,
             math.ceil(row_count / TARGET_ROWS_PER_SLICE),
         )
-        slices = min(wanted, max(2, row_count // MIN_ROWS_PER_SLICE), row_count, MAX_SLICES)
+        return cls.into(min(wanted, max(2, row_count // MIN_ROWS_PER_SLICE)), rows, keys, row_count)
+
+    @classmethod
+    def into(cls, wanted: int, rows: DataFrame, keys: Keys, row_count: int | None = None) -> Slicing:
+        """Choose cuts for at most so many slices."""
+        keyed = rows.select(_as_struct(keys).alias("key"))
+        key_type = keyed.schema["key"].dataType
+        row_count = rows.count() if row_count is None else row_count
+        slices = min(wanted, row_count, MAX_SLICES)
         candidates = _sampled_quantiles(keyed, row_count, slices) if slices > 1 else []
         cuts = [cut for cut, _ in groupby(candidates)]
         return cls(keys, key_type, cuts, row_count, has_long_tie=len(cuts) < len(candidates))

@@ -2,70 +2,131 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.functions import csv_fields
 from ledgerhound.functions.values import quoted, without_nan
-from ledgerhound.operators.running import position, with_running
+from ledgerhound.operators.cards import first_rows
+from ledgerhound.operators.joins import lookup_join
+from ledgerhound.operators.running import sum_before, with_running
 from ledgerhound.sources import folders
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.sinks import OutputFolder, write_csv
-from ledgerhound.sources.tables import CARD_CSV_LINES, CARD_CSV_NAMES, CARD_PAYMENTS, LABEL
+from ledgerhound.sources.tables import CARD_CSV_LINES, CARD_CSV_NAMES, LABEL
+
+logger = logging.getLogger(__name__)
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+# Where a line lies: its file, the block of it that a task read, and a number that counts through it.
+_PLACE = ("file_path", "_offset", "_arrival")
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     return any(name.endswith(_CSV_SUFFIXES) for name in [path, *folders.children(spark, path)])
 
 
-def _numbered(scanned: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
-    """Number freshly scanned rows in file order, although large files are read in parts."""
-    placed = scanned.withColumns(
-        {
-            "file_path": F.col("_metadata.file_path"),
-            "_offset": F.col("_metadata.file_block_start"),
-            "_arrival": F.monotonically_increasing_id(),
-        }
+def _placed(scanned: DataFrame) -> DataFrame:
+    origin = F.col("_metadata")
+    place = origin["file_path"], origin["file_block_start"], F.monotonically_increasing_id()
+    return scanned.withColumns(dict(zip(_PLACE, place)))
+
+
+def _numbered(stored: DataFrame, name: str, by: Sequence[str], header_lines: int = 0) -> DataFrame:
+    """Number stored lines from 1 in file order, leaving out the header lines of each file.
+
+    Only the counts per block are shuffled. A line's number follows from its block's.
+    """
+    block = F.xxhash64("file_path", "_offset").alias("_block")
+    skipped = F.when(F.col("_offset") == 0, header_lines).otherwise(0)
+    blocks = stored.groupBy("file_path", "_offset").agg(
+        (F.min("_arrival") + skipped).alias("_first"), (F.count("*") - skipped).alias("_lines")
     )
-    order = ["file_path", "_offset", "_arrival"]
-    numbered = with_running(materialize(placed), {name: position()}, by=by, order=order, sort=True)
-    return materialize(numbered.drop("_offset", "_arrival"))
+    starts = with_running(
+        materialize(blocks), {"_before": sum_before("_lines")}, by=by, order=_PLACE[:2]
+    )
+    starts = materialize(starts.select(block, "_first", "_before"))
+    return (
+        lookup_join(stored.select("*", block), starts, ["_block"])
+        .where("_arrival >= _first")
+        .withColumn(name, F.expr("_before + _arrival - _first + 1"))
+    )
+
+
+def _as_cards(rows: DataFrame) -> DataFrame:
+    """Give columns their table names and types; what is no number, or no label, becomes null."""
+    table_names = {csv_name: name for name, csv_name in CARD_CSV_NAMES.items()}
+
+    def typed(stored_name: str) -> Column:
+        name = table_names.get(stored_name, stored_name)
+        value = F.col(quoted(stored_name)).try_cast("bigint" if name == "row_id" else "double")
+        return (F.when(value.isin(0, 1), value.cast("int")) if name == LABEL else value).alias(name)
+
+    return without_nan(rows.select(*map(typed, rows.columns)))
 
 
 def write_card_csv(cards: DataFrame, path: str) -> None:
-    """Write card payments under their CSV column names, keeping ``row_id``."""
+    """Write card payments under their CSV column names, keeping ``row_id`` if they have it."""
     write_csv(cards.withColumnsRenamed(CARD_CSV_NAMES), path)
 
 
-def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read card CSV files that share one header as a card table.
+def read_card_csv(spark: SparkSession, path: str, head: int = 0) -> DataFrame:
+    """Read card CSV files that share one header as a card table, parsing them only once.
 
-    Every column is read as a number, and a field that is none becomes null. Without a ``row_id``
-    column, rows are numbered in file order. For files with differing headers or doubtful lines,
-    use `read_card_lines` and the load job.
+    Every column is read as a number, and a field that is none becomes null. A line with too few
+    or too many fields gives a row without values, and a warning tells how many there were. Without
+    a ``row_id`` column, rows are numbered from 1 in file order. A positive ``head`` keeps only so
+    many rows from the start. For files with differing headers, use `read_card_lines`.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    header = reader.csv(path).columns
+    line, scanned = F.col("value"), spark.read.text(path)
+    lines = _placed(scanned.where(line != ""))
+    header = spark.read.csv(path, header=True, escape='"').columns
+    if head:
+        lines = lines.orderBy(*_PLACE).limit(head + len(scanned.inputFiles()))
+
     schema = ", ".join(f"{quoted(n)} {'bigint' if n == 'row_id' else 'double'}" for n in header)
-    cards = reader.csv(path, schema=schema)
-    if "row_id" not in header:
-        cards = _numbered(cards, "row_id", by=[]).select("row_id", *map(quoted, header))
-    table_names = {csv_name: name for name, csv_name in CARD_CSV_NAMES.items()}
-    cards = without_nan(cards.toDF(*(table_names.get(name, name) for name in cards.columns)))
-    if LABEL not in cards.columns:
-        return cards
-    return cards.withColumn(LABEL, F.when(F.col(LABEL).isin(0, 1), F.col(LABEL).cast("int")))
+    is_header = line.contains(header[0]) & (csv_fields.header_names(line) == F.lit(header))
+    parsed = materialize(
+        lines.select(
+            *_PLACE,
+            is_header.alias("is_header"),
+            (csv_fields.field_count(line) == len(header)).alias("fits"),
+            F.from_csv(line, schema, {"escape": '"'}).alias("fields"),
+        )
+    )
+    files = parsed.groupBy("file_path").agg(
+        F.min_by("is_header", F.struct(*_PLACE[1:])).alias("starts_right"),
+        F.count_if(~F.col("fits")).alias("refused"),
+    )
+    stranger, refused = files.selectExpr(
+        "min(file_path) FILTER (WHERE NOT starts_right)", "sum(refused)"
+    ).first()
+    if stranger:
+        raise ValueError(f"{stranger} does not start with the header {','.join(header)}")
+    if refused:
+        logger.warning("Refused %d lines of %s for their number of fields", refused, path)
 
+    numbered = _numbered(parsed, "row_id", by=[], header_lines=1)
+    values = {name: F.when(F.col("fits"), F.col("fields")[name]) for name in header}
+    row_id = F.col("fields.row_id" if values.pop("row_id", None) is not None else "row_id")
+    wanted = numbered.where(F.col("row_id") <= head) if head else numbered
+    return _as_cards(wanted.select(row_id, *(value.alias(name) for name, value in values.items())))
 
-def read_cards(spark: SparkSession, path: str, reread: bool = True) -> DataFrame:
-    """Read card payments from Parquet or CSV. CSV that will be ``reread`` is parsed only once."""
-    if not _holds_csv(spark, path):
-        return CARD_PAYMENTS.read(spark, path)
-    cards = read_card_csv(spark, path)
-    return materialize(cards) if reread else cards
+
+def read_cards(spark: SparkSession, path: str, head: int = 0) -> DataFrame:
+    """Read card payments from Parquet or CSV, with the columns that the files have, in order.
+
+    A positive ``head`` keeps only so many rows from the start.
+    """
+    if head < 0:
+        raise ValueError(f"head must not be negative, but is {head}")
+    if _holds_csv(spark, path):
+        return read_card_csv(spark, path, head)
+    cards = _as_cards(spark.read.parquet(path))
+    return first_rows(cards, head) if head else cards
 
 
 def read_card_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +136,7 @@ def read_card_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if not _holds_csv(spark, path):
         return CARD_CSV_LINES.read(spark, path)
-    lines = _numbered(spark.read.text(path), "line_no", by=["file_path"])
+    lines = _numbered(materialize(_placed(spark.read.text(path))), "line_no", by=["file_path"])
     return lines.selectExpr(
         "xxhash64(file_path) AS file_id", "line_no", "value AS line_text", "file_path"
     )

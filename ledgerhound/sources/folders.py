@@ -28,11 +28,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def completed_children(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the subfolders that Spark has finished writing."""
-    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+def matching(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """The entries that match a glob, each as the name of its folder and its own, in order."""
+    file_system, location = _locate(spark, pattern)
+    paths = [entry.getPath() for entry in file_system.globStatus(location) or []]
+    return sorted((path.getParent().getName(), path.getName()) for path in paths)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def create(spark: SparkSession, path: str) -> None:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,9 +54,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 class OutputFolder:
     """The folder in which a job writes each of its results under a name.
 
-    A rerun replaces results but deletes nothing: what it replaces is kept under ``_replaced``
-    until the folder's owner clears it. A written result is returned as read back, so that
-    later steps do not compute it again.
+    A result is written beside its place and swapped in once complete, so a run that fails leaves
+    the earlier one in service. What is replaced is kept under ``_replaced`` until the folder's
+    owner clears it. A written result is returned as read back, so that later steps do not compute
+    it again.
     """
 
     spark: SparkSession
@@ -63,15 +65,11 @@ class OutputFolder:
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result as CSV with a header."""
-        target = self.vacate(name)
-        write_csv(rows, target)
-        return read_csv(self.spark, target, rows.schema)
+        return read_csv(self.spark, self.publish(name, partial(write_csv, rows)), rows.schema)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result as a Parquet table."""
-        target = self.vacate(name)
-        rows.write.parquet(target)
-        return self.spark.read.schema(rows.schema).parquet(target)
+        return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
 
     def write_all(
         self, tables: Results | None = None, csv: Results | None = None
@@ -114,10 +112,13 @@ class OutputFolder:
             fresh = fresh.hint("rebalance", *partition_by)
         fresh.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}", mode="append")
 
-    def vacate(self, name: str) -> str:
-        """The path for a result, after setting aside what an earlier run left there."""
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new path, put that in the result's place and return the place."""
         target = f"{self.path}/{name}"
-        if folders.exists(self.spark, target):
-            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-            folders.move(self.spark, target, f"{self.path}/{REPLACED}/{name}/{moment}")
+        with folders.temporary(self.spark, self.path) as pending:
+            write(f"{pending}/result")
+            if folders.exists(self.spark, target):
+                moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+                folders.move(self.spark, target, f"{self.path}/{REPLACED}/{name}/{moment}")
+            folders.move(self.spark, f"{pending}/result", target)
         return target

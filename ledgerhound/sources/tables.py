@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerhound.functions.values import without_nan
 
@@ -35,9 +37,24 @@ class Table:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def stored_in(self, spark: SparkSession, path: str, **options: str | int) -> StructType:
+        """The declared columns that the files under a path really have; all while it is empty."""
+        declared = StructType.fromDDL(self.schema)
+        try:
+            stored = {name.lower() for name in spark.read.options(**options).parquet(path).columns}
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return declared
+        return StructType([field for field in declared if field.name in stored])
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from a file or folder."""
-        return without_nan(spark.read.schema(self.schema).parquet(path))
+        """Read the table from a file or folder.
+
+        A column that the files lack is left out, so that using it fails instead of giving nulls.
+        """
+        schema = self.stored_in(spark, path)
+        return without_nan(spark.read.schema(schema).parquet(path).selectExpr(*schema.names))
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from its place in a data folder."""

@@ -7,18 +7,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from ledgerhound.functions.times import time_slot
 from ledgerhound.session import is_local
 
-RECEIPT_MINUTE = "receipt_minute"
+USER_BUCKETS = 16
 
 # No row is ever too late here, so state never expires and belongs on disk rather than the heap.
 _STATE_STORE = {
@@ -83,32 +82,28 @@ class StreamJob(ABC):
         return self._launch(writer.foreachBatch(lambda rows, batch_id: store(batch_id, rows)))
 
 
-def with_receipt_minute(payments: DataFrame) -> DataFrame:
-    """Add `RECEIPT_MINUTE`. Spark skips Parquet data by a number, but not by a zoneless time."""
-    return payments.withColumn(RECEIPT_MINUTE, time_slot("received_at", timedelta(minutes=1)))
+def locally_counted(stream: DataFrame, name: str) -> DataFrame:
+    """Merge the equal rows that a task reads together, and count them in a further column.
 
+    Stateful operators shuffle every row by its key. This keeps a flood of copies of one row from
+    landing on one state partition.
+    """
+    columns = stream.columns
 
-def received_with(batch: DataFrame) -> Column:
-    """True for the stored payments that a payment in the batch can be a copy of.
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(columns, use_threads=False)
+            totals = groups.aggregate([([], "count_all")]).select([*columns, "count_all"])
+            yield from totals.rename_columns([*columns, name]).to_batches()
 
-    Copies share their `RECEIPT_MINUTE` and files are written in that order, so with this filter a
-    search for copies skips the files from before the batch's oldest payment.
-    """
-    first, last = batch.agg(F.min(RECEIPT_MINUTE), F.max(RECEIPT_MINUTE)).first()
-    return F.col(RECEIPT_MINUTE).between(first, last)
+    return stream.mapInArrow(counted, StructType(list(stream.schema)).add(name, "long"))
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, when it first arrives.
+    """Each distinct row of a stream, once, when it first arrives."""
+    return locally_counted(stream, "_copies").drop("_copies").dropDuplicates()
 
-    Streaming deduplication shuffles every row by its key. Dropping the repeats that a task reads
-    together first keeps a flood of one key from landing on one state partition.
-    """
-    columns = stream.columns
-
-    def locally_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(columns, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(locally_distinct, stream.schema).dropDuplicates()
+def user_bucket(buckets: int) -> Column:
+    """The partition of a table with a row per user. Fix the number before the first batch."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets))

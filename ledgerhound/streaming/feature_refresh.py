@@ -2,50 +2,64 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.times import time_slot, week_start
+from ledgerhound.functions.times import week_start
 from ledgerhound.functions.values import all_present
 from ledgerhound.operators.history import PRIOR_AVERAGE, PRIOR_COUNT
 from ledgerhound.operators.joins import lookup_join
-from ledgerhound.operators.running import sum_before, sum_through, with_running
-from ledgerhound.operators.sessions import SESSION_GAP, SESSION_KEYS, number_spans, payment_spans
-from ledgerhound.operators.splits import TIME_ORDER
+from ledgerhound.operators.running import previous_key, sum_before, with_running
+from ledgerhound.operators.sessions import SESSION_GAP, SESSION_KEYS
 from ledgerhound.sources import folders
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, workspace
+from ledgerhound.streaming.base import USER_BUCKETS, user_bucket
 from ledgerhound.streaming.results import UpsertTable
 
 _PAYMENT = ("tx_id", "user_id", "ts", "device", "amount")
 
-# Besides its features, a row stores its number in the user's history and the count and total of
-# the amounts up to it, from which later rows can be continued.
+# A row holds its history as it stood just before it, so that work can resume at any row: the
+# user's payments, amounts and total, and the time and session of the last payment on the device.
 _SCHEMA = (
     "tx_id bigint, user_id bigint, ts timestamp_ntz, device string, amount double, "
-    f"{PRIOR_AVERAGE} double, session_id bigint, "
-    "history_no bigint, amount_count bigint, amount_total double"
+    f"history_no bigint, {PRIOR_COUNT} bigint, prior_total double, "
+    "previous_ts timestamp_ntz, previous_session bigint"
 )
+_HISTORY = ("history_no", PRIOR_COUNT, "prior_total", "previous_ts", "previous_session")
+_BEYOND_ALL_ROWS = 2**62
 
 
 class HistoryFeatures:
     """Each payment with its user's prior average amount and its session number.
 
-    A load recomputes a user's rows only from the earliest time it brings for that user. What lies
-    before is reduced to a few opening rows without being shuffled, and only rows that are new or
-    that a late payment has changed are written.
+    A load recomputes a user's rows only from the earliest time it brings for that user, and writes
+    only those that are new or changed. Rows are stored by week, and weeks before a load's oldest
+    payment stay closed. A small second table holds where each user and device last stood.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap: timedelta = SESSION_GAP,
+        user_buckets: int = USER_BUCKETS,
+    ):
         self.spark = spark
         self.folder = folder
         self.gap = gap
-        self._table = UpsertTable(spark, f"{folder}/features", _SCHEMA, ["tx_id"])
+        self._bucket = user_bucket(user_buckets)
+        self._table = UpsertTable(spark, f"{folder}/features", _SCHEMA, ["tx_id"], week_start("ts"))
+        self._ends = UpsertTable(spark, f"{folder}/ends", _SCHEMA, SESSION_KEYS, self._bucket)
 
     def result(self) -> DataFrame:
         """The features of all payments loaded so far."""
-        return self._table.read().select(*_PAYMENT, PRIOR_AVERAGE, "session_id")
+        return self._table.read().select(
+            *_PAYMENT,
+            F.try_divide("prior_total", PRIOR_COUNT).alias(PRIOR_AVERAGE),
+            F.when(F.col("device").isNotNull(), self._session()).alias("session_id"),
+        )
 
     def apply_weekly(self, payments: DataFrame) -> None:
         """Apply one load per week of receipt, oldest first, skipping those already finished.
@@ -67,66 +81,87 @@ class HistoryFeatures:
         """Upsert a load's payments. Known ones change nothing, so a load may be applied again."""
         arrivals = load.where(all_present(["user_id", "ts"])).select(*_PAYMENT)
         earliest = arrivals.groupBy("user_id").agg(F.min("ts").alias("since"))
-        versions = lookup_join(self._table.versions(), earliest, ["user_id"])
-        is_settled = F.col("ts") < F.col("since")
-        entries = _openings(versions.where(is_settled)).unionByName(
-            _open_payments(versions.where(~is_settled), arrivals), allowMissingColumns=True
-        )
-        self._table.upsert(self._table.next_batch_id(), self._changed_rows(materialize(entries)))
+        oldest, buckets = arrivals.agg(
+            week_start(F.min("ts")), F.collect_set(self._bucket.cast("string"))
+        ).first()
+        first_week, number = (oldest or date.max).isoformat(), self._table.next_batch_id()
+
+        recent = self._table.versions(number, lambda week: week >= first_week)
+        ends = self._ends.versions(number, buckets.__contains__)
+        is_end = F.col("tx_id").isNull()
+        with workspace(self.spark) as store:
+            touched = lookup_join(recent.unionByName(ends), earliest, ["user_id"])
+            touched = store(touched.where(is_end | (F.col("ts") >= F.col("since"))))
+            reopened = self._table.current(touched.where(~is_end))
+            known = reopened.unionByName(self._ends.current(touched.where(is_end)))
+            entries = _openings(known).unionByName(
+                _open_payments(reopened, arrivals), allowMissingColumns=True
+            )
+            changed = store(self._changed_rows(store(entries)))
+            # The ends count only once the rows of the same number have been written.
+            self._ends.upsert(number, self._ends_of(changed))
+            self._table.upsert(number, changed)
+
+    def _opens_session(self) -> Column:
+        paused = F.col("ts") - F.col("previous_ts") > F.lit(self.gap)
+        return F.when(paused, 1).otherwise(0)
+
+    def _session(self) -> Column:
+        return F.col("previous_session") + self._opens_session()
 
     def _changed_rows(self, entries: DataFrame) -> DataFrame:
         """Continue each history from its openings, and keep the rows that differ from the table."""
-        with_history = with_running(
+        opened = F.coalesce("sessions", self._opens_session())
+        in_sessions = with_running(
             entries,
-            {
-                "history_no": sum_through("payments"),
-                PRIOR_COUNT: sum_before("n"),
-                "prior_total": sum_before("total"),
-            },
+            {"previous_ts": previous_key("ts")},
+            {"previous_session": sum_before(opened)},
+            by=SESSION_KEYS,
+            order=["ts", "tx_id"],
+        )
+        sums = {"history_no": "payments", PRIOR_COUNT: "n", "prior_total": "total"}
+        continued = with_running(
+            in_sessions,
+            {name: sum_before(value) for name, value in sums.items()},
             by=["user_id"],
-            order=TIME_ORDER,
+            order=["ts", "tx_id"],
         )
         # Payments are only ever added, so a row changes exactly when its number does.
         changed = F.col("tx_id").isNotNull() & ~F.col("history_no").eqNullSafe(F.col("stored_no"))
-        slotted = with_history.where(changed).withColumn("slot", time_slot("ts", self.gap))
-        return slotted.join(self._slot_sessions(entries), [*SESSION_KEYS, "slot"], "left").select(
-            *_PAYMENT,
-            F.try_divide("prior_total", PRIOR_COUNT).alias(PRIOR_AVERAGE),
-            "session_id",
-            "history_no",
-            (F.col(PRIOR_COUNT) + F.col("n")).alias("amount_count"),
-            (F.col("prior_total") + F.col("total")).alias("amount_total"),
-        )
-
-    def _slot_sessions(self, entries: DataFrame) -> DataFrame:
-        """The session of each time slot in use, counted on from the last settled session."""
-        spans = payment_spans(entries, [F.max("sessions").alias("sessions")], self.gap)
-        settled = F.coalesce(F.max("sessions").over(Window.partitionBy(*SESSION_KEYS)), F.lit(0))
-        return number_spans(spans, self.gap).select(
-            *SESSION_KEYS,
-            time_slot("start_ts", self.gap).alias("slot"),
-            (settled + F.col("session_id")).alias("session_id"),
-        )
-
-
-def _openings(settled: DataFrame) -> DataFrame:
+        return continued.where(changed).select(*_PAYMENT, *_HISTORY)
+
+    def _ends_of(self, changed: DataFrame) -> DataFrame:
+        """For each user and device, the history just after its last row."""
+        after = [
+            F.col("history_no") + 1,
+            F.col(PRIOR_COUNT) + F.col("amount").isNotNull().cast("long"),
+            F.col("prior_total") + F.coalesce("amount", F.lit(0.0)),
+            F.col("ts"),
+            self._session(),
+        ]
+        last = (F.max_by(value, "history_no").alias(name) for value, name in zip(after, _HISTORY))
+        return changed.groupBy(*SESSION_KEYS).agg(*last)
+
+
+def _openings(known: DataFrame) -> DataFrame:
     """Entries that stand for all settled rows: one per user, and one per user and device.
 
     An entry adds ``payments``, ``n`` amounts and their ``total`` to its user's history, or says
-    at which time and after how many ``sessions`` a device's history stands.
-    A row's number only grows, so the highest number marks the newest version of the last row.
+    at which time and after how many ``sessions`` a device's history stands. That is read from the
+    first reopened row or, without any, from the latest end.
     """
-    per_user = F.grouping("device") == 1
-
-    def last(name: str) -> Column:
-        return F.max_by(name, "history_no")
-
-    return settled.groupingSets([["user_id"], list(SESSION_KEYS)], *SESSION_KEYS).agg(
-        F.when(per_user, last("history_no")).alias("payments"),
-        F.when(per_user, last("amount_count")).alias("n"),
-        F.when(per_user, last("amount_total")).alias("total"),
-        F.when(~per_user, last("ts")).alias("ts"),
-        F.when(~per_user, last("session_id")).alias("sessions"),
+    per_user, is_end, number = F.grouping("device") == 1, F.isnull("tx_id"), F.col("history_no")
+    preference = F.when(is_end, _BEYOND_ALL_ROWS - number).otherwise(number)
+
+    def opening(name: str) -> Column:
+        return F.min_by(name, preference)
+
+    return known.groupingSets([["user_id"], list(SESSION_KEYS)], *SESSION_KEYS).agg(
+        F.when(per_user, opening("history_no")).alias("payments"),
+        F.when(per_user, opening(PRIOR_COUNT)).alias("n"),
+        F.when(per_user, opening("prior_total")).alias("total"),
+        F.when(~per_user, opening("previous_ts")).alias("ts"),
+        F.when(~per_user, opening("previous_session")).alias("sessions"),
     )
 
 

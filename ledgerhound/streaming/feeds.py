@@ -4,47 +4,45 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
-from itertools import pairwise, zip_longest
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.values import without_nan
-from ledgerhound.session import run_concurrently
+from ledgerhound.operators.slicing import SLICE, Slicing
 from ledgerhound.sources import folders
 from ledgerhound.sources.scratch import scratch_path
 from ledgerhound.sources.tables import Table
 from ledgerhound.streaming.base import StreamJob
 
+# A backlog is worked off in batches of at most this many bytes of files.
+MAX_BATCH_BYTES = 64 * 1024**3
+
 # Spark would skip a file that is a week older than the newest one it has seen.
 _NO_AGE_LIMIT = "36500d"
+_ALL_FILES = 2**31 - 1
 
 
 def read_feed(spark: SparkSession, table: Table, inbox: str, **options: str | int) -> DataFrame:
-    """Read the files that arrive in a folder as a stream with the table's declared schema.
+    """Read the files that arrive in a folder, or in its partitions, as a stream of the table.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    Columns that the files present at the start lack are left out. ``options`` go to Spark's file
+    source; unless they set another limit, a batch holds at most `MAX_BATCH_BYTES`.
     """
-    reader = spark.readStream.schema(table.schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT, **options)
-    return without_nan(reader.parquet(inbox))
+    schema = table.stored_in(spark, inbox, **options)
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_NO_AGE_LIMIT, **options)
+    return without_nan(reader.parquet(inbox).select(schema.names))
 
 
 def _stage_deliveries(spark: SparkSession, table: Table, data_dir: str, count: int) -> list[str]:
-    """Copy a table's rows, unchanged, into folders that follow each other in order of arrival."""
-    rows = spark.read.schema(table.schema).parquet(table.path(data_dir))
-    arrival, arrival_type = F.col(table.arrival), rows.schema[table.arrival].dataType
-    shares = [k / count for k in range(1, count + 1)]
-    found = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
-    beyond = [arrival > F.lit(end).cast(arrival_type) for end in (found or [])[:-1]]
-    parts = pairwise([F.lit(True), *beyond, F.lit(False)])
-    deliveries = {scratch_path(spark, "delivery"): begun & ~ended for begun, ended in parts}
-    run_concurrently(
-        spark,
-        {path: partial(rows.where(part).write.parquet, path) for path, part in deliveries.items()},
-    )
-    return list(deliveries)
+    """Copy a table's rows, in one pass, into folders that follow each other in order of arrival."""
+    rows, staging = table.load(spark, data_dir), scratch_path(spark, "deliveries")
+    Slicing.into(count, rows, [table.arrival]).assign(rows).write.parquet(staging, partitionBy=SLICE)
+    deliveries = [f"{staging}/{SLICE}={number}" for number in range(count)]
+    return [path for path in deliveries if folders.exists(spark, path)]
 
 
 def _run_per_delivery(job: StreamJob, data_dir: str, tables: Sequence[Table], count: int) -> None:
@@ -54,17 +52,19 @@ def _run_per_delivery(job: StreamJob, data_dir: str, tables: Sequence[Table], co
     inboxes = [scratch_path(spark, "inbox") for _ in tables]
     for inbox in inboxes:
         folders.create(spark, inbox)
-    streams = [read_feed(spark, table, inbox) for table, inbox in zip(tables, inboxes)]
 
+    whole_deliveries = {"recursiveFileLookup": True, "maxFilesPerTrigger": _ALL_FILES}
     for number, arrivals in enumerate(zip_longest(*staged)):
-        for delivery, inbox in zip(arrivals, inboxes):
+        streams = []
+        for table, delivery, inbox in zip(tables, arrivals, inboxes):
             if delivery:
                 folders.move(spark, delivery, f"{inbox}/{number}")
+            streams.append(read_feed(spark, table, inbox, **whole_deliveries))
         job.start(*streams).awaitTermination()
 
 
 def replay(job: StreamJob, data_dir: str, *tables: Table, batches: int = 3) -> DataFrame:
-    """Run a job over stored tables, in several batches, and return its result.
+    """Run a job over stored tables, in at least so many batches, and return its result.
 
     Tables with enough files are streamed where they lie. They are first copied into deliveries
     only if they have too few files or the job depends on the order of arrival.
@@ -72,6 +72,8 @@ def replay(job: StreamJob, data_dir: str, *tables: Table, batches: int = 3) -> D
     if job.interval:
         raise ValueError("A replay needs a job without an interval, which ends by itself")
     spark = job.spark
+    largest = max(folders.size(spark, table.path(data_dir)) for table in tables)
+    batches = max(batches, math.ceil(largest / MAX_BATCH_BYTES))
     files = [len(table.load(spark, data_dir).inputFiles()) for table in tables]
     if job.needs_arrival_order or min(files) < batches:
         _run_per_delivery(job, data_dir, tables, batches)

@@ -7,33 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhound.functions.times import day_of
+from ledgerhound.sources.scratch import cached
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import PAYMENTS
-from ledgerhound.streaming.base import StreamJob, received_with, with_receipt_minute
+from ledgerhound.streaming.base import StreamJob
 
 
 class PaymentIngest(StreamJob):
     """Stores each payment once: in ``payments`` by its day or, without a time, in ``quarantine``.
 
     The stored ids are the only state. A copy is therefore caught however late it comes, and a
-    batch that is retried adds only what its first attempt did not.
+    batch that is retried adds only what its first attempt did not. Copies share their days, so the
+    search for them opens only the days that a batch touches.
     """
 
     def start(self, payments: DataFrame) -> StreamingQuery:
-        return self._for_each_batch(with_receipt_minute(payments), self._merge)
+        return self._for_each_batch(payments, self._merge)
 
     def result(self) -> DataFrame:
         output = OutputFolder(self.spark, self.folder)
         stored = output.existing("payments", f"{PAYMENTS.schema}, day date")
-        quarantined = output.existing("quarantine", f"{PAYMENTS.schema}, day date")
+        quarantined = output.existing("quarantine", f"{PAYMENTS.schema}, received_on date")
         return stored.withColumn("status", F.lit("stored")).unionByName(
-            quarantined.withColumn("status", F.lit("quarantined"))
+            quarantined.drop("received_on").withColumn("status", F.lit("quarantined")),
+            allowMissingColumns=True,
         )
 
     def _merge(self, _batch_id: int, batch: DataFrame) -> None:
+        with cached(batch.distinct()) as payments:
+            self._add("payments", payments.where("ts IS NOT NULL"), "day", "ts")
+            self._add("quarantine", payments.where("ts IS NULL"), "received_on", "received_at")
+
+    def _add(self, name: str, payments: DataFrame, partition: str, time: str) -> None:
+        dated = payments.withColumn(partition, day_of(time))
+        days = [day for (day,) in dated.select(partition).distinct().collect()]
         output = OutputFolder(self.spark, self.folder)
-        dated = batch.where(F.col("ts").isNotNull()).withColumn("day", day_of("ts"))
-        possible_copies = received_with(batch)
-        output.add_new("payments", dated.distinct(), ["tx_id"], ["day"], among=possible_copies)
-        untimed = batch.where(F.col("ts").isNull())
-        output.add_new("quarantine", untimed.distinct(), ["tx_id"], among=possible_copies)
+        output.add_new(name, dated, ["tx_id"], [partition], among=F.col(partition).isin(days))

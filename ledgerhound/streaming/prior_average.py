@@ -2,47 +2,55 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhound.functions.times import day_of
 from ledgerhound.operators.history import PRIOR_AVERAGE, PRIOR_COUNT
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.running import sum_before, with_running
 from ledgerhound.sources.scratch import cached
-from ledgerhound.streaming.base import RECEIPT_MINUTE, StreamJob, received_with, with_receipt_minute
-from ledgerhound.streaming.results import BatchLog, UpsertTable
+from ledgerhound.streaming.base import USER_BUCKETS, StreamJob, user_bucket
+from ledgerhound.streaming.results import BatchLog, UpsertTable, touched_by
 
-_COLUMNS = ("tx_id", "user_id", "received_at", "amount", RECEIPT_MINUTE)
+_COLUMNS = ("tx_id", "user_id", "received_at", "amount")
 
 
+@dataclass(kw_only=True)
 class LivePriorAverage(StreamJob):
     """Emits every payment once, with the mean amount of the user's payments that came before it.
 
     Within a batch, payments count as arriving in order of ``received_at`` and ``tx_id``. An emitted
-    row is never revised. The state is the output itself and a count and a total per user.
+    row is never revised. The state is the output itself and a count and a total per user. A batch
+    opens only its own days of receipt, to look for copies, and the buckets of its own users.
     """
 
+    user_buckets: int = USER_BUCKETS
+
     needs_arrival_order = True
 
     @property
     def _emitted(self) -> BatchLog:
         schema = (
             "tx_id bigint, user_id bigint, received_at timestamp_ntz, amount double, "
-            f"{RECEIPT_MINUTE} bigint, {PRIOR_COUNT} bigint, {PRIOR_AVERAGE} double"
+            f"{PRIOR_COUNT} bigint, {PRIOR_AVERAGE} double"
         )
-        return BatchLog(self.spark, f"{self.folder}/payments", schema)
+        return BatchLog(self.spark, f"{self.folder}/payments", schema, day_of("received_at"))
 
     @property
     def _users(self) -> UpsertTable:
         schema = "user_id bigint, n bigint, total double"
-        return UpsertTable(self.spark, f"{self.folder}/users", schema, ["user_id"])
+        bucket = user_bucket(self.user_buckets)
+        return UpsertTable(self.spark, f"{self.folder}/users", schema, ["user_id"], bucket)
 
     def start(self, payments: DataFrame) -> StreamingQuery:
-        return self._for_each_batch(with_receipt_minute(payments).select(*_COLUMNS), self._emit)
+        return self._for_each_batch(payments.select(*_COLUMNS), self._emit)
 
     def result(self) -> DataFrame:
-        return self._emitted.read().drop(RECEIPT_MINUTE)
+        return self._emitted.read()
 
     def _emit(self, batch_id: int, batch: DataFrame) -> None:
         with cached(self._ledger(batch_id, batch)) as ledger:
@@ -57,7 +65,8 @@ class LivePriorAverage(StreamJob):
 
     def _ledger(self, batch_id: int, batch: DataFrame) -> DataFrame:
         """The batch's new payments, led by one entry without time or id for each user's past."""
-        emitted = self._emitted.read(lambda written: written < batch_id).where(received_with(batch))
+        days = touched_by(batch, self._emitted.partition)
+        emitted = self._emitted.read(lambda written: written < batch_id, days)
         counted = F.when(F.col("user_id").isNotNull(), F.col("amount"))
         entries = (
             batch.distinct()
@@ -65,5 +74,6 @@ class LivePriorAverage(StreamJob):
             .withColumns({"n": counted.isNotNull().cast("long"), "total": counted})
         )
         users = batch.select("user_id").distinct()
-        pasts = lookup_join(self._users.versions(batch_id), users, ["user_id"], "left_semi")
+        versions = self._users.versions(batch_id, touched_by(batch, user_bucket(self.user_buckets)))
+        pasts = lookup_join(versions, users, ["user_id"], "left_semi")
         return self._users.current(pasts).unionByName(entries, allowMissingColumns=True)

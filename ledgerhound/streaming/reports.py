@@ -75,7 +75,7 @@ class CountryFraudRate(StreamJob):
     """The country report over the trailing period, published anew after every batch.
 
     Whole days inside the period come from running daily tallies. Only the day on which the period
-    starts needs single timestamps, and these are stored in time order so that others are skipped.
+    starts needs single timestamps. These are stored by day, and a batch opens just that one.
     """
 
     period: timedelta = timedelta(days=rates.REPORT_DAYS)
@@ -84,7 +84,7 @@ class CountryFraudRate(StreamJob):
     @property
     def _moments(self) -> BatchLog:
         schema = f"day date, ts timestamp_ntz, country string, {_TALLIES}"
-        return BatchLog(self.spark, f"{self.folder}/moments", schema)
+        return BatchLog(self.spark, f"{self.folder}/moments", schema, F.col("day"))
 
     @property
     def _days(self) -> UpsertTable:
@@ -96,6 +96,10 @@ class CountryFraudRate(StreamJob):
         schema = "country string, fraud_rate double, n bigint"
         return BatchLog(self.spark, f"{self.folder}/reports", schema)
 
+    @property
+    def _ends(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/period_ends", "ts timestamp_ntz")
+
     def start(self, payments: DataFrame) -> StreamingQuery:
         timed = payments.where(F.col("ts").isNotNull()).select("ts", "country", "is_fraud")
         return self._for_each_batch(timed, self._update)
@@ -104,20 +108,23 @@ class CountryFraudRate(StreamJob):
         return self._reports.newest()
 
     def _update(self, batch_id: int, batch: DataFrame) -> None:
-        moments = batch.groupBy(day_of("ts").alias("day"), "ts", "country").agg(*rates.tallies())
-        self._moments.append(batch_id, moments.sortWithinPartitions("ts"))
-        arrived = self._moments.read(lambda written: written == batch_id)
-        self._days.add(batch_id, arrived.groupBy("day", "country").agg(*rates.summed_tallies()))
-
-        days, moments = self._days.read(), self._moments.read()
-        last_day = days.agg(F.max("day")).first()[0]
-        if last_day is None:
+        earlier_end = self._ends.read(lambda written: written == batch_id - 1)
+        self._ends.append(batch_id, batch.select("ts").union(earlier_end).selectExpr("max(ts) AS ts"))
+        end = self._ends.newest().first()[0]
+        if end is None:
             return
-        cutoff = moments.where(F.col("day") == last_day).agg(F.max("ts")).first()[0] - self.period
-        on_first_day = (F.col("day") == cutoff.date()) & (F.col("ts") >= timestamp_literal(cutoff))
+        cutoff = end - self.period
+        in_period = F.col("ts") >= timestamp_literal(cutoff)
+
+        arrived = batch.where(in_period).withColumn("day", day_of("ts"))
+        self._moments.append(batch_id, arrived.groupBy("day", "ts", "country").agg(*rates.tallies()))
+        self._days.add(batch_id, arrived.groupBy("day", "country").agg(*rates.tallies()))
+
+        first_day = self._moments.read(within=lambda day: day == cutoff.date().isoformat())
         report = (
-            days.where(F.col("day") > cutoff.date())
-            .unionByName(moments.where(on_first_day).drop("ts"))
+            self._days.read()
+            .where(F.col("day") > cutoff.date())
+            .unionByName(first_day.where(in_period).drop("ts"))
             .where(F.col("country").isNotNull())
             .groupBy("country")
             .agg(*rates.summed_tallies())

@@ -1,14 +1,18 @@
 """Parquet result tables that a batch can be written to twice without being counted twice.
 
 Each batch goes into a new folder and counts once Spark has marked that folder as complete. A
-failed attempt is never read, and no file is rewritten, so a reader always sees whole batches.
+failed attempt is never read, and no file is rewritten, so a reader always sees whole batches. A
+table that grows with history is partitioned, so that a batch opens only the parts it touches.
 """
 
 from __future__ import annotations
 
+import math
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,36 +21,73 @@ from ledgerhound.functions.values import constant_table
 from ledgerhound.sources import folders
 
 REMOVED = "_removed"
-# After this many batches of changes the table is written whole, and older folders fall out of use.
+# After this many batches, the partitions they changed are rewritten and their old folders retire.
 BATCHES_PER_SNAPSHOT = 16
 
 _BATCH = "_batch"
+_PARTITION = "part"
+
+
+class _Part(NamedTuple):
+    """What one batch wrote to one partition, whose value is given as in its folder's name."""
+
+    batch_id: int
+    partition: str
+    path: str
+
+
+def _every(_: object) -> bool:
+    return True
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows appended batch by batch."""
+    """Rows appended batch by batch, in folders by the value of ``partition`` if there is one."""
 
     spark: SparkSession
     path: str
     schema: str
+    partition: Column | None = None
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Write a batch."""
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(f"{self.path}/{batch_id:010d}-{uuid.uuid4().hex}")
+        """Write a batch. Of several complete attempts, the latest counts."""
+        writer = rows.write
+        if self.partition is not None:
+            placed = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+            writer = placed.write.partitionBy(_PARTITION)
+        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.parquet(f"{self.path}/{batch_id:010d}-{time.time_ns()}-{uuid.uuid4().hex}")
 
     def batches(self) -> dict[int, str]:
-        """The folder of each complete batch."""
-        complete = folders.completed_children(self.spark, self.path)
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in complete}
-
-    def read(self, wanted: Callable[[int], bool] = lambda _: True) -> DataFrame:
-        """The rows of all batches, or of those whose id is ``wanted``."""
-        paths = [path for batch_id, path in self.batches().items() if wanted(batch_id)]
-        if not paths:
+        """The folder name of each complete batch."""
+        markers = folders.matching(self.spark, f"{self.path}/*/_SUCCESS")
+        return {int(name.partition("-")[0]): name for name, _ in markers}
+
+    def parts(self, wanted: Callable[[int], bool], within: Callable[[str], bool]) -> list[_Part]:
+        """The folders of the batches whose id is ``wanted``, ``within`` the chosen partitions."""
+        found = []
+        for batch_id, name in self.batches().items():
+            folder = f"{self.path}/{name}"
+            if wanted(batch_id) and self.partition is None:
+                found.append(_Part(batch_id, "", folder))
+            elif wanted(batch_id):
+                for child in folders.children(self.spark, folder):
+                    column, _, value = child.partition("=")
+                    if column == _PARTITION and within(value):
+                        found.append(_Part(batch_id, value, f"{folder}/{child}"))
+        return found
+
+    def rows(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows in some `parts`."""
+        if not parts:
             return constant_table(self.spark, [], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+
+    def read(
+        self, wanted: Callable[[int], bool] = _every, within: Callable[[str], bool] = _every
+    ) -> DataFrame:
+        """The rows of all batches and partitions, or of the chosen `parts`."""
+        return self.rows(self.parts(wanted, within))
 
     def newest(self) -> DataFrame:
         """The rows of the last batch."""
@@ -54,14 +95,28 @@ class BatchLog:
         return self.read(lambda batch_id: batch_id == last)
 
 
+def touched_by(rows: DataFrame, partition: Column) -> Callable[[str], bool]:
+    """Choose the partitions, such as days, into which some of the rows fall."""
+    values = {value for (value,) in rows.select(partition.cast("string")).distinct().collect()}
+    return values.__contains__
+
+
 class UpsertTable:
     """One current row per key. A batch writes only the rows it changes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+    ):
         stored = f"{schema}, {REMOVED} boolean, {_BATCH} bigint"
-        self._changes = BatchLog(spark, f"{path}/changes", stored)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", stored)
+        self._changes = BatchLog(spark, f"{path}/changes", stored, partition)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", stored, partition)
         self._key = list(key)
+        self._partition = [] if partition is None else [partition.alias(_PARTITION)]
 
     def next_batch_id(self) -> int:
         """The id after the highest one written."""
@@ -70,37 +125,49 @@ class UpsertTable:
     def _last_snapshot(self, before: float) -> int:
         return max((at for at in self._snapshots.batches() if at < before), default=-1)
 
-    def versions(self, before: float = float("inf")) -> DataFrame:
+    def versions(
+        self, before: float = math.inf, within: Callable[[str], bool] = _every
+    ) -> DataFrame:
         """The current rows together with some of their earlier versions, without a shuffle."""
         base = self._last_snapshot(before)
-        changes = self._changes.read(lambda batch_id: base < batch_id < before)
-        return changes.unionByName(self._snapshots.read(lambda batch_id: batch_id == base))
+        changes = self._changes.parts(lambda batch_id: base < batch_id < before, within)
+        snapshots = self._snapshots.parts(lambda batch_id: batch_id <= base, within)
+        newest = {part.partition: part for part in sorted(snapshots)}
+        return self._changes.rows([*changes, *newest.values()])
+
+    def _newest(self, versions: DataFrame, *also_by: Column) -> DataFrame:
+        values = [name for name in versions.columns if name not in self._key]
+        grouped = versions.groupBy(*self._key, *also_by)
+        return grouped.agg(*(F.max_by(v, _BATCH).alias(v) for v in values)).select(versions.columns)
 
     def current(self, versions: DataFrame) -> DataFrame:
         """Reduce `versions` to the newest per key.
 
         They may be filtered first, provided that no version is kept while a later one is dropped.
         """
-        values = [name for name in versions.columns if name not in (*self._key, _BATCH)]
-        newest = versions.groupBy(*self._key).agg(*(F.max_by(v, _BATCH).alias(v) for v in values))
-        columns = [name for name in versions.columns if name not in (REMOVED, _BATCH)]
-        return newest.where(~F.col(REMOVED)).select(*columns)
+        return self._newest(versions).where(~F.col(REMOVED)).drop(REMOVED, _BATCH)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as a batch found it, which is the same when the batch is retried."""
         return self.current(self.versions(before))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace rows that are unique in the key. A true `REMOVED` deletes the key."""
         self._changes.append(batch_id, _stamped(rows, batch_id))
-        if batch_id - self._last_snapshot(batch_id + 1) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.append(batch_id, _stamped(self.read(batch_id + 1), batch_id))
-
-    def add(self, batch_id: int, increments: DataFrame) -> None:
-        """Add counts to the stored ones; a new key starts from 0."""
+        base = self._last_snapshot(batch_id)
+        if batch_id - base >= BATCHES_PER_SNAPSHOT:
+            changed = {part.partition for part in self._changes.parts(lambda at: at > base, _every)}
+            versions = self.versions(batch_id + 1, changed.__contains__)
+            # Removals are kept, as they may hide a version in a partition that is not rewritten.
+            self._snapshots.append(batch_id, self._newest(versions, *self._partition))
+
+    def add(
+        self, batch_id: int, increments: DataFrame, within: Callable[[str], bool] = _every
+    ) -> None:
+        """Add counts to the stored ones, all ``within`` some partitions; a new key starts at 0."""
         counts = [name for name in increments.columns if name not in self._key]
         both = increments.withColumn("_changed", F.lit(True)).unionByName(
-            self.read(batch_id), allowMissingColumns=True
+            self.current(self.versions(batch_id, within)), allowMissingColumns=True
         )
         totals = both.groupBy(*self._key).agg(
             *(F.sum(name).alias(name) for name in counts), F.max("_changed").alias("_changed")

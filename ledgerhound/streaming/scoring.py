@@ -12,14 +12,13 @@ from ledgerhound.evaluation.comparison import COPIES
 from ledgerhound.evaluation.curves import judgeable
 from ledgerhound.evaluation.decisions import confusion_cells
 from ledgerhound.functions.scores import DEFAULT_THRESHOLD, decision
-from ledgerhound.functions.times import day_of
+from ledgerhound.functions.times import day_of, week_start
 from ledgerhound.models.bundles import Bundle
-from ledgerhound.operators.joins import lookup_join
-from ledgerhound.sources.scratch import cached
+from ledgerhound.sources.scratch import workspace
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import LABEL
-from ledgerhound.streaming.base import StreamJob
-from ledgerhound.streaming.results import BatchLog, UpsertTable
+from ledgerhound.streaming.base import StreamJob, first_occurrences, locally_counted
+from ledgerhound.streaming.results import UpsertTable, touched_by
 
 _DECISION = ("tx_id", "model_name", LABEL, "pred")
 
@@ -47,57 +46,29 @@ class CardScoring(StreamJob):
 class DailyConfusion(StreamJob):
     """Each model's confusion matrix per payment day, from the score and the payment stream.
 
-    A score waits for its payment, and the reverse, however long it takes. A stream-stream join
-    without a watermark would keep every row of both streams on the executors for that. Here the
-    state lies in tables instead: the day of each payment, and only the scores still unmatched.
+    A score waits for its payment, and the reverse, however long it takes. Both wait in Spark's
+    state store under their ``tx_id``, so a batch looks up its own ids and reads no history.
     """
 
     threshold: float = DEFAULT_THRESHOLD
 
-    @property
-    def _days(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/payment_days", "tx_id bigint, day date")
-
-    @property
-    def _unmatched(self) -> BatchLog:
-        schema = f"tx_id bigint, model_name string, {LABEL} int, pred int, {COPIES} bigint"
-        return BatchLog(self.spark, f"{self.folder}/unmatched", schema)
-
     @property
     def _matrices(self) -> UpsertTable:
         schema = "model_name string, day date, tn bigint, fp bigint, fn bigint, tp bigint"
-        return UpsertTable(self.spark, f"{self.folder}/matrices", schema, ["model_name", "day"])
+        key = ["model_name", "day"]
+        return UpsertTable(self.spark, f"{self.folder}/matrices", schema, key, week_start("day"))
 
     def start(self, scores: DataFrame, payments: DataFrame) -> StreamingQuery:
         decisions = judgeable(scores).withColumn("pred", decision("score", self.threshold))
-        days = payments.select("tx_id", day_of("ts").alias("day"))
-        events = decisions.select(*_DECISION).unionByName(days, allowMissingColumns=True)
-        return self._for_each_batch(events, self._match)
+        days = payments.where(F.col("ts").isNotNull()).select("tx_id", day_of("ts").alias("day"))
+        counted = locally_counted(decisions.select(*_DECISION), COPIES)
+        return self._for_each_batch(counted.join(first_occurrences(days), "tx_id"), self._count)
 
     def result(self) -> DataFrame:
         return self._matrices.read()
 
-    def _match(self, batch_id: int, events: DataFrame) -> None:
-        is_score = F.col("model_name").isNotNull()
-        days = events.where(~is_score).select("tx_id", "day").distinct()
-        self._days.append(batch_id, days.sortWithinPartitions("tx_id"))
-
-        waiting = (
-            events.where(is_score)
-            .select(*_DECISION, F.lit(1).alias(COPIES))
-            .unionByName(self._unmatched.read(lambda written: written == batch_id - 1))
-            .groupBy(*_DECISION)
-            .agg(F.sum(COPIES).alias(COPIES))
-        )
-        with cached(waiting), cached(self._with_days(waiting)) as matched:
-            self._unmatched.append(batch_id, matched.where("paid IS NULL").select(*waiting.columns))
-            dated = matched.where("day IS NOT NULL").groupBy("model_name", "day")
-            self._matrices.add(batch_id, dated.agg(*confusion_cells(F.col("pred"), F.col(COPIES))))
-
-    def _with_days(self, waiting: DataFrame) -> DataFrame:
-        """Mark the scores whose payment has arrived as ``paid``, and add its day if it has one."""
-        lowest, highest = waiting.agg(F.min("tx_id"), F.max("tx_id")).first()
-        in_range = self._days.read().where(F.col("tx_id").between(lowest, highest))
-        wanted = lookup_join(in_range, waiting.select("tx_id").distinct(), ["tx_id"], "left_semi")
-        arrived = wanted.dropDuplicates(["tx_id"]).withColumn("paid", F.lit(True))
-        return waiting.join(arrived, "tx_id", "left")
+    def _count(self, batch_id: int, matched: DataFrame) -> None:
+        cells = confusion_cells(F.col("pred"), F.col(COPIES))
+        with workspace(self.spark) as store:
+            increments = store(matched.groupBy("model_name", "day").agg(*cells))
+            self._matrices.add(batch_id, increments, touched_by(increments, week_start("day")))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerhound.functions.times import week_start
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.sessions import (
     SESSION_GAP,
@@ -31,7 +32,8 @@ class SessionTracker(StreamJob):
     """Keeps one row per session; a late payment may extend a session or join two.
 
     Spark's session windows need a watermark and would drop late payments. Here each batch is
-    reduced to spans and merged with only the stored sessions within a gap of them.
+    reduced to spans and merged with only the stored sessions within a gap of them. Sessions are
+    stored by the week in which they end, and weeks before a batch's oldest payment stay closed.
     """
 
     gap: timedelta = SESSION_GAP
@@ -42,9 +44,8 @@ class SessionTracker(StreamJob):
             "user_id bigint, device string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
             "n_events bigint, total_amt double"
         )
-        return UpsertTable(
-            self.spark, f"{self.folder}/sessions", schema, [*SESSION_KEYS, "start_ts"]
-        )
+        key = [*SESSION_KEYS, "start_ts"]
+        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, key, week_start("end_ts"))
 
     def start(self, payments: DataFrame) -> StreamingQuery:
         return self._for_each_batch(payments.select(*SESSION_KEYS, "ts", "amount"), self._update)
@@ -63,8 +64,10 @@ class SessionTracker(StreamJob):
             (F.min("start_ts") - F.lit(self.gap)).alias("since"),
             (F.max("end_ts") + F.lit(self.gap)).alias("until"),
         )
+        first_week = (reach.agg(week_start(F.min("since"))).first()[0] or date.max).isoformat()
         # A session's end only moves forward, so this keeps the newest version of what it keeps.
-        near = lookup_join(self._sessions.versions(batch_id), reach, SESSION_KEYS).where(
+        recent = self._sessions.versions(batch_id, lambda week: week >= first_week)
+        near = lookup_join(recent, reach, SESSION_KEYS).where(
             (F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until"))
         )
         return self._sessions.current(near.drop("since", "until"))

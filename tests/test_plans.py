@@ -53,3 +53,11 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<ts:timestamp_ntz,is_fraud:int>" in plan(
         payments.daily_fraud_rate_observed
     )
+
+
+@pytest.mark.parametrize("query", [payments.fraud_rate_by_country, payments.top_devices_by_fraud])
+def test_a_short_ranked_report_takes_few_jobs(spark, medium_data, query):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    query(spark, medium_data).collect()
+    assert scheduler.numTotalJobs() - before <= 8

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.sources import csv_files, scratch, sinks, synthetic
+from ledgerhound.sources import csv_files, folders, scratch, sinks, synthetic
 from ledgerhound.sources.tables import PAYMENTS
 from tests.building import column, table, tuples
 from tests.comparing import assert_same_rows
@@ -56,14 +56,50 @@ def test_a_rerun_replaces_a_result_and_deletes_nothing(spark, tmp_path):
     assert sinks.read_csv(spark, str(earlier)).count() == 5
 
 
+def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, tmp_path):
+    output = sinks.OutputFolder(spark, str(tmp_path))
+    output.table("model", spark.range(3))
+    with pytest.raises(Exception, match="made up for the test"):
+        output.table("model", spark.range(3).where("raise_error('made up for the test') IS NULL"))
+    assert [path.name for path in tmp_path.iterdir()] == ["model"]
+    assert column(spark.read.parquet(str(tmp_path / "model")), "id") == [0, 1, 2]
+
+
+def test_a_column_that_the_files_lack_is_not_invented(spark, tmp_path):
+    spark.range(1).selectExpr("1.5D AS amount", "id AS tx_id").write.parquet(f"{tmp_path}/few")
+    assert PAYMENTS.read(spark, f"{tmp_path}/few").columns == ["tx_id", "amount"]
+
+
+def test_a_line_of_the_wrong_width_has_no_values(spark, tmp_path, caplog):
+    lines = ["Time,Note,Amount", '1,"a,b",2', "3,4", "5,x,6,7", "", "8,,9"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    cards = csv_files.read_card_csv(spark, str(tmp_path)).drop("Note")
+    assert tuples(cards) == [(1, 1, 2), (2, None, None), (3, None, None), (4, 8, 9)]
+    assert "Refused 2 lines" in caplog.text
+
+    (tmp_path / "b.csv").write_text("Amount,Note,Time\n1,,2\n")
+    with pytest.raises(ValueError, match="does not start with the header"):
+        csv_files.read_card_csv(spark, str(tmp_path))
+
+
+def test_a_workspace_releases_its_tables(spark):
+    with scratch.workspace(spark) as store:
+        [path] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert folders.exists(spark, path)
+    assert not folders.exists(spark, path)
+
+
 @pytest.mark.usefixtures("small_file_splits", "tiny_slices")
-def test_rows_and_lines_are_numbered_in_file_order(spark, tmp_path):
+def test_rows_and_lines_are_numbered_in_file_order_without_a_shuffle(spark, tmp_path, capsys):
     for name, start in (("a.csv", 1), ("b.csv", 201)):
         lines = [f'{second},1.5,"0"\n' for second in range(start, start + 200)]
         (tmp_path / name).write_text('"Time",Amount,Class\n' + "".join(lines))
     cards = csv_files.read_card_csv(spark, str(tmp_path))
     assert cards.columns == ["row_id", "elapsed_s", "amount", "is_fraud"]
     assert tuples(cards) == [(number, number, 1.5, 0) for number in range(1, 401)]
+    cards.explain()
+    assert " Exchange" not in capsys.readouterr().out
+    assert tuples(csv_files.read_card_csv(spark, str(tmp_path), head=203)) == tuples(cards)[:203]
 
     lines = csv_files.read_card_lines(spark, str(tmp_path / "b.csv"))
     assert column(lines, "line_text", "line_no") == (tmp_path / "b.csv").read_text().splitlines()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerhound.models.bundles import MissingFeaturesError, load_bundle
 from ledgerhound.plans.streams import STREAM_SESSIONS_SQL
@@ -149,8 +152,9 @@ def test_a_batch_whose_commit_was_lost_is_scored_once(spark, small_data, tmp_pat
 
 def test_scoring_refuses_a_stream_without_the_features(spark, small_data, tmp_path):
     bundle = load_bundle(spark, MODEL_BUNDLES.path(small_data), "network")
-    cards = read_feed(spark, CARD_PAYMENTS, str(tmp_path)).drop("v3")
-    with pytest.raises(MissingFeaturesError, match="V3"):
+    CARD_PAYMENTS.load(spark, small_data).drop("v7", "amount").write.parquet(f"{tmp_path}/inbox")
+    cards = read_feed(spark, CARD_PAYMENTS, f"{tmp_path}/inbox")
+    with pytest.raises(MissingFeaturesError, match="V7, Amount"):
         CardScoring(spark, str(tmp_path), bundle=bundle).start(cards)
 
 
@@ -174,7 +178,65 @@ def test_a_late_load_repairs_later_features_and_a_repeated_one_changes_nothing(s
         (25, 2),
     ]
     written = sorted((tmp_path / "features" / "changes").iterdir())
-    assert [spark.read.parquet(str(folder)).count() for folder in written] == [4, 3, 0]
+    assert [len(pd.read_parquet(folder)) for folder in written] == [4, 3, 0]
+
+
+def weeks_of_history(weeks: int) -> list[dict]:
+    """Two payments in each of the weeks before `START`."""
+    return [payment(-i, -3.5 * DAY * i, user_id=i % 2) for i in range(1, 2 * weeks + 1)]
+
+
+# One payment on time, one two days late, and a copy of a stored one.
+SMALL_BATCH = [payment(1, 5), payment(2, -2 * DAY), weeks_of_history(1)[0]]
+
+
+def rows_read(spark, step: Callable[[], None]) -> int:
+    """The rows that Spark reads from files and caches during a step."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    step()
+    context.listenerBus().waitUntilEmpty()
+    was_run = spark.sparkContext.statusTracker().getStageInfo
+    stages = filter(was_run, range(first, context.dagScheduler().nextStageId()))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(
+    "job", [PaymentIngest, CountryFraudRate, SessionTracker, LivePriorAverage, DailyConfusion]
+)
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, job):
+    def cost(weeks: int) -> int:
+        tables = (MODEL_SCORES, PAYMENTS) if job is DailyConfusion else (PAYMENTS,)
+        run = Harness(job(spark, str(tmp_path / str(weeks))), *tables)
+
+        def deliver(rows: list[dict]) -> None:
+            run.deliver(*[[{**row, "model_name": "lr", "score": 0.5} for row in rows]] * len(tables))
+
+        deliver(weeks_of_history(weeks))
+        return rows_read(spark, lambda: deliver(SMALL_BATCH))
+
+    assert 0 < cost(50) <= cost(5)
+
+
+def test_a_load_reads_no_more_after_ten_times_the_history(spark, tmp_path):
+    def cost(weeks: int) -> int:
+        features = HistoryFeatures(spark, str(tmp_path / str(weeks)))
+        features.apply(table(spark, weeks_of_history(weeks), PAYMENTS.schema))
+        return rows_read(spark, lambda: features.apply(table(spark, SMALL_BATCH, PAYMENTS.schema)))
+
+    assert 0 < cost(50) <= cost(5)
+
+
+def test_a_snapshot_rewrites_only_the_partitions_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "BATCHES_PER_SNAPSHOT", 1)
+    schema = "key string, day int"
+    days = results.UpsertTable(spark, str(tmp_path), schema, ["key"], F.col("day"))
+    days.upsert(0, table(spark, [("a", 1), ("b", 2), ("c", 2)], schema))
+    days.upsert(1, table(spark, [("b", 3)], schema))
+    days.upsert(2, table(spark, [("b", 3, True)], f"{schema}, {results.REMOVED} boolean"))
+    assert tuples(days.read(before=2)) == [("a", 1), ("b", 3), ("c", 2)]
+    assert tuples(days.read()) == [("a", 1), ("c", 2)]
+    assert len(list(tmp_path.glob("snapshots/*/part=2"))) == 1
 
 
 def test_an_upsert_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypatch):
