@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.jobs import sql_report
 from ledgerhound.models.vectors import CATEGORICAL_FEATURES, NUMERIC_FEATURES, training_median
-from ledgerhound.operators import history, sessions
+from ledgerhound.operators import history, rolling, sessions
 from ledgerhound.plans.fragments import PAYMENT_ROWS
 from ledgerhound.sources.scratch import scratch_path
 from ledgerhound.sources.sinks import OutputFolder
@@ -81,6 +81,27 @@ SELECT {", ".join(_FEATURE_COLUMNS)} FROM {payment_history_sql(fill_from=_TRAINI
 """
 
 
+def user_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment with its user's count and mean amount in the last half hour, day and month."""
+    return rolling.recent_pace(PAYMENTS.load(spark, data_dir))
+
+
+_SPAN_FRAMES = {
+    name: f"(PARTITION BY user_id ORDER BY ts RANGE BETWEEN INTERVAL {span.total_seconds():.0f} "
+    "SECOND PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
+    for name, span in rolling.SPANS.items()
+}
+_PACE = ", ".join(
+    f"if(user_id IS NULL OR ts IS NULL, NULL, {aggregate} OVER {frame}) AS {prefix}_{name}"
+    for prefix, aggregate in (("n", "count(*)"), ("avg_amount", "avg(amount)"))
+    for name, frame in _SPAN_FRAMES.items()
+)
+USER_ROLLING_FEATURES_SQL = f"""
+SELECT tx_id, user_id, ts, {_PACE}
+FROM (SELECT DISTINCT tx_id, user_id, ts, amount FROM {PAYMENT_ROWS})
+"""
+
+
 def session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with the pause before it and its session number, per user and device."""
     payments = PAYMENTS.load(spark, data_dir).select("tx_id", "user_id", "device", "ts")

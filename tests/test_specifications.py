@@ -11,12 +11,14 @@ from ledgerhound.plans import (
     cards,
     deliveries,
     histories,
+    monitoring,
     payments,
     preparation,
     scores,
     streams,
     training,
 )
+from ledgerhound.sources.tables import CARD_PAYMENTS, LABEL, MODEL_SCORES, PAYMENTS
 from tests.comparing import assert_same_tables, sql_result
 
 
@@ -30,7 +32,9 @@ def specified(*modules) -> list:
     ]
 
 
-BATCH_QUERIES = specified(payments, histories, cards, deliveries, preparation, scores, training)
+BATCH_QUERIES = specified(
+    payments, histories, cards, deliveries, preparation, scores, training, monitoring
+)
 
 
 class Specified:
@@ -65,3 +69,30 @@ class TestOnOddRowsInManySlices(Specified):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(slicing, "MIN_ROWS_PER_SLICE", 2)
             yield odd_data
+
+
+@pytest.mark.parametrize(("query", "sql"), specified(streams))
+class TestStreamsOnPartitionedTables(Specified):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data(cls, spark, small_data, tmp_path_factory):
+        """The sample in many files, partitioned by columns that the streams use."""
+        folder = str(tmp_path_factory.mktemp("partitioned"))
+        partitions = {
+            PAYMENTS: ["country", LABEL],
+            MODEL_SCORES: ["model_name"],
+            CARD_PAYMENTS: [LABEL],
+        }
+        for table, columns in partitions.items():
+            rows = table.load(spark, small_data).repartition(2)
+            rows.write.parquet(table.path(folder), partitionBy=columns)
+        return folder
+
+    def test_matches(self, results, small_data, query, sql):
+        expected = sql_result(sql, small_data)
+        if "country" in expected.column_names:
+            # A partition's name cannot tell empty text from null.
+            countries = [name or None for name in expected["country"].to_pylist()]
+            place = expected.column_names.index("country")
+            expected = expected.set_column(place, "country", [countries])
+        assert_same_tables(results[query].result(), expected)
