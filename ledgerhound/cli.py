@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhound.evaluation.review import QUEUE_LENGTH
 from ledgerhound.jobs.backtests import run_cross_validation, run_walk_forward
 from ledgerhound.jobs.baseline_training import run_baseline_training
 from ledgerhound.jobs.card_load import run_card_load
@@ -16,6 +17,8 @@ from ledgerhound.jobs.card_scoring import run_card_scoring, run_delivery_scoring
 from ledgerhound.jobs.chronological_training import run_chronological_training
 from ledgerhound.jobs.fraud_report import run_fraud_report, stack_reports
 from ledgerhound.jobs.model_evaluation import run_model_evaluation
+from ledgerhound.jobs.monitoring import run_feature_drift, run_review_queue, run_score_calibration
+from ledgerhound.jobs.payment_scoring import run_payment_scoring
 from ledgerhound.jobs.sql_report import run_sql_report
 from ledgerhound.models.trees import EARLY_STOPPED_TREES, SAMPLED_TREES
 from ledgerhound.operators.rates import table_summary
@@ -95,6 +98,7 @@ def _train_trees(spark: SparkSession, args: Arguments) -> DataFrame:
         trees=_TREES[args.trees],
         leak_free=args.leak_free,
     )
+    print(f"Saved the model to {run.model_path}")
     print(f"On the validation rows: {run.validation.asDict()}")
     print(f"On the test rows: {run.test_confusion.first().asDict()}")
     return run.test_report
@@ -105,6 +109,11 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_card_scoring(spark, args.bundle, args.input, args.output, args.name, args.head)
 
 
+def _score_payments(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Decide every payment with the model that train-trees saved."""
+    return run_payment_scoring(spark, args.model, args.input, args.output)
+
+
 def _score_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score delivered CSV files, each by its own header."""
     scores = run_delivery_scoring(spark, args.bundle, args.input, args.output, args.name)
@@ -116,6 +125,21 @@ def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_model_evaluation(spark, args.input, args.output, args.holdout)
 
 
+def _calibrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn the scores of a score log into fraud probabilities."""
+    return run_score_calibration(spark, args.input, args.output, args.mapping).errors
+
+
+def _review_queue(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List each model's riskiest accounts of every day, from a score log."""
+    return run_review_queue(spark, args.input, args.payments, args.output, args.length)
+
+
+def _drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report how far each payment feature has moved from the training period."""
+    return run_feature_drift(spark, args.input, args.output)
+
+
 def _cross_validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cross-validate the logistic baseline on a card table or CSV."""
     return run_cross_validation(spark, args.input, args.output, args.folds, args.seed).metrics
@@ -180,6 +204,16 @@ def build_parser() -> argparse.ArgumentParser:
         scoring.add_argument("--bundle", required=True, help="a saved bundle or a table of them")
         scoring.add_argument("--name", help="which bundle of the table to use")
 
+    score_payments = command("score-payments", _score_payments)
+    score_payments.add_argument("--model", required=True, help="the model folder of train-trees")
+
+    calibrate = command("calibrate", _calibrate)
+    calibrate.add_argument("--mapping", help="apply this saved mapping instead of learning one")
+    review_queue = command("review-queue", _review_queue)
+    review_queue.add_argument("--payments", required=True, help="the payments that were scored")
+    review_queue.add_argument("--length", type=int, default=QUEUE_LENGTH)
+    command("drift", _drift)
+
     command("evaluate", _evaluate).add_argument("--holdout", default="test")
     cross_validate = command("cross-validate", _cross_validate)
     cross_validate.add_argument("--folds", type=int, default=5)

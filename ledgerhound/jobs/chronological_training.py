@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgerhound.evaluation import curves, thresholds
 from ledgerhound.evaluation.decisions import classification_report, confusion_matrix
 from ledgerhound.functions.scores import decision
+from ledgerhound.models.payment_model import PaymentModel
 from ledgerhound.models.trees import SAMPLED_TREES, BoostedTrees, TreeSettings, fit_boosted_trees
 from ledgerhound.models.vectors import split_examples, training_median
+from ledgerhound.operators.quantiles import exact_median
 from ledgerhound.operators.splits import DEFAULT_SEED, in_split
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import LABEL, PAYMENTS
@@ -21,6 +23,8 @@ class ChronologicalRun(NamedTuple):
     """What a chronological training run produced."""
 
     model: BoostedTrees
+    model_path: str
+    """Where the trees were saved with their threshold, for the payment scoring run."""
     validation: Row
     """The model used, its average precision, and the threshold with what it achieves."""
     test_confusion: DataFrame
@@ -61,14 +65,15 @@ def run_chronological_training(
 
     The threshold has the best F1 or, given ``min_precision``, the highest recall at that
     precision; if no score reaches it, the threshold is null and flags nothing. The output folder
-    gets ``scores``, ``validation``, ``validation_pr_curve``, ``test_confusion`` and
+    gets ``model``, ``scores``, ``validation``, ``validation_pr_curve``, ``test_confusion`` and
     ``test_report``.
 
     A user's first payment gets the median of all amounts as its prior average or, with
     ``leak_free``, the median of the training rows alone.
     """
     payments = PAYMENTS.read(spark, payments_path)
-    examples = split_examples(payments, training_median(payments) if leak_free else None)
+    median = training_median(payments) if leak_free else exact_median(payments, "amount")
+    examples = split_examples(payments, median)
     model = fit_boosted_trees(in_split(examples, "train"), trees, seed=seed)
 
     output = OutputFolder(spark, output_dir)
@@ -77,10 +82,11 @@ def run_chronological_training(
     output.table("validation_pr_curve", curves.precision_recall_curve(points))
     summary = _validation_summary(points, trees.name, min_precision)
     validation = output.csv("validation", summary).first()
+    model_path = output.publish("model", PaymentModel(model, median, validation.threshold).save)
 
     matrix = confusion_matrix(in_split(scores, "test"), threshold=validation.threshold)
     test_confusion = output.csv("test_confusion", matrix)
     test_report = output.csv("test_report", classification_report(test_confusion))
     threshold = F.lit(validation.threshold).cast("double")
     scored = scores.withColumns({"threshold": threshold, "pred": decision("score", threshold)})
-    return ChronologicalRun(model, validation, test_confusion, test_report, scored)
+    return ChronologicalRun(model, model_path, validation, test_confusion, test_report, scored)

@@ -6,8 +6,9 @@ runs no stored code.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,12 @@ from ledgerhound.functions.scores import DEFAULT_THRESHOLD, decision, sigmoid
 from ledgerhound.functions.values import constant_table, double_array, sql_double
 from ledgerhound.models.layers import Layer, as_matrix, margins
 from ledgerhound.models.scaling import Scaler
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import MODEL_BUNDLES
 
-# Models are compiled into the plan. A registry beyond this size must be filtered first.
-MAX_BUNDLES = 1_000
+# Models travel with the plan, so a registry is worked through in groups of about this size.
+GROUP_BYTES = 8 * 1024 * 1024
+GROUP_BUNDLES = 256
 
 
 class MissingFeaturesError(ValueError):
@@ -96,7 +99,7 @@ class Bundle:
         """The bundle that a row of a bundle table describes."""
         scaler = Scaler(tuple(row.features), tuple(row.means), tuple(row.scales))
         layers = [(np.array(layer.weights), np.array(layer.biases)) for layer in row.layers]
-        return cls(row.bundle_name, scaler, layers, row.threshold)
+        return cls(row.bundle_name, scaler, layers, row.asDict().get("threshold"))
 
 
 def log_odds_of_each(bundles: Sequence[Bundle], columns: Sequence[str]) -> Column:
@@ -128,20 +131,28 @@ def log_odds_of_each(bundles: Sequence[Bundle], columns: Sequence[str]) -> Colum
     return log_odds(double_array(used))
 
 
-def load_bundles(table: DataFrame) -> list[Bundle]:
-    """All bundles of a bundle table, by name."""
-    rows = table.orderBy("bundle_name").take(MAX_BUNDLES + 1)
-    if len(rows) > MAX_BUNDLES:
-        raise ValueError(f"More than {MAX_BUNDLES} bundles; select the ones to use")
-    return [Bundle.from_row(row) for row in rows]
+def for_each_group(table: DataFrame, build: Callable[[list[Row]], DataFrame]) -> DataFrame:
+    """Unite what ``build`` makes of each group of a bundle table's rows, however many it has.
+
+    A full group's result is stored before the next group is fetched, so only one is ever held.
+    """
+    row = F.struct("*")
+    results, group, held = [], [], 0
+    for bundle, size in table.select(row, F.octet_length(F.to_json(row))).toLocalIterator():
+        if group and (held + size > GROUP_BYTES or len(group) == GROUP_BUNDLES):
+            results.append(materialize(build(group)))
+            group, held = [], 0
+        group.append(bundle)
+        held += size
+    return reduce(DataFrame.union, results, build(group))
 
 
 def load_bundle(spark: SparkSession, path: str, name: str | None = None) -> Bundle:
     """Load a stored bundle. The name may be left out if the path holds only one."""
     table = MODEL_BUNDLES.read(spark, path)
-    found = load_bundles(table if name is None else table.where(F.col("bundle_name") == name))
+    found = (table if name is None else table.where(F.col("bundle_name") == name)).take(2)
     if not found:
         raise LookupError(f"No bundle{f' named {name!r}' if name else ''} in {path}")
     if len(found) > 1:
-        raise LookupError(f"{path} holds {len(found)} bundles; name the one to use")
-    return found[0]
+        raise LookupError(f"{path} holds several bundles; name the one to use")
+    return Bundle.from_row(found[0])

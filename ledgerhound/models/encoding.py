@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.values import constant_table, literal
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.running import sum_before, with_running
 from ledgerhound.sources.scratch import materialize
@@ -25,8 +28,8 @@ def _flags(slot: Column, width: int) -> Column:
 class CategoryEncoder:
     """Learned categories, held as a table of ``column``, ``category`` and ``slot``.
 
-    Store that table and pass it back to the constructor to encode other rows. MLlib's indexer
-    would gather the categories in one process and order them by UTF-16 unit, not by code point.
+    They never leave the cluster. MLlib's indexer would gather them in one process, and order them
+    by UTF-16 unit instead of code point.
     """
 
     columns: Sequence[str]
@@ -45,28 +48,53 @@ class CategoryEncoder:
         )
         return cls(columns, materialize(slots))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``<column>_flags`` for each column; a null or unseen value gives all zeros."""
-        widths = dict(self.categories.groupBy("column").count().collect())
-        encoded = rows
+    def save(self, path: str) -> None:
+        """Write the encoder to a new folder."""
+        self.categories.write.parquet(f"{path}/categories")
+        spark = self.categories.sparkSession
+        columns = constant_table(spark, [{"columns": list(self.columns)}], "columns array<string>")
+        columns.write.parquet(f"{path}/columns")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CategoryEncoder:
+        """The encoder that `save` wrote."""
+        columns = spark.read.parquet(f"{path}/columns").first()[0]
+        return cls(columns, spark.read.parquet(f"{path}/categories"))
+
+    @cached_property
+    def widths(self) -> dict[str, int]:
+        """The number of categories of each column."""
+        counts = dict(self.categories.groupBy("column").count().collect())
+        return {name: counts.get(name, 0) for name in self.columns}
+
+    @property
+    def offsets(self) -> dict[str, int]:
+        """Where each column's flags start when all are laid end to end."""
+        return dict(zip(self.columns, accumulate(self.widths.values(), initial=0)))
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_slot`` for each column: its category's number, or null without one."""
         for name in self.columns:
             slots = self.categories.where(F.col("column") == name).select(
-                F.col("category").alias(name), F.col("slot").cast("int").alias("_slot")
-            )
-            encoded = (
-                lookup_join(encoded, slots, [name], "left")
-                .withColumn(f"{name}_flags", _flags(F.col("_slot"), widths.get(name, 0)))
-                .drop("_slot")
+                F.col("category").alias(name), F.col("slot").cast("int").alias(f"{name}_slot")
             )
-        return encoded.select(*rows.columns, *self.flag_columns())
+            rows = lookup_join(rows, slots, [name], "left")
+        return rows
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_flags`` for each column; a null or unseen value gives all zeros."""
+        flags = [_flags(F.col(f"{name}_slot"), width) for name, width in self.widths.items()]
+        named = (column.alias(name) for column, name in zip(flags, self.flag_columns()))
+        return self.with_slots(rows).select(*rows.columns, *named)
 
     def flag_columns(self) -> list[str]:
         """The names of the arrays that `transform` adds."""
         return [f"{name}_flags" for name in self.columns]
 
-    def flag_names(self) -> list[str]:
-        """``column=category`` for each flag: as many names as one encoded row has entries."""
-        ordered = sorted(
-            self.categories.collect(), key=lambda row: (self.columns.index(row.column), row.slot)
+    def flag_names(self) -> DataFrame:
+        """Each flag's ``position`` among all flags, and its ``name``, ``column=category``."""
+        offset = literal(self.offsets, "map<string, bigint>")[F.col("column")]
+        return self.categories.select(
+            (offset + F.col("slot")).alias("position"),
+            F.concat_ws("=", "column", "category").alias("name"),
         )
-        return [f"{row.column}={row.category}" for row in ordered]

@@ -24,7 +24,7 @@ from ledgerhound.functions.shipping import ship_with_tasks
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.layers import as_layers, as_matrix, loss_gradient, total_log_loss
 from ledgerhound.models.scaling import Scaler
-from ledgerhound.models.sharding import shard_count
+from ledgerhound.models.sharding import ROWS_PER_SHARD, shard_count
 from ledgerhound.operators.balance import class_counts
 from ledgerhound.operators.splits import DEFAULT_SEED, stratified_split
 from ledgerhound.sources.scratch import cached
@@ -34,8 +34,6 @@ ship_with_tasks(__name__)
 
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
-# A small shard shrinks its minibatches, down to a limit, to get this many steps out of a pass.
-_STEPS_PER_PASS, _MIN_BATCH_SIZE = 100, 8
 # The parameters of this many shards are added up without a shuffle.
 MAX_SHARDS_SUMMED_DIRECTLY = 16
 
@@ -50,7 +48,9 @@ class NetworkSettings:
     held_back_share: float = 0.1
     min_improvement: float = 1e-4
     learning_rate: float = 1e-3
-    batch_size: int = 200
+    batch_size: int = 32
+    """Rows per step in each shard. All shards step at once, so a step uses this many of each."""
+    rows_per_shard: int = ROWS_PER_SHARD
     l2_penalty: float = 1e-4
 
 
@@ -68,9 +68,9 @@ class _Pass(NamedTuple):
     steps_taken: int
     sizes: tuple[int, ...]
     shards: int
-    batch_size: int
     settings: NetworkSettings
     seed: int
+    learns: bool = True
 
 
 def _pack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +94,8 @@ def _train_shard(plan: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         held, fitted = matrix[is_held], random.permutation(matrix[~is_held])
         loss += total_log_loss(incoming, held[:, 2:], held[:, 1])
         held_rows, fitted_rows = held_rows + len(held), fitted_rows + len(fitted)
-        for start in range(0, len(fitted), plan.batch_size):
-            rows = fitted[start : start + plan.batch_size]
+        for start in range(0, len(fitted) if plan.learns else 0, plan.settings.batch_size):
+            rows = fitted[start : start + plan.settings.batch_size]
             gradient = loss_gradient(layers, rows[:, 2:], rows[:, 1])
             gradient += plan.settings.l2_penalty / len(rows) * parameters
             step += 1
@@ -149,14 +149,18 @@ def _blocks(train: DataFrame, scaler: Scaler, shards: int, key: str, seed: int)
 def _train(blocks: DataFrame, plan: _Pass, steps_per_pass: int) -> tuple[np.ndarray, list[float]]:
     """Make passes until the budget or the patience is used up; return the best parameters.
 
-    A pass is judged by the scan that makes the next one, which halves the number of scans.
+    A pass is judged by the scan that makes the next one, which halves the number of scans. Only
+    where the verdict may end the training does a scan judge without learning.
     """
     settings = plan.settings
-    best, losses, stale = plan.state[0], [], 0
-    _, state = _run_pass(blocks, plan)
+    best, losses, stale, state = plan.state[0], [], 0, None
     while len(losses) < settings.max_passes and stale < settings.patience:
+        if state is None:
+            _, state = _run_pass(blocks, plan)
         plan = plan._replace(state=state, steps_taken=plan.steps_taken + steps_per_pass)
-        loss, state = _run_pass(blocks, plan)
+        goes_on = len(losses) + 1 < settings.max_passes and stale + 1 < settings.patience
+        loss, learned = _run_pass(blocks, plan._replace(learns=goes_on))
+        state = learned if goes_on else None
         lowest = min(losses, default=math.inf)
         stale = 0 if loss < lowest - settings.min_improvement else stale + 1
         if loss < lowest:
@@ -179,13 +183,12 @@ def fit_network(
     """
     counts = class_counts(train).require_both()
     scaler = Scaler.fit(train.where(F.col(LABEL).isNotNull()), features)
-    shards = shard_count(train.sparkSession, counts.total)
+    shards = shard_count(counts.total, settings.rows_per_shard)
     shard_rows = math.ceil(counts.total * (1 - settings.held_back_share) / shards)
-    batch_size = min(settings.batch_size, max(_MIN_BATCH_SIZE, shard_rows // _STEPS_PER_PASS))
     sizes = (len(features), *settings.hidden_units, 1)
-    plan = _Pass(_initial_state(sizes, seed), 0, sizes, shards, batch_size, settings, seed)
+    plan = _Pass(_initial_state(sizes, seed), 0, sizes, shards, settings, seed)
 
     divided = stratified_split(train, settings.held_back_share, 0, key, seed)
     with cached(_blocks(divided, scaler, shards, key, seed)) as blocks:
-        parameters, losses = _train(blocks, plan, math.ceil(shard_rows / batch_size))
+        parameters, losses = _train(blocks, plan, math.ceil(shard_rows / settings.batch_size))
     return FittedNetwork(Bundle("mlp", scaler, as_layers(parameters, sizes)), losses)

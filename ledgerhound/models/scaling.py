@@ -60,3 +60,12 @@ class Scaler:
     def from_table(cls, table: DataFrame) -> Scaler:
         """The scaler that `to_table` described."""
         return cls(*map(tuple, table.select("features", "means", "scales").first()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the statistics to a new folder."""
+        self.to_table(spark).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Scaler:
+        """The scaler that `save` wrote."""
+        return cls.from_table(spark.read.parquet(path))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerhound.evaluation import curves
 from ledgerhound.functions.scores import decision, sigmoid
 from ledgerhound.functions.values import constant_table, literal
-from ledgerhound.models.bundles import Bundle, log_odds_of_each
+from ledgerhound.models.bundles import Bundle, for_each_group, log_odds_of_each
 from ledgerhound.operators.cards import complete_rows
 from ledgerhound.sources.tables import LABEL
 
@@ -35,6 +35,15 @@ def fitting_bundles(bundles: Sequence[Bundle], features: Sequence[str]) -> list[
     return fitting
 
 
+def with_fitting_bundles(
+    table: DataFrame, features: Sequence[str], build: Callable[[list[Bundle]], DataFrame]
+) -> DataFrame:
+    """Unite what ``build`` makes of the `fitting_bundles` of a bundle table, group by group."""
+    return for_each_group(
+        table, lambda group: build(fitting_bundles(list(map(Bundle.from_row, group)), features))
+    )
+
+
 def score_with_each(rows: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
     """One row per bundle and input row, with ``score`` and ``pred``, from a single scan."""
     each = F.posexplode(log_odds_of_each(bundles, rows.columns)).alias("pos", "log_odds")

@@ -6,29 +6,30 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MIN_ROWS_PER_SHARD = 20_000
+ROWS_PER_SHARD = 25_000
+# Up to so many shards have the wanted size. Beyond, they first grow to what an executor can cache.
+_SMALL_SHARDS = 64
 _MAX_ROWS_PER_SHARD = 2_000_000
 _MAX_FITS_AT_ONCE = 8
 
 
-def shard_count(spark: SparkSession, row_count: int) -> int:
-    """Partitions for an iterative fit.
+def shard_count(row_count: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    """Partitions for an iterative fit, which launches a task per shard hundreds of times.
 
-    A fit launches its tasks hundreds of times, so a shard should hold enough rows to be worth a
-    task, yet few enough to stay in an executor's cache.
+    Sampling and averaging go by shard, so the number shapes the model. It therefore follows from
+    the rows and the setting alone, never from the size of the cluster.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_SHARD)
-    return max(2, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_SHARD))
+    wanted = min(row_count // rows_per_shard, _SMALL_SHARDS)
+    return max(2, wanted, math.ceil(row_count / max(rows_per_shard, _MAX_ROWS_PER_SHARD)))
 
 
 def spread(rows: DataFrame, row_count: int) -> DataFrame:
     """Deal a small table into even shards. A large one is read by enough tasks as it is."""
-    spark = rows.sparkSession
-    shards = shard_count(spark, row_count)
-    return rows if shards > spark.sparkContext.defaultParallelism else rows.repartition(shards)
+    shards = shard_count(row_count)
+    return rows if shards >= _SMALL_SHARDS else rows.repartition(shards)
 
 
 def fits_at_once(spark: SparkSession, row_count: int) -> int:
     """How many fits to run side by side. A large one gets the executors' caches to itself."""
-    room = 2 * spark.sparkContext.defaultParallelism // shard_count(spark, row_count)
+    room = 2 * spark.sparkContext.defaultParallelism // shard_count(row_count)
     return min(max(room, 1), _MAX_FITS_AT_ONCE)

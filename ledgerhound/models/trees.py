@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerhound.functions.scores import fraud_probability
+from ledgerhound.functions.values import constant_table
 from ledgerhound.models.encoding import CategoryEncoder
-from ledgerhound.models.sharding import shard_count
-from ledgerhound.models.vectors import CATEGORICAL_FEATURES, NUMERIC_FEATURES, with_feature_vector
+from ledgerhound.models.sharding import ROWS_PER_SHARD, shard_count
+from ledgerhound.models.vectors import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ledgerhound.operators.balance import class_counts
 from ledgerhound.operators.splits import DEFAULT_SEED, stratified_split
 from ledgerhound.sources.scratch import enable_checkpoints
@@ -20,6 +24,8 @@ from ledgerhound.sources.tables import LABEL
 
 _HELD_BACK_SHARE = 0.1
 _MIN_IMPROVEMENT = 1e-7
+# The search for the stopping point starts with so many times the patience, and widens as fast.
+_SEARCH_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,9 @@ class TreeSettings:
     min_rows_per_leaf: int = 1
     stop_early_above: int | None = None
     """With more training rows than this, a tenth is held back to decide when to stop."""
+    patience: int = 10
+    """Training stops once so many trees in a row have not improved the held-back loss."""
+    rows_per_shard: int = ROWS_PER_SHARD
 
 
 SAMPLED_TREES = TreeSettings("boosted trees, sampled", row_share=0.8, feature_share=0.8)
@@ -44,6 +53,18 @@ EARLY_STOPPED_TREES = TreeSettings(
 )
 
 
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """An MLlib vector of ``index`` and ``value`` entries. Only a parser can make one in SQL."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
+
+
 @dataclass(frozen=True)
 class TreeInputs:
     """What turns payment features into the complete vectors that MLlib's trees need."""
@@ -59,9 +80,25 @@ class TreeInputs:
         return cls(CategoryEncoder.fit(train, CATEGORICAL_FEATURES), fills)
 
     def transform(self, examples: DataFrame) -> DataFrame:
-        """Add the MLlib vector ``features``."""
-        vectors = with_feature_vector(examples.fillna(self.fills), self.encoder)
-        return vectors.withColumn("features", array_to_vector(F.col("features")))
+        """Add the sparse vector ``features``: the indicators, then the numbers of `fills`.
+
+        Numbers are rounded to single precision, so that the order in which a sum happened to be
+        added up cannot move a row across a split.
+        """
+        flags = sum(self.encoder.widths.values())
+        entries = [
+            (F.col(f"{name}_slot") + offset, F.lit(1.0))
+            for name, offset in self.encoder.offsets.items()
+        ] + [
+            (F.lit(index), F.coalesce(name, F.lit(fill)).cast("float").cast("double"))
+            for index, (name, fill) in enumerate(self.fills.items(), start=flags)
+        ]
+        every = F.array(*(F.struct(i.alias("index"), value.alias("value")) for i, value in entries))
+        listed = self.encoder.with_slots(examples).withColumn(
+            "_entries", F.filter(every, lambda entry: entry["index"].isNotNull())
+        )
+        vector = _sparse_vector(flags + len(self.fills), F.col("_entries"))
+        return listed.select(*examples.columns, vector.alias("features"))
 
 
 @dataclass(frozen=True)
@@ -81,6 +118,65 @@ class BoostedTrees:
         predicted = self.model.transform(self.inputs.transform(examples))
         return predicted.select(*examples.columns, fraud_probability("probability").alias("score"))
 
+    def save(self, path: str) -> None:
+        """Write trees, categories and the numeric features with their fills to a new folder."""
+        encoder, fills = self.inputs.encoder, self.inputs.fills
+        self.model.save(f"{path}/trees")
+        encoder.save(f"{path}/encoder")
+        constant_table(
+            encoder.categories.sparkSession,
+            [{"features": list(fills), "fills": list(fills.values())}],
+            "features array<string>, fills array<double>",
+        ).write.parquet(f"{path}/numbers")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
+        """The ensemble that `save` wrote."""
+        fills = dict(zip(*spark.read.parquet(f"{path}/numbers").first()))
+        inputs = TreeInputs(CategoryEncoder.load(spark, f"{path}/encoder"), fills)
+        return cls(inputs, GBTClassificationModel.load(f"{path}/trees"))
+
+
+def stopping_point(losses: Sequence[float], patience: int) -> int | None:
+    """The first number of trees whose last ``patience`` all failed to beat the loss before them.
+
+    ``losses[n]`` is the held-back loss with n trees.
+    """
+    for count in range(patience, len(losses)):
+        before, *since = losses[count - patience : count + 1]
+        if min(since) >= before - _MIN_IMPROVEMENT:
+            return count
+    return None
+
+
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures, 2
+    )
+    return GBTClassificationModel(shorter)
+
+
+def _fit_until_stale(
+    booster: GBTClassifier, examples: DataFrame, settings: TreeSettings
+) -> GBTClassificationModel:
+    """Grow trees until the held-back rows have stopped gaining.
+
+    MLlib can neither wait for a gain nor continue a model. But a longer ensemble starts with the
+    trees of a shorter one, so ever longer ones are fitted until one contains the stopping point.
+    """
+    trees = settings.patience
+    while True:
+        trees = min(_SEARCH_GROWTH * trees, settings.trees)
+        model = booster.setMaxIter(trees).fit(examples.where("NOT held_back"))
+        # MLlib reports twice the log loss. Without any tree, every score is one half.
+        doubled = model.evaluateEachIteration(examples.where("held_back"))
+        count = stopping_point([math.log(2), *(loss / 2 for loss in doubled)], settings.patience)
+        if count is not None:
+            return _first_trees(model, count)
+        if trees == settings.trees:
+            return model
+
 
 def fit_boosted_trees(
     train: DataFrame,
@@ -105,19 +201,21 @@ def fit_boosted_trees(
         seed=seed,
     )
     held_back = F.lit(False)
-    if settings.stop_early_above is not None and counts.total > settings.stop_early_above:
+    stops_early = settings.stop_early_above is not None and counts.total > settings.stop_early_above
+    if stops_early:
         train = stratified_split(train, _HELD_BACK_SHARE, 0, key, seed)
         held_back = F.col("split") != "train"
-        booster.setParams(validationIndicatorCol="held_back", validationTol=_MIN_IMPROVEMENT)
 
     # MLlib pairs rows with their residuals by position, so a partition that is lost must come
     # back in the same order. The checkpoint also keeps each of the many small jobs short.
     enable_checkpoints(spark)
     examples = (
-        inputs.transform(train.repartition(shard_count(spark, counts.total), key))
+        inputs.transform(train)
+        .repartition(shard_count(counts.total, settings.rows_per_shard), key)
         .sortWithinPartitions(key)
         .withColumns({"weight": counts.positive_weight(), "held_back": held_back})
         .select("features", LABEL, "weight", "held_back")
         .checkpoint()
     )
-    return BoostedTrees(inputs, booster.fit(examples))
+    model = _fit_until_stale(booster, examples, settings) if stops_early else booster.fit(examples)
+    return BoostedTrees(inputs, model)

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.values import all_present, double_array
+from ledgerhound.functions.values import all_present, constant_table, double_array
 from ledgerhound.models.encoding import CategoryEncoder
-from ledgerhound.operators.cards import FEATURE_NAMES
-from ledgerhound.operators.history import PRIOR_AVERAGE, PRIOR_COUNT, with_model_features
+from ledgerhound.operators.history import (
+    PRIOR_AVERAGE,
+    PRIOR_COUNT,
+    TABLE_MEDIAN,
+    Fill,
+    with_model_features,
+)
 from ledgerhound.operators.quantiles import exact_median
 from ledgerhound.operators.splits import chronological_split, in_split, numbered_chronological_split
 from ledgerhound.sources.scratch import materialize
@@ -24,7 +29,7 @@ def training_median(payments: DataFrame) -> float | None:
     return exact_median(in_split(split, "train"), "amount")
 
 
-def split_examples(payments: DataFrame, fill: float | None = None) -> DataFrame:
+def split_examples(payments: DataFrame, fill: Fill = TABLE_MEDIAN) -> DataFrame:
     """The timed, labelled payments with their features, ``sort_pos`` and chronological ``split``.
 
     History is computed before any row is dropped, so unlabelled payments count towards it. The
@@ -38,9 +43,14 @@ def split_examples(payments: DataFrame, fill: float | None = None) -> DataFrame:
 
 
 def with_feature_vector(examples: DataFrame, encoder: CategoryEncoder) -> DataFrame:
-    """Add the array ``features``, unscaled and with nulls kept; its metadata names the entries."""
-    names = [*encoder.flag_names(), *NUMERIC_FEATURES]
+    """Add the array ``features``, unscaled and with nulls kept."""
     vector = F.concat(*encoder.flag_columns(), double_array(NUMERIC_FEATURES))
-    return encoder.transform(examples).select(
-        *examples.columns, vector.alias("features", metadata={FEATURE_NAMES: names})
-    )
+    return encoder.transform(examples).select(*examples.columns, vector.alias("features"))
+
+
+def feature_names(encoder: CategoryEncoder) -> DataFrame:
+    """The ``name`` of the entry at each ``position`` of a feature vector, counted from 0."""
+    numeric = enumerate(NUMERIC_FEATURES, start=sum(encoder.widths.values()))
+    rows = [{"position": position, "name": name} for position, name in numeric]
+    spark = encoder.categories.sparkSession
+    return encoder.flag_names().union(constant_table(spark, rows, "position bigint, name string"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.jobs.card_load import LINE_KEY, run_card_load
 from ledgerhound.jobs.card_scoring import run_delivery_scoring
-from ledgerhound.models.bundles import load_bundles
+from ledgerhound.models.bundles import for_each_group
 from ledgerhound.operators import csv_lines
 from ledgerhound.plans.fragments import BUNDLE_ROWS, bundle_score_sql
 from ledgerhound.sources.scratch import scratch_path
@@ -53,8 +53,9 @@ GROUP BY ALL
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file and stored model, which of the model's features the file lacks."""
-    needs = {b.name: b.features for b in load_bundles(MODEL_BUNDLES.load(spark, data_dir))}
-    checked = csv_lines.check_columns(CARD_CSV_LINES.load(spark, data_dir), needs)
+    lines = CARD_CSV_LINES.load(spark, data_dir)
+    needs = MODEL_BUNDLES.load(spark, data_dir).select("bundle_name", "features")
+    checked = for_each_group(needs, lambda group: csv_lines.check_columns(lines, dict(group)))
     return checked.withColumnRenamed("name", "bundle_name")
 
 

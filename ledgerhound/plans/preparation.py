@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.values import all_present
+from ledgerhound.jobs.preparation import run_encoding, run_scaling, run_vectorizing
 from ledgerhound.models import vectors
-from ledgerhound.models.encoding import CategoryEncoder
-from ledgerhound.models.scaling import Scaler
 from ledgerhound.operators import balance, splits
 from ledgerhound.plans.fragments import CARD_ROWS
 from ledgerhound.plans.histories import payment_history_sql
 from ledgerhound.sources.scratch import scratch_path
-from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import CARD_FEATURES, CARD_PAYMENTS, LABEL, PAYMENTS
 
 logger = logging.getLogger(__name__)
@@ -93,10 +91,7 @@ FROM (SELECT *, count(*) OVER () AS n, count(*) OVER (PARTITION BY is_fraud) AS
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """All card features, standardized with stored statistics of the labelled rows."""
-    cards = CARD_PAYMENTS.load(spark, data_dir)
-    scaler = Scaler.fit(cards.where(F.col(LABEL).isNotNull()), CARD_FEATURES)
-    OutputFolder(spark, scratch_path(spark, "scaling")).table("scaler", scaler.to_table(spark))
-    return scaler.transform(cards.select("row_id", *CARD_FEATURES))
+    return run_scaling(spark, CARD_PAYMENTS.path(data_dir), scratch_path(spark, "scaling"))
 
 
 _SCALED = ", ".join(
@@ -111,10 +106,7 @@ SELECT row_id, {_SCALED} FROM (SELECT *, is_fraud IS NOT NULL AS labelled FROM {
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device and country as indicators, with categories learned from the earliest 60%."""
-    payments = PAYMENTS.load(spark, data_dir).select("tx_id", "ts", *vectors.CATEGORICAL_FEATURES)
-    divided = splits.chronological_split(payments.where(F.col("ts").isNotNull()))
-    encoder = CategoryEncoder.fit(splits.in_split(divided, "train"), vectors.CATEGORICAL_FEATURES)
-    return encoder.transform(payments).select("tx_id", *encoder.flag_columns())
+    return run_encoding(spark, PAYMENTS.path(data_dir), scratch_path(spark, "encoding"))
 
 
 ONE_HOT_ENCODE_SQL = f"""
@@ -124,11 +116,8 @@ SELECT tx_id, {_flags("device")} AS device_flags, {_flags("country")} AS country
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready vectors with label and split; the metadata of ``features`` names its entries."""
-    examples = vectors.split_examples(PAYMENTS.load(spark, data_dir))
-    encoder = CategoryEncoder.fit(splits.in_split(examples, "train"), vectors.CATEGORICAL_FEATURES)
-    assembled = vectors.with_feature_vector(examples, encoder)
-    return assembled.select("sort_pos", "tx_id", "split", LABEL, "features")
+    """Model-ready vectors with label and split; the names of their entries are written too."""
+    return run_vectorizing(spark, PAYMENTS.path(data_dir), scratch_path(spark, "vectors")).vectors
 
 
 FEATURE_VECTORS_SQL = f"""

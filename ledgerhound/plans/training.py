@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.evaluation.thresholds import DEFAULT_PRECISION_FLOOR
+from ledgerhound.functions.values import all_present
 from ledgerhound.jobs.backtests import run_cross_validation, run_walk_forward
 from ledgerhound.jobs.baseline_training import run_baseline_training
 from ledgerhound.jobs.card_scoring import run_card_scoring
 from ledgerhound.jobs.chronological_training import run_chronological_training
+from ledgerhound.jobs.payment_scoring import run_payment_scoring
 from ledgerhound.models import scoring
-from ledgerhound.models.bundles import Bundle, load_bundles
 from ledgerhound.models.logistic import fit_logistic, parameter_table
 from ledgerhound.models.network import fit_network
 from ledgerhound.models.trees import EARLY_STOPPED_TREES, fit_boosted_trees
 from ledgerhound.models.vectors import split_examples
 from ledgerhound.operators.cards import complete_rows, training_rows
-from ledgerhound.operators.splits import in_split, stratified_split
+from ledgerhound.operators.history import PRIOR_COUNT
+from ledgerhound.operators.splits import chronological_split, in_split, stratified_split
 from ledgerhound.plans.fragments import (
     BUNDLE_ROWS,
     CARD_ROWS,
@@ -77,6 +80,18 @@ def chrono_precision_floor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ).scored
 
 
+def payment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the chronological model, then reload it and decide every payment."""
+    folder, payments_path = scratch_path(spark, "payment-scoring"), PAYMENTS.path(data_dir)
+    training = run_chronological_training(spark, payments_path, f"{folder}/training")
+    decisions = run_payment_scoring(spark, training.model_path, payments_path, f"{folder}/scoring")
+    is_example = all_present(["ts", LABEL])
+    examples = chronological_split(decisions.where(is_example), ties=[PRIOR_COUNT])
+    return examples.unionByName(decisions.where(~is_example), allowMissingColumns=True).select(
+        "tx_id", "split", LABEL, "score", "threshold", "pred"
+    )
+
+
 def baseline_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the baseline training, with the threshold chosen on test, and return every decision."""
     output_dir = scratch_path(spark, "baseline-training")
@@ -101,14 +116,10 @@ def train_then_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _card_bundles(spark: SparkSession, data_dir: str) -> list[Bundle]:
-    return scoring.fitting_bundles(load_bundles(MODEL_BUNDLES.load(spark, data_dir)), CARD_FEATURES)
-
-
 def score_with_all_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole card table, scored with every stored model that fits it."""
-    cards = CARD_PAYMENTS.load(spark, data_dir)
-    return scoring.score_with_each(cards, _card_bundles(spark, data_dir), ["row_id"])
+    score = partial(scoring.score_with_each, CARD_PAYMENTS.load(spark, data_dir), keep=["row_id"])
+    return scoring.with_fitting_bundles(MODEL_BUNDLES.load(spark, data_dir), CARD_FEATURES, score)
 
 
 _FITTING = f"""(
@@ -127,7 +138,8 @@ JOIN {_FITTING} USING (bundle_name)
 
 def bundle_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models compared on the same labelled card payments."""
-    return scoring.leaderboard(CARD_PAYMENTS.load(spark, data_dir), _card_bundles(spark, data_dir))
+    compare = partial(scoring.leaderboard, CARD_PAYMENTS.load(spark, data_dir))
+    return scoring.with_fitting_bundles(MODEL_BUNDLES.load(spark, data_dir), CARD_FEATURES, compare)
 
 
 BUNDLE_LEADERBOARD_SQL = f"""

@@ -7,21 +7,30 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerhound import cli
 from ledgerhound.jobs.baseline_training import run_baseline_training
 from ledgerhound.jobs.card_load import run_card_load
 from ledgerhound.jobs.card_profile import run_card_profile
 from ledgerhound.jobs.card_scoring import run_card_scoring, run_delivery_scoring
-from ledgerhound.jobs.chronological_training import run_chronological_training
+from ledgerhound.jobs.chronological_training import ChronologicalRun, run_chronological_training
+from ledgerhound.jobs.payment_scoring import run_payment_scoring
 from ledgerhound.jobs.sql_report import PRIOR_AVERAGE_REPORT, run_sql_report
 from ledgerhound.models.bundles import MissingFeaturesError
+from ledgerhound.models.network import NetworkSettings
 from ledgerhound.models.trees import SAMPLED_TREES
 from ledgerhound.plans import histories, training
-from ledgerhound.sources.tables import CARD_CSV_NAMES, CARD_PAYMENTS, MODEL_BUNDLES, PAYMENTS
+from ledgerhound.sources.tables import (
+    CARD_CSV_LINES,
+    CARD_CSV_NAMES,
+    CARD_PAYMENTS,
+    MODEL_BUNDLES,
+    PAYMENTS,
+)
 from tests import brute_force
-from tests.building import column, tuples
-from tests.comparing import assert_matches_sql
+from tests.building import column, tuples, write_table
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def written_csv(folder: Path) -> pd.DataFrame:
@@ -84,6 +93,19 @@ def test_loading_a_delivery_again_adds_only_new_files(spark, tmp_path, delivery)
     assert "oops" in column(load.quarantine, "line_text", "reason")[0]
 
 
+def test_a_line_leaves_the_quarantine_once_it_can_be_read(spark, tmp_path):
+    def load(name: str, lines: dict[int, str]):
+        rows = [(1, number, text) for number, text in lines.items()]
+        delivery_path = write_table(tmp_path / name, rows, CARD_CSV_LINES.schema)
+        result = run_card_load(spark, delivery_path, str(tmp_path / "cards"))
+        return column(result.loaded, "line_no"), tuples(result.quarantine["line_no", "reason"])
+
+    header, good = ",".join(CARD_CSV_NAMES.values()), "1," * 30 + "0"
+    assert load("a", {2: good, 3: "1,2"}) == ([], [(2, "missing_columns"), (3, "missing_columns")])
+    assert load("b", {1: header, 2: good, 3: "1,2"}) == ([2], [(3, "field_count")])
+    assert load("c", {1: header, 2: "1,2", 3: good}) == ([2, 3], [])
+
+
 def test_a_refused_file_is_listed_with_all_it_lacks(spark, small_data, tmp_path, delivery):
     scores = run_delivery_scoring(
         spark, MODEL_BUNDLES.path(small_data), str(delivery), str(tmp_path), "network"
@@ -132,6 +154,20 @@ def test_scoring_a_csv_needs_all_features_in_any_order(spark, small_data, tmp_pa
         run_card_scoring(spark, baseline.bundle_path, path, str(tmp_path / "out"))
 
 
+def test_scoring_parquet_names_all_missing_features(spark, small_data, tmp_path, baseline):
+    CARD_PAYMENTS.load(spark, small_data).drop("v7", "amount").write.parquet(f"{tmp_path}/cards")
+    with pytest.raises(MissingFeaturesError, match="V7, Amount"):
+        run_card_scoring(spark, baseline.bundle_path, f"{tmp_path}/cards", f"{tmp_path}/out")
+
+
+def test_the_baseline_trains_on_the_stored_columns_in_their_order(spark, small_data, tmp_path):
+    columns = ["amount", "v3 * v4 AS v29", "row_id", "is_fraud", "v1", "elapsed_s"]
+    CARD_PAYMENTS.load(spark, small_data).selectExpr(*columns).write.parquet(f"{tmp_path}/cards")
+    brief = NetworkSettings(max_passes=1)
+    run = run_baseline_training(spark, f"{tmp_path}/cards", f"{tmp_path}/out", network=brief)
+    assert run.bundle.features == ("Amount", "v29", "V1")
+
+
 def test_the_quick_start_scores_every_row_that_has_all_features(spark, odd_data):
     scored = training.train_then_score_job(spark, odd_data)
     rows = scored.toPandas().set_index("row_id").sort_index()
@@ -146,17 +182,54 @@ def test_the_quick_start_scores_every_row_that_has_all_features(spark, odd_data)
 FEW_TREES = replace(SAMPLED_TREES, trees=8)
 
 
-def test_chronological_training_picks_the_best_f1_on_validation(spark, medium_data, tmp_path):
-    run = run_chronological_training(
-        spark, PAYMENTS.path(medium_data), str(tmp_path), trees=FEW_TREES
-    )
-    rows = run.scored.toPandas()
+@pytest.fixture
+def runs(monkeypatch) -> list[ChronologicalRun]:
+    """Have the named queries grow only a few trees, and keep the runs that they make."""
+    made = []
+
+    def run_briefly(*arguments, **options) -> ChronologicalRun:
+        made.append(run_chronological_training(*arguments, **options, trees=FEW_TREES))
+        return made[-1]
+
+    monkeypatch.setattr(training, "run_chronological_training", run_briefly)
+    return made
+
+
+def test_chronological_training_picks_the_best_f1_on_validation(spark, medium_data, runs):
+    rows, [run] = training.chrono_training_job(spark, medium_data).toPandas(), runs
     val, test = rows[rows.split == "val"], rows[rows.split == "test"]
     assert brute_force.f1_at(val, run.validation.threshold) == brute_force.best_f1(val)
     assert run.validation.average_precision == pytest.approx(brute_force.average_precision(val))
     assert brute_force.beats_chance_tenfold(test)
     assert run.test_confusion.first().tp == (test.pred & test.is_fraud).sum()
-    assert len(pd.read_parquet(tmp_path / "validation_pr_curve")) == val.score.nunique() + 1
+    curve = pd.read_parquet(Path(run.model_path).with_name("validation_pr_curve"))
+    assert len(curve) == val.score.nunique() + 1
+
+
+@pytest.mark.usefixtures("runs")
+def test_the_precision_floor_takes_the_lowest_score_that_meets_it(spark, medium_data, tmp_path):
+    # Most frauds get a made-up giveaway, so that a few trees can reach the floor.
+    telling = F.expr("if(is_fraud = 1 AND tx_id % 4 > 0, f0 + 50, f0)")
+    payments = PAYMENTS.load(spark, medium_data).withColumn("f0", telling)
+    payments.where("is_fraud = 1 OR tx_id % 5 = 0").write.parquet(PAYMENTS.path(str(tmp_path)))
+    rows = training.chrono_precision_floor_job(spark, str(tmp_path)).toPandas()
+    val = rows[rows.split == "val"]
+    lowest = min(cut for cut in set(val.score) if val.is_fraud[val.score >= cut].mean() >= 0.9)
+    assert set(rows.threshold) == {lowest} and (rows.pred == (rows.score >= lowest)).all()
+
+
+def test_the_reloaded_trees_decide_every_payment_as_before(spark, odd_data, tmp_path, runs):
+    decisions, [run] = training.payment_scoring_job(spark, odd_data), runs
+    payments = PAYMENTS.load(spark, odd_data)
+    assert decisions.where("score BETWEEN 0 AND 1").count() == payments.count()
+    assert_same_rows(decisions.where("split IS NOT NULL"), run.scored)
+
+    payments.drop("is_fraud").write.parquet(f"{tmp_path}/unlabelled")
+    unlabelled = run_payment_scoring(spark, run.model_path, f"{tmp_path}/unlabelled", str(tmp_path))
+    assert_same_rows(unlabelled["tx_id", "pred", "score"], decisions["tx_id", "pred", "score"])
+    payments.drop("device", "f3").write.parquet(f"{tmp_path}/lacking")
+    with pytest.raises(MissingFeaturesError, match="device, f3"):
+        run_payment_scoring(spark, run.model_path, f"{tmp_path}/lacking", str(tmp_path))
 
 
 def test_an_unreachable_precision_floor_flags_nothing(spark, odd_data, tmp_path):

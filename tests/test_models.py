@@ -7,38 +7,68 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from ledgerhound.jobs.backtests import run_cross_validation
 from ledgerhound.models import layers
 from ledgerhound.models.bundles import Bundle, MissingFeaturesError, load_bundle
 from ledgerhound.models.encoding import CategoryEncoder
 from ledgerhound.models.logistic import fit_logistic
 from ledgerhound.models.network import NetworkSettings, fit_network
 from ledgerhound.models.scaling import Scaler
-from ledgerhound.models.trees import EARLY_STOPPED_TREES, fit_boosted_trees
+from ledgerhound.models.sharding import shard_count
+from ledgerhound.models.trees import (
+    EARLY_STOPPED_TREES,
+    SAMPLED_TREES,
+    TreeInputs,
+    fit_boosted_trees,
+    stopping_point,
+)
 from ledgerhound.models.validation import walk_forward_scores
-from ledgerhound.models.vectors import split_examples
-from ledgerhound.operators.splits import in_split
-from ledgerhound.plans import training
-from ledgerhound.sources.tables import CARD_FEATURES, PAYMENTS
+from ledgerhound.models.vectors import NUMERIC_FEATURES, split_examples
+from ledgerhound.operators.cards import training_rows
+from ledgerhound.operators.splits import in_split, stratified_split
+from ledgerhound.plans import deliveries, histories, training
+from ledgerhound.sources.sinks import read_csv
+from ledgerhound.sources.tables import (
+    CARD_CSV_LINES,
+    CARD_FEATURES,
+    CARD_PAYMENTS,
+    MODEL_BUNDLES,
+    PAYMENTS,
+)
 from tests import brute_force
-from tests.building import column, payment, table, tuples
+from tests.building import column, payment, table, tuples, write_table
 
 
-def test_scaling_uses_the_population_deviation_and_can_be_stored(spark):
+def test_scaling_uses_the_population_deviation_and_can_be_stored(spark, tmp_path):
     rows = table(spark, [(x, 0.1, None) for x in (1.0, 2.0, 3.0)], "a double, b double, c double")
     scaler = Scaler.fit(rows, ["a", "b", "c"])
-    assert Scaler.from_table(scaler.to_table(spark)) == scaler
+    scaler.save(spark, f"{tmp_path}/scaler")
+    assert Scaler.load(spark, f"{tmp_path}/scaler") == scaler
     expected = [(pytest.approx(z), 0, None) for z in (-(1.5**0.5), 0, 1.5**0.5)]
     assert tuples(scaler.transform(rows)) == expected
 
 
-def test_unseen_and_null_categories_are_all_zeros(spark):
+def test_unseen_and_null_categories_are_all_zeros_with_a_reloaded_encoder(spark, tmp_path):
     train = table(spark, [("web",), ("android",), ("ios",), (None,)], "device string")
-    encoder = CategoryEncoder.fit(train, ["device"])
+    CategoryEncoder.fit(train, ["device"]).save(str(tmp_path))
+    encoder = CategoryEncoder.load(spark, str(tmp_path))
     encoded = encoder.transform(table(spark, [(None,), ("tv",), ("web",)], "device string"))
     assert column(encoded, "device_flags", "device") == [[0, 0, 0], [0, 0, 0], [0, 0, 1]]
-    assert encoder.flag_names() == ["device=android", "device=ios", "device=web"]
+    names = column(encoder.flag_names(), "name", "position")
+    assert names == ["device=android", "device=ios", "device=web"]
+
+
+def test_a_hundred_thousand_devices_become_sparse_tree_inputs(spark):
+    numbers = (f"0.5D AS {name}" for name in NUMERIC_FEATURES)
+    texts = "lpad(id, 5, '0') AS device", "'DE' AS country"
+    rows = spark.range(100_000).selectExpr(*texts, *numbers)
+    vectors = TreeInputs.fit(rows).transform(rows)
+    assert vectors.where("features IS NOT NULL").count() == 100_000
+    vector = vectors.where("device = '04711'").first().features
+    assert vector.size == 100_015 and list(vector.indices) == [4_711, *range(100_000, 100_015)]
 
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
@@ -99,26 +129,100 @@ def test_the_network_learns_what_no_line_separates_and_stops_without_progress(sp
     rows = spark.range(2_000).selectExpr(
         "id AS row_id", "sin(id) AS a", "cos(3 * id + 1) AS b", "int(a * b > 0) AS is_fraud"
     )
-    impatient = NetworkSettings(patience=3, min_improvement=1.0)
+    impatient = NetworkSettings(patience=3, min_improvement=1.0, batch_size=9)
     fitted = fit_network(rows, ["a", "b"], impatient)
     assert len(fitted.losses) == 4
     assert fitted.bundle.score(rows).where("pred = is_fraud").count() > 1_800
 
 
-def test_trees_stop_early_and_rank_later_frauds(spark, medium_data):
-    examples = split_examples(PAYMENTS.load(spark, medium_data))
-    hasty = replace(EARLY_STOPPED_TREES, learning_rate=0.5)
-    model = fit_boosted_trees(in_split(examples, "train"), hasty)
-    assert model.tree_count < hasty.trees
-    assert brute_force.beats_chance_tenfold(model.score(in_split(examples, "test")).toPandas())
+def scores_on_clusters(monkeypatch, fit_and_score) -> list:
+    """The scores as they come out when the library sees 2 cores and when it sees 7."""
+    results = []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        results.append(fit_and_score())
+    return results
+
+
+def test_the_network_is_accurate_on_32_shards_whatever_the_cluster(spark, large_data, monkeypatch):
+    rows = stratified_split(training_rows(CARD_PAYMENTS.load(spark, large_data)))
+    train, test = in_split(rows, "train"), in_split(rows, "test")
+    settings = NetworkSettings(rows_per_shard=train.count() // 32, max_passes=8)
+    assert shard_count(train.count(), settings.rows_per_shard) == 32
+
+    def fit_and_score() -> pd.DataFrame:
+        network = fit_network(train, CARD_FEATURES, settings).bundle
+        return network.score(test).orderBy("row_id").select("is_fraud", "score").toPandas()
+
+    small, large = scores_on_clusters(monkeypatch, fit_and_score)
+    assert np.allclose(small.score, large.score, rtol=0, atol=1e-6)
+    assert brute_force.beats_chance_tenfold(small)
+
+
+def test_trees_do_not_depend_on_the_cluster(spark, small_data, monkeypatch):
+    def fit_and_score() -> list[float]:
+        examples = split_examples(PAYMENTS.load(spark, small_data))
+        settings = replace(SAMPLED_TREES, trees=3, rows_per_shard=200)
+        model = fit_boosted_trees(in_split(examples, "train"), settings)
+        return column(model.score(examples), "score", "sort_pos")
+
+    small, large = scores_on_clusters(monkeypatch, fit_and_score)
+    assert small == pytest.approx(large, abs=1e-9)
+
+
+def test_the_tree_presets():
+    for preset in (SAMPLED_TREES, EARLY_STOPPED_TREES):
+        assert (preset.trees, preset.depth, preset.learning_rate) == (500, 6, 0.05)
+    assert (SAMPLED_TREES.row_share, SAMPLED_TREES.feature_share) == (0.8, 0.8)
+    assert (EARLY_STOPPED_TREES.row_share, EARLY_STOPPED_TREES.feature_share) == (1, 1)
+    assert (EARLY_STOPPED_TREES.stop_early_above, EARLY_STOPPED_TREES.patience) == (10_000, 10)
+
 
+def test_stopping_waits_for_a_whole_run_of_trees_without_gain():
+    assert stopping_point([5, 4, 4, 4, 3, 3.5, 3], patience=3) is None
+    assert stopping_point([5, 4, 4, 4, 3, 3.5, 3, 3 - 1e-8, 1], patience=3) == 7
+    assert stopping_point([5, 6, 6, 6], patience=3) == 3
 
-def test_cross_validation_scores_every_complete_row(spark, medium_data):
-    rows = training.cross_validate_logistic(spark, medium_data).toPandas()
+
+def test_trees_stop_early_and_rank_later_frauds(spark, medium_data, monkeypatch):
+    hasty = replace(EARLY_STOPPED_TREES, learning_rate=0.5, patience=3)
+    monkeypatch.setattr(training, "EARLY_STOPPED_TREES", hasty)
+    rows = training.train_boosted_trees_early_stop(spark, medium_data).toPandas()
+    assert hasty.patience < rows.n_trees[0] < hasty.trees
+    assert brute_force.beats_chance_tenfold(rows[rows.split == "test"])
+
+
+def test_few_training_rows_grow_all_trees(spark, small_data):
+    examples = split_examples(PAYMENTS.load(spark, small_data))
+    reckless = replace(EARLY_STOPPED_TREES, trees=6, learning_rate=1.0, patience=1)
+    assert fit_boosted_trees(in_split(examples, "train"), reckless).tree_count == 6
+
+
+def test_each_fold_is_scored_by_a_fit_on_the_others(spark, medium_data, tmp_path):
+    run = run_cross_validation(spark, CARD_PAYMENTS.path(medium_data), str(tmp_path))
+    rows = run.scored.toPandas()
     cards = pd.read_parquet(f"{medium_data}/card_payments.parquet").drop(columns="elapsed_s")
     assert sorted(rows.row_id) == sorted(cards.dropna().row_id)
     assert brute_force.beats_chance_tenfold(rows)
 
+    folds = CARD_PAYMENTS.load(spark, medium_data).join(run.scored["row_id", "fold"], "row_id")
+    expected = fit_logistic(folds.where("fold != 2"), CARD_FEATURES).score(folds.where("fold = 2"))
+    found = column(run.scored.where("fold = 2"), "score", "row_id")
+    assert found == pytest.approx(column(expected, "score", "row_id"), abs=1e-4)
+    for metrics in run.metrics.collect():
+        own = rows[rows.fold == metrics.fold]
+        assert metrics.average_precision == pytest.approx(brute_force.average_precision(own))
+        assert metrics.roc_auc == pytest.approx(brute_force.roc_auc(own))
+
+
+def test_the_backtest_measures_each_week(spark, medium_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "scratch_path", lambda *_: str(tmp_path))
+    rows = training.walk_forward_backtest(spark, medium_data).toPandas()
+    weeks = [week for _, week in rows.groupby("week_start")]
+    assert brute_force.beats_chance_tenfold(weeks[-1])
+    reported = column(read_csv(spark, f"{tmp_path}/metrics"), "average_precision", "week_start")
+    assert reported == pytest.approx([brute_force.average_precision(week) for week in weeks])
+
 
 def test_a_backtest_score_ignores_labels_of_its_own_week(spark):
     week = 7 * 24 * 60
@@ -163,3 +267,22 @@ def test_a_stored_bundle_scores_the_same_and_defaults_to_one_half(spark, tmp_pat
 def test_one_error_names_all_missing_features(spark, bundle):
     with pytest.raises(MissingFeaturesError, match="V1, Amount"):
         bundle.score(spark.range(1))
+
+
+def test_a_registry_may_hold_any_number_of_bundles(spark, tmp_path, bundle):
+    folder, stored = str(tmp_path), bundle.to_table(spark).first().asDict(recursive=True)
+    registry = [{**stored, "bundle_name": f"model {number}"} for number in range(1_001)]
+    cards = [{"row_id": i, "is_fraud": i, **dict.fromkeys(CARD_FEATURES, -i)} for i in (0, 1)]
+    contents = {MODEL_BUNDLES: registry, CARD_PAYMENTS: cards, CARD_CSV_LINES: [(1, 1, "V1")]}
+    for stored_table, rows in contents.items():
+        write_table(stored_table.path(folder), rows, stored_table.schema)
+    assert column(deliveries.required_columns_check(spark, folder), "missing") == ["Amount"] * 1_001
+    assert training.score_with_all_bundles(spark, folder).distinct().count() == 2_002
+    assert column(training.bundle_leaderboard(spark, folder), "roc_auc") == [1] * 1_001
+
+
+def test_training_rows_without_amounts_take_none_from_later_rows(spark, tmp_path):
+    rows = [payment(i, i, user_id=i, amount=None if i < 6 else 999.0) for i in range(10)]
+    write_table(PAYMENTS.path(str(tmp_path)), rows, PAYMENTS.schema)
+    features = histories.leak_free_feature_table(spark, str(tmp_path))
+    assert column(features, "user_prior_avg_amount") == [None] * 10
