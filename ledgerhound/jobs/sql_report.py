@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhound.jobs.fraud_report import COUNTRY_REPORT, DAILY_REPORT, DEVICE_REPORT
 from ledgerhound.operators.history import history_order
 from ledgerhound.operators.rates import MIN_COUNTRY_PAYMENTS, REPORT_DAYS
-from ledgerhound.operators.slicing import with_slice_numbers
+from ledgerhound.operators.slicing import slice_evenly, with_slice_numbers
 from ledgerhound.sources.sinks import OutputFolder
 from ledgerhound.sources.tables import PAYMENTS
 
@@ -48,7 +48,7 @@ PRIOR_AVERAGE_STATEMENT = """
 WITH carried AS (
   SELECT user_id, slice_no,
          sum(sum(amount)) OVER earlier AS amount, sum(count(amount)) OVER earlier AS n
-  FROM sliced_transactions
+  FROM cut_transactions
   GROUP BY user_id, slice_no
   WINDOW earlier AS (
     PARTITION BY user_id ORDER BY slice_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
@@ -82,11 +82,14 @@ STATEMENTS = {
 def register_transactions(payments: DataFrame) -> None:
     """Make payments available to SQL as ``transactions`` and as ``sliced_transactions``.
 
-    The second adds ``slice_no``, which cuts long user histories into task-sized runs.
+    The second adds ``slice_no``, which cuts long user histories into task-sized runs. The view
+    ``cut_transactions`` holds only the few users at a cut.
     """
     payments.createOrReplaceTempView("transactions")
-    sliced = with_slice_numbers(payments, ["user_id", *history_order()], "slice_no")
-    sliced.createOrReplaceTempView("sliced_transactions")
+    rows, slicing = slice_evenly(payments, ["user_id", *history_order()])
+    at_cuts = slicing.rows_sharing_a_prefix(rows, 1)
+    for name, chosen in (("sliced_transactions", rows), ("cut_transactions", at_cuts)):
+        with_slice_numbers(chosen, slicing, "slice_no").createOrReplaceTempView(name)
 
 
 def run_sql_report(

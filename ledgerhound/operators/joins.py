@@ -16,10 +16,12 @@ HOT_KEY_SHARE = 0.001
 ROWS_PER_SALT = 256
 MAX_SALTS = 16_384
 
+_HASH_ENTRY_BYTES = 48
+
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(

@@ -73,7 +73,9 @@ class Slicing:
         return cls.into(min(wanted, max(2, row_count // MIN_ROWS_PER_SLICE)), rows, keys, row_count)
 
     @classmethod
-    def into(cls, wanted: int, rows: DataFrame, keys: Keys, row_count: int | None = None) -> Slicing:
+    def into(
+        cls, wanted: int, rows: DataFrame, keys: Keys, row_count: int | None = None
+    ) -> Slicing:
         """Choose cuts for at most so many slices."""
         keyed = rows.select(_as_struct(keys).alias("key"))
         key_type = keyed.schema["key"].dataType
@@ -173,8 +175,7 @@ def slice_evenly(
     return numbered, Slicing.learn(numbered, [*keys, *ties, TIE], per_core)
 
 
-def with_slice_numbers(rows: DataFrame, keys: Keys, name: str) -> DataFrame:
+def with_slice_numbers(rows: DataFrame, slicing: Slicing, name: str) -> DataFrame:
     """Add a number that rises with the keys and is shared by a task-sized run of rows."""
-    rows, slicing = slice_evenly(rows, keys)
     # No filter is pushed through a generator, which makes the column safe for any later query.
     return slicing.assign(rows).withColumn(name, F.explode(F.array(SLICE))).drop(SLICE, TIE)

@@ -21,7 +21,7 @@ from ledgerhound.sources.tables import CARD_CSV_LINES, CARD_CSV_NAMES, LABEL
 logger = logging.getLogger(__name__)
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
-# Where a line lies: its file, the block of it that a task read, and a number that counts through it.
+# Where a line lies: its file, the block that a task read, and a number that counts through it.
 _PLACE = ("file_path", "_offset", "_arrival")
 
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerhound.functions.values import without_nan
 from ledgerhound.operators.slicing import SLICE, Slicing
@@ -40,7 +39,8 @@ def read_feed(spark: SparkSession, table: Table, inbox: str, **options: str | in
 def _stage_deliveries(spark: SparkSession, table: Table, data_dir: str, count: int) -> list[str]:
     """Copy a table's rows, in one pass, into folders that follow each other in order of arrival."""
     rows, staging = table.load(spark, data_dir), scratch_path(spark, "deliveries")
-    Slicing.into(count, rows, [table.arrival]).assign(rows).write.parquet(staging, partitionBy=SLICE)
+    by_arrival = Slicing.into(count, rows, [table.arrival])
+    by_arrival.assign(rows).write.parquet(staging, partitionBy=SLICE)
     deliveries = [f"{staging}/{SLICE}={number}" for number in range(count)]
     return [path for path in deliveries if folders.exists(spark, path)]
 

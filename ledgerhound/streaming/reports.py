@@ -108,8 +108,8 @@ class CountryFraudRate(StreamJob):
         return self._reports.newest()
 
     def _update(self, batch_id: int, batch: DataFrame) -> None:
-        earlier_end = self._ends.read(lambda written: written == batch_id - 1)
-        self._ends.append(batch_id, batch.select("ts").union(earlier_end).selectExpr("max(ts) AS ts"))
+        times = self._ends.read(lambda written: written == batch_id - 1).union(batch.select("ts"))
+        self._ends.append(batch_id, times.selectExpr("max(ts) AS ts"))
         end = self._ends.newest().first()[0]
         if end is None:
             return
@@ -117,7 +117,8 @@ class CountryFraudRate(StreamJob):
         in_period = F.col("ts") >= timestamp_literal(cutoff)
 
         arrived = batch.where(in_period).withColumn("day", day_of("ts"))
-        self._moments.append(batch_id, arrived.groupBy("day", "ts", "country").agg(*rates.tallies()))
+        moments = arrived.groupBy("day", "ts", "country").agg(*rates.tallies())
+        self._moments.append(batch_id, moments)
         self._days.add(batch_id, arrived.groupBy("day", "country").agg(*rates.tallies()))
 
         first_day = self._moments.read(within=lambda day: day == cutoff.date().isoformat())

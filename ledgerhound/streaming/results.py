@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.values import constant_table
@@ -157,7 +157,8 @@ class UpsertTable:
         base = self._last_snapshot(batch_id)
         if batch_id - base >= BATCHES_PER_SNAPSHOT:
             changed = {part.partition for part in self._changes.parts(lambda at: at > base, _every)}
-            versions = self.versions(batch_id + 1, changed.__contains__)
+            own = self._changes.read(lambda at: at == batch_id)
+            versions = self.versions(batch_id, changed.__contains__).union(own)
             # Removals are kept, as they may hide a version in a partition that is not rewritten.
             self._snapshots.append(batch_id, self._newest(versions, *self._partition))
 

@@ -59,7 +59,7 @@ def test_a_saved_mapping_calibrates_new_scores(spark, tmp_path):
 def test_a_review_list_is_cut_at_its_length_and_ties_go_to_the_lower_account(spark):
     payments = table(spark, [payment(i, user_id=i // 2) for i in range(8)] * 2, PAYMENTS.schema)
     logged = [(0, 0, 0.1), (1, 1, 0.8), (2, None, 0.9), (4, 0, 0.8), (6, 1, 0.7)]
-    scores = table(spark, [(i, "lr", None, label, s) for i, label, s in logged], MODEL_SCORES.schema)
+    scores = table(spark, [(i, "lr", None, *rest) for i, *rest in logged], MODEL_SCORES.schema)
     assert [row[2:] for row in tuples(review_queues(scores, payments, length=3))] == [
         (1, 1, 0.9, 1, None, None),
         (2, 0, 0.8, 2, 1, 1),

@@ -60,7 +60,8 @@ def test_a_flood_of_copies_is_spread_over_slices(spark):
     flooded = spark.range(6_000).select(
         F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k")
     )
-    sizes = slicing.with_slice_numbers(flooded, ["k"], "slice").groupBy("slice").count()
+    rows, cuts = slicing.slice_evenly(flooded, ["k"])
+    sizes = slicing.with_slice_numbers(rows, cuts, "slice").groupBy("slice").count()
     slices = slicing.SLICES_PER_CORE * spark.sparkContext.defaultParallelism
     assert sizes.agg(F.max("count")).first()[0] < 3 * 6_000 / slices
 

@@ -18,7 +18,7 @@ from ledgerhound.plans import (
     streams,
     training,
 )
-from ledgerhound.sources.tables import CARD_PAYMENTS, LABEL, MODEL_SCORES, PAYMENTS
+from ledgerhound.sources.tables import CARD_PAYMENTS, LABEL, MODEL_BUNDLES, MODEL_SCORES, PAYMENTS
 from tests.comparing import assert_same_tables, sql_result
 
 
@@ -82,6 +82,7 @@ class TestStreamsOnPartitionedTables(Specified):
             PAYMENTS: ["country", LABEL],
             MODEL_SCORES: ["model_name"],
             CARD_PAYMENTS: [LABEL],
+            MODEL_BUNDLES: [],
         }
         for table, columns in partitions.items():
             rows = table.load(spark, small_data).repartition(2)

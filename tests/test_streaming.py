@@ -210,7 +210,8 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, job)
         run = Harness(job(spark, str(tmp_path / str(weeks))), *tables)
 
         def deliver(rows: list[dict]) -> None:
-            run.deliver(*[[{**row, "model_name": "lr", "score": 0.5} for row in rows]] * len(tables))
+            scored = [{**row, "model_name": "lr", "score": 0.5} for row in rows]
+            run.deliver(*[scored] * len(tables))
 
         deliver(weeks_of_history(weeks))
         return rows_read(spark, lambda: deliver(SMALL_BATCH))
