@@ -23,6 +23,8 @@ BUCKET_ROWS = 50_000
 # Enough for a small corpus to spread evenly over the tasks.
 MIN_BUCKETS = 512
 
+_SPARE_ROWS = 100
+
 
 def record_size() -> Column:
     """The UTF-8 bytes of a row's text, plus one for its separator."""
@@ -45,9 +47,9 @@ def write_shards(
     partitioning or the cluster, so a task that runs again writes the same records.
 
     Records are scattered by ``key`` alone, so copies of a text and large sources spread like any
-    other rows. Rows that repeat a key, or have a null one, share a bucket and get a slot each. A
-    null text counts as empty, a very long one only enlarges its bucket, and an empty table gives
-    no shard.
+    other rows. Rows that repeat a key, or have a null one, get a slot each; if they would overfill
+    a bucket, all rows are told apart by their place in the input as well. A null text counts as
+    empty, a very long one only enlarges its bucket, and an empty table gives no shard.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -55,13 +57,11 @@ def write_shards(
     total, size = docs.agg(F.count("*"), F.sum(record_size())).first()
     wanted = max(MIN_BUCKETS, (size or 0) / bucket_bytes, total / BUCKET_ROWS)
 
-    draw = F.xxhash64(F.lit(seed), *key)
-    bucket = F.pmod(draw, F.lit(math.ceil(wanted))).alias("bucket")
-    scattered = docs.select(bucket, draw.alias("draw"), whole_row(docs).alias("row"))
+    keyed = docs.select(F.xxhash64(F.lit(seed), *key).alias("draw"), whole_row(docs).alias("row"))
+    scattered, counts = _scatter(keyed, math.ceil(wanted))
     arrival = Window.partitionBy("bucket").orderBy("draw", "row.text")
     loaded = scattered.withColumn("index", F.row_number().over(arrival) - 1)
 
-    counts = materialize(scattered.groupBy("bucket").count())
     buckets = with_running(counts, {"first": sum_before("count")}, order=["bucket"])
     plans = fisher_yates(buckets, seed).hint("merge")
     place = F.col("first") + F.col("places")[F.col("index")]
@@ -76,6 +76,18 @@ def write_shards(
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def _scatter(keyed: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Give each row the ``bucket`` of its ``draw``, and count the rows of each bucket."""
+    scattered = keyed.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
+    counts = materialize(scattered.groupBy("bucket").count())
+    fullest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    if not total or fullest <= 2 * total / buckets + _SPARE_ROWS:
+        return scattered, counts
+    # Only a key that repeats can overfill a bucket. Storing the new draws keeps them fixed.
+    told_apart = keyed.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+    return _scatter(materialize(told_apart), buckets)
+
+
 def swap_partner(seed: int) -> Column:
     """The index, from 0 to ``step``, with which that step of a ``bucket`` swaps its record."""
     return F.pmod(F.xxhash64(F.lit(seed), "bucket", "step"), F.col("step") + 1).cast("int")

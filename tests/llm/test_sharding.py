@@ -19,8 +19,8 @@ def test_traced_swaps_equal_the_sequential_shuffle(spark):
     for bucket, step, partner in sorted(steps.select("bucket", "step", swap_partner(7)).collect()):
         order = orders[bucket]
         order[step], order[partner] = order[partner], order[step]
-    traced = {row.bucket: np.argsort(row.places).tolist() for row in fisher_yates(buckets, 7).collect()}
-    assert traced == orders
+    traced = fisher_yates(buckets, 7).collect()
+    assert {row.bucket: np.argsort(row.places).tolist() for row in traced} == orders
 
 
 def test_all_orders_of_a_bucket_are_equally_likely(spark):
@@ -44,6 +44,13 @@ def test_shards_are_even_gapless_mixed_and_independent_of_partitioning(spark, tm
     assert column(reseeded, "doc_id", "shard", "slot") != rows.doc_id.tolist()
 
 
+def test_a_flood_of_one_row_is_spread_over_all_shards(spark, tmp_path):
+    docs = spark.range(3_000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "'same' AS text")
+    flood = write_shards(docs, str(tmp_path / "shards")).where("doc_id = -1")
+    per_shard = column(flood.groupBy("shard").count(), "count")
+    assert len(per_shard) == 16 and max(per_shard) < 100
+
+
 def test_odd_rows_are_written_unchanged(spark, tmp_path):
     written = write_shards(odd_documents(spark), str(tmp_path / "odd")).collect()
     assert Counter((row.doc_id, row.text) for row in written) == Counter(odd_rows())
