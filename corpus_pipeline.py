@@ -1,16 +1,19 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return documents with
-the columns they were given.
+the columns they were given. Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import exact_dedup, near_dedup, packing, queries, sanitization, tables
 from ledgerhound.llm.tokenizing import cut_into_pieces
+from ledgerhound.session import get_session
 from ledgerhound.sources.scratch import materialize, workspace
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(get_session(), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -104,7 +104,7 @@ def _supply(pattern: Pattern, histogram: np.ndarray) -> float:
 
 
 def _rounded(uses: dict[Pattern, float], left: np.ndarray) -> Counter[Pattern]:
-    """Round down, then round up the largest fractions while items last; takes them from ``left``."""
+    """Round down, then the largest fractions up, taking items from ``left`` while they last."""
     bins: Counter[Pattern] = Counter()
     by_fraction = sorted(uses, key=lambda pattern: -(uses[pattern] % 1))
     wishes = [(pattern, int(uses[pattern])) for pattern in uses if uses[pattern] >= 1]

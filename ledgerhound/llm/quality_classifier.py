@@ -1,8 +1,9 @@
 """Quality scoring by supervised subword embeddings, in the manner of Joulin et al. (2017).
 
-Words, word pairs and character n-grams are hashed into a table of learned vectors. A document is the
-mean of its vectors, and a softmax layer turns that into class probabilities. Case and punctuation
-are kept, as they say much about quality. Both layers are trained by stochastic gradient descent.
+Words, word pairs and character n-grams are hashed into a table of learned vectors. A document is
+the mean of its vectors, and a softmax layer turns that into class probabilities. Case and
+punctuation are kept, as they say much about quality. Both layers are trained by stochastic gradient
+descent.
 """
 
 from __future__ import annotations
@@ -141,7 +142,7 @@ def train_embeddings(
 def folded(parameters: Parameters) -> Parameters:
     """Apply the output layer to the table itself, which leaves one number per bucket.
 
-    Mean and layer are linear and so commute; a softmax over two classes needs only their difference.
+    Mean and layer are linear and so commute, and of two classes only the difference matters.
     """
     margins = parameters["embeddings"] @ np.diff(parameters["output"], axis=0)[0]
     return {"margins": margins, "prior_shift": parameters["prior_shift"]}

@@ -50,7 +50,8 @@ QUALITY_VERDICTS_SQL = rf"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')]
+           AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, i, count(*) OVER (PARTITION BY doc_id, phrase) AS found
@@ -98,7 +99,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAR_DUPLICATES_SQL = rf"""
 WITH RECURSIVE sets AS (
-    SELECT doc_id, if(len(w) < 2, w, list_distinct([w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))]))
+    SELECT doc_id,
+           if(len(w) < 2, w, list_distinct([w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))]))
            AS shingles
     FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS w
           FROM documents)

@@ -1,9 +1,9 @@
 """Toxicity scoring by sparse logistic regression, fitted with FTRL-Proximal.
 
-The features of a text are the words, word pairs and skip-grams that occur in it, hashed into a fixed
-table. Each counts once, so a slur weighs as much in a long text as in a short one. The optimizer is
-that of McMahan et al. (2013): every weight has its own learning rate, and the L1 term holds nearly
-all of them at exactly zero. Only the others are kept and broadcast.
+The features of a text are the words, stems, word pairs and skip-grams that occur in it, hashed into
+a fixed table. Each counts once, so a slur weighs as much in a long text as in a short one. The
+optimizer is that of McMahan et al. (2013): every weight has its own learning rate, and the L1 term
+holds most of them at exactly zero. Only the others are kept and broadcast.
 """
 
 from __future__ import annotations
@@ -103,8 +103,8 @@ def _feature_values(
 ) -> np.ndarray:
     """The value of each feature where it occurs: its smoothed log odds ratio between the classes.
 
-    A text has thousands of features that say nothing. Scaling by this ratio (Wang and Manning, 2012)
-    lets the telling ones be learned first, before the others can memorize the examples.
+    A text has thousands of features that say nothing. Scaling by this ratio (Wang and Manning,
+    2012) lets the telling ones be learned first, before the others can memorize the examples.
     """
     counts = np.zeros((2, 1 << settings.bits), np.float32)
     for found, label in zip(examples, labels):

@@ -25,7 +25,10 @@ MODELS = [
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "remainder", "least_accuracy"),
-    [(queries.toxicity_scores, "toxic", 5, 0, 0.95), (queries.quality_scores, "quality", 3, 1, 0.98)],
+    [
+        (queries.toxicity_scores, "toxic", 5, 0, 0.95),
+        (queries.quality_scores, "quality", 3, 1, 0.98),
+    ],
 )
 def test_held_out_accuracy(spark, medium_data, query, label, folds, remainder, least_accuracy):
     scores = query(spark, medium_data).toPandas()

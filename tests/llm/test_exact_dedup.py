@@ -52,4 +52,5 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table(spark):
-    assert find_copies(documents(spark, [])).count() == drop_copies(documents(spark, [])).count() == 0
+    empty = documents(spark, [])
+    assert find_copies(empty).count() == drop_copies(empty).count() == 0
