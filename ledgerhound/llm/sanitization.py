@@ -41,7 +41,7 @@ class Policy:
     """A term with this disclosure is removed, so that not even its class shows."""
     context: int = 120
     """A term occurs with an entity if it lies within so many characters of it."""
-    min_texts: int = 3
+    min_texts: int = 2
     """They must do so in this many different texts; any rare word meets something by chance."""
 
 
