@@ -25,10 +25,15 @@ ship_with_tasks(__name__)
 
 CHARACTER_GRAMS = range(3, 6)
 # Each text holds the end token this often, which draws very short texts towards the prior.
-END_TOKENS = 100
+END_TOKENS = 5
+# A word that repeats its predecessor adds the repeat token this often. It is the same symptom
+# whichever word it is, which the word's own n-grams cannot express.
+REPEAT_TOKENS = 4
 
 _END = np.uint64(0)
 _REPEAT = np.uint64(1 << 63)
+# The step is damped for texts that have fewer than about this many distinct features.
+_FEW_FEATURES = 100
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,9 @@ class EmbeddingSettings:
 
     bits: int = 19
     dimensions: int = 8
-    rate: float = 0.2
+    embedding_rate: float = 600.0
+    """Large, because the mean gives each vector only a tiny share of the gradient."""
+    output_rate: float = 0.01
     passes: int = 2
     min_steps: int = 3_000
     """A small sample is passed over more often, until so many examples have been seen."""
@@ -91,9 +98,9 @@ def features(texts: Sequence[str]) -> Iterator[Hashed]:
     words = points.words(in_word)
     yield words
     yield words.grams([1])
-    # A word that repeats its predecessor is the same symptom, whichever word it is.
     stutters = (np.diff(words.hashes) == 0) & (np.diff(words.owners) == 0)
-    yield Hashed(np.full(stutters.sum(), _REPEAT), words.owners[1:][stutters])
+    stutterers = words.owners[1:][stutters].repeat(REPEAT_TOKENS)
+    yield Hashed(np.full(len(stutterers), _REPEAT), stutterers)
 
     # An n-gram lies within one word, but may include the space on either side of it.
     letters = mix(np.where(in_word, points.codes, 32).astype(np.uint64))
@@ -109,14 +116,10 @@ def features(texts: Sequence[str]) -> Iterator[Hashed]:
 def train_embeddings(
     texts: list[str], labels: np.ndarray, settings: EmbeddingSettings
 ) -> Parameters:
-    """Minimize the softmax loss one example at a time, at a rate that falls linearly to 0.
-
-    The mean gives each vector only a small share of a long text. A step on the embeddings is
-    therefore divided by the squared norm of the shares, so that texts of any length teach alike.
-    """
+    """Minimize the softmax loss one example at a time, at rates that fall linearly to 0."""
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((1 << settings.bits, settings.dimensions), np.float32)
-    output = random.normal(0, settings.dimensions**-0.5, (2, settings.dimensions))
+    output = np.linalg.qr(random.normal(size=(settings.dimensions, 2)))[0].T / np.sqrt(2)
     steps = max(settings.passes * len(texts), settings.min_steps) if texts else 0
     order = []
     for step in range(steps):
@@ -132,10 +135,10 @@ def train_embeddings(
         error = np.exp(logits - np.logaddexp.reduce(logits))
         error[labels[example]] -= 1
 
-        rate = settings.rate * (1 - step / steps)
-        pull = (rate / (shares @ shares) * (error @ output)).astype(np.float32)
-        embeddings[active] = vectors - np.outer(shares, pull)
-        output -= rate / (1 + hidden @ hidden) * np.outer(error, hidden)
+        remaining = 1 - step / steps
+        rate = remaining * settings.embedding_rate / (1 + _FEW_FEATURES * shares @ shares)
+        embeddings[active] = vectors - np.outer(shares, (rate * error @ output).astype(np.float32))
+        output -= remaining * settings.output_rate / (1 + hidden @ hidden) * np.outer(error, hidden)
     return {"embeddings": embeddings, "output": output.astype(np.float32)}
 
 

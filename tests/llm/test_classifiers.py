@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.llm import queries
+from ledgerhound.llm import queries, tables
 from ledgerhound.llm.quality_classifier import EmbeddingSettings, QualityModel
 from ledgerhound.llm.supervised import SampleBound, fit_on_sample
 from ledgerhound.llm.toxicity import FtrlSettings, ToxicityModel, load_scorer, train_ftrl
@@ -50,6 +50,13 @@ def test_held_out_labels_change_no_score(spark, small_data, tmp_path, query):
     assert tuples(query(spark, str(tmp_path))) == tuples(scores)
 
 
+def test_a_few_dozen_labels_teach_quality_for_another_corpus(spark, small_data, medium_data):
+    scores = queries.quality_model(spark, small_data).score(tables.documents(spark, medium_data))
+    judged = scores.join(tables.labels(spark, medium_data), "doc_id").toPandas()
+    assert judged[judged.quality == 1].predicted.all()
+    assert judged[judged.quality == 0].predicted.mean() < 0.1
+
+
 def test_ftrl_finds_a_skip_gram_and_keeps_few_weights():
     def text(seed: int) -> str:
         gap = prose(-seed, 1 if seed % 2 else 6)
