@@ -63,7 +63,7 @@ def test_prior_average_leaves_out_the_payment_itself(payments):
     assert averages == [None, None, 10, 20, 30, 20, 30, None]
 
 
-@pytest.mark.parametrize(("fill", "first"), [(None, 45), (1.5, 1.5)])
+@pytest.mark.parametrize(("fill", "first"), [(history.TABLE_MEDIAN, 45), (1.5, 1.5), (None, None)])
 def test_a_first_payment_gets_the_median_or_a_given_fill(payments, fill, first):
     filled = history.with_filled_prior_average(payments, fill)
     expected = [first, first, 10, 20, 30, 20, 30, first]
