@@ -4,19 +4,18 @@
    are set aside behind one representative.
 2. Each retained value has an inverted list. In a large corpus nearly every short shingle is common,
    so a list is divided by the values that follow in the sketch. Documents that still share a list
-   overlap in a run of values. Those in a short list are all candidates for each other; those in a
-   crowded one are paired with its first document only.
+   overlap in a run of values. Each document is paired with the list heads it overlaps most.
 3. The sketch of a candidate pair's union estimates their similarity and drops the hopeless ones.
 4. The exact Jaccard similarity of the full shingle sets decides.
 
-A crowded list is settled if that leaves all its documents in one component, as it does for a large
-group of near copies. The documents of the other crowded lists go through exact prefix filtering,
-so nothing is lost to the size of a list.
+A list is settled if that leaves all its documents in one component, as it does for a large group
+of near copies. Other lists yield a second set of candidates, only between different components:
+short lists directly, and crowded ones by exact prefix filtering. So nothing is lost to the choice
+of heads or to the size of a list.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
@@ -32,6 +31,7 @@ from ledgerhound.operators.joins import lookup_join, salted_join
 from ledgerhound.sources.scratch import Store, materialize, workspace
 
 LONGEST_RUN = 4
+HEADS_PER_DOCUMENT = 2
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     ``component_id`` and ``kept``, which is true for the document that names its group.
 
     Texts are compared whole. One that is null or has no words is linked with nothing. So is a row
-    without id, which is kept. Rows that repeat an id are one document and get the same verdict.
+    without id, which is kept. Repeated rows are one document and get the same verdict; should an
+    id have several texts, its links are verified on the least. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketch = partial(sketches.sketch_batches, similarity.shingle_words, similarity.sketch_size)
@@ -90,10 +91,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with workspace(docs.sparkSession) as store:
         sketched = store(texts.mapInArrow(sketch, schema))
         classes = sketched.where(linkable).groupBy("digest")
-        copies = store(
-            classes.agg(F.min(doc_id).alias("first"), F.count("*").alias("count")).where("count > 1")
-        )
-        members = salted_join(sketched, copies, ["digest"], ["doc_id"], "left", sizes=copies)
+        counted = classes.agg(F.min(doc_id).alias("first"), F.count("*").alias("count"))
+        members = lookup_join(sketched, store(counted.where("count > 1")), ["digest"], "left")
         members = members.withColumn("node", F.when(linkable, F.coalesce("first", doc_id)))
         distinct = store(
             members.where(F.col("node") == doc_id).select("doc_id", "n_shingles", "sketch")
@@ -136,20 +135,28 @@ class _Search:
 
     def roots(self) -> DataFrame:
         postings = self.store(self._shared_postings())
+        heads = self.store(self._pairs_with_heads(postings))
+        roots = component_roots(self._confirmed(heads), self.store)
+
+        unsettled = self.store(self._unsettled(postings, roots))
         is_crowded = F.col("count") > self.similarity.short_list
-        short, crowded = postings.where(~is_crowded), postings.where(is_crowded)
-        neighbours = short.join(short.select("run", F.col("doc_id").alias("other")), "run")
-        candidates = neighbours.select(_pair("doc_id", "other"))
-        links = self._confirmed(candidates.union(crowded.select(_pair("doc_id", "first"))))
-        roots = component_roots(links, self.store)
-
-        unsettled = self.store(self._unsettled(crowded, roots))
-        if unsettled.isEmpty():
-            return roots
-        further = self._confirmed(self._prefix_candidates(unsettled))
-        if further.isEmpty():
+        short, crowded = unsettled.where(~is_crowded), unsettled.where(is_crowded)
+        others = short.select("run", F.struct("doc_id", "root").alias("other"))
+        rest = short.join(others, "run").where("root < other.root")
+        rest = rest.select(_pair("doc_id", "other.doc_id"))
+        if not crowded.isEmpty():
+            rest = rest.union(self._prefix_candidates(crowded.select("doc_id", "root").distinct()))
+        rest = self.store(rest.subtract(heads))
+        if rest.isEmpty() or (further := self._confirmed(rest)).isEmpty():
             return roots
-        return component_roots(further.union(roots.select("root", "node")).distinct(), self.store)
+        return component_roots(further.union(roots.select("root", "node")), self.store)
+
+    @staticmethod
+    def _pairs_with_heads(postings: DataFrame) -> DataFrame:
+        overlaps = postings.where("first < doc_id").groupBy("first", "doc_id").count()
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "first"))
+        best = overlaps.withColumn("place", place).where(F.col("place") <= HEADS_PER_DOCUMENT)
+        return best.select(_pair("first", "doc_id"))
 
     def _shared_postings(self) -> DataFrame:
         """The entries of the lists that hold several documents, with their ``count`` and ``first``.
@@ -181,9 +188,8 @@ class _Search:
         needed = shared.withColumn("place", place).where("place >= assured")
         return needed.select("run", "doc_id", "count", "first")
 
-    def _confirmed(self, candidates: DataFrame) -> DataFrame:
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The candidate pairs that pass the estimate and then the exact test."""
-        pairs = self.store(candidates.where("low < high").distinct())
         sketched = self._with_both(pairs, self.distinct, "sketch")
         likely = self.store(sketched.where(self._may_be_similar(F.col("both"))).drop("both"))
         width, threshold = self.similarity.shingle_words, self.similarity.exact_threshold
@@ -206,19 +212,19 @@ class _Search:
         wanted = ends.select("doc_id").distinct()
         values = lookup_join(table.select("doc_id", column), wanted, ["doc_id"], "left_semi")
         served = salted_join(ends, values, ["doc_id"], ["low", "high"])
-        both = F.array(F.min_by(column, "doc_id"), F.max_by(column, "doc_id"))
+        value, end = F.col(column), F.col("doc_id")
+        both = F.array(*(F.min(F.when(end == F.col(side), value)) for side in ("low", "high")))
         return served.groupBy("low", "high").agg(both.alias("both"))
 
     @staticmethod
-    def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``root`` of all in a crowded list that spans several components."""
-        labelled = crowded.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-            "run", "doc_id", F.coalesce("root", "doc_id").alias("root")
+    def _unsettled(postings: DataFrame, roots: DataFrame) -> DataFrame:
+        """The entries, each with its ``root``, of the lists that span several components."""
+        labelled = postings.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+            "run", "count", "doc_id", F.coalesce("root", "doc_id").alias("root")
         )
         lists = labelled.groupBy("run").agg((F.min("root") < F.max("root")).alias("divided"))
-        sizes = crowded.select("run", "count").distinct()
-        members = salted_join(labelled, lists.where("divided"), ["run"], ["doc_id"], sizes=sizes)
-        return members.select("doc_id", "root").distinct()
+        sizes = postings.select("run", "count").distinct()
+        return salted_join(labelled, lists.where("divided"), ["run"], ["doc_id"], sizes=sizes)
 
     def _prefix_candidates(self, unsettled: DataFrame) -> DataFrame:
         """Pairs from different components that could be similar; no similar pair is missing.

@@ -51,7 +51,7 @@ def hard_corpus() -> list[str]:
         texts += [base, *(edited(base, words * share // 100, share) for share in (1, 2, 5, 6))]
     story = prose(50, 400).split()
     texts += [" ".join(story[start : start + 150]) for start in range(0, 250, 14)]
-    texts += [edited(prose(51, 200), edits, 100 + i) for i, edits in enumerate([0, *[9, 4, 14] * 10])]
+    texts += [edited(prose(51, 200), n, 100 + i) for i, n in enumerate([0, *[9, 4, 14] * 10])]
     texts += [f"{prose(52, 100)} {prose(200 + i, 8 + i % 20)}" for i in range(40)]
     texts += [prose(300 + i, 1 + i % 9, vocabulary=1) for i in range(60)]
     random.Random(0).shuffle(texts)
@@ -80,8 +80,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     texts = [edited(prose(0, 300), 1, seed) for seed in range(600)] + [prose(1, 50)] * 600
     groups = find_near_duplicates(documents(spark, texts))
     assert Counter(column(groups, "component_id")) == {0: 600, 600: 600}
-    # A full short list and two heads of crowded ones per document; all pairs would be 300 each.
-    assert sum(candidates) < (Similarity().short_list + 2) * 600
+    assert sum(candidates) < 2 * 600
 
 
 def test_components_of_long_chains_and_hubs(spark):
