@@ -59,6 +59,7 @@ def test_a_few_dozen_labels_teach_quality_for_another_corpus(spark, small_data,
 
 def test_ftrl_finds_a_skip_gram_and_keeps_few_weights():
     def text(seed: int) -> str:
+        """A made-up insult if its two words stand close together, and harmless otherwise."""
         gap = prose(-seed, 1 if seed % 2 else 6)
         return f"{prose(seed, 30)} you {gap} fool {prose(seed + 1_000, 30)}"
 

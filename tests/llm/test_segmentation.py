@@ -74,9 +74,9 @@ def test_odd_rows_decode_to_their_texts(spark, vocabulary):
     for row in found:
         assert row.round_trip
         assert row.text == vocabulary.processor.decode(row.ids or [1]) == (texts[row.doc_id] or "")
-    assert Counter(row.doc_id for row in found) == {**dict.fromkeys(texts, 3), 0: 1, 1: 1, 9: 6} | {
-        2: len([row for row in found if row.doc_id == 2])
-    }
+    # Null and empty texts have one segmentation, the blank one two, and the last row is repeated.
+    expected = {**dict.fromkeys(texts, 3), 0: 1, 1: 1, 2: 2, 9: 6}
+    assert Counter(row.doc_id for row in found) == expected
     assert sample_segmentations(documents(spark, [])).count() == 0
 
 
