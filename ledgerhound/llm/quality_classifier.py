@@ -54,7 +54,7 @@ class EmbeddingSettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``embeddings`` of the hash buckets and the ``output`` layer."""
+    """A fitted classifier, as the ``margins`` that the output layer gives the hash buckets."""
 
     parameters: Parameters
 
@@ -79,12 +79,12 @@ class QualityModel:
         A score depends on the whole text and on nothing else, so repeated rows agree. Null and
         empty texts get the score of the end token alone.
         """
-        return with_scores(docs, F.col("doc_id"), load_scorer, folded(self.parameters))
+        return with_scores(docs, F.col("doc_id"), load_scorer, self.parameters)
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score at least ``threshold``, with all their columns unchanged."""
         rows = whole_row(docs).alias("row")
-        scored = with_scores(docs, rows, load_scorer, folded(self.parameters))
+        scored = with_scores(docs, rows, load_scorer, self.parameters)
         return scored.where(F.col("score") >= threshold).select("row.*")
 
 
@@ -139,20 +139,14 @@ def train_embeddings(
         rate = remaining * settings.embedding_rate / (1 + _FEW_FEATURES * shares @ shares)
         embeddings[active] = vectors - np.outer(shares, (rate * error @ output).astype(np.float32))
         output -= remaining * settings.output_rate / (1 + hidden @ hidden) * np.outer(error, hidden)
-    return {"embeddings": embeddings, "output": output.astype(np.float32)}
 
-
-def folded(parameters: Parameters) -> Parameters:
-    """Apply the output layer to the table itself, which leaves one number per bucket.
-
-    Mean and layer are linear and so commute, and of two classes only the difference matters.
-    """
-    margins = parameters["embeddings"] @ np.diff(parameters["output"], axis=0)[0]
-    return {"margins": margins, "prior_shift": parameters["prior_shift"]}
+    # Mean and output layer are linear and so commute, and of two classes only the difference
+    # matters. Applying the layer to the table here leaves one number per bucket to send around.
+    return {"margins": embeddings @ (output[1] - output[0]).astype(np.float32)}
 
 
 def load_scorer(parameters: Parameters) -> Scorer:
-    """The function from texts to log odds that `folded` parameters describe."""
+    """The function from texts to log odds that the parameters describe."""
     margins = parameters["margins"]
     bits = len(margins).bit_length() - 1
 
