@@ -4,14 +4,15 @@
    are set aside behind one representative.
 2. Each retained value has an inverted list. In a large corpus nearly every short shingle is common,
    so a list is divided by the values that follow in the sketch. Documents that still share a list
-   overlap in a run of values. Each document is paired with the list heads it overlaps most.
+   overlap in a run of values. A list's head is its most typical document, and each document is
+   paired with the heads it overlaps most.
 3. The sketch of a candidate pair's union estimates their similarity and drops the hopeless ones.
 4. The exact Jaccard similarity of the full shingle sets decides.
 
 A list is settled if that leaves all its documents in one component, as it does for a large group
 of near copies. Other lists yield a second set of candidates, only between different components:
-short lists directly, and crowded ones by exact prefix filtering. So nothing is lost to the choice
-of heads or to the size of a list.
+short lists directly, and crowded ones by exact prefix and bitmap filters. So nothing is lost to the
+choice of heads or to the size of a list.
 """
 
 from __future__ import annotations
@@ -153,14 +154,25 @@ class _Search:
 
     @staticmethod
     def _pairs_with_heads(postings: DataFrame) -> DataFrame:
-        overlaps = postings.where("first < doc_id").groupBy("first", "doc_id").count()
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "first"))
+        """Pair documents with the heads of their lists.
+
+        Edited copies of a text are twice as far from each other as from the text itself. The
+        document with the most company is the nearest to that text, and so links the most copies.
+        """
+        head = F.max_by("doc_id", F.struct("company", "doc_id"))
+        lists = postings.groupBy("run").agg(F.count("*").alias("count"), head.alias("head"))
+        headed = salted_join(
+            postings.select("run", "doc_id"), lists.drop("count"), ["run"], ["doc_id"], sizes=lists
+        )
+        overlaps = headed.where("head != doc_id").groupBy("head", "doc_id").count()
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "head"))
         best = overlaps.withColumn("place", place).where(F.col("place") <= HEADS_PER_DOCUMENT)
-        return best.select(_pair("first", "doc_id"))
+        return best.select(_pair("head", "doc_id"))
 
     def _shared_postings(self) -> DataFrame:
-        """The entries of the lists that hold several documents, with their ``count`` and ``first``.
+        """The entries of the lists that hold several documents, with the list's ``count``.
 
+        A document's ``company`` is the number of other entries in all its lists.
         A document shares an assured number of runs with any that is similar. It can thus stay out
         of all but one of that many lists, and leaves the longest: those of boilerplate.
         """
@@ -179,14 +191,15 @@ class _Search:
         run = F.xxhash64(*(sketch[(F.col("start") + i) % F.size(sketch)] for i in range(length)))
         postings = starts.select(run.alias("run"), "doc_id", "assured")
 
-        lists = postings.groupBy("run").agg(
-            F.count("*").alias("count"), F.min("doc_id").alias("first")
-        )
-        lists = self.store(lists.where("count > 1"))
+        lists = self.store(postings.groupBy("run").count().where("count > 1"))
         shared = salted_join(postings, lists, ["run"], ["doc_id"], sizes=lists)
-        place = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "run"))
-        needed = shared.withColumn("place", place).where("place >= assured")
-        return needed.select("run", "doc_id", "count", "first")
+        own = Window.partitionBy("doc_id")
+        ranked = shared.select(
+            "*",
+            F.dense_rank().over(own.orderBy(F.desc("count"), "run")).alias("place"),
+            F.sum(F.col("count") - 1).over(own).alias("company"),
+        )
+        return ranked.where("place >= assured").select("run", "doc_id", "count", "company")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The candidate pairs that pass the estimate and then the exact test."""
@@ -231,12 +244,16 @@ class _Search:
 
         With all shingles ordered from rare to common, a similar pair meets early in both documents
         (Xiao et al., 2008). Shared passages come last in that order and so bring up no pairs.
+
+        Copies that just miss the threshold do meet early. Their bitmaps tell them apart before any
+        sketch or text is fetched: two differ in no more bits than shingles (Sandes et al., 2020).
         """
         hashed = lookup_join(self.texts, unsettled, ["doc_id"]).mapInArrow(
             partial(sketches.hash_batches, self.similarity.shingle_words),
-            "doc_id long, root long, hashes array<long>",
+            "doc_id long, root long, hashes array<long>, bitmap array<long>",
         )
-        entries = self.store(hashed).select(
+        hashed = self.store(hashed)
+        entries = hashed.select(
             "doc_id", "root", F.size("hashes").alias("size"), F.explode("hashes").alias("shingle")
         )
         counts = self.store(entries.groupBy("shingle").count().where("count > 1"))
@@ -246,12 +263,17 @@ class _Search:
         ranked = shared.withColumn("most", F.dense_rank().over(by_count)).drop("count")
 
         above, below = self.similarity.exact_threshold.as_integer_ratio()
-        larger = self.store(ranked.where(f"{below}L * most >= {above}L * size"))
+        prefixes = ranked.where(f"{below}L * most >= {above}L * size")
+        larger = self.store(prefixes.join(hashed.select("doc_id", "bitmap").distinct(), "doc_id"))
         smaller = larger.where(f"{above + below}L * most >= {2 * above}L * size").select(
-            "shingle", F.struct("doc_id", "root", "size", "most").alias("other")
+            "shingle", F.struct("doc_id", "root", "size", "most", "bitmap").alias("other")
+        )
+        differing = " + ".join(
+            f"bit_count(bitmap[{i}] ^ other.bitmap[{i}])" for i in range(sketches.BITMAP_BITS // 64)
         )
         met = salted_join(larger, smaller, ["shingle"], ["doc_id"]).where(
             "root != other.root AND size >= other.size AND "
-            f"{above + below}L * least(most, other.most) >= {above}L * (size + other.size)"
+            f"{above + below}L * least(most, other.most) >= {above}L * (size + other.size) AND "
+            f"{above + below}L * ({differing}) <= {below - above}L * (size + other.size)"
         )
         return met.select(_pair("doc_id", "other.doc_id"))

@@ -14,6 +14,8 @@ from ledgerhound.llm.batches import CodePoints, Hashed, chunks, is_white_space,
 
 ship_with_tasks(__name__)
 
+BITMAP_BITS = 512
+
 
 def shingles(text: str, width: int) -> set[tuple[bytes, ...]]:
     """The distinct runs of ``width`` words, with A to Z in lower case; fewer words make one."""
@@ -62,11 +64,19 @@ def sketch_batches(
         )
 
 
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """`BITMAP_BITS` bits, as 64-bit numbers, of which each hash has flipped one."""
+    flips = np.bincount(hashes % BITMAP_BITS, minlength=BITMAP_BITS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def hash_batches(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``text`` by the ``hashes`` of all its shingles."""
+    """Replace the column ``text`` by the ``hashes`` of all its shingles and their ``bitmap``."""
+    numbers = pa.list_(pa.int64())
     for chunk in chunks(batches):
-        sets = pa.array(shingle_hashes(chunk["text"].to_pylist(), width), pa.list_(pa.int64()))
-        yield chunk.drop_columns("text").append_column("hashes", sets)
+        sets = shingle_hashes(chunk["text"].to_pylist(), width)
+        hashed = chunk.drop_columns("text").append_column("hashes", pa.array(sets, numbers))
+        yield hashed.append_column("bitmap", pa.array(map(parity_bitmap, sets), numbers))
 
 
 def verify_batches(

@@ -69,20 +69,33 @@ def test_groups_equal_brute_force(spark, similarity):
     assert tuples(find_near_duplicates(documents(spark, texts), similarity)) == expected
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    candidates, confirmed = [], near_dedup._Search._confirmed
+@pytest.fixture
+def candidates(monkeypatch) -> list[int]:
+    """How many pairs each step of the search sends to be confirmed."""
+    counts, confirmed = [], near_dedup._Search._confirmed
 
     def counting(search, pairs):
-        candidates.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirmed(search, pairs)
 
     monkeypatch.setattr(near_dedup._Search, "_confirmed", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, candidates):
     texts = [edited(prose(0, 300), 1, seed) for seed in range(600)] + [prose(1, 50)] * 600
     groups = find_near_duplicates(documents(spark, texts))
     assert Counter(column(groups, "component_id")) == {0: 600, 600: 600}
     assert sum(candidates) < 2 * 600
 
 
+def test_copies_around_the_threshold_are_not_confirmed_pair_by_pair(spark, candidates):
+    texts = [edited(prose(0, 150), 1 if seed % 50 == 49 else 2, seed) for seed in range(300)]
+    texts += [edited(prose(0, 150), 3, seed) for seed in range(300, 400)]
+    assert tuples(find_near_duplicates(documents(spark, texts))) == brute_force(texts, 5)
+    assert sum(candidates) < 5 * len(texts)
+
+
 def test_components_of_long_chains_and_hubs(spark):
     nodes = random.Random(0).sample(range(400), 400)
     links = [*zip(nodes[:40], nodes[1:41]), *((nodes[50], leaf) for leaf in nodes[51:])]
