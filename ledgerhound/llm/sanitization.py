@@ -9,6 +9,9 @@ a share of the entity's own information content:
 
 It is 0 for an unrelated term, and 1 for a term that never occurs without the entity. This is the
 C-sanitization model of Sánchez and Batet (2016). Everything runs as Spark SQL expressions.
+
+A pair that meets in a single text may do so by chance. Its p(e | t) is smoothed by one more
+document that holds the term without the entity, and the term is generalized rather than removed.
 """
 
 from __future__ import annotations
@@ -41,8 +44,6 @@ class Policy:
     """A term with this disclosure is removed, so that not even its class shows."""
     context: int = 120
     """A term occurs with an entity if it lies within so many characters of it."""
-    min_texts: int = 2
-    """They must do so in this many different texts; any rare word meets something by chance."""
 
 
 def sanitize(
@@ -57,21 +58,23 @@ def sanitize(
 
     A text without identifiers is unchanged, null and empty ones included, and long texts are
     searched whole. Ids play no part. Repeated rows count in the frequencies and are sanitized
-    alike, but are one text towards ``min_texts``. An empty table gives an empty result.
+    alike, but are still a single text of evidence. An empty table gives an empty result.
     """
     text = F.col("text")
     rows = docs.select(whole_row(docs).alias("row"), text_or_empty().alias("text"))
     rows = rows.withColumn("text_key", F.md5(text))
     with workspace(docs.sparkSession) as store:
         neighbours, scores = _cooccurrence(rows, policy, store)
-        risky = store(scores.where(F.col("disclosure") >= policy.generalize_from))
+        removed = (F.col("disclosure") >= policy.remove_from) & (F.col("n_texts") > 1)
+        risky = scores.where(F.col("disclosure") >= policy.generalize_from)
+        risky = store(risky.select("entity", "term", removed.alias("removed")))
         found = lookup_join(neighbours, risky, ["entity", "term"])
-        worst = found.groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
-        entries = F.collect_list(F.struct("term", "disclosure"))
+        worst = found.groupBy("text_key", "term").agg(F.max("removed").alias("removed"))
+        entries = F.collect_list(F.struct("term", "removed"))
         risks = materialize(worst.groupBy("text_key").agg(entries.alias("risks")))
 
     marked = lookup_join(rows, risks, ["text_key"], "left")
-    every = bind(_identifiers(text, policy), lambda known: _with_terms(text, known, policy))
+    every = bind(_identifiers(text, policy), lambda known: _with_terms(text, known))
     marked = marked.select("row", "text", every.alias("spans"))
     clean = bind(_in_text_order(F.col("spans")), lambda all_: spans.replace(text, all_, _mask))
     row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), clean))
@@ -83,8 +86,9 @@ def sanitize(
 def disclosure_table(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The evidence behind `sanitize`, for audits and for choosing thresholds.
 
-    One row per ``entity`` and ``term`` that meet in enough texts, with the numbers of documents
-    ``n_entity``, ``n_term`` and ``n_together``, and the ``disclosure``. It holds personal data.
+    One row per ``entity`` and ``term`` that meet, with the numbers of documents ``n_entity``,
+    ``n_term`` and ``n_together``, the ``disclosure``, and the number ``n_texts`` of different
+    texts in which they meet. It holds personal data.
     """
     rows = docs.select(text_or_empty().alias("text")).withColumn("text_key", F.md5("text"))
     with workspace(docs.sparkSession) as store:
@@ -143,7 +147,7 @@ def _cooccurrence(rows: DataFrame, policy: Policy, store: Store) -> tuple[DataFr
     together = neighbours.groupBy("entity", "term").agg(
         F.sum("copies").alias("n_together"), F.count("*").alias("n_texts")
     )
-    pairs = store(together.where(F.col("n_texts") >= policy.min_texts).drop("n_texts"))
+    pairs = store(together)
 
     entities = contexts.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     terms = rows.select(F.explode(_terms(text)).alias("term"))
@@ -154,25 +158,25 @@ def _cooccurrence(rows: DataFrame, policy: Policy, store: Store) -> tuple[DataFr
     )
 
     information = F.log(rows.count() / F.col("n_entity"))
-    still_unknown = F.log(F.col("n_term") / F.col("n_together"))
+    unseen = (F.col("n_texts") == 1).cast("int")
+    still_unknown = F.log((F.col("n_term") + unseen) / F.col("n_together"))
     # An entity that every document holds carries no information to disclose.
     disclosure = F.coalesce(1 - F.try_divide(still_unknown, information), F.lit(0.0))
     return neighbours, counts.select(
-        "entity", "term", "n_entity", "n_term", "n_together", disclosure.alias("disclosure")
+        "entity", "term", "n_entity", "n_term", "n_together", disclosure.alias("disclosure"), "n_texts"
     )
 
 
-def _with_terms(text: Column, identifiers: Column, policy: Policy) -> Column:
+def _with_terms(text: Column, identifiers: Column) -> Column:
     """The identifiers' spans, then those of the row's ``risks`` that lie outside them."""
 
     def term_spans(risks: Column) -> Column:
         def judged(match: Column) -> Column:
-            disclosure = F.try_element_at(risks, F.lower(match["value"]))
-            kind = F.when(disclosure >= policy.remove_from, REMOVED)
+            removed = F.try_element_at(risks, F.lower(match["value"]))
             return F.struct(
                 match["start"].alias("start"),
                 match["end"].alias("end"),
-                kind.when(disclosure.isNotNull(), GENERALIZED).alias("kind"),
+                F.when(removed, REMOVED).when(~removed, GENERALIZED).alias("kind"),
                 match["value"].alias("value"),
             )
 

@@ -70,23 +70,37 @@ def letters(spark):
 def test_disclosure_follows_the_document_counts(letters):
     scores = {row.term: row for row in disclosure_table(letters).collect()}
     assert scores["zorblatt"].disclosure == 1
-    assert scores["quillhaven"][2:] == (4, 5, 4, pytest.approx(math.log(40) / math.log(50)))
-    assert scores["of"].disclosure < 0.2 and "yarrowby" not in scores
+    assert scores["quillhaven"][2:] == (4, 5, 4, pytest.approx(math.log(40) / math.log(50)), 4)
+    assert scores["of"].disclosure < 0.2
+    assert scores["yarrowby"][2:] == (3, 3, 3, pytest.approx(math.log(50) / math.log(200 / 3)), 1)
 
 
 def test_disclosing_terms_are_removed_or_generalized_and_clean_texts_stay(letters):
     before, rows = column(letters, "text", "doc_id"), sanitize(letters).orderBy("doc_id").collect()
-    assert rows[0].text == f"{prose(0, 40)}  of [NAME], [EMAIL], of "
+    elsewhere = set(" ".join(before[1:]).split())
+    near = before[0][: before[0].index("zb@")][-121:].split(" ")[1:]
+    own = [word for word in prose(0, 40).split() if word not in elsewhere and word in near]
+    body = " ".join("[WORD]" if word in own else word for word in prose(0, 40).split())
+    assert rows[0].text == f"{body}  of [NAME], [EMAIL], of "
     assert [(before[0][start:end], kind) for start, end, kind in rows[0].spans] == [
         ("zb@example.org", "email"),
+        *((word, "generalized") for word in own),
         ("Zorblatt", "removed"),
         ("Quillhaven", "generalized"),
         ("Tv", "removed"),
     ]
-    assert rows[5].text == "Yarrowby wrote from [EMAIL]"
+    assert rows[5].text == "[NAME] [WORD] [WORD] [EMAIL]"
     assert [row.text for row in [rows[4], *rows[8:]]] == [before[4], *before[8:]]
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_name_seen_in_a_single_text_is_generalized_and_common_words_stay(spark, copies):
+    others = [f"{prose(i, 10)} wrote from home" for i in range(100)]
+    docs = documents(spark, ["Yarrowby wrote from once@example.org"] * copies + others)
+    cleaned = column(sanitize(docs), "text", "doc_id")
+    assert cleaned == ["[NAME] wrote from [EMAIL]"] * copies + others
+
+
 def test_a_term_must_lie_wholly_within_the_context(letters):
     terms = column(disclosure_table(letters, Policy(context=12)), "term")
     assert terms == ["of", "quillhaven", "tv"]
