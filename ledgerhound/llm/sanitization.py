@@ -1,9 +1,9 @@
 """Removing personal data, and the words that would give it away.
 
-Masking an address is not enough if a rare word beside it, such as a surname, occurs hardly anywhere
-else. The protected entities are the direct identifiers of a text. How much a term t tells about an
-entity e is their pointwise mutual information, estimated from document counts over the corpus, as
-a share of the entity's own information content:
+Masking an address is not enough if a rare word in the same text, such as a surname, occurs hardly
+anywhere else. The protected entities are the direct identifiers of a text. How much a term t tells
+about an entity e is their pointwise mutual information, estimated from counts of whole documents
+over the corpus, as a share of the entity's own information content:
 
     disclosure(e, t) = PMI(e; t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import spans
-from ledgerhound.llm.expressions import bind, find_all, text_or_empty, whole_row
+from ledgerhound.llm.expressions import bind, doubling_strides, find_all, text_or_empty, whole_row
 from ledgerhound.llm.identifiers import DETECTORS, Detector
 from ledgerhound.operators.joins import lookup_join, salted_join
 from ledgerhound.sources.scratch import Store, materialize, workspace
@@ -42,8 +42,6 @@ class Policy:
     """A term with this disclosure gives way to its class: a name, a number or a word."""
     remove_from: float = 0.95
     """A term with this disclosure is removed, so that not even its class shows."""
-    context: int = 120
-    """A term occurs with an entity if it lies within so many characters of it."""
 
 
 def sanitize(
@@ -64,13 +62,16 @@ def sanitize(
     rows = docs.select(whole_row(docs).alias("row"), text_or_empty().alias("text"))
     rows = rows.withColumn("text_key", F.md5(text))
     with workspace(docs.sparkSession) as store:
-        neighbours, scores = _cooccurrence(rows, policy, store)
+        holders = store(_holders(rows, policy))
+        meetings = _meetings(holders, _representatives(_entities(holders)), store)
+        scores = _scores(meetings, rows)
         removed = (F.col("disclosure") >= policy.remove_from) & (F.col("n_texts") > 1)
         risky = scores.where(F.col("disclosure") >= policy.generalize_from)
-        risky = store(risky.select("entity", "term", removed.alias("removed")))
-        found = lookup_join(neighbours, risky, ["entity", "term"])
+        risky = store(risky.select("entity", "term", "n_texts", removed.alias("removed")))
+        sizes = risky.withColumnRenamed("n_texts", "count")
+        found = salted_join(meetings, risky, ["entity", "term"], ["text_key"], sizes=sizes)
         worst = found.groupBy("text_key", "term").agg(F.max("removed").alias("removed"))
-        entries = F.collect_list(F.struct("term", "removed"))
+        entries = F.sort_array(F.collect_list(F.struct("term", "removed")))
         risks = materialize(worst.groupBy("text_key").agg(entries.alias("risks")))
 
     marked = lookup_join(rows, risks, ["text_key"], "left")
@@ -92,7 +93,8 @@ def disclosure_table(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     rows = docs.select(text_or_empty().alias("text")).withColumn("text_key", F.md5("text"))
     with workspace(docs.sparkSession) as store:
-        return materialize(_cooccurrence(rows, policy, store)[1])
+        holders = store(_holders(rows, policy))
+        return materialize(_scores(_meetings(holders, _entities(holders), store), rows))
 
 
 def _identifiers(text: Column, policy: Policy) -> Column:
@@ -105,56 +107,60 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(spelled, lambda term: F.lower(term)))
 
 
-def _mentions(text: Column, policy: Policy) -> Column:
-    """Each identifier of a text as its ``entity`` and the ``terms`` around it."""
-    # One character more is read on each side, and a term that touches it does not lie within.
-    width = policy.context + 1
+def _holders(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text with an identifier: its ``entities``, its ``terms`` and its ``copies``."""
+    text = F.col("text")
 
-    def whole_terms(outward: Column) -> Column:
-        trimmed = F.regexp_replace(outward, rf"{TERM}\z", "")
-        return F.when(F.length(outward) < width, outward).otherwise(trimmed)
+    def described(found: Column) -> Column:
+        names = F.transform(found, lambda span: F.concat_ws(":", span["kind"], span["value"]))
+        contents = F.struct(F.array_distinct(names).alias("entities"), _terms(text).alias("terms"))
+        return F.when(F.size(found) > 0, F.array(contents))
 
-    def mention(pages: Column, span: Column) -> Column:
-        before = spans.excerpt(pages, F.greatest(span["start"] - width, F.lit(0)), span["start"])
-        after = spans.excerpt(pages, span["end"], span["end"] + width)
-        sides = F.reverse(bind(F.reverse(before), whole_terms)), bind(after, whole_terms)
-        return F.struct(
-            F.concat_ws(":", span["kind"], span["value"]).alias("entity"),
-            _terms(F.concat_ws(" ", *sides)).alias("terms"),
-        )
+    holders = rows.select("text_key", F.inline(bind(_identifiers(text, policy), described)))
+    return holders.groupBy("text_key").agg(
+        F.first("entities").alias("entities"),
+        F.first("terms").alias("terms"),
+        F.count("*").alias("copies"),
+    )
 
-    def in_context(found: Column) -> Column:
-        described = bind(
-            spans.paginate(text), lambda pages: F.transform(found, lambda s: mention(pages, s))
-        )
-        return F.when(F.size(found) > 0, described)
 
-    return bind(_identifiers(text, policy), in_context)
+def _mentions(holders: DataFrame) -> DataFrame:
+    return holders.select("text_key", "copies", F.explode("entities").alias("entity"))
 
 
-def _cooccurrence(rows: DataFrame, policy: Policy, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The terms beside each entity of each distinct text, and the disclosure of such pairs."""
-    text = F.col("text")
-    numbered = rows.select("text_key", F.posexplode(_mentions(text, policy)).alias("i", "mention"))
-    distinct = numbered.groupBy("text_key", "i", "mention").count()
-    contexts = store(
-        distinct.groupBy("text_key", F.col("mention.entity").alias("entity")).agg(
-            F.max("count").alias("copies"),
-            F.array_distinct(F.flatten(F.collect_set("mention.terms"))).alias("terms"),
-        )
-    )
-    neighbours = contexts.select("text_key", "entity", "copies", F.explode("terms").alias("term"))
-    together = neighbours.groupBy("entity", "term").agg(
+def _entities(holders: DataFrame) -> DataFrame:
+    """Each ``entity`` with ``n_entity`` and a 128-bit ``fingerprint`` of its set of texts."""
+    halves = (F.bit_xor(F.xxhash64(F.substring("text_key", start, 16))) for start in (1, 17))
+    by_entity = _mentions(holders).groupBy("entity")
+    return by_entity.agg(F.sum("copies").alias("n_entity"), F.array(*halves).alias("fingerprint"))
+
+
+def _representatives(entities: DataFrame) -> DataFrame:
+    """One of each group of entities that stand in the very same texts, and so score alike.
+
+    A list of thousands of addresses then meets each of its terms once, not once per address.
+    """
+    groups = entities.groupBy("fingerprint", "n_entity")
+    return groups.agg(F.min("entity").alias("entity"))
+
+
+def _meetings(holders: DataFrame, entities: DataFrame, store: Store) -> DataFrame:
+    """One row per distinct text, each of the ``entities`` that it holds, and each of its terms."""
+    mentions = salted_join(_mentions(holders), entities, ["entity"], ["text_key"])
+    mentions = store(mentions.drop("fingerprint"))
+    contents = salted_join(mentions, holders.select("text_key", "terms"), ["text_key"], ["entity"])
+    return store(contents).withColumn("term", F.explode("terms")).drop("terms")
+
+
+def _scores(meetings: DataFrame, rows: DataFrame) -> DataFrame:
+    """The document counts and the disclosure of every entity and term that meet."""
+    pairs = meetings.groupBy("entity", "n_entity", "term").agg(
         F.sum("copies").alias("n_together"), F.count("*").alias("n_texts")
     )
-    pairs = store(together)
-
-    entities = contexts.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    terms = rows.select(F.explode(_terms(text)).alias("term"))
+    terms = rows.select(F.explode(_terms(F.col("text"))).alias("term"))
     frequencies = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    counts = salted_join(pairs, entities, ["entity"], ["term"])
     counts = salted_join(
-        counts, frequencies, ["term"], ["entity"], sizes=pairs.groupBy("term").count()
+        pairs, frequencies, ["term"], ["entity"], sizes=meetings.groupBy("term").count()
     )
 
     information = F.log(rows.count() / F.col("n_entity"))
@@ -162,7 +168,7 @@ def _cooccurrence(rows: DataFrame, policy: Policy, store: Store) -> tuple[DataFr
     still_unknown = F.log((F.col("n_term") + unseen) / F.col("n_together"))
     # An entity that every document holds carries no information to disclose.
     disclosure = F.coalesce(1 - F.try_divide(still_unknown, information), F.lit(0.0))
-    return neighbours, counts.select(
+    return counts.select(
         "entity", "term", "n_entity", "n_term", "n_together", disclosure.alias("disclosure"), "n_texts"
     )
 
@@ -172,11 +178,10 @@ def _with_terms(text: Column, identifiers: Column) -> Column:
 
     def term_spans(risks: Column) -> Column:
         def judged(match: Column) -> Column:
-            removed = F.try_element_at(risks, F.lower(match["value"]))
             return F.struct(
                 match["start"].alias("start"),
                 match["end"].alias("end"),
-                F.when(removed, REMOVED).when(~removed, GENERALIZED).alias("kind"),
+                bind(F.lower(match["value"]), lambda term: _treatment(risks, term)).alias("kind"),
                 match["value"].alias("value"),
             )
 
@@ -192,11 +197,27 @@ def _with_terms(text: Column, identifiers: Column) -> Column:
             ),
         )
 
-    terms = bind(F.map_from_entries("risks"), term_spans)
+    terms = term_spans(F.col("risks"))
     added = bind(_in_text_order(F.concat(identifiers, terms)), uncovered)
     return F.when(F.isnull("risks"), identifiers).otherwise(F.concat(identifiers, added))
 
 
+def _treatment(risks: Column, term: Column) -> Column:
+    """`REMOVED`, `GENERALIZED` or null for a term, by binary search in the sorted ``risks``.
+
+    Spark scans a map from its start, which would be quadratic in the length of a text.
+    """
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(risks, at + stride)["term"] <= term, at + stride).otherwise(at)
+
+    def kind(at: Column) -> Column:
+        listed = F.when(risks[at]["removed"], REMOVED).otherwise(GENERALIZED)
+        return F.when(risks[at]["term"] == term, listed)
+
+    return F.aggregate(F.reverse(doubling_strides(risks)), F.lit(0), advance, kind)
+
+
 def _in_text_order(found: Column) -> Column:
     """By start, and the longer first; equal spans keep their order."""
     return F.array_sort(

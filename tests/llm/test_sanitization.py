@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from ledgerhound.llm.sanitization import Policy, disclosure_table, sanitize
+from ledgerhound.operators import joins
 from tests.building import column
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 
@@ -78,8 +79,7 @@ def test_disclosure_follows_the_document_counts(letters):
 def test_disclosing_terms_are_removed_or_generalized_and_clean_texts_stay(letters):
     before, rows = column(letters, "text", "doc_id"), sanitize(letters).orderBy("doc_id").collect()
     elsewhere = set(" ".join(before[1:]).split())
-    near = before[0][: before[0].index("zb@")][-121:].split(" ")[1:]
-    own = [word for word in prose(0, 40).split() if word not in elsewhere and word in near]
+    own = [word for word in prose(0, 40).split() if word not in elsewhere]
     body = " ".join("[WORD]" if word in own else word for word in prose(0, 40).split())
     assert rows[0].text == f"{body}  of [NAME], [EMAIL], of "
     assert [(before[0][start:end], kind) for start, end, kind in rows[0].spans] == [
@@ -101,10 +101,45 @@ def test_a_name_seen_in_a_single_text_is_generalized_and_common_words_stay(spark
     assert cleaned == ["[NAME] wrote from [EMAIL]"] * copies + others
 
 
-def test_a_term_must_lie_wholly_within_the_context(letters):
-    terms = column(disclosure_table(letters, Policy(context=12)), "term")
-    assert terms == ["of", "quillhaven", "tv"]
-    assert column(disclosure_table(letters, Policy(context=6)), "term") == ["of"]
+def test_a_name_is_counted_and_removed_at_any_distance_from_the_address(spark):
+    body = "and so on " * 500
+    signed = [f"Zorblatt {middle} zb@example.org" for middle in ("and", "so", body)]
+    docs = documents(spark, [*signed, *["and so on"] * 100])
+    scores = {row.term: row for row in disclosure_table(docs).collect()}
+    assert scores["zorblatt"][2:] == (3, 3, 3, 1, 3)
+    assert column(sanitize(docs), "text", "doc_id")[2] == f" {body} [EMAIL]"
+
+
+def test_term_spans_match_a_plain_count_over_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    texts = [prose(i, 60) for i in range(300)]
+    for i in range(40):
+        texts[i] = f"Émile{i % 7} {texts[i]} a{i % 7}@x.org b{i % 7}@x.org c{i % 30}@x.org"
+    texts += texts[25:35]
+    terms = [set(re.findall(r"\w+", text.lower())) for text in texts]
+    entities = [{text[start:end] for start, end, _ in plain_spans(text)} for text in texts]
+    n_term = Counter(term for held in terms for term in held)
+
+    def severity(entity: str, term: str) -> int:
+        holders = [i for i, held in enumerate(entities) if entity in held]
+        together = [texts[i] for i in holders if term in terms[i]]
+        single = len(set(together)) == 1
+        score = 1 - math.log((n_term[term] + single) / len(together), len(texts) / len(holders))
+        return (score >= 0.8) + (score >= 0.95 and not single)
+
+    rows = sanitize(documents(spark, texts)).orderBy("doc_id").collect()
+    for text, held, row in zip(texts, entities, rows, strict=True):
+        expected = plain_spans(text)
+        for word in re.finditer(r"\w+", text[: expected[0][0]] if held else ""):
+            if worst := max(severity(entity, word[0].lower()) for entity in held):
+                expected.append((*word.span(), "removed" if worst == 2 else "generalized"))
+        assert list(map(tuple, row.spans)) == expected
+
+
+def test_every_name_of_a_long_address_list_is_masked(spark):
+    listing = " ".join(f"Name{i} box{i}@example.org" for i in range(10_000))
+    cleaned = column(sanitize(documents(spark, [listing, *["plain"] * 100])), "text", "doc_id")
+    assert cleaned[0] == " ".join(["[NUMBER] [EMAIL]"] * 10_000)
 
 
 def test_odd_rows_pass_unchanged(spark):
