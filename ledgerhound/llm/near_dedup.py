@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ledgerhound.llm import sketches
 from ledgerhound.llm.components import component_roots
 from ledgerhound.llm.expressions import text_or_empty, whole_row
+from ledgerhound.llm.workers import map_batches
 from ledgerhound.operators.joins import lookup_join, salted_join
 from ledgerhound.sources.scratch import Store, materialize, workspace
 
@@ -90,7 +91,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     linkable = doc_id.isNotNull() & (F.col("n_shingles") > 0)
 
     with workspace(docs.sparkSession) as store:
-        sketched = store(texts.mapInArrow(sketch, schema))
+        sketched = store(map_batches(texts, sketch, schema))
         classes = sketched.where(linkable).groupBy("digest")
         counted = classes.agg(F.min(doc_id).alias("first"), F.count("*").alias("count"))
         members = lookup_join(sketched, store(counted.where("count > 1")), ["digest"], "left")
@@ -208,7 +209,7 @@ class _Search:
         width, threshold = self.similarity.shingle_words, self.similarity.exact_threshold
         with_texts = self._with_both(likely, self.texts, "text").withColumnRenamed("both", "texts")
         verify = partial(sketches.verify_batches, width, threshold)
-        return self.store(with_texts.mapInArrow(verify, likely.schema))
+        return self.store(map_batches(with_texts, verify, likely.schema))
 
     def _may_be_similar(self, both: Column) -> Column:
         size, threshold = self.similarity.sketch_size, self.similarity.exact_threshold
@@ -248,7 +249,8 @@ class _Search:
         Copies that just miss the threshold do meet early. Their bitmaps tell them apart before any
         sketch or text is fetched: two differ in no more bits than shingles (Sandes et al., 2020).
         """
-        hashed = lookup_join(self.texts, unsettled, ["doc_id"]).mapInArrow(
+        hashed = map_batches(
+            lookup_join(self.texts, unsettled, ["doc_id"]),
             partial(sketches.hash_batches, self.similarity.shingle_words),
             "doc_id long, root long, hashes array<long>, bitmap array<long>",
         )

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from ledgerhound.functions.shipping import ship_with_tasks
 from ledgerhound.llm.batches import chunks
 from ledgerhound.llm.expressions import text_or_empty
+from ledgerhound.llm.workers import map_batches
 from ledgerhound.sources.scratch import workspace
 
 ship_with_tasks(__name__)
@@ -71,9 +72,8 @@ def fit_on_sample(
 
         chosen = store(drawn(0).union(drawn(1)))
         sample = texts.join(F.broadcast(chosen), "doc_id").repartition(1)
-        fitted = sample.sortWithinPartitions(*order, "text").mapInArrow(
-            partial(_train, train), "parameters binary"
-        )
+        ordered = sample.sortWithinPartitions(*order, "text")
+        fitted = map_batches(ordered, partial(_train, train), "parameters binary")
         # Spark runs no Python for a partition without rows.
         found = fitted.collect()
         parameters = pickle.loads(found[0][0]) if found else train([], np.array([], int))
@@ -90,7 +90,7 @@ def with_scores(
     texts = docs.select(carried, text_or_empty().alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(parameters)
     schema = StructType([texts.schema[0], StructField("score", DoubleType())])
-    scored = texts.mapInArrow(partial(_score, load, shared), schema)
+    scored = map_batches(texts, partial(_score, load, shared), schema)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -18,6 +18,7 @@ from ledgerhound.functions.shipping import ship_with_tasks
 from ledgerhound.llm.batches import Words, binary_array, chunks, flat_bytes, offsets_of
 from ledgerhound.llm.expressions import text_or_empty
 from ledgerhound.llm.tables import tokenizer_file
+from ledgerhound.llm.workers import map_batches
 
 ship_with_tasks(__name__)
 
@@ -47,7 +48,7 @@ def cut_into_pieces(
     definition = tokenizer_file(docs.sparkSession, tokenizer_path, DEFAULT_TOKENIZER)
     columns = StructType.fromDDL("piece int, start long, length long, ids binary")
     schema = StructType([texts.schema["doc_id"], *columns])
-    return texts.mapInArrow(partial(_cut, definition, capacity, end_id), schema)
+    return map_batches(texts, partial(_cut, definition, capacity, end_id), schema)
 
 
 class Encoder:
