@@ -2,12 +2,14 @@
 
 MLlib's correlation needs complete rows, and one SQL aggregate per pair is too wide for code
 generation. Each task therefore reduces its rows to per-pair moments with a few matrix products,
-and Spark merges those.
+one small block at a time, and Spark merges those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +21,30 @@ from ledgerhound.functions.values import category_at, quoted
 
 ship_with_tasks(__name__)
 
-_ROWS_PER_BLOCK = 200_000
+_ROWS_PER_BLOCK = 10_000
 _MOMENTS = (
     "a bigint, b bigint, n double, product double, mean_a double, mean_b double, "
     "square_a double, square_b double, low_a double, low_b double, high_a double, high_b double"
 )
 
 
+class _Moments(NamedTuple):
+    """Matrices whose entry (a, b) describes column a over the rows that also have column b."""
+
+    n: np.ndarray
+    product: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The rows as matrices of bounded height, with NaN for null."""
-    pending, height = [], 0
     for batch in batches:
-        pending.append(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
-        height += batch.num_rows
-        if height >= _ROWS_PER_BLOCK:
-            yield np.vstack(pending)
-            pending, height = [], 0
-    if height:
-        yield np.vstack(pending)
+        for start in range(0, batch.num_rows, _ROWS_PER_BLOCK):
+            block = batch.slice(start, _ROWS_PER_BLOCK)
+            yield np.column_stack([c.to_numpy(zero_copy_only=False) for c in block.columns])
 
 
 def _pair_extreme(
@@ -50,34 +58,57 @@ def _pair_extreme(
     return pick(shared[:, None], np.column_stack(extras))
 
 
+def _block_moments(values: np.ndarray) -> _Moments:
+    present = ~np.isnan(values)
+    weights = present.astype(float)
+    # Centering on a typical value keeps a large offset from drowning the variation.
+    center = np.array(
+        [np.median(v[has][:101]) if has.any() else 0.0 for v, has in zip(values.T, present.T)]
+    )
+    centered = np.where(present, values - center, 0.0)
+
+    n = weights.T @ weights
+    sums = centered.T @ weights
+    means = sums / np.maximum(n, 1)
+    return _Moments(
+        n=n,
+        product=centered.T @ centered - sums * means.T,
+        mean=means + center[:, None],
+        square=np.square(centered).T @ weights - sums * means,
+        low=_pair_extreme(np.fmin, np.inf, values, present),
+        high=_pair_extreme(np.fmax, -np.inf, values, present),
+    )
+
+
+def _pooled(one: _Moments, other: _Moments) -> _Moments:
+    """The moments of two sets of rows together (Chan et al., 1979)."""
+    n = one.n + other.n
+    share, shift = other.n / np.maximum(n, 1), other.mean - one.mean
+    return _Moments(
+        n=n,
+        product=one.product + other.product + one.n * share * (shift * shift.T),
+        mean=np.where(one.n > 0, one.mean + share * shift, other.mean),
+        square=one.square + other.square + one.n * share * np.square(shift),
+        low=np.fmin(one.low, other.low),
+        high=np.fmax(one.high, other.high),
+    )
+
+
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for values in _blocks(batches):
-        present = ~np.isnan(values)
-        weights = present.astype(float)
-        # Centering on a typical value keeps a large offset from drowning the variation.
-        center = np.array(
-            [np.median(v[has][:101]) if has.any() else 0.0 for v, has in zip(values.T, present.T)]
-        )
-        centered = np.where(present, values - center, 0.0)
-
-        n = weights.T @ weights
-        sums = centered.T @ weights
-        means = sums / np.maximum(n, 1)
-        one_sided = {
-            "mean": means + center[:, None],
-            "square": np.square(centered).T @ weights - sums * means,
-            "low": _pair_extreme(np.fmin, np.inf, values, present),
-            "high": _pair_extreme(np.fmax, -np.inf, values, present),
-        }
-        a, b = np.indices(n.shape)
-        moments = {"a": a, "b": b, "n": n, "product": centered.T @ centered - sums * means.T}
-        for name, matrix in one_sided.items():
-            moments |= {f"{name}_a": matrix, f"{name}_b": matrix.T}
-        yield pa.RecordBatch.from_pydict({name: matrix[n > 0] for name, matrix in moments.items()})
+    blocks = map(_block_moments, _blocks(batches))
+    if (first := next(blocks, None)) is None:
+        return
+    total = reduce(_pooled, blocks, first)
+    a, b = np.indices(total.n.shape)
+    moments = {"a": a, "b": b, "n": total.n, "product": total.product}
+    for name in ("mean", "square", "low", "high"):
+        matrix = getattr(total, name)
+        moments |= {f"{name}_a": matrix, f"{name}_b": matrix.T}
+    yield pa.record_batch({name: matrix[total.n > 0] for name, matrix in moments.items()})
 
 
 def _offset(side: str) -> Column:
-    """How far a block's mean lies from the mean over all blocks."""
+    """How far a task's mean lies from the mean over all tasks."""
     pair = Window.partitionBy("a", "b")
     mean = F.col(f"mean_{side}")
     return mean - F.sum(F.col("n") * mean).over(pair) / F.sum("n").over(pair)
