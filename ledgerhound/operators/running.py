@@ -143,7 +143,9 @@ def with_running(
     """
     per_core = 1 if sort else SLICES_PER_CORE
     rows, slicing = slice_evenly(rows, [*by, *order], ties, per_core)
-    window = Window.partitionBy(*by, SLICE).orderBy(*order, *ties)
+    # Windows share a sort only if they name the same columns in the same sequence.
+    keys = {f"_order_{i}": as_column(key) for i, key in enumerate([*order, *ties])}
+    window = Window.partitionBy([SLICE, *by] if number else [*by, SLICE]).orderBy(*keys)
     piece = _piece(slicing, len(by))
     result = crossing = slicing.assign(rows).withColumn(_PIECE, piece)
     if by:
@@ -151,6 +153,7 @@ def with_running(
         crossing = slicing.assign(at_a_cut).withColumn(_PIECE, piece)
     if sort:
         result = result.repartitionById(slicing.size, SLICE)
+    result, crossing = result.withColumns(keys), crossing.withColumns(keys)
 
     for measures in stages:
         carried = _carried(crossing, measures, slicing, len(by))
@@ -162,10 +165,9 @@ def with_running(
 
     if number:
         start = F.get(literal(slicing.starts(rows), "array<bigint>"), SLICE)
-        in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*by, "_in_piece"))
-        result = result.withColumn("_in_piece", F.row_number().over(window))
-        result = result.withColumn(number, start + in_slice).drop("_in_piece")
-    return result.drop(SLICE, TIE, _PIECE)
+        in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*by, *keys))
+        result = result.withColumn(number, start + in_slice)
+    return result.drop(SLICE, TIE, _PIECE, *keys)
 
 
 def _piece(slicing: Slicing, group_width: int) -> Column:

@@ -27,7 +27,8 @@ SLICE = "_slice"
 TIE = "_tie"
 
 MIN_ROWS_PER_SLICE = 2_000
-TARGET_ROWS_PER_SLICE = 2_000_000
+# A task holds a slice in memory once for its sort and once more for each window over it.
+TARGET_ROWS_PER_SLICE = 250_000
 # Bounds the key sample and the constants in the plan. Beyond it, slices grow and their sorts spill.
 MAX_SLICES = 16_384
 # Slices are hashed to tasks, so a task needs several of them to get an even share.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,6 +57,19 @@ def test_sorted_result_needs_no_further_sort(rows):
     assert [row.n for row in numbered.collect()] == list(range(1, 401))
 
 
+def test_numbering_shares_the_sort_of_the_measures(rows, capsys):
+    measures, order = {"n": running.position()}, [*slicing.nulls_last("x"), "id"]
+    running.with_running(rows, measures, by=["g"], order=order, sort=True, number="all").explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+
+
+def test_few_cores_do_not_make_slices_of_millions_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    ids = spark.range(3_000_000)
+    sizes = slicing.Slicing.learn(ids, ["id"], per_core=1).assign(ids).groupBy(slicing.SLICE)
+    assert sizes.count().agg(F.max("count")).first()[0] < 400_000
+
+
 def test_a_flood_of_copies_is_spread_over_slices(spark):
     flooded = spark.range(6_000).select(
         F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k")
