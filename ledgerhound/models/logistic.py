@@ -14,7 +14,7 @@ from ledgerhound.functions.values import constant_table
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.scaling import Scaler
 from ledgerhound.models.sharding import spread
-from ledgerhound.operators.balance import class_counts
+from ledgerhound.operators.balance import ClassCounts, class_counts
 from ledgerhound.sources.tables import LABEL
 
 
@@ -23,15 +23,18 @@ def fit_logistic(
     features: Sequence[str],
     inverse_penalty: float = 1.0,
     max_iterations: int = 2000,
+    counts: ClassCounts | None = None,
+    scaler: Scaler | None = None,
 ) -> Bundle:
     """Fit on standardized features, with both classes weighted equally.
 
     It minimizes half the sum of squared coefficients plus ``inverse_penalty`` (often called C)
     times the weighted log loss; the intercept is free. A missing value trains as the mean.
+    Where the ``counts`` or the ``scaler`` of the labelled rows are known, each saves a scan.
     """
     train = train.where(F.col(LABEL).isNotNull())
-    counts = class_counts(train).require_both()
-    scaler = Scaler.fit(train, features)
+    counts = (counts or class_counts(train)).require_both()
+    scaler = scaler or Scaler.fit(train, features)
     inputs = ", ".join(f"coalesce({value}, 0D)" for value in scaler.expressions())
     columns = [F.expr(f"array({inputs}) AS inputs"), counts.balanced_weight().alias("weight")]
     examples = spread(train.select(LABEL, *columns), counts.total)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +15,33 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.values import constant_table, double_array, quoted, sql_double
 
 
+class _Spread(NamedTuple):
+    """The values of one feature, summarized so that two sets of them can be pooled."""
+
+    n: int = 0
+    mean: float | None = None
+    variance: float | None = None
+    low: float | None = None
+    high: float | None = None
+
+    def pooled(self, other: _Spread) -> _Spread:
+        if not self.n or not other.n:
+            return self if self.n else other
+        share, shift = other.n / (self.n + other.n), other.mean - self.mean
+        return _Spread(
+            self.n + other.n,
+            self.mean + share * shift,
+            (1 - share) * (self.variance + share * shift * shift) + share * other.variance,
+            min(self.low, other.low),
+            max(self.high, other.high),
+        )
+
+    def mean_and_scale(self) -> tuple[float | None, float]:
+        if self.low == self.high:
+            return self.low, 1.0
+        return self.mean, math.sqrt(self.variance) or 1.0
+
+
 @dataclass(frozen=True)
 class Scaler:
     """A mean and a scale per feature. The mean is None for a feature without training values.
@@ -40,6 +71,21 @@ class Scaler:
         means, scales = zip(*(learned.get(place, (None, None)) for place in range(len(features))))
         return cls(tuple(features), means, tuple(scale or 1.0 for scale in scales))
 
+    @classmethod
+    def fit_before_each(
+        cls, rows: DataFrame, features: Sequence[str], period: str
+    ) -> dict[Any, Scaler]:
+        """For each value of the non-null ``period``, `fit` on all earlier rows, in one scan."""
+        summaries = (of("col") for of in (F.count, F.avg, F.var_pop, F.min, F.max))
+        values = rows.select(period, F.posexplode(double_array(features)))
+        spreads = values.groupBy(period, "pos").agg(*summaries).collect()
+        scalers, past = {}, [_Spread()] * len(features)
+        for start, own in groupby(sorted(spreads, key=itemgetter(0)), itemgetter(0)):
+            scalers[start] = cls(tuple(features), *zip(*map(_Spread.mean_and_scale, past)))
+            for _, place, *spread in own:
+                past[place] = past[place].pooled(_Spread(*spread))
+        return scalers
+
     def expressions(self) -> list[str]:
         """The standardized value of each feature, as SQL."""
         return [

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scores import sigmoid
 from ledgerhound.functions.times import week_start
-from ledgerhound.functions.values import all_present, constant_table, double_array
+from ledgerhound.functions.values import all_present, constant_table, quoted
 from ledgerhound.models.bundles import Bundle
 from ledgerhound.models.logistic import fit_logistic
+from ledgerhound.models.scaling import Scaler
 from ledgerhound.models.sharding import fits_at_once
 from ledgerhound.operators.balance import ClassCounts, count_frauds, count_honest
 from ledgerhound.operators.cards import feature_columns, training_rows
@@ -21,6 +23,7 @@ from ledgerhound.operators.history import with_time_features
 from ledgerhound.operators.joins import lookup_join
 from ledgerhound.operators.splits import DEFAULT_SEED, stratified_folds
 from ledgerhound.session import K, run_concurrently
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.tables import LABEL, RISK_SIGNALS
 
 BACKTEST_FEATURES = ("amount", "hour", "dow", *RISK_SIGNALS)
@@ -33,23 +36,21 @@ def _parameters(linear: Bundle) -> dict:
     return {**vars(linear.scaler), "weights": weights[0].tolist(), "bias": biases[0]}
 
 
-def _fit_each(
-    rows: DataFrame, subsets: Mapping[K, Column], features: Sequence[str]
-) -> dict[K, Bundle]:
-    """Fit one model on each subset of the rows."""
+def _fit_each(rows: DataFrame, fits: Mapping[K, Callable[[], Bundle]]) -> dict[K, Bundle]:
+    """Run fits on subsets of the rows, as many at once as there is room for."""
     spark = rows.sparkSession
-    fits = {key: partial(fit_logistic, rows.where(kept), features) for key, kept in subsets.items()}
     return run_concurrently(spark, fits, fits_at_once(spark, rows.count()))
 
 
 def _score_by(rows: DataFrame, models: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """Score each row with the linear model of its ``key``, in one scan for all models."""
 
-    def term(value: Column, place: Column) -> Column:
+    def term(place: int, name: str) -> Column:
+        value = F.col(quoted(name)).cast("double")
         standardized = (value - F.get("means", place)) / F.get("scales", place)
         return F.get("weights", place) * F.coalesce(standardized, F.lit(0.0))
 
-    margin = F.aggregate(F.transform(double_array(features), term), "bias", lambda a, b: a + b)
+    margin = sum(starmap(term, enumerate(features)), F.col("bias"))
     return lookup_join(rows, models, [key]).withColumn("score", sigmoid(margin))
 
 
@@ -57,7 +58,11 @@ def cross_validated_scores(cards: DataFrame, folds: int = 5, seed: int = DEFAULT
     """Score each complete card payment with a logistic regression fitted on the other folds."""
     features = feature_columns(cards)
     rows = stratified_folds(training_rows(cards), folds, seed=seed)
-    fitted = _fit_each(rows, {fold: F.col("fold") != fold for fold in range(folds)}, features)
+    fits = {
+        fold: partial(fit_logistic, rows.where(F.col("fold") != fold), features)
+        for fold in range(folds)
+    }
+    fitted = _fit_each(rows, fits)
     models = constant_table(
         cards.sparkSession,
         [{"fold": fold, **_parameters(model)} for fold, model in fitted.items()],
@@ -66,28 +71,39 @@ def cross_validated_scores(cards: DataFrame, folds: int = 5, seed: int = DEFAULT
     return _score_by(rows, models, "fold", features).select("row_id", LABEL, "fold", "score")
 
 
-def _testable_weeks(rows: DataFrame) -> dict[date, int]:
-    """The weeks whose past holds both classes, with the number of rows in that past."""
+def _testable_weeks(rows: DataFrame) -> dict[date, ClassCounts]:
+    """The weeks whose past holds both classes, with the counts of that past."""
     weekly = rows.groupBy("week_start").agg(count_honest(), count_frauds()).collect()
     testable, past = {}, ClassCounts(0, 0)
     for week, honest, frauds in sorted(weekly):
         if past.honest and past.frauds:
-            testable[week] = past.total
+            testable[week] = past
         past = ClassCounts(past.honest + honest, past.frauds + frauds)
     return testable
 
 
 def walk_forward_scores(payments: DataFrame) -> DataFrame:
-    """Score each week's labelled payments with a logistic regression fitted on all earlier ones."""
+    """Score each week's labelled payments with a logistic regression fitted on all earlier ones.
+
+    The examples are stored by week, so that a fit opens only its past. The class counts and the
+    scaling of every past are pooled from weekly summaries.
+    """
     rows = with_time_features(payments.where(all_present(["ts", LABEL])))
-    rows = rows.withColumn("week_start", week_start("ts"))
+    rows = rows.select("tx_id", LABEL, *BACKTEST_FEATURES, week_start("ts").alias("week_start"))
+    rows = materialize(rows, partition_by=["week_start"])
     weeks = _testable_weeks(rows)
-    pasts = {week: F.col("ts") < F.lit(week).cast("timestamp_ntz") for week in weeks}
+    scalers = Scaler.fit_before_each(rows, BACKTEST_FEATURES, "week_start")
+
+    def fit_before(week: date) -> Bundle:
+        past = rows.where(F.col("week_start") < week)
+        return fit_logistic(past, BACKTEST_FEATURES, counts=weeks[week], scaler=scalers[week])
+
+    fitted = _fit_each(rows, {week: partial(fit_before, week) for week in weeks})
     models = constant_table(
         payments.sparkSession,
         [
-            {"week_start": week.isoformat(), "n_train": weeks[week], **_parameters(model)}
-            for week, model in _fit_each(rows, pasts, BACKTEST_FEATURES).items()
+            {"week_start": week.isoformat(), "n_train": weeks[week].total, **_parameters(model)}
+            for week, model in fitted.items()
         ],
         f"week_start date, n_train bigint, {_LINEAR_MODEL}",
     )

@@ -237,6 +237,36 @@ def test_a_backtest_score_ignores_labels_of_its_own_week(spark):
     assert column(walk_forward_scores(flipped), "score", "tx_id") == pytest.approx(expected)
 
 
+def test_scalers_pooled_by_period_equal_fits_on_each_past(spark):
+    columns = {
+        "offset": "1e6 + id * id",
+        "stepped": "double(id div 8)",
+        "late": "if(id > 5, sin(id), NULL)",
+        "constant": "0.1D",
+    }
+    rows = spark.range(16, numPartitions=1).selectExpr(
+        "id div 4 AS period", *(f"{value} AS `{name}`" for name, value in columns.items())
+    )
+    scalers = Scaler.fit_before_each(rows, list(columns), "period")
+    assert list(scalers) == [0, 1, 2, 3]
+    for period, pooled in scalers.items():
+        direct = Scaler.fit(rows.where(F.col("period") < period), list(columns))
+        means = (np.array(scaler.means, float) for scaler in (pooled, direct))
+        np.testing.assert_allclose(*means, rtol=1e-9)
+        assert pooled.scales == pytest.approx(direct.scales, rel=1e-9)
+
+
+def test_the_backtest_does_not_scan_each_past_for_its_statistics(spark, monkeypatch):
+    def scan_again(*_):
+        raise AssertionError("A past was scanned for statistics that the weekly summaries hold")
+
+    monkeypatch.setattr(Scaler, "fit", scan_again)
+    monkeypatch.setattr("ledgerhound.models.logistic.class_counts", scan_again)
+    rows = [payment(i, i // 2 * 7 * 24 * 60, amount=float(i), is_fraud=i % 2) for i in range(6)]
+    scored = walk_forward_scores(table(spark, rows, PAYMENTS.schema))
+    assert column(scored.where("score BETWEEN 0 AND 1"), "n_train") == [2, 2, 4, 4]
+
+
 @pytest.mark.parametrize(
     "fit",
     [lambda r: fit_logistic(r, ["x"]), lambda r: fit_network(r, ["x"]), fit_boosted_trees],
