@@ -36,7 +36,8 @@ class HistoryFeatures:
 
     A load recomputes a user's rows only from the earliest time it brings for that user, and writes
     only those that are new or changed. Rows are stored by week, and weeks before a load's oldest
-    payment stay closed. A small second table holds where each user and device last stood.
+    payment stay closed. A small second table holds where each user and device last stood, so only
+    the users with a late payment are looked up among the stored rows.
     """
 
     def __init__(
@@ -80,7 +81,6 @@ class HistoryFeatures:
     def apply(self, load: DataFrame) -> None:
         """Upsert a load's payments. Known ones change nothing, so a load may be applied again."""
         arrivals = load.where(all_present(["user_id", "ts"])).select(*_PAYMENT)
-        earliest = arrivals.groupBy("user_id").agg(F.min("ts").alias("since"))
         oldest, buckets = arrivals.agg(
             week_start(F.min("ts")), F.collect_set(self._bucket.cast("string"))
         ).first()
@@ -88,16 +88,14 @@ class HistoryFeatures:
 
         recent = self._table.versions(number, lambda week: week >= first_week)
         ends = self._ends.versions(number, buckets.__contains__)
-        is_end = F.col("tx_id").isNull()
         with workspace(self.spark) as store:
-            touched = lookup_join(recent.unionByName(ends), earliest, ["user_id"])
-            touched = store(touched.where(is_end | (F.col("ts") >= F.col("since"))))
-            reopened = self._table.current(touched.where(~is_end))
-            known = reopened.unionByName(self._ends.current(touched.where(is_end)))
-            entries = _openings(known).unionByName(
-                _open_payments(reopened, arrivals), allowMissingColumns=True
-            )
-            changed = store(self._changed_rows(store(entries)))
+            users = store(_returning_users(arrivals, ends))
+            late = lookup_join(recent, users.where("is_late").drop("is_late"), ["user_id"])
+            reopened = late.where(F.col("ts") >= F.col("since"))
+            own_ends = lookup_join(ends, users.select("user_id"), ["user_id"], "left_semi")
+            rows = store(_newest_of(reopened, own_ends, arrivals))
+            openings = store(_openings(rows.where(F.col("history_no").isNotNull())))
+            changed = store(self._changed_rows(_open_payments(rows), openings))
             # The ends count only once the rows of the same number have been written.
             self._ends.upsert(number, self._ends_of(changed))
             self._table.upsert(number, changed)
@@ -109,19 +107,25 @@ class HistoryFeatures:
     def _session(self) -> Column:
         return F.col("previous_session") + self._opens_session()
 
-    def _changed_rows(self, entries: DataFrame) -> DataFrame:
+    def _changed_rows(self, payments: DataFrame, openings: DataFrame) -> DataFrame:
         """Continue each history from its openings, and keep the rows that differ from the table."""
         opened = F.coalesce("sessions", self._opens_session())
+        of_devices = openings.where("NOT per_user").select(*SESSION_KEYS, "ts", "sessions")
         in_sessions = with_running(
-            entries,
+            payments.unionByName(of_devices, allowMissingColumns=True),
             {"previous_ts": previous_key("ts")},
             {"previous_session": sum_before(opened)},
             by=SESSION_KEYS,
             order=["ts", "tx_id"],
-        )
-        sums = {"history_no": "payments", PRIOR_COUNT: "n", "prior_total": "total"}
+        ).where(F.col("tx_id").isNotNull())
+        sums = {
+            "history_no": F.coalesce("payments", F.lit(1)),
+            PRIOR_COUNT: F.coalesce("n", F.col("amount").isNotNull().cast("long")),
+            "prior_total": F.coalesce("total", "amount", F.lit(0.0)),
+        }
+        of_users = openings.where("per_user").select("user_id", "payments", "n", "total")
         continued = with_running(
-            in_sessions,
+            in_sessions.unionByName(of_users, allowMissingColumns=True),
             {name: sum_before(value) for name, value in sums.items()},
             by=["user_id"],
             order=["ts", "tx_id"],
@@ -143,6 +147,37 @@ class HistoryFeatures:
         return changed.groupBy(*SESSION_KEYS).agg(*last)
 
 
+def _returning_users(arrivals: DataFrame, ends: DataFrame) -> DataFrame:
+    """The load's users that have a history, with the time ``since`` which the load adds to it.
+
+    ``is_late`` is true where that time is not after the user's last stored payment.
+    """
+    times = arrivals.select("user_id", "ts").unionByName(
+        ends.select("user_id", "previous_ts"), allowMissingColumns=True
+    )
+    since = F.min("ts")
+    users = times.groupBy("user_id").agg(
+        since.alias("since"), (since <= F.max("previous_ts")).alias("is_late")
+    )
+    return users.where(F.col("is_late").isNotNull())
+
+
+def _newest_of(reopened: DataFrame, ends: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per payment and per end, with the history it was last stored under, if any.
+
+    Every new version of a row has a higher number. With the device among the grouping columns, all
+    aggregates are of fixed width, so no sort is needed.
+    """
+    columns = [*_PAYMENT, *_HISTORY]
+    return (
+        reopened.select(columns)
+        .union(ends.select(columns))
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(*_PAYMENT)
+        .agg(*(F.max_by(name, "history_no").alias(name) for name in _HISTORY))
+    )
+
+
 def _openings(known: DataFrame) -> DataFrame:
     """Entries that stand for all settled rows: one per user, and one per user and device.
 
@@ -157,6 +192,7 @@ def _openings(known: DataFrame) -> DataFrame:
         return F.min_by(name, preference)
 
     return known.groupingSets([["user_id"], list(SESSION_KEYS)], *SESSION_KEYS).agg(
+        per_user.alias("per_user"),
         F.when(per_user, opening("history_no")).alias("payments"),
         F.when(per_user, opening(PRIOR_COUNT)).alias("n"),
         F.when(per_user, opening("prior_total")).alias("total"),
@@ -165,18 +201,7 @@ def _openings(known: DataFrame) -> DataFrame:
     )
 
 
-def _open_payments(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _open_payments(rows: DataFrame) -> DataFrame:
     """One entry per payment to compute, with the number it was stored under, if any."""
-    return (
-        stored.select(*_PAYMENT, "history_no")
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*_PAYMENT)
-        .agg(F.max("history_no").alias("stored_no"))
-        .withColumns(
-            {
-                "payments": F.lit(1),
-                "n": F.col("amount").isNotNull().cast("long"),
-                "total": F.coalesce("amount", F.lit(0.0)),
-            }
-        )
-    )
+    payments = rows.where(F.col("tx_id").isNotNull())
+    return payments.select(*_PAYMENT, F.col("history_no").alias("stored_no"))

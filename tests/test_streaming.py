@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerhound.models.bundles import MissingFeaturesError, load_bundle
 from ledgerhound.plans.streams import STREAM_SESSIONS_SQL
 from ledgerhound.sources.tables import CARD_PAYMENTS, MODEL_BUNDLES, MODEL_SCORES, PAYMENTS, Table
-from ledgerhound.streaming import results
+from ledgerhound.streaming import feature_refresh, results
 from ledgerhound.streaming.base import StreamJob
 from ledgerhound.streaming.feature_refresh import HistoryFeatures
 from ledgerhound.streaming.feeds import read_feed, replay
@@ -228,6 +228,33 @@ def test_a_load_reads_no_more_after_ten_times_the_history(spark, tmp_path):
     assert 0 < cost(50) <= cost(5)
 
 
+def test_only_users_with_a_late_payment_are_looked_up_in_stored_rows(spark, tmp_path, monkeypatch):
+    features = HistoryFeatures(spark, str(tmp_path))
+    stored = [payment(10 + i, 60, user_id=i) for i in range(3)]
+    features.apply(table(spark, stored, PAYMENTS.schema))
+    looked_up, lookup_join = [], feature_refresh.lookup_join
+
+    def recording_join(rows, lookup, *arguments):
+        if any("/features/" in path for path in rows.inputFiles()):
+            looked_up.extend(column(lookup, "user_id"))
+        return lookup_join(rows, lookup, *arguments)
+
+    monkeypatch.setattr(feature_refresh, "lookup_join", recording_join)
+    # Before the stored payment, at the same moment with a lower id, after it, and a new user.
+    load = [payment(i, at, user_id=i, amount=30.0) for i, at in enumerate([0, 60, 120, 0])]
+    features.apply(table(spark, load, PAYMENTS.schema))
+    assert looked_up == [0, 1]
+    assert tuples(features.result()["tx_id", "user_prior_avg_amount", "session_id"]) == [
+        (0, None, 0),
+        (1, None, 0),
+        (2, 10, 1),
+        (3, None, 0),
+        (10, 30, 1),
+        (11, 30, 0),
+        (12, None, 0),
+    ]
+
+
 def test_a_snapshot_rewrites_only_the_partitions_that_changed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(results, "BATCHES_PER_SNAPSHOT", 1)
     schema = "key string, day int"
