@@ -23,6 +23,13 @@ def shard_count(row_count: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
     return max(2, wanted, math.ceil(row_count / max(rows_per_shard, _MAX_ROWS_PER_SHARD)))
 
 
+def task_count(spark: SparkSession, row_count: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    """Partitions for a fit whose model does not depend on them: as few waves of tasks as can be."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (cores * _MAX_ROWS_PER_SHARD))
+    return min(max(2, row_count // rows_per_shard), waves * cores)
+
+
 def spread(rows: DataFrame, row_count: int) -> DataFrame:
     """Deal a small table into even shards. A large one is read by enough tasks as it is."""
     shards = shard_count(row_count)

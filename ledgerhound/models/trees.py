@@ -1,51 +1,33 @@
-"""Gradient-boosted trees on payment features, fitted by MLlib."""
+"""Gradient-boosted trees on payment features."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerhound.functions.scores import fraud_probability
 from ledgerhound.functions.values import constant_table
+from ledgerhound.models.boosting import (
+    TreeSettings,
+    ensemble_score,
+    grow_trees,
+    learn_edges,
+    row_draw,
+)
+from ledgerhound.models.branching import Binning, Tree
 from ledgerhound.models.encoding import CategoryEncoder
-from ledgerhound.models.sharding import ROWS_PER_SHARD, shard_count
 from ledgerhound.models.vectors import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ledgerhound.operators.balance import class_counts
 from ledgerhound.operators.splits import DEFAULT_SEED, stratified_split
-from ledgerhound.sources.scratch import enable_checkpoints
 from ledgerhound.sources.tables import LABEL
 
 _HELD_BACK_SHARE = 0.1
 _MIN_IMPROVEMENT = 1e-7
-# The search for the stopping point starts with so many times the patience, and widens as fast.
-_SEARCH_GROWTH = 4
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """The size of the ensemble and how each tree is grown."""
-
-    name: str
-    trees: int = 500
-    depth: int = 6
-    learning_rate: float = 0.05
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    max_bins: int = 32
-    min_rows_per_leaf: int = 1
-    stop_early_above: int | None = None
-    """With more training rows than this, a tenth is held back to decide when to stop."""
-    patience: int = 10
-    """Training stops once so many trees in a row have not improved the held-back loss."""
-    rows_per_shard: int = ROWS_PER_SHARD
-
 
 SAMPLED_TREES = TreeSettings("boosted trees, sampled", row_share=0.8, feature_share=0.8)
 EARLY_STOPPED_TREES = TreeSettings(
@@ -67,7 +49,7 @@ def _sparse_vector(size: int, entries: Column) -> Column:
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """What turns payment features into the complete vectors that MLlib's trees need."""
+    """What turns payment features into the complete inputs that the trees need."""
 
     encoder: CategoryEncoder
     fills: dict[str, float]
@@ -80,25 +62,32 @@ class TreeInputs:
         return cls(CategoryEncoder.fit(train, CATEGORICAL_FEATURES), fills)
 
     def transform(self, examples: DataFrame) -> DataFrame:
-        """Add the sparse vector ``features``: the indicators, then the numbers of `fills`.
+        """Add the array ``inputs``: a slot per categorical column, then the numbers of `fills`.
+
+        A null or unseen category gets the slot after the last. The sparse vector ``features`` holds
+        the same for MLlib's learners, with indicators in place of the slots.
 
         Numbers are rounded to single precision, so that the order in which a sum happened to be
         added up cannot move a row across a split.
         """
-        flags = sum(self.encoder.widths.values())
+        widths = self.encoder.widths
+        flags = sum(widths.values())
+        slots = [F.coalesce(f"{name}_slot", F.lit(width)) for name, width in widths.items()]
+        numbers = [
+            F.coalesce(name, F.lit(fill)).cast("float").cast("double")
+            for name, fill in self.fills.items()
+        ]
         entries = [
             (F.col(f"{name}_slot") + offset, F.lit(1.0))
             for name, offset in self.encoder.offsets.items()
-        ] + [
-            (F.lit(index), F.coalesce(name, F.lit(fill)).cast("float").cast("double"))
-            for index, (name, fill) in enumerate(self.fills.items(), start=flags)
-        ]
+        ] + [(F.lit(index), number) for index, number in enumerate(numbers, start=flags)]
         every = F.array(*(F.struct(i.alias("index"), value.alias("value")) for i, value in entries))
         listed = self.encoder.with_slots(examples).withColumn(
             "_entries", F.filter(every, lambda entry: entry["index"].isNotNull())
         )
         vector = _sparse_vector(flags + len(self.fills), F.col("_entries"))
-        return listed.select(*examples.columns, vector.alias("features"))
+        inputs = F.array(*slots, *numbers)
+        return listed.select(*examples.columns, inputs.alias("inputs"), vector.alias("features"))
 
 
 @dataclass(frozen=True)
@@ -106,35 +95,46 @@ class BoostedTrees:
     """A fitted ensemble together with its input preparation."""
 
     inputs: TreeInputs
-    model: GBTClassificationModel
+    binning: Binning
+    trees: Sequence[Tree]
 
     @property
     def tree_count(self) -> int:
         """The number of trees kept."""
-        return self.model.getNumTrees
+        return len(self.trees)
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability."""
-        predicted = self.model.transform(self.inputs.transform(examples))
-        return predicted.select(*examples.columns, fraud_probability("probability").alias("score"))
+        score = ensemble_score(self.trees, self.binning, "inputs")
+        return self.inputs.transform(examples).select(*examples.columns, score.alias("score"))
 
     def save(self, path: str) -> None:
-        """Write trees, categories and the numeric features with their fills to a new folder."""
-        encoder, fills = self.inputs.encoder, self.inputs.fills
-        self.model.save(f"{path}/trees")
+        """Write trees, categories and the numeric features with fills and bins to a new folder."""
+        encoder, fills, edges = self.inputs.encoder, self.inputs.fills, self.binning.edges
+        spark = encoder.categories.sparkSession
+        levels, leaves = zip(*self.trees)
+        trees = pa.table({"tree": range(self.tree_count), "levels": levels, "leaves": leaves})
+        spark.createDataFrame(trees).coalesce(1).write.parquet(f"{path}/trees")
         encoder.save(f"{path}/encoder")
         constant_table(
-            encoder.categories.sparkSession,
-            [{"features": list(fills), "fills": list(fills.values())}],
-            "features array<string>, fills array<double>",
+            spark,
+            [{"features": list(fills), "fills": list(fills.values()), "edges": edges}],
+            "features array<string>, fills array<double>, edges array<array<double>>",
         ).write.parquet(f"{path}/numbers")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """The ensemble that `save` wrote."""
-        fills = dict(zip(*spark.read.parquet(f"{path}/numbers").first()))
-        inputs = TreeInputs(CategoryEncoder.load(spark, f"{path}/encoder"), fills)
-        return cls(inputs, GBTClassificationModel.load(f"{path}/trees"))
+        numbers = spark.read.parquet(f"{path}/numbers").first()
+        if "edges" not in numbers:
+            raise ValueError(f"The trees in {path} are in MLlib's format; train them again")
+        encoder = CategoryEncoder.load(spark, f"{path}/encoder")
+        stored = sorted(spark.read.parquet(f"{path}/trees").collect())
+        return cls(
+            TreeInputs(encoder, dict(zip(numbers.features, numbers.fills))),
+            Binning(list(encoder.widths.values()), numbers.edges),
+            [([list(map(tuple, level)) for level in row.levels], row.leaves) for row in stored],
+        )
 
 
 def stopping_point(losses: Sequence[float], patience: int) -> int | None:
@@ -149,35 +149,6 @@ def stopping_point(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    jvm, whole = SparkSession.active()._jvm, model._java_obj
-    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures, 2
-    )
-    return GBTClassificationModel(shorter)
-
-
-def _fit_until_stale(
-    booster: GBTClassifier, examples: DataFrame, settings: TreeSettings
-) -> GBTClassificationModel:
-    """Grow trees until the held-back rows have stopped gaining.
-
-    MLlib can neither wait for a gain nor continue a model. But a longer ensemble starts with the
-    trees of a shorter one, so ever longer ones are fitted until one contains the stopping point.
-    """
-    trees = settings.patience
-    while True:
-        trees = min(_SEARCH_GROWTH * trees, settings.trees)
-        model = booster.setMaxIter(trees).fit(examples.where("NOT held_back"))
-        # MLlib reports twice the log loss. Without any tree, every score is one half.
-        doubled = model.evaluateEachIteration(examples.where("held_back"))
-        count = stopping_point([math.log(2), *(loss / 2 for loss in doubled)], settings.patience)
-        if count is not None:
-            return _first_trees(model, count)
-        if trees == settings.trees:
-            return model
-
-
 def fit_boosted_trees(
     train: DataFrame,
     settings: TreeSettings = SAMPLED_TREES,
@@ -185,37 +156,20 @@ def fit_boosted_trees(
     seed: int = DEFAULT_SEED,
 ) -> BoostedTrees:
     """Fit on labelled payments with a unique ``key``, weighting frauds by how rare they are."""
-    spark = train.sparkSession
     counts = class_counts(train).require_both()
     inputs = TreeInputs.fit(train)
-    booster = GBTClassifier(
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        labelCol=LABEL,
-        weightCol="weight",
-        seed=seed,
-    )
     held_back = F.lit(False)
-    stops_early = settings.stop_early_above is not None and counts.total > settings.stop_early_above
-    if stops_early:
+    if settings.stop_early_above is not None and counts.total > settings.stop_early_above:
         train = stratified_split(train, _HELD_BACK_SHARE, 0, key, seed)
         held_back = F.col("split") != "train"
 
-    # MLlib pairs rows with their residuals by position, so a partition that is lost must come
-    # back in the same order. The checkpoint also keeps each of the many small jobs short.
-    enable_checkpoints(spark)
-    examples = (
-        inputs.transform(train)
-        .repartition(shard_count(counts.total, settings.rows_per_shard), key)
-        .sortWithinPartitions(key)
-        .withColumns({"weight": counts.positive_weight(), "held_back": held_back})
-        .select("features", LABEL, "weight", "held_back")
-        .checkpoint()
+    def is_stale(losses: Sequence[float]) -> bool:
+        return stopping_point(losses, settings.patience) is not None
+
+    examples = inputs.transform(train).select(
+        "inputs", LABEL, row_draw(key, seed).alias("draw"), held_back.alias("held_back")
     )
-    model = _fit_until_stale(booster, examples, settings) if stops_early else booster.fit(examples)
-    return BoostedTrees(inputs, model)
+    edges = learn_edges(examples, len(inputs.fills), counts, settings.max_bins)
+    binning = Binning(list(inputs.encoder.widths.values()), edges)
+    trees = grow_trees(examples, binning, counts, settings, seed, is_stale)
+    return BoostedTrees(inputs, binning, trees)
