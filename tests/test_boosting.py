@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.scores import fraud_probability
-from ledgerhound.models import branching
+from ledgerhound.models import boosting, branching
 from ledgerhound.models.trees import EARLY_STOPPED_TREES, SAMPLED_TREES, fit_boosted_trees
 from ledgerhound.models.vectors import NUMERIC_FEATURES
 from ledgerhound.operators.balance import class_counts
@@ -74,3 +74,31 @@ def test_a_full_block_in_one_bin_is_tallied_exactly():
     joint = list(branching.joint_bins([zeros], binning))
     tallies = branching.histogram(joint, zeros, 1, marks, rows)
     assert list(tallies[:, 0, 0]) == [rows, 0, rows * 2**19, 0]
+
+
+def test_tasks_shuffled_sums_and_checkpoints_leave_the_trees_as_they_are(train, monkeypatch):
+    settings = replace(SAMPLED_TREES, trees=6, depth=3)
+    expected = fit_boosted_trees(train, settings).trees
+    assert fit_boosted_trees(train, settings, seed=-1).trees != expected
+    monkeypatch.setattr(boosting, "MAX_CELLS_SUMMED_DIRECTLY", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_ROWS", 250)
+    assert fit_boosted_trees(train, replace(settings, rows_per_shard=600)).trees == expected
+
+
+def test_overlapping_trees_fit_their_leaves_to_the_residuals_of_all_earlier_ones(train):
+    model = fit_boosted_trees(train, replace(EARLY_STOPPED_TREES, trees=12))
+    rows = model.inputs.transform(train).select("inputs", "is_fraud").toArrow()
+    counts = class_counts(train)
+    bins, labels = model.binning.apply(rows[0].combine_chunks()), rows[1].to_numpy()
+    weights = np.where(labels == 1, counts.honest / counts.frauds, 1)
+    for count, (levels, leaves) in enumerate(model.trees[1:], start=1):
+        margins = branching.add_trees(np.zeros(len(rows)), model.trees[:count], bins, model.binning)
+        residuals = 4 * (labels - branching.probabilities(margins))
+        reached = branching.nodes_below(levels, bins, model.binning)
+        for leaf in set(reached):
+            own = reached == leaf
+            assert own.sum() >= EARLY_STOPPED_TREES.min_rows_per_leaf
+            mean = np.average(residuals[own], weights=weights[own])
+            assert leaves[leaf] == pytest.approx(0.05 * mean, abs=1e-6)
