@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.scores import fraud_probability
 from ledgerhound.models import boosting, branching
-from ledgerhound.models.trees import EARLY_STOPPED_TREES, SAMPLED_TREES, fit_boosted_trees
+from ledgerhound.models.trees import (
+    EARLY_STOPPED_TREES,
+    SAMPLED_TREES,
+    BoostedTrees,
+    fit_boosted_trees,
+)
 from ledgerhound.models.vectors import NUMERIC_FEATURES
 from ledgerhound.operators.balance import class_counts
 from tests.building import column
@@ -102,3 +107,22 @@ def test_overlapping_trees_fit_their_leaves_to_the_residuals_of_all_earlier_ones
             assert own.sum() >= EARLY_STOPPED_TREES.min_rows_per_leaf
             mean = np.average(residuals[own], weights=weights[own])
             assert leaves[leaf] == pytest.approx(0.05 * mean, abs=1e-6)
+
+
+def test_saved_trees_come_back_exactly_and_score_any_value(spark, train, tmp_path):
+    # Made-up oddities: hundreds of devices, infinite amounts and columns without any value.
+    odd = train.withColumns(
+        {
+            "device": F.expr("if(device = 'web', device, string(sort_pos % 300))"),
+            "country": F.lit(None).cast("string"),
+            "amount": F.expr("if(sort_pos % 9 = 0, double('inf'), amount)"),
+            "f9": F.lit(None).cast("double"),
+        }
+    )
+    model = fit_boosted_trees(odd, replace(SAMPLED_TREES, trees=3))
+    model.save(str(tmp_path))
+    loaded = BoostedTrees.load(spark, str(tmp_path))
+    assert (loaded.trees, loaded.binning) == (model.trees, model.binning)
+    unseen = train.withColumn("f1", F.expr("if(sort_pos % 2 = 0, double('nan'), NULL)"))
+    found = scores(loaded, unseen)
+    assert ((0 < found) & (found < 1)).all() and (found == scores(model, unseen)).all()
