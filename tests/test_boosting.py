@@ -17,9 +17,11 @@ from ledgerhound.models.trees import (
     SAMPLED_TREES,
     BoostedTrees,
     fit_boosted_trees,
+    stopping_point,
 )
 from ledgerhound.models.vectors import NUMERIC_FEATURES
 from ledgerhound.operators.balance import class_counts
+from ledgerhound.operators.splits import stratified_split
 from tests.building import column
 
 
@@ -126,3 +128,22 @@ def test_saved_trees_come_back_exactly_and_score_any_value(spark, train, tmp_pat
     unseen = train.withColumn("f1", F.expr("if(sort_pos % 2 = 0, double('nan'), NULL)"))
     found = scores(loaded, unseen)
     assert ((0 < found) & (found < 1)).all() and (found == scores(model, unseen)).all()
+
+
+def test_training_ends_at_the_stopping_point_without_fitting_again(spark, train, monkeypatch):
+    seen = []
+
+    def watched(losses, patience):
+        seen.append((list(losses), jobs_so_far(spark)))
+        return stopping_point(losses, patience)
+
+    monkeypatch.setattr("ledgerhound.models.trees.stopping_point", watched)
+    settings = replace(EARLY_STOPPED_TREES, learning_rate=0.3, stop_early_above=1_000)
+    model = fit_boosted_trees(train, settings)
+    losses = seen[-1][0]
+    assert model.tree_count == stopping_point(losses, 10) == len(losses) - 1
+    assert jobs_so_far(spark) - seen[0][1] <= model.tree_count + 2 * settings.depth
+
+    held_back = stratified_split(train, 0.1, 0, "sort_pos").where("split != 'train'")
+    last = weighted_loss(model.score(held_back), class_counts(train))
+    assert (losses[0], losses[-1]) == pytest.approx((np.log(2), last), abs=1e-12)
