@@ -12,6 +12,7 @@ that lies n levels higher is chosen before the n preceding trees are finished.
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -54,6 +55,7 @@ MAX_CELLS_SUMMED_DIRECTLY = 4_000_000
 TREES_PER_UPDATE = 8
 TREES_PER_CHECKPOINT = 16 * TREES_PER_UPDATE
 _MIN_ROWS_FOR_EDGES = 10_000
+_MAX_OBJECTS_SEARCHED = 20_000
 _DRAWS = 2**32
 _LOSS = -1
 
@@ -150,10 +152,12 @@ def _held_back_loss(plan: _Pass, block: dict) -> np.ndarray:
     return np.array([(weights * losses).sum(), weights.sum()])
 
 
-def _histograms(plan: _Pass, block: dict) -> Iterator[np.ndarray]:
-    """A block's histogram for each growing tree, over the rows sampled for that tree."""
-    marks = tally_marks(block["margins"], block["honest"])
-    joint = list(joint_bins(block["bins"], plan.binning))
+def _node_counts(plan: _Pass) -> list[int]:
+    return [2 ** len(levels) for levels in plan.growing]
+
+
+def _sampled_nodes(plan: _Pass, block: dict) -> Iterator[np.ndarray]:
+    """Each row's node in each growing tree, or the one after the last if the tree leaves it out."""
     for number, levels in enumerate(plan.growing, plan.finished):
         nodes, node_count = nodes_below(levels, block["bins"], plan.binning), 2 ** len(levels)
         if plan.row_share < 1:
@@ -162,19 +166,32 @@ def _histograms(plan: _Pass, block: dict) -> Iterator[np.ndarray]:
             left_out = block["draws"] * factor >= int(plan.row_share * _DRAWS)
             nodes = np.maximum(nodes, left_out * nodes.dtype.type(node_count))
         nodes[block["held_back"]] = node_count
-        yield histogram(joint, nodes, node_count, marks, block["honest"])
+        yield nodes
+
+
+def _histogram(plan: _Pass, block: dict) -> np.ndarray:
+    """A block's histogram over the nodes of all growing trees."""
+    marks = tally_marks(block["margins"], block["honest"])
+    joint = list(joint_bins(block["bins"], plan.binning))
+    nodes = np.stack(list(_sampled_nodes(plan, block)))
+    return histogram(joint, nodes, _node_counts(plan), marks, block["honest"])
 
 
 def _tally(plan: _Pass, blocks: Iterable[dict]) -> Iterator[tuple[int, Sequence]]:
     """A task's part of the held-back loss and of each growing tree's histogram."""
-    loss, histograms = np.zeros(2), {}
+    # A worker collects garbage after each task, and would search all its imports every time.
+    if len(gc.get_objects()) > _MAX_OBJECTS_SEARCHED:
+        gc.freeze()
+    loss, summed = np.zeros(2), None
     for block in map(partial(_updated, plan), blocks):
         loss += _held_back_loss(plan, block)
-        for place, tallies in enumerate(_histograms(plan, block)):
-            histograms[place] = histograms.get(place, 0) + tallies
+        tallies = _histogram(plan, block)
+        summed = tallies if summed is None else np.add(summed, tallies, out=summed)
     yield _LOSS, loss
+    if summed is None:
+        return
     # The tallies are whole numbers, and travel in the smallest type that holds them.
-    for place, tallies in histograms.items():
+    for place, tallies in enumerate(np.split(summed, np.cumsum(_node_counts(plan))[:-1], axis=1)):
         yield place, [each.astype(np.min_scalar_type(int(each.max()))) for each in tallies]
 
 
@@ -194,7 +211,7 @@ def _decide(plan: _Pass, summed: tuple[int, Sequence]) -> tuple[int, Sequence]:
 
 def _run_pass(blocks: RDD, tasks: int, plan: _Pass) -> dict[int, Sequence]:
     parts = blocks.mapPartitions(partial(_tally, plan))
-    cells = sum(plan.binning.sizes) * sum(2 ** len(levels) for levels in plan.growing)
+    cells = sum(plan.binning.sizes) * sum(_node_counts(plan))
     places, add = range(_LOSS, len(plan.growing)), partial(np.add, dtype=float)
     if tasks * cells > MAX_CELLS_SUMMED_DIRECTLY:
         return parts.reduceByKey(add, len(places)).map(partial(_decide, plan)).collectAsMap()

@@ -18,11 +18,17 @@ ship_with_tasks(__name__)
 Level = list[tuple[int, int]]
 # A tree's levels from the root down, and the values of the leaves below the last.
 Tree = tuple[list[Level], list[float]]
+# The shape of the table of some neighbouring columns' bins, and each row's place in it.
+Joint = tuple[list[int], np.ndarray]
 
 # The column of a node that passes all its rows to the left.
 _UNSPLIT = -1
 # Columns are tallied together while the table of their bins stays small enough for a CPU's cache.
 _MAX_JOINT_BINS = 1024
+# Trees are too, while the table of their nodes and those bins does.
+_MAX_JOINT_CELLS = 72 * _MAX_JOINT_BINS
+# With fewer rows, summing up a table of several columns takes longer than filling it.
+_MIN_ROWS_FOR_JOINT_BINS = 8 * _MAX_JOINT_BINS
 # A row adds its error, in whole steps, and one `_ROW` to the same double. With so many rows at
 # most, the two stay apart and every sum is exact, whatever the order of the rows.
 MAX_BLOCK_ROWS = 2**17 - 1
@@ -94,8 +100,8 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins)) / 2
 
 
-def joint_bins(bins: list[np.ndarray], binning: Binning) -> Iterator[tuple[list[int], np.ndarray]]:
-    """Runs of neighbouring columns: the shape of their table, and each row's place in it."""
+def joint_bins(bins: list[np.ndarray], binning: Binning) -> Iterator[Joint]:
+    """The columns, joined into runs that are tallied together."""
     shape, places = [], 0
     for column, size in zip(bins, binning.sizes):
         if shape and math.prod(shape) * size > _MAX_JOINT_BINS:
@@ -112,30 +118,76 @@ def tally_marks(margins: np.ndarray, honest: int) -> np.ndarray:
     return np.rint(errors * _ERROR_STEPS) + _ROW
 
 
+def _teams(spans: Sequence[int], room: int) -> list[list[int]]:
+    """Deal trees into few teams, in each of which the product of their spans fits the room."""
+    teams = []
+    for tree in sorted(range(len(spans)), key=lambda tree: -spans[tree]):
+        for team in teams:
+            if math.prod(spans[member] for member in team) * spans[tree] <= room:
+                team.append(tree)
+                break
+        else:
+            teams.append([tree])
+    return teams
+
+
+def _keeping(table: np.ndarray, *axes: int) -> np.ndarray:
+    """A table summed over all other axes."""
+    return table if len(axes) == table.ndim else np.einsum(table, range(table.ndim), axes)
+
+
+def _column_sums(
+    joint: Sequence[Joint], groups: np.ndarray, group_count: int, marks: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each column, the marks summed by group and bin."""
+    for shape, places in joint:
+        size = math.prod(shape)
+        table = np.bincount(groups * size + places, marks, group_count * size).reshape(-1, *shape)
+        yield from (_keeping(table, 0, axis) for axis in range(1, table.ndim))
+
+
+def _fill_sums(
+    sums: Sequence[np.ndarray], joint: Sequence[Joint], nodes: np.ndarray, marks: np.ndarray
+) -> None:
+    """Sum the marks by node and bin into each tree's table, with one scan for a team of trees."""
+    if len(marks) < _MIN_ROWS_FOR_JOINT_BINS:
+        apart = (zip(shape, np.unravel_index(places, shape)) for shape, places in joint)
+        joint = [([size], bins) for run in apart for size, bins in run]
+    widest = max(math.prod(shape) for shape, _ in joint)
+    spans = [max(len(own), last + 1) for own, last in zip(sums, nodes.max(axis=1).tolist())]
+    for team in _teams(spans, min(2 * len(marks), _MAX_JOINT_CELLS) // widest):
+        shape = [spans[tree] for tree in team]
+        groups, start = np.zeros(len(marks), np.min_scalar_type(math.prod(shape) * widest)), 0
+        for tree in team:
+            groups = groups * spans[tree] + nodes[tree]
+        for column in _column_sums(joint, groups, math.prod(shape), marks):
+            table, end = column.reshape(*shape, -1), start + column.shape[1]
+            for axis, tree in enumerate(team):
+                sums[tree][:, start:end] = _keeping(table, axis, len(team))[: len(sums[tree])]
+            start = end
+
+
 def histogram(
-    joint: Sequence[tuple[list[int], np.ndarray]],
+    joint: Sequence[Joint],
     nodes: np.ndarray,
-    node_count: int,
+    node_counts: int | Sequence[int],
     marks: np.ndarray,
     honest: int,
 ) -> np.ndarray:
     """By node and bin: the honest rows, the frauds, and the summed errors of either.
 
-    Rows in node ``node_count`` are left out.
+    For several trees, give a row of ``nodes`` and a count for each. Their nodes then follow one
+    another in the result. A tree leaves out the rows whose node equals its count.
     """
-    groups = nodes.astype(np.intp)
-    groups[honest:] += node_count + 1
-    starts = {size: groups * size for size in {math.prod(shape) for shape, _ in joint}}
-    columns, cells = [], np.empty_like(groups)
-    for shape, places in joint:
-        size = math.prod(shape)
-        np.add(starts[size], places, out=cells)
-        table = np.bincount(cells, marks, 2 * (node_count + 1) * size).reshape(2, -1, *shape)
-        axes = list(range(table.ndim))
-        columns += [np.einsum(table[:, :-1], axes, [0, 1, axis]) for axis in axes[2:]]
-    sums = np.concatenate(columns, axis=2)
-    rows = np.floor(sums / _ROW)
-    return np.concatenate([rows, sums - rows * _ROW])
+    nodes, ends = np.atleast_2d(nodes), np.cumsum(node_counts)
+    tallies = np.zeros((4, ends[-1], sum(sum(shape) for shape, _ in joint)))
+    for rows, errors, own in zip(tallies[:2], tallies[2:], (np.s_[:honest], np.s_[honest:])):
+        if len(marks[own]):
+            own_joint = [(shape, places[own]) for shape, places in joint]
+            _fill_sums(np.split(errors, ends[:-1]), own_joint, nodes[:, own], marks[own])
+            np.floor(errors * (1 / _ROW), out=rows)
+            errors -= rows * _ROW
+    return tallies
 
 
 def candidate_bins(

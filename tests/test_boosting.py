@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,30 @@ def test_a_full_block_in_one_bin_is_tallied_exactly():
     assert list(tallies[:, 0, 0]) == [rows, 0, rows * 2**19, 0]
 
 
+@pytest.mark.parametrize("honest", [0, 30_000, 59_000, 60_000])
+@pytest.mark.parametrize("leaves_out", [False, True])
+def test_growing_trees_share_scans_and_each_gets_its_own_tallies(honest, leaves_out):
+    random, rows, counts = np.random.default_rng(3), 60_000, [32, 16, 8, 4, 2, 1]
+    binning = branching.Binning([12, 17], [range(31)] * 4)
+    bins = [random.integers(size, size=rows, dtype=np.uint8) for size in binning.sizes]
+    nodes = np.stack([random.integers(n + leaves_out, size=rows, dtype=np.uint8) for n in counts])
+    marks = branching.tally_marks(random.normal(size=rows), honest)
+    joint = list(branching.joint_bins(bins, binning))
+    with mock.patch("numpy.bincount", wraps=np.bincount) as scan:
+        found = branching.histogram(joint, nodes, counts, marks, honest)
+    scanned = sum(len(call.args[0]) for call in scan.call_args_list)
+    assert scanned <= 4 * rows * len(joint)
+
+    expected, labels = np.zeros_like(found), (np.arange(rows) >= honest).astype(int)
+    for first_node, count, reached in zip(np.cumsum([0, *counts]), counts, nodes):
+        for first_bin, binned in zip(np.cumsum([0, *binning.sizes]), bins):
+            own = reached < count
+            cells = (labels[own], first_node + reached[own], first_bin + binned[own])
+            np.add.at(expected[:2], cells, 1)
+            np.add.at(expected[2:], cells, marks[own] - 2**36)
+    assert (found == expected).all()
+
+
 def test_tasks_shuffled_sums_and_checkpoints_leave_the_trees_as_they_are(train, monkeypatch):
     settings = replace(SAMPLED_TREES, trees=6, depth=3)
     expected = fit_boosted_trees(train, settings).trees
