@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -72,26 +73,58 @@ def bin_edges(values: np.ndarray, weights: np.ndarray, max_bins: int) -> list[fl
     return midpoints[chosen[chosen < len(midpoints)]].tolist()
 
 
+def _split_bits(splits: Level, bins: list[np.ndarray], binning: Binning) -> np.ndarray:
+    """For each split, a bit for every row that says whether it would go to the right."""
+    bits = np.zeros((len(splits), math.ceil(len(bins[0]) / 8)), np.uint8)
+    for own, (column, cut) in zip(bits, splits):
+        if column != _UNSPLIT:
+            passes = bins[column] == cut if column < len(binning.widths) else bins[column] > cut
+            own[:] = np.packbits(passes, bitorder="little")
+    return bits
+
+
+def _descend(trees: np.ndarray, bits: np.ndarray, rows: int) -> np.ndarray:
+    """Each row's last node in trees of one depth, whose nodes are given as places in ``bits``."""
+    (tree_count, split_count), width = trees.shape, bits.shape[1]
+    nodes = np.zeros((tree_count, rows), np.min_scalar_type(split_count + 1))
+    sides = []
+    for depth in range(split_count.bit_length()):
+        right = bits[trees[:, 2**depth - 1 : 2 ** (depth + 1) - 1]]
+        present = np.stack(sides, axis=2).reshape(tree_count, 2**depth, width) if sides else 0xFF
+        right &= present
+        sides = [present ^ right, right]
+        nodes += nodes
+        nodes += np.unpackbits(np.bitwise_or.reduce(right, axis=1), 1, rows, "little")
+    return nodes
+
+
+def _nodes_reached(
+    trees: Sequence[Sequence[Level]], bins: list[np.ndarray], binning: Binning
+) -> Iterator[np.ndarray]:
+    """`nodes_below` for each of many trees. A split that several nodes share is tested once."""
+    rows, places = len(bins[0]), {}
+    listed = [[places.setdefault(split, len(places)) for split in chain(*tree)] for tree in trees]
+    bits, at_once = _split_bits(list(places), bins, binning), 1 + MAX_BLOCK_ROWS // (rows + 1)
+    for _, same_depth in groupby(listed, len):
+        alike = np.array(list(same_depth), np.intp)
+        for start in range(0, len(alike), at_once):
+            yield from _descend(alike[start : start + at_once], bits, rows)
+
+
 def nodes_below(levels: Sequence[Level], bins: list[np.ndarray], binning: Binning) -> np.ndarray:
     """The node that each row reaches below these levels, numbered from the left."""
-    nodes = np.zeros(len(bins[0]), np.min_scalar_type(2 ** len(levels)))
-    for level in levels:
-        right = np.zeros(len(nodes), bool)
-        for node, (column, cut) in enumerate(level):
-            if column != _UNSPLIT:
-                passes = bins[column] == cut if column < len(binning.widths) else bins[column] > cut
-                passes &= nodes == node
-                right |= passes
-        nodes += nodes + right.view(np.uint8)
-    return nodes
+    return next(_nodes_reached([levels], bins, binning))
 
 
 def add_trees(
     margins: np.ndarray, trees: Sequence[Tree], bins: list[np.ndarray], binning: Binning
 ) -> np.ndarray:
     """Each row's margin plus its leaf in each of the trees. A margin is half the log odds."""
-    for levels, leaves in trees:
-        margins = margins + np.array(leaves)[nodes_below(levels, bins, binning).astype(np.intp)]
+    margins = margins.copy()
+    reached = _nodes_reached([levels for levels, _ in trees], bins, binning)
+    for (_, leaves), nodes in zip(trees, reached):
+        # No node lies beyond the leaves; wrapping is merely quicker than checking that.
+        margins += np.array(leaves).take(nodes, mode="wrap")
     return margins
 
 

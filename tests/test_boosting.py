@@ -155,6 +155,33 @@ def test_saved_trees_come_back_exactly_and_score_any_value(spark, train, tmp_pat
     assert ((0 < found) & (found < 1)).all() and (found == scores(model, unseen)).all()
 
 
+@pytest.mark.parametrize("rows", [0, 1, 3_001])
+def test_scoring_tests_a_shared_split_once_and_finds_every_leaf(rows):
+    compared = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, cut):
+            compared.append(cut)
+            return np.asarray(self) > cut
+
+    random, binning = np.random.default_rng(5), branching.Binning([300], [range(7)])
+    bins = [random.integers(size, size=rows, dtype=np.uint16) for size in binning.sizes]
+    splits = [(-1, 7), (0, 2), (0, 299), *((1, cut) for cut in range(7))]
+    trees, expected = [], np.zeros(rows)
+    for depth in [6] * 100 + [1, 9]:
+        levels = [[splits[i] for i in random.integers(10, size=2**n)] for n in range(depth)]
+        leaves, nodes = random.normal(size=2**depth), np.zeros(rows, int)
+        for level in levels:
+            by, cut = np.array(level)[nodes].T
+            nodes = 2 * nodes + ((by == 0) & (bins[0] == cut) | (by == 1) & (bins[1] > cut))
+        trees.append((levels, leaves.tolist()))
+        expected += leaves[nodes]
+    start = np.zeros(rows)
+    found = branching.add_trees(start, trees, [bins[0], bins[1].view(Watched)], binning)
+    assert (found == expected).all() and not start.any()
+    assert sorted(compared) == list(range(7))
+
+
 def test_training_ends_at_the_stopping_point_without_fitting_again(spark, train, monkeypatch):
     seen = []
 
