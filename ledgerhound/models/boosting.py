@@ -112,22 +112,24 @@ def learn_edges(
 
 
 def _packed(binning: Binning, rows: pa.Table) -> pa.RecordBatch:
-    rows = rows.sort_by(LABEL)
+    rows = rows.sort_by([("held_back", "ascending"), (LABEL, "ascending")])
     labels = rows[LABEL].to_numpy()
     if not np.isin(labels, (0, 1)).all():
         raise ValueError("Every training row needs the label 0 or 1")
+    fitted = len(rows) - np.count_nonzero(rows["held_back"].to_numpy())
     block = {
         "bins": binning.apply(rows["inputs"].combine_chunks()),
-        "honest": len(rows) - np.count_nonzero(labels),
-        "held_back": np.flatnonzero(rows["held_back"].to_numpy()),
-        "draws": rows["draw"].to_numpy().astype(np.uint32),
+        "fitted": fitted,
+        "honest": fitted - np.count_nonzero(labels[:fitted]),
+        "held_back_frauds": labels[fitted:] == 1,
+        "draws": rows["draw"].to_numpy()[:fitted].astype(np.uint32),
         "margins": np.zeros(len(rows)),
     }
     return pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
 
 
 def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows into binned blocks, in which the honest rows come first."""
+    """Turn rows into binned blocks: the honest rows to fit, the frauds, then those held back."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
@@ -146,7 +148,7 @@ def _updated(plan: _Pass, block: dict) -> dict:
 
 def _held_back_loss(plan: _Pass, block: dict) -> np.ndarray:
     """The weighted log loss of a block's held-back rows, and their weight."""
-    margins, is_fraud = block["margins"][block["held_back"]], block["held_back"] >= block["honest"]
+    margins, is_fraud = block["margins"][block["fitted"] :], block["held_back_frauds"]
     weights = np.where(is_fraud, plan.fraud_weight, 1.0)
     losses = np.logaddexp(0, np.where(is_fraud, -2, 2) * margins)
     return np.array([(weights * losses).sum(), weights.sum()])
@@ -156,24 +158,24 @@ def _node_counts(plan: _Pass) -> list[int]:
     return [2 ** len(levels) for levels in plan.growing]
 
 
-def _sampled_nodes(plan: _Pass, block: dict) -> Iterator[np.ndarray]:
+def _sampled_nodes(plan: _Pass, bins: list[np.ndarray], draws: np.ndarray) -> Iterator[np.ndarray]:
     """Each row's node in each growing tree, or the one after the last if the tree leaves it out."""
     for number, levels in enumerate(plan.growing, plan.finished):
-        nodes, node_count = nodes_below(levels, block["bins"], plan.binning), 2 ** len(levels)
+        nodes, node_count = nodes_below(levels, bins, plan.binning), 2 ** len(levels)
         if plan.row_share < 1:
             # An odd factor permutes the draws, and each tree has its own.
             factor = np.uint32(np.random.default_rng([plan.seed, number]).integers(_DRAWS) | 1)
-            left_out = block["draws"] * factor >= int(plan.row_share * _DRAWS)
+            left_out = draws * factor >= int(plan.row_share * _DRAWS)
             nodes = np.maximum(nodes, left_out * nodes.dtype.type(node_count))
-        nodes[block["held_back"]] = node_count
         yield nodes
 
 
 def _histogram(plan: _Pass, block: dict) -> np.ndarray:
-    """A block's histogram over the nodes of all growing trees."""
-    marks = tally_marks(block["margins"], block["honest"])
-    joint = list(joint_bins(block["bins"], plan.binning))
-    nodes = np.stack(list(_sampled_nodes(plan, block)))
+    """The histogram of a block's rows to fit, over the nodes of all growing trees."""
+    bins = [column[: block["fitted"]] for column in block["bins"]]
+    marks = tally_marks(block["margins"][: block["fitted"]], block["honest"])
+    joint = list(joint_bins(bins, plan.binning))
+    nodes = np.stack(list(_sampled_nodes(plan, bins, block["draws"])))
     return histogram(joint, nodes, _node_counts(plan), marks, block["honest"])
 
 
@@ -209,20 +211,29 @@ def _decide(plan: _Pass, summed: tuple[int, Sequence]) -> tuple[int, Sequence]:
     )
 
 
+def _add(total: Sequence, part: Sequence) -> np.ndarray:
+    """Add a task's part to a running total, in place from the second time on."""
+    total = np.asarray(total, float)
+    for kind, tallies in enumerate(part):
+        total[kind] += tallies
+    return total
+
+
 def _run_pass(blocks: RDD, tasks: int, plan: _Pass) -> dict[int, Sequence]:
     parts = blocks.mapPartitions(partial(_tally, plan))
     cells = sum(plan.binning.sizes) * sum(_node_counts(plan))
-    places, add = range(_LOSS, len(plan.growing)), partial(np.add, dtype=float)
+    places = range(_LOSS, len(plan.growing))
     if tasks * cells > MAX_CELLS_SUMMED_DIRECTLY:
-        return parts.reduceByKey(add, len(places)).map(partial(_decide, plan)).collectAsMap()
+        return parts.reduceByKey(_add, len(places)).map(partial(_decide, plan)).collectAsMap()
     found = parts.collect()
-    sums = (reduce(add, (part for key, part in found if key == place)) for place in places)
+    sums = (reduce(_add, (part for key, part in found if key == place)) for place in places)
     return dict(map(partial(_decide, plan), zip(places, sums)))
 
 
 def _kept(blocks: RDD, tree_count: int) -> RDD:
     """Cache the blocks. A checkpoint now and then bounds what a lost executor has to redo."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # A serialized cache is compressed, and every pass would have to unpack it again.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     if tree_count % TREES_PER_CHECKPOINT == 0:
         blocks.checkpoint()
     return blocks

@@ -30,6 +30,8 @@ _MAX_JOINT_BINS = 1024
 _MAX_JOINT_CELLS = 72 * _MAX_JOINT_BINS
 # With fewer rows, summing up a table of several columns takes longer than filling it.
 _MIN_ROWS_FOR_JOINT_BINS = 8 * _MAX_JOINT_BINS
+# Splits are compared for as many nodes at a time as have about so many bins together.
+_MAX_BINS_COMPARED = 8 * _MAX_JOINT_BINS
 # A row adds its error, in whole steps, and one `_ROW` to the same double. With so many rows at
 # most, the two stay apart and every sum is exact, whatever the order of the rows.
 MAX_BLOCK_ROWS = 2**17 - 1
@@ -234,6 +236,23 @@ def candidate_bins(
     return np.insert(by_bin, np.cumsum(binning.widths, dtype=int), False, axis=1)
 
 
+def _best_bins(
+    sides: np.ndarray, candidates: np.ndarray, fraud_weight: float, min_rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the tallies on both sides of each bin: whether a node divides, where, and the means."""
+    honest, frauds, honest_errors, fraud_errors = sides
+    sums = (fraud_weight * fraud_errors - honest_errors) * (4 / _ERROR_STEPS)
+    weights = honest + fraud_weight * frauds
+    means = sums / np.maximum(weights, np.finfo(float).tiny)
+    gains = weights[0] * weights[1] * (means[0] - means[1]) ** 2
+    gains *= candidates & (np.minimum(*(honest + frauds)) >= min_rows)
+
+    # No row lies above the very last bin, so its left side is the whole node.
+    divides = gains.max(axis=1) > 0
+    best = np.where(divides, gains.argmax(axis=1), gains.shape[1] - 1)
+    return divides, best, means[:, np.arange(len(best)), best].T.ravel()
+
+
 def best_level(
     tallies: np.ndarray,
     candidates: np.ndarray,
@@ -246,20 +265,18 @@ def best_level(
     A residual is four times the label less the score.
     """
     starts = np.cumsum([0, *binning.sizes[:-1]])
-    columns, first_number = np.split(tallies, starts[1:], axis=2), len(binning.widths)
+    right = tallies.copy()
+    columns = np.split(right, starts[1:], axis=2)
     total = columns[0].sum(axis=2, keepdims=True)
-    above = [total - column.cumsum(axis=2) for column in columns[first_number:]]
-    right = np.concatenate(columns[:first_number] + above, axis=2)
-    honest, frauds, honest_errors, fraud_errors = np.stack([total - right, right], axis=1)
-    sums = (fraud_weight * fraud_errors - honest_errors) * (4 / _ERROR_STEPS)
-    weights = honest + fraud_weight * frauds
-    means = np.divide(sums, weights, out=np.zeros_like(sums), where=weights > 0)
-    gains = weights[0] * weights[1] * (means[0] - means[1]) ** 2
-    gains *= candidates & ((honest + frauds).min(axis=0) >= min_rows)
-
-    # No row lies above the very last bin, so its left side is the whole node.
-    divides = gains.max(axis=1) > 0
-    best = np.where(divides, gains.argmax(axis=1), gains.shape[1] - 1)
+    for column in columns[len(binning.widths) :]:
+        np.subtract(total, column.cumsum(axis=2), out=column)
+
+    found, at_once = [], math.ceil(_MAX_BINS_COMPARED / right.shape[2])
+    for first in range(0, len(candidates), at_once):
+        nodes = np.s_[first : first + at_once]
+        sides = np.stack([total[:, nodes] - right[:, nodes], right[:, nodes]], axis=1)
+        found.append(_best_bins(sides, candidates[nodes], fraud_weight, min_rows))
+    divides, best, means = map(np.concatenate, zip(*found))
     column = np.searchsorted(starts, best, "right") - 1
     level = zip(np.where(divides, column, _UNSPLIT).tolist(), (best - starts[column]).tolist())
-    return list(level), means[:, np.arange(len(best)), best].T.ravel()
+    return list(level), means

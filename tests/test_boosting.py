@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 from unittest import mock
 
@@ -199,3 +200,30 @@ def test_training_ends_at_the_stopping_point_without_fitting_again(spark, train,
     held_back = stratified_split(train, 0.1, 0, "sort_pos").where("split != 'train'")
     last = weighted_loss(model.score(held_back), class_counts(train))
     assert (losses[0], losses[-1]) == pytest.approx((np.log(2), last), abs=1e-12)
+
+
+@pytest.mark.parametrize("held_back_share", [0.1, 1])
+def test_held_back_rows_give_the_loss_and_are_never_scanned_for_splits(held_back_share):
+    random, count = np.random.default_rng(11), 60_000
+    binning = branching.Binning([], [np.linspace(-2, 2, 254)] * 2)
+    rows = pa.table(
+        {
+            "inputs": random.normal(size=(count, 2)).tolist(),
+            "is_fraud": random.integers(2, size=count),
+            "draw": random.integers(2**32, size=count),
+            "held_back": (held_back := random.random(count) < held_back_share),
+        }
+    )
+
+    def tallied(some: pa.Table) -> list:
+        blocks = [pickle.loads(boosting._packed(binning, some)[0][0].as_py())]
+        plan = boosting._Pass(binning, 3.0, 1, 1, 20, 42, growing=[[[(0, 100)]], []])
+        return [np.asarray(part) for _, part in boosting._tally(plan, blocks)]
+
+    with mock.patch("numpy.bincount", wraps=np.bincount) as scan, mock.patch("gc.freeze"):
+        loss, *found = tallied(rows)
+        assert sum(len(call.args[0]) for call in scan.call_args_list) == 2 * (~held_back).sum()
+        _, *expected = tallied(rows.filter(~held_back))
+    weight = (1 + 2 * rows["is_fraud"].to_numpy()[held_back]).sum()
+    assert loss == pytest.approx([weight * np.log(2), weight])
+    assert len(found) == 2 and all(map(np.array_equal, found, expected))
